@@ -1,0 +1,16 @@
+"""A data quality report on the social graph and the route graph."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymill.operators.graph.validation import count_faults
+from tallymill.plans.airports import route_graph
+from tallymill.plans.social import social_graph
+from tallymill.sources.tables import Data
+
+
+def graph_validation(spark: SparkSession, data: Data) -> DataFrame:
+    """Count repeated ids, isolated vertices, and dangling, looping and parallel edges."""
+    social = count_faults(social_graph(spark, data)).select(F.lit("social").alias("graph"), "*")
+    air = count_faults(route_graph(spark, data)).select(F.lit("air").alias("graph"), "*")
+    return social.unionByName(air)
