@@ -28,12 +28,3 @@ def number_field(text: Column) -> Column:
 def number_or_nan_field(text: Column) -> Column:
     """Like ``number_field``, but ``NaN`` in any case is a value too."""
     return F.coalesce(number_field(text), F.when(text.rlike(_NAN), math.nan))
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select the named expressions so that later filters reuse their values.
-
-    Catalyst copies a plain projection into every filter above it, which would parse each row
-    several times. It does not copy a generator, and this one yields exactly one row.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

@@ -12,19 +12,19 @@ TRAIN_SHARE = 0.7
 
 def is_held_out(*keys: str, train_share: float = TRAIN_SHARE) -> Column:
     """False for about ``train_share`` of all keys and true for the others."""
-    if not 0 <= train_share <= 1:
-        raise ValueError(f"train_share must lie between 0 and 1, not {train_share}")
-    return _draw(*keys) >= int(train_share * 2**32)
+    if not 0 < train_share < 1:
+        raise ValueError(f"train_share must lie strictly between 0 and 1, not {train_share}")
+    return _digest(*keys) >= f"{int(train_share * 2**32):08x}"
 
 
 def fold_of(*keys: str, folds: int) -> Column:
     """A fold number from 0 to ``folds - 1``."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
-    return (_draw(*keys) % folds).cast("int")
+    first_32_bits = F.conv(F.substring(_digest(*keys), 1, 8), 16, 10).cast("bigint")
+    return (first_32_bits % folds).cast("int")
 
 
-def _draw(*keys: str) -> Column:
-    """The first 32 bits of the MD5 of the comma-joined keys, as an unsigned number."""
-    text = F.concat_ws(",", *(F.col(key).cast("string") for key in keys))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+def _digest(*keys: str) -> Column:
+    """The MD5 of the comma-joined keys in hex, which any other system can compute as well."""
+    return F.md5(F.concat_ws(",", *(F.col(key).cast("string") for key in keys)))

@@ -47,13 +47,15 @@ class StoredTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on its key columns."""
-        rows = self._scan(self._live_parts())
+        parts = self._live_parts()
+        rows = self._scan(parts)
         if matching is not None:
             rows = _matching(rows, matching)
-        if not self.keys:
+        if not self.keys or len(parts) < 2:
             return rows.drop("_version")
         columns = [name for name in rows.columns if name != "_version"]
-        newest = (F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys)
+        values = [name for name in columns if name not in self.keys]
+        newest = (F.max_by(name, "_version").alias(name) for name in values)
         return rows.groupBy(*self.keys).agg(*newest).select(*columns)
 
     def changes(self, version: int) -> DataFrame:
@@ -77,7 +79,8 @@ class StoredTable:
             rows = materialize(rows, "delivery")
             new, old = rows.alias("new"), self.read(rows.select(*self.keys)).alias("old")
             same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
-            rows = new.join(old, [*same_key, F.col(f"old.{order}") >= F.col(f"new.{order}")], "anti")
+            outdated = F.col(f"old.{order}") >= F.col(f"new.{order}")
+            rows = new.join(old, [*same_key, outdated], "anti")
         self.upsert(rows, version)
 
     def upsert_sums(self, rows: DataFrame, amount: str, version: int) -> None:

@@ -38,7 +38,7 @@ class DailyDomainCounts:
         self.catch_up()
 
     def record(self, urls: DataFrame, visits: DataFrame) -> None:
-        """Enter new visits in the ledger. One to an unknown URL can still count in a later export."""
+        """Enter new visits in the ledger. One to an unknown URL may count in a later export."""
         version = self.ledger.next_version()
         fresh = dated_visits(visits)
         if version > 0:

@@ -70,8 +70,9 @@ def most_visited_first() -> tuple[Column, Column]:
 
 def domain_change(urls: DataFrame, visits: DataFrame, start: date, end: date) -> DataFrame:
     """``(domain, n_before, n, growth)``: a period against the equally long one before it."""
-    both_periods = visits_between(visits, start - (end - start), end)
-    pages = page_counts(urls, both_periods, current=F.col("visit_time") >= to_browser_time(start))
+    time, middle, limit = F.col("visit_time"), to_browser_time(start), to_browser_time(end)
+    both_periods = visits.where((time >= middle - (limit - middle)) & (time < limit))
+    pages = page_counts(urls, both_periods, current=time >= middle)
     counts = pages.groupBy("domain").agg(
         _sum_where(~F.col("current"), "n").alias("n_before"),
         _sum_where(F.col("current"), "n").alias("n"),

@@ -15,7 +15,7 @@ from tallymill.functions.clock import (
     minutes_forward,
     parse_short_date,
 )
-from tallymill.functions.fields import computed_once
+from tallymill.functions.columns import computed_once
 
 DAY_ZERO = date(2020, 1, 1)
 
@@ -66,6 +66,23 @@ def pending_flights(flights: DataFrame) -> DataFrame:
     return waiting.dropna(subset=["day_offset", "scheduled_minute"])
 
 
+def log_faults(flights: DataFrame) -> DataFrame:
+    """``(field, n_missing, n_malformed)`` for each of the four date and time columns."""
+    parsers = {
+        "flight_date": parse_short_date,
+        "flight_time": minute_of_day,
+        "actual_date": parse_short_date,
+        "actual_time": minute_of_day,
+    }
+
+    def faults(name: str) -> Column:
+        missing = F.count_if(F.isnull(name)).alias("n_missing")
+        malformed = (F.count(name) - F.count(parsers[name](F.col(name)))).alias("n_malformed")
+        return F.struct(F.lit(name).alias("field"), missing, malformed)
+
+    return flights.agg(F.array(*map(faults, parsers)).alias("faults")).select(F.inline("faults"))
+
+
 def airport_traffic(flights: DataFrame) -> DataFrame:
     """``(airport, departures, arrivals, mean_delay)``; the delay is that of the departures."""
     ends = with_delay(flights).select(

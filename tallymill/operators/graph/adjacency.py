@@ -1,10 +1,10 @@
 """Links laid out once for an algorithm that follows them many times."""
 
-from typing import Any, Self
+from typing import Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
+from tallymill.operators.graph.property_graph import ENDS
 from tallymill.operators.joins import (
     SALT,
     fits_broadcast,
@@ -24,11 +24,11 @@ class Adjacency:
     """
 
     def __init__(self, links: DataFrame):
-        """``links`` is a written table with a ``src`` column."""
-        self._keys = ["src"]
-        self._hubs = None
-        if fits_broadcast(links):
-            self._links = F.broadcast(links)
+        """``links`` has ``src`` and ``dst`` columns, and is read from written tables."""
+        self._links = links = links.dropna(subset=ENDS).withColumnRenamed("dst", "vertex")
+        self._keys, self._hubs = ["src"], None
+        self._strategy = "broadcast" if fits_broadcast(links) else "merge"
+        if self._strategy == "broadcast":
             return
         hubs = materialize(hot_keys(links, ["src"]), "hubs")
         if not hubs.isEmpty():
@@ -36,22 +36,19 @@ class Adjacency:
             links = with_one_salt(links, ["src"], hubs)
         self._links = links.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
-    def follow(self, state: DataFrame) -> DataFrame:
-        """One row per out-link of each ``id`` in ``state``, with the columns of both."""
-        state = state.withColumnRenamed("id", "src")
+    def step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
+        """Send each ``vertex``'s state along its out-links, and aggregate what each one receives.
+
+        The aggregates see the columns of the link and of its source's state.
+        """
+        state = state.withColumnRenamed("vertex", "src")
         if self._hubs is not None:
             state = with_every_salt(state, ["src"], self._hubs)
-        return state.hint("merge").join(self._links, self._keys)
+        messages = state.join(self._links.hint(self._strategy), self._keys)
+        return messages.groupBy("vertex").agg(*aggregates)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
         self._links.unpersist()
-
-
-def busiest_source(ids: DataFrame, links: DataFrame) -> Any:
-    """The id with the most out-edges, the lowest among equals; None if there are no vertices."""
-    totals = links.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("n"))
-    busiest = ids.join(totals, "id", "left").orderBy(F.desc_nulls_last("n"), "id").first()
-    return None if busiest is None else busiest.id

@@ -8,55 +8,60 @@ of passes grows with the logarithm of a component's size and not with the length
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import ENDS, Graph
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import fits_broadcast, lookup_join
 from tallymill.scratch import materialize
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)``, naming a component by its lowest id. Direction is ignored."""
-    links = materialize(_undirected(graph.links()), "links")
+    indexed = IndexedGraph.of(graph)
+    links = indexed.links.select(*ENDS)
     passes = []
     while not links.isEmpty():
         moves = materialize(_choose_leaders(links, seed=len(passes)), "leaders")
         links = materialize(_contract(links, moves), "links")
         passes.append(moves)
 
-    members = graph.ids().withColumn("leader", F.col("id"))
-    if passes:
-        # Later passes are smaller, so chaining from the last touches each table only once.
-        final = passes.pop()
-        for moves in [*reversed(passes), members]:
-            final = materialize(_follow(moves, "leader", final), "leaders")
-        members = final
-    groups = members.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    members = _follow_all(indexed.ids.withColumnRenamed("vertex", "leader"), passes)
+    groups = members.groupBy("leader").agg(
+        F.min("id").alias("component"), F.count("*").alias("size")
+    )
     return lookup_join(members, groups, "leader").select("id", "component", "size")
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("src") != F.col("dst"))
-    return proper.select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()
-
-
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """``(id, leader)`` for every vertex that still has a link."""
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
-            for end in ENDS
-        )
+    """``(vertex, leader)`` for every vertex that still has a link."""
+    src_draw, dst_draw = (F.xxhash64(F.lit(seed), end) for end in ENDS)
+    offers = links.select(
+        F.explode(F.array(*ENDS)).alias("vertex"),
+        F.when(src_draw < dst_draw, F.col("src")).otherwise(F.col("dst")).alias("offer"),
+        F.least(src_draw, dst_draw).alias("draw"),
     )
-    offers = links.select(F.explode(F.array(*ENDS)).alias("id"), lower_end.alias("offer"))
-    return offers.groupBy("id").agg(F.min("offer")["id"].alias("leader"))
+    return offers.groupBy("vertex").agg(F.min_by("offer", "draw").alias("leader"))
 
 
 def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
     for end in ENDS:
         links = _follow(links, end, moves)
-    return _undirected(links)
+    proper = links.where("src <> dst")
+    return proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()
+
+
+def _follow_all(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """Take each row's ``leader`` through all the passes.
+
+    Passes too large to broadcast are chained from the last and smallest, so each is shuffled once.
+    """
+    if len(passes) > 1 and not fits_broadcast(passes[0]):
+        passes = [_follow_all(passes[0], passes[1:])]
+    for moves in passes:
+        rows = _follow(rows, "leader", moves)
+    return materialize(rows, "leaders")
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` by their leaders; an id without a move stays."""
+    """Replace the vertices in ``column`` by their leaders; one without a move stays."""
     joined = lookup_join(rows, moves.toDF(column, "moved_to"), column, "left")
     return joined.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)

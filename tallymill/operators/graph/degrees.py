@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.graph.property_graph import Graph
+from tallymill.operators.graph.property_graph import ENDS, Graph
 from tallymill.operators.ranking import global_rank
 
 DEGREES = ("in_degree", "out_degree", "degree")
@@ -42,6 +42,5 @@ def degree_histogram(graph: Graph) -> DataFrame:
 
 def count_sources(edges: DataFrame) -> DataFrame:
     """``(id, n)``: from how many different ids an edge leads to each id."""
-    return edges.dropna(subset=["src", "dst"]).groupBy(F.col("dst").alias("id")).agg(
-        F.count_distinct("src").alias("n")
-    )
+    pairs = edges.select(*ENDS).dropna().distinct()
+    return pairs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n"))

@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.graph.adjacency import Adjacency, busiest_source
+from tallymill.operators.graph.adjacency import Adjacency
+from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import Graph
-from tallymill.operators.joins import lookup_join
 from tallymill.scratch import materialize
 
 RESET = 0.01
@@ -24,10 +24,10 @@ _STEPS_PER_CHECKPOINT = 10
 
 def pagerank(graph: Graph, reset: float = RESET, iterations: int = ITERATIONS) -> DataFrame:
     """``(id, pagerank)`` after exactly ``iterations`` steps from 1, scaled to a mean of 1."""
-    links = materialize(graph.links(), "links")
-    with _transitions(links, graph.ids(), reset) as transitions:
-        values = _advance(transitions, graph.ids().withColumn("value", F.lit(1.0)), iterations)
-    return _scaled(values, F.avg("value"))
+    indexed = IndexedGraph.of(graph)
+    start = _start(indexed, F.lit(1.0), reset)
+    with _transitions(indexed, start, restart=reset * F.col("value")) as transitions:
+        return _scaled(indexed, _advance(transitions, start, iterations), F.avg("value"))
 
 
 def personalized_pagerank(
@@ -37,66 +37,79 @@ def personalized_pagerank(
 
     The source defaults to the vertex with the most out-edges. A vertex that is not reached gets 0.
     """
-    links = materialize(graph.links(), "links")
-    start = graph.only(busiest_source(graph.ids(), links) if source is None else source)
-    with _transitions(links, start, reset) as transitions:
-        values = _advance(transitions, start.withColumn("value", F.lit(1.0)), iterations)
-    return graph.ids().join(_scaled(values, F.sum("value")), "id", "left").fillna({"pagerank": 0.0})
+    indexed = IndexedGraph.of(graph)
+    _, origin = indexed.find_source(source)
+    start = _start(indexed, (F.col("vertex") == origin).cast("double"), reset)
+    with _transitions(indexed, start, restart=reset * F.col("value")) as transitions:
+        return _scaled(indexed, _advance(transitions, start, iterations), F.sum("value"))
 
 
 def converged_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1e-3) -> DataFrame:
-    """``(id, pagerank)`` with every value within a relative ``tolerance`` of the fixed point.
-
-    Starting from zero, values only rise. Let ``first`` be the values after one block of steps. A
-    later block that raises no vertex by more than ``e * first`` proves that all remaining blocks
-    together raise none by more than ``e`` times its limit, because every block applies the same
-    non-negative linear map to the gain of the block before.
-    """
-    if not 1e-12 <= tolerance < 1:
-        raise ValueError(f"tolerance must be at least 1e-12 and below 1, not {tolerance}")
+    """``(id, pagerank)`` with every value within a relative ``tolerance`` of the fixed point."""
+    if not 1e-9 <= tolerance < 1:
+        raise ValueError(f"tolerance must be at least 1e-9 and below 1, not {tolerance}")
     if reset <= 0:
         raise ValueError("PageRank only settles if reset is above 0")
-    links = materialize(graph.links(), "links")
-    with _transitions(links, graph.ids(), reset) as transitions:
-        after_one_step = graph.ids().withColumn("value", F.lit(float(reset)))
-        first = values = _advance(transitions, after_one_step, _STEPS_PER_CHECKPOINT - 1)
+    indexed = IndexedGraph.of(graph)
+    # The error bound is for a start from zero, whose first step leaves just the restart values.
+    start = _start(indexed, F.lit(float(reset)), reset)
+    with _transitions(indexed, start, restart=F.col("value")) as transitions:
+        first = state = _advance(transitions, start, _STEPS_PER_CHECKPOINT - 1)
         while True:
-            before, values = values, _advance(transitions, values, _STEPS_PER_CHECKPOINT)
-            if _largest_gain(before, values, first) <= tolerance / (1 + tolerance):
-                return _scaled(values, F.avg("value"))
-
+            before, state = state, _advance(transitions, state, _STEPS_PER_CHECKPOINT)
+            if _shortfall_bound(first, before, state) <= tolerance / (1 + tolerance):
+                return _scaled(indexed, state, F.avg("value"))
 
-def _transitions(links: DataFrame, restart_at: DataFrame, reset: float) -> Adjacency:
-    """Links that deliver ``weight * value + restart``.
 
-    Restart values ride on added self-links, which spares each step a join with the vertices.
-    """
+def _start(graph: IndexedGraph, value: Column, reset: float) -> DataFrame:
+    """The state ``(vertex, value, rate)``. Each out-edge passes on ``rate`` times the value."""
     if not 0 <= reset <= 1:
         raise ValueError(f"reset must lie between 0 and 1, not {reset}")
-    totals = links.groupBy("src").agg(F.sum("n").alias("out_edges"))
-    weight = (1 - reset) * F.col("n") / F.col("out_edges")
-    flows = lookup_join(links, totals, "src").select("src", "dst", weight, F.lit(0.0))
-    restarts = restart_at.select("id", "id", F.lit(0.0), F.lit(float(reset)))
-    table = flows.union(restarts).toDF("src", "dst", "weight", "restart")
-    return Adjacency(materialize(table, "transitions"))
+    rate = F.coalesce((1 - reset) / F.col("out_edges"), F.lit(0.0))
+    state = graph.out_edges().select("vertex", value.alias("value"), rate.alias("rate"))
+    return materialize(state, "pagerank")
+
 
+def _transitions(graph: IndexedGraph, start: DataFrame, restart: Column) -> Adjacency:
+    """The links, and a self-link that hands each vertex its restart value and its rate again.
 
-def _advance(transitions: Adjacency, values: DataFrame, steps: int) -> DataFrame:
+    That spares every step a second join, with the vertices.
+    """
+    selves = start.select("vertex", "vertex", restart, "rate")
+    selves = selves.toDF("src", "dst", "restart", "own_rate")
+    return Adjacency(graph.links.unionByName(selves, allowMissingColumns=True))
+
+
+def _advance(transitions: Adjacency, state: DataFrame, steps: int) -> DataFrame:
     if steps < 0:
         raise ValueError(f"the number of iterations cannot be negative, but is {steps}")
-    receiver = F.col("dst").alias("id")
-    inflow = F.sum(F.col("weight") * F.col("value") + F.col("restart")).alias("value")
+    value = F.expr("sum(coalesce(restart, n * rate * value)) AS value")
+    rate = F.expr("max(own_rate) AS rate")
     for block in batched(range(steps), _STEPS_PER_CHECKPOINT):
         for _ in block:
-            values = transitions.follow(values).groupBy(receiver).agg(inflow)
-        values = materialize(values, "pagerank")
-    return values
+            state = transitions.step(state, value, rate)
+        state = materialize(state, "pagerank")
+    return state
 
 
-def _largest_gain(before: DataFrame, after: DataFrame, scale: DataFrame) -> float:
-    joined = after.join(before.toDF("id", "before"), "id").join(scale.toDF("id", "scale"), "id")
-    return joined.agg(F.max((F.col("value") - F.col("before")) / F.col("scale"))).first()[0] or 0.0
+def _shortfall_bound(first: DataFrame, before: DataFrame, after: DataFrame) -> float:
+    """By what share of its limit a value in ``after`` can still rise, at most.
 
-
-def _scaled(values: DataFrame, unit: Column) -> DataFrame:
-    return values.select("id", F.try_divide("value", values.agg(unit).scalar()).alias("pagerank"))
+    Each block of steps applies the same non-negative linear map to the gain of the block before,
+    and the limit is the sum of all gains, beginning with ``first``. So if the last gain is nowhere
+    above ``g * first``, all later gains together are nowhere above ``g * (limit - first)``.
+    """
+    states = {"first": first, "before": before, "after": after}
+    a, b, c = (state.select("vertex", F.col("value").alias(name)) for name, state in states.items())
+    gain, head_start = (
+        a.join(b, "vertex")
+        .join(c, "vertex")
+        .agg(F.expr("max((after - before) / first)"), F.expr("min(first / after)"))
+        .first()
+    )
+    return 0.0 if gain is None else gain * (1 - (1 - gain) * head_start)
+
+
+def _scaled(graph: IndexedGraph, state: DataFrame, unit: Column) -> DataFrame:
+    scaled = F.try_divide("value", state.agg(unit).scalar())
+    return graph.by_id(state.select("vertex", scaled.alias("pagerank")))

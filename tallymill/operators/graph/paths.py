@@ -5,7 +5,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.graph.adjacency import Adjacency, busiest_source
+from tallymill.operators.graph.adjacency import Adjacency
+from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import Graph
 from tallymill.scratch import materialize
 
@@ -17,32 +18,21 @@ def hop_counts(graph: Graph, source: Any = None) -> DataFrame:
 
     The source defaults to the vertex with the most out-edges. Paths may have any length.
     """
-    links = materialize(graph.links(), "links")
-    if source is None:
-        source = busiest_source(graph.ids(), links)
+    indexed = IndexedGraph.of(graph)
+    source, origin = indexed.find_source(source)
     # A free self-link carries each reached vertex forward, so a step reads the state only once.
-    moves = links.select("src", "dst", F.lit(1).alias("cost")).union(
-        graph.ids().select("id", "id", F.lit(0))
+    moves = indexed.links.select("src", "dst", F.lit(1).alias("cost")).union(
+        indexed.ids.select("vertex", "vertex", F.lit(0))
     )
-    reached = graph.only(source).withColumn("hops", F.lit(0).cast("bigint"))
+    reached = indexed.ids.where(F.col("vertex") == origin).withColumn("hops", F.expr("0L"))
+    fewest_hops = F.expr("min(hops + cost) AS hops")
     depth = deepest = 0
-    with Adjacency(materialize(moves, "moves")) as adjacency:
+    with Adjacency(moves) as adjacency:
         while deepest == depth:
             for _ in range(_HOPS_PER_CHECKPOINT):
-                reached = _extend(adjacency, reached, depth)
-                depth += 1
+                reached = adjacency.step(reached, fewest_hops)
             reached = materialize(reached, "reached")
+            depth += _HOPS_PER_CHECKPOINT
             deepest = reached.agg(F.max("hops")).first()[0]
-    id_type = graph.vertices.schema["id"].dataType
-    labelled = graph.ids().withColumn("source", F.lit(source).cast(id_type))
-    return labelled.join(reached, "id", "left")
-
-
-def _extend(adjacency: Adjacency, reached: DataFrame, depth: int) -> DataFrame:
-    """Let the frontier, the vertices at ``depth``, take one more hop."""
-    return (
-        adjacency.follow(reached)
-        .where(f"cost = 0 OR hops = {depth}")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.expr("min(hops + cost) AS hops"))
-    )
+    source_id = F.lit(source).cast(graph.vertices.schema["id"].dataType)
+    return indexed.by_id(reached).select("id", source_id.alias("source"), "hops")

@@ -1,7 +1,6 @@
 """A directed multigraph with attributes on its vertices and edges."""
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,20 +38,6 @@ class Graph:
         """The distinct vertex ids."""
         return self.vertices.select("id").dropna().distinct()
 
-    def only(self, vertex: Any) -> DataFrame:
-        """A table with the one ``id`` of a vertex, which must exist; empty if it is None."""
-        found = self.ids().where(F.col("id") == F.lit(vertex))
-        if vertex is not None and found.isEmpty():
-            raise ValueError(f"the graph has no vertex {vertex!r}")
-        return found
-
-    def links(self) -> DataFrame:
-        """``(src, dst, n)``: the edges between known vertices, with parallel ones counted up."""
-        links = self.edges.groupBy(*ENDS).agg(F.count("*").alias("n"))
-        for end in ENDS:
-            links = lookup_join(links, self.ids().toDF(end), end, "semi")
-        return links.select(*ENDS, "n")
-
     def edges_with(self, attribute: str) -> DataFrame:
         """Every edge with ``src_<attribute>`` and ``dst_<attribute>``, null for an unknown end.
 

@@ -7,7 +7,7 @@ not so when one side is an aggregate. These joins do not depend on it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.settings import HOT_KEY_ROWS
+from tallymill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 SALT = "_salt"
 
@@ -47,6 +47,14 @@ def lookup_join(
     return joined.drop(SALT)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply.
+
+    The count is explicit, because adaptive execution would size the tasks by their input.
+    """
+    return df.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), *keys)
+
+
 def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of salts that each needs."""
     task_rows = HOT_KEY_ROWS.get(rows.sparkSession)

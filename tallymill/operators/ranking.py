@@ -7,6 +7,7 @@ run to run.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import array_literal
 from tallymill.scratch import materialize
 
 _GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -38,15 +39,14 @@ def global_rank(df: DataFrame, *order: Column | str) -> DataFrame:
     )
     # Range bounds come from a sample, so both readers below must see one and the same sort.
     numbered = materialize(numbered, "ranges")
-    ranges = numbered.groupBy("_range").agg(
-        F.count("*").alias("size"), F.max("_serial").alias("last_serial")
-    )
-    # One row per shuffle partition, which bounds both this window and the broadcast.
-    last_rank = F.sum("size").over(Window.orderBy("_range"))
-    shifts = ranges.select("_range", (last_rank - F.col("last_serial")).alias("_shift"))
-    return numbered.join(F.broadcast(shifts), "_range").select(
-        *df.columns, (F.col("_serial") + F.col("_shift")).alias("rank")
-    )
+    ranges = numbered.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect()
+    shifts, last_rank = {}, 0
+    for number, size, last_serial in sorted(ranges):
+        last_rank += size
+        shifts[number] = last_rank - last_serial
+    by_range = [shifts.get(number) for number in range(max(shifts, default=0) + 1)]
+    shift = F.get(array_literal(by_range, "BIGINT"), "_range")
+    return numbered.select(*df.columns, (F.col("_serial") + shift).alias("rank"))
 
 
 def highest_first(name: str) -> Column:

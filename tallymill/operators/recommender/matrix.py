@@ -5,9 +5,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import fits_broadcast, lookup_join, spread
 from tallymill.scratch import materialize
-from tallymill.settings import SHUFFLE_PARTITIONS, TILE_SIZE
+from tallymill.settings import TILE_SIZE
 
 
 @dataclass(frozen=True)
@@ -73,21 +73,18 @@ class SparseMatrix:
             F.col("members.value").alias("values"),
         )
 
-    def spread(self, df: DataFrame, *keys: str) -> DataFrame:
-        """Partition rows that are about to multiply.
-
-        The count is explicit because adaptive execution would size the tasks by their input.
-        """
-        return df.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), *keys)
+    def is_small(self) -> bool:
+        """Whether the matrix may be broadcast, in any packing."""
+        return fits_broadcast(self.cells)
 
     def gather(self, lists: DataFrame, owner: str) -> DataFrame:
-        """Bring each owner's packed lists together, so they are unpacked and summed in place.
+        """Bring each owner's rows together, so that its lists are unpacked and summed in place.
 
         If there are long rows, an owner's lists are only gathered per ``chunk``, and the sum
         that follows adds up the chunks' results in one more shuffle.
         """
         keys = [owner, "chunk"] if self.n_long_rows else [owner]
-        return self.spread(lists, *keys).sortWithinPartitions(owner)
+        return spread(lists, *keys).sortWithinPartitions(owner)
 
 
 def chunk_of_cell() -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.ranking import highest_first, top_k_per_group
+from tallymill.operators.ranking import highest_first, top_k, top_k_per_group
 from tallymill.operators.recommender.matrix import SparseMatrix
-from tallymill.operators.recommender.pairs import cosine_pairs
+from tallymill.operators.recommender.pairs import cosine_pairs, cosines_with_user
 from tallymill.scratch import materialize
 
 # How many neighbours a user gets, and how many movies two users must share to be neighbours.
@@ -22,13 +22,11 @@ def nearest_neighbors(
 
 
 def neighbors_of(
-    matrix: SparseMatrix, row: int, k: int = NEIGHBORS, min_common: int = MIN_COMMON
+    ratings: DataFrame, user: int, k: int = NEIGHBORS, min_common: int = MIN_COMMON
 ) -> DataFrame:
-    """The part of ``nearest_neighbors`` that belongs to one row, at a cost linear in the cells."""
-    focus = matrix.cells.sparkSession.range(1).select(F.lit(row).cast("bigint").alias("row"))
-    own_cols = matrix.cells.where(F.col("row") == row).select("col")
-    reach = matrix.narrowed_to(lookup_join(matrix.cells, own_cols, "col", "semi"))
-    return rank_neighbors(cosine_pairs(reach, min_common, focus), k).where(F.col("row") == row)
+    """``(user_id, neighbor_id, similarity, n_common, rank)``: the ``k`` nearest of one user."""
+    similar = cosines_with_user(ratings, user, min_common)
+    return top_k(similar, k, highest_first("similarity"), "neighbor_id")
 
 
 def rank_neighbors(pairs: DataFrame, k: int) -> DataFrame:
@@ -47,7 +45,7 @@ def approximate_neighbors(
     The exact search has one quadratic part: the pairs among *mainstream* rows, which have
     ``min_common`` or more crowded columns and so cannot set them all aside. This search leaves
     those pairs out. All other rows still get their exact lists and a mainstream row loses at most
-    ``k`` neighbours, which bounds the loss. If the bound is too weak, the pairs are added after all.
+    ``k`` neighbours, which bounds the loss. If that is too much, the pairs are added after all.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must lie above 0 and be at most 1, not {recall}")

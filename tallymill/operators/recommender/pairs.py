@@ -15,7 +15,7 @@ join in hand without losing a pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_join, spread
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.recommender.matrix import (
     SparseMatrix,
@@ -43,15 +43,26 @@ def cosine_pairs(
         sums = _sums_around_crowds(matrix, min_common, n_aside, focus)
     else:
         sums = _sum_pairs(co_ratings(matrix, focus))
-    norms = F.sqrt("row_square") * F.sqrt("other_square")
-    return sums.where(F.col("n_common") >= min_common).select(
+    return _cosines(sums, min_common).select(
         F.least("row", "other").alias("row_a"),
         F.greatest("row", "other").alias("row_b"),
-        F.coalesce(F.try_divide("product", norms), F.lit(0.0)).alias("similarity"),
+        "similarity",
         "n_common",
     )
 
 
+def cosines_with_user(ratings: DataFrame, user: int, min_common: int) -> DataFrame:
+    """``(user_id, neighbor_id, similarity, n_common)``: one user's part of ``cosine_pairs``.
+
+    Each rating meets at most one of the user's, so this is linear and needs no matrix.
+    """
+    columns = ratings.select("user_id", "movie_id", "rating")
+    own = columns.where(F.col("user_id") == user).toDF("row", "col", "value")
+    others = columns.where(F.col("user_id") != user).toDF("other", "col", "other_value")
+    sums = _sum_pairs(lookup_join(others, own, "col"))
+    return _cosines(sums, min_common).toDF("user_id", "neighbor_id", "similarity", "n_common")
+
+
 def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFrame:
     """``(row, other, col, value, other_value)`` for every column that two rows share.
 
@@ -69,22 +80,31 @@ def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFram
         chunk_of_cell().alias("chunk"),
         F.explode(F.sequence(first_tile, F.col("n_tiles") - 1)).alias("tile"),
     )
-    tiles = _pack_tiles(matrix, cells.withColumnRenamed("own_tile", "tile"))
-    met = matrix.spread(probes, "col", "tile").join(tiles.hint("merge"), ["col", "tile"])
-
-    skipped = F.when(F.col("tile") < F.col("own_tile"), F.col("n_in_focus")).otherwise(
-        F.array_position("rows", F.col("row")).cast("int")
-    )
-    start, length = F.col("skipped") + 1, F.size("rows") - F.col("skipped")
-    partners = (
-        met.withColumn("skipped", skipped)
-        .withColumns({name: F.slice(name, start, length) for name in ("rows", "values")})
-        .select("row", "chunk", "col", "value", "rows", "values")
-    )
-    return (
-        matrix.gather(partners, "row")
-        .select("row", "col", "value", "values", F.posexplode("rows").alias("index", "other"))
-        .select("row", "other", "col", "value", F.get("values", "index").alias("other_value"))
+    tiles = _pack_tiles(cells.withColumnRenamed("own_tile", "tile"))
+    if matrix.is_small():
+        partners = _partners(matrix.gather(probes, "row").join(F.broadcast(tiles), ["col", "tile"]))
+    else:
+        # A copy of the tile for each tile that probes it bounds both sides of every join key.
+        last_prober = F.col("tile") if focus is None else F.col("n_tiles") - 1
+        tiles = tiles.withColumn("own_tile", F.explode(F.sequence(F.lit(0), last_prober)))
+        keys = ["col", "tile", "own_tile"]
+        met = spread(probes, *keys).join(tiles.hint("merge"), keys)
+        partners = matrix.gather(_partners(met), "row")
+    unpacked = partners.select("*", F.posexplode("rows").alias("index", "other"))
+    other_value = F.get("values", "index").alias("other_value")
+    return unpacked.select("row", "other", "col", "value", other_value)
+
+
+def _partners(met: DataFrame) -> DataFrame:
+    """Cut each tile's lists down to the members that come after the probing row in owner order."""
+    skipped = "IF(tile < own_tile, n_in_focus, int(array_position(rows, row)))"
+    return met.withColumn("skipped", F.expr(skipped)).selectExpr(
+        "row",
+        "chunk",
+        "col",
+        "value",
+        "slice(rows, skipped + 1, size(rows) - skipped) AS rows",
+        "slice(values, skipped + 1, size(rows) - skipped) AS values",
     )
 
 
@@ -95,12 +115,12 @@ def _mark_bystanders(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
     return lookup_join(cells, in_focus, "row", "left").fillna({"bystander": True})
 
 
-def _pack_tiles(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
+def _pack_tiles(cells: DataFrame) -> DataFrame:
     """One row per tile, listing its members in owner order: those in focus first, by place."""
     member = F.struct("bystander", place_of_row(), "row", "value")
     tiles = (
-        matrix.spread(cells, "col", "tile")
-        .groupBy("col", "tile")
+        spread(cells, "col", "tile")
+        .groupBy("col", "tile", "n_tiles")
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             F.count_if(~F.col("bystander")).cast("int").alias("n_in_focus"),
@@ -109,6 +129,7 @@ def _pack_tiles(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
     return tiles.select(
         "col",
         "tile",
+        "n_tiles",
         "n_in_focus",
         F.col("members.row").alias("rows"),
         F.col("members.value").alias("values"),
@@ -125,6 +146,12 @@ def _sum_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
+def _cosines(sums: DataFrame, min_common: int) -> DataFrame:
+    cosine = "coalesce(try_divide(product, sqrt(row_square) * sqrt(other_square)), 0)"
+    enough = sums.where(F.col("n_common") >= min_common)
+    return enough.select("row", "other", F.expr(cosine).alias("similarity"), "n_common")
+
+
 def _sums_around_crowds(
     matrix: SparseMatrix, min_common: int, n_aside: int, focus: DataFrame | None
 ) -> DataFrame:

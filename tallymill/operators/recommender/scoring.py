@@ -4,10 +4,10 @@
 ``(user_id, neighbor_id, similarity)`` with a bounded number of rows per user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import fits_broadcast, lookup_join
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import highest_first, top_k_per_group
 from tallymill.operators.recommender.matrix import SparseMatrix
 
@@ -23,7 +23,7 @@ def neighbor_ratings(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
     chunks = matrix.row_chunks().withColumnRenamed("row", "neighbor_id")
     links = _one_per_chunk(neighbors, matrix)
     keys = ["neighbor_id", "chunk"]
-    if fits_broadcast(matrix.cells):
+    if matrix.is_small():
         packed = matrix.gather(links, "user_id").join(F.broadcast(chunks), keys)
     else:
         packed = matrix.gather(lookup_join(links, chunks, keys), "user_id")
@@ -46,12 +46,13 @@ def score_movies(neighbors: DataFrame, matrix: SparseMatrix, centered: bool = Fa
     # where an anti-join would have to shuffle every score.
     selves = voters.select("user_id").distinct().withColumn("neighbor_id", F.col("user_id"))
     ballots = neighbor_ratings(voters.unionByName(selves, allowMissingColumns=True), matrix)
-    scores = ballots.groupBy("user_id", "movie_id").agg(
-        F.try_divide(F.sum(F.col("similarity") * rating), F.sum("similarity")).alias("score"),
-        F.count("similarity").alias("n_raters"),
-        F.bool_or(F.isnull("similarity")).alias("seen"),
-    )
-    return scores.where(F.col("score").isNotNull())
+    return _tally(ballots, rating)
+
+
+def score_for_one(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(user_id, movie_id, score, n_raters)`` from the neighbours of a single user."""
+    votes = ratings.withColumnRenamed("user_id", "neighbor_id")
+    return _tally(lookup_join(votes, neighbors, "neighbor_id"), F.col("rating")).drop("seen")
 
 
 def exclude_seen(scores: DataFrame) -> DataFrame:
@@ -74,6 +75,26 @@ def evidence(lists: DataFrame, neighbors: DataFrame, matrix: SparseMatrix) -> Da
     )
 
 
+def shared_ratings(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
+    """``(user_id, neighbor_id, movie_id, rating, neighbor_rating)`` for the movies both rated."""
+    theirs = neighbor_ratings(neighbors.select("user_id", "neighbor_id"), matrix)
+    own = matrix.cells.select("row", "col", "value").toDF("user_id", "movie_id", "rating")
+    return (
+        theirs.withColumnRenamed("rating", "neighbor_rating")
+        .join(own.hint("merge"), ["user_id", "movie_id"])
+        .select("user_id", "neighbor_id", "movie_id", "rating", "neighbor_rating")
+    )
+
+
+def _tally(ballots: DataFrame, rating: Column) -> DataFrame:
+    scores = ballots.groupBy("user_id", "movie_id").agg(
+        F.try_divide(F.sum(F.col("similarity") * rating), F.sum("similarity")).alias("score"),
+        F.count("similarity").alias("n_raters"),
+        F.bool_or(F.isnull("similarity")).alias("seen"),
+    )
+    return scores.where(F.col("score").isNotNull())
+
+
 def _one_per_chunk(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
     if not matrix.n_long_rows:
         return neighbors.withColumn("chunk", F.lit(0))

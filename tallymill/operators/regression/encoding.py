@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import global_rank
-from tallymill.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class FeatureEncoder:
         counts = entries.groupBy("block", "value").count()
         ranked = global_rank(counts, "block", F.desc("count"), F.asc_nulls_last("value"))
         position = (F.col("rank") + (len(numeric) - 1)).cast("int").alias("position")
-        vocabulary = materialize(ranked.select("block", "value", position), "vocabulary")
+        vocabulary = ranked.select("block", "value", position)
         return cls(numeric, categorical, vocabulary, len(numeric) + vocabulary.count())
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ class FeatureEncoder:
             encoded = lookup_join(keyed, lookup, "_key", "left")
         blocks = range(len(self.categorical))
         positions = [*map(F.lit, range(len(self.numeric))), *(f"_position{i}" for i in blocks)]
-        values = [*(F.col(name).cast("double") for name in self.numeric), *(F.lit(1.0) for _ in blocks)]
+        values = [F.col(name).cast("double") for name in self.numeric] + [F.lit(1.0)] * len(blocks)
         return encoded.select(
             *df.columns,
             F.array(*positions).alias("positions"),

@@ -1,6 +1,5 @@
 """Unpenalised least squares with an intercept, on the sparse vectors of a ``FeatureEncoder``."""
 
-import json
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -11,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import array_literal
 from tallymill.operators.regression.encoding import FeatureEncoder
 from tallymill.operators.regression.linear import LinearModel
 from tallymill.operators.regression.moments import Moments, moments
@@ -27,8 +27,7 @@ class IndicatorModel:
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add a ``prediction``. A value that was not seen in training has no effect."""
-        # Folded into one constant array, without a call into the JVM per weight.
-        weights = F.from_json(F.lit(json.dumps(self.weights.tolist())), "ARRAY<DOUBLE>")
+        weights = array_literal(self.weights.tolist(), "DOUBLE")
         prediction = F.lit(self.intercept).cast("double")
         for entry in range(len(self.encoder.numeric) + len(self.encoder.categorical)):
             weight = F.coalesce(F.get(weights, F.col("positions")[entry]), F.lit(0.0))
@@ -61,8 +60,9 @@ def fit_with_indicators(train: DataFrame, encoder: FeatureEncoder, label: str) -
 def _co_occurrences(
     train: DataFrame, columns: list[str], dense: Moments, slots: list[str]
 ) -> pd.DataFrame:
-    """``(i, j, n, sums)`` for positions ``i <= j`` set together; the sums are of centred columns."""
-    centred = (F.sum(F.col(name) - float(mean)).alias(name) for name, mean in zip(columns, dense.mean))
+    """``(i, j, n, sums)`` for positions ``i <= j`` set together, with centred column sums."""
+    means = zip(columns, dense.mean.tolist())
+    centred = (F.sum(F.col(name) - mean).alias(name) for name, mean in means)
     combinations = train.groupBy(*slots).agg(F.count("*").alias("_n"), *centred)
     ends = [slot for pair in combinations_with_replacement(slots, 2) for slot in pair]
     return (

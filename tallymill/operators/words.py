@@ -75,7 +75,8 @@ def frequent_words(
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that a text without words gives no row instead of a void sketch.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
         F.sum("n").alias("total"),
     )

@@ -25,12 +25,12 @@ def flight_time_regression(
     spark: SparkSession, data: Data, *, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
     """Encode and split the log, fit on all its columns, predict, and attach held-out metrics."""
-    flights = _labelled(spark, data, train_share)
+    columns = ("flight_id", "held_out", "label", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    flights = materialize(_labelled(spark, data, train_share).select(*columns), "flights")
     encoder = FeatureEncoder.fit(flights, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     encoded = encoder.transform(flights)
     model = fit_with_indicators(encoded.where("NOT held_out"), encoder, "label")
     scored = model.predict(encoded).select("flight_id", "held_out", "label", "prediction")
-    scored = materialize(scored, "predictions")
     metrics = scored.where("held_out").agg(*regression_metrics("label", "prediction")).first()
     return scored.withColumns({k: F.lit(v).cast("double") for k, v in metrics.asDict().items()})
 

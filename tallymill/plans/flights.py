@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.flights import (
     airport_traffic,
     delay_percentiles,
+    log_faults,
     with_delay,
     with_timestamps,
 )
@@ -19,6 +20,11 @@ def flight_timestamps(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def flight_log_validation(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the missing and malformed dates and times that keep flights out of the models."""
+    return log_faults(read_table(spark, data, "flights"))
+
+
 def flight_mean_delays(spark: SparkSession, data: Data) -> DataFrame:
     """Report the mean and worst delay of every flight number on each route it flew."""
     return (

@@ -28,6 +28,19 @@ SELECT flight_id, day_offset,
        strftime(actual_at, '%d/%m/%y') AS actual_date_text
 FROM typed"""
 
+FLIGHT_LOG_VALIDATION = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS field, count(*) FILTER ({name} IS NULL) AS n_missing,
+       count({name}) FILTER ({parse(name)} IS NULL) AS n_malformed
+FROM flights"""
+    for name, parse in [
+        ("flight_date", _date),
+        ("flight_time", _minute),
+        ("actual_date", _date),
+        ("actual_time", _minute),
+    ]
+)
+
 FLIGHT_MEAN_DELAYS = f"""
 WITH {TYPED_FLIGHTS}
 SELECT flight_no, origin, destination, count(*) AS n, count(delay_min) AS n_timed,

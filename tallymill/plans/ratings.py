@@ -21,7 +21,9 @@ from tallymill.operators.recommender.ratings import (
     latest_ratings,
     mean_ratings,
 )
+from tallymill.operators.recommender.scoring import shared_ratings
 from tallymill.plans.ingest import load_movies, load_ratings
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Data
 
 USER_NEIGHBORS = {"row": "user_id", "neighbor": "neighbor_id"}
@@ -80,6 +82,15 @@ def approx_top_neighbors(
     return nearest.withColumnsRenamed(USER_NEIGHBORS).drop("rank")
 
 
+def neighbor_co_ratings(
+    spark: SparkSession, data: Data, *, neighbors: int = 5, min_common: int = MIN_COMMON
+) -> DataFrame:
+    """Show why each user's nearest neighbours are near: both ratings of every shared movie."""
+    matrix = rating_matrix(spark, data)
+    nearest = nearest_neighbors(matrix, neighbors, min_common).withColumnsRenamed(USER_NEIGHBORS)
+    return shared_ratings(materialize(nearest, "neighbors"), matrix)
+
+
 def similar_movies(
     spark: SparkSession, data: Data, *, top: int = 30, min_common: int = MIN_COMMON
 ) -> DataFrame:

@@ -57,6 +57,14 @@ SELECT 0, n * (n - 1) // 2 - (SELECT count(*) FROM sharing) AS rest FROM users W
 
 TOP_NEIGHBORS = f"WITH {RATINGS}, {NEIGHBORS} SELECT * FROM neighbors"
 
+NEIGHBOR_CO_RATINGS = f"""
+WITH {RATINGS}, {NEIGHBORS}
+SELECT n.user_id, n.neighbor_id, own.movie_id, own.rating, their.rating AS neighbor_rating
+FROM neighbors n
+JOIN ratings own ON own.user_id = n.user_id
+JOIN ratings their ON their.user_id = n.neighbor_id AND their.movie_id = own.movie_id
+WHERE n.rank <= 5"""
+
 SIMILAR_MOVIES = f"""
 WITH {RATINGS},
 pairs AS (

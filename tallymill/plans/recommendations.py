@@ -24,6 +24,7 @@ from tallymill.operators.recommender.scoring import (
     best_movies,
     evidence,
     exclude_seen,
+    score_for_one,
     score_movies,
 )
 from tallymill.operators.regression.evaluation import error_metrics
@@ -71,12 +72,9 @@ def recommend_for_user(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Give one user their list from ``movie_recommendations``, without comparing the others."""
-    matrix = rating_matrix(spark, data)
-    nearest = neighbors_of(matrix, user, neighbors, min_common).withColumnsRenamed(USER_NEIGHBORS)
-    nearest = materialize(nearest, "neighbors")
-    voters = nearest.select(F.col("neighbor_id").alias("row"))
-    votes = matrix.narrowed_to(matrix.cells.join(voters, "row", "semi"))
-    return _titled(spark, data, best_movies(score_movies(nearest, votes), length)).drop("score")
+    ratings = materialize(latest_ratings(load_ratings(spark, data)).drop("line_id"), "ratings")
+    scores = score_for_one(neighbors_of(ratings, user, neighbors, min_common), ratings)
+    return _titled(spark, data, best_movies(scores, length)).drop("score")
 
 
 def mean_centered_recommendations(
@@ -185,7 +183,8 @@ def _neighborhoods(matrix: SparseMatrix, k: int, min_common: int) -> tuple[DataF
 
 def _split_ratings(spark: SparkSession, data: Data) -> tuple[SparseMatrix, DataFrame]:
     ratings = latest_ratings(load_ratings(spark, data)).drop("line_id")
-    ratings = materialize(ratings.withColumn("held_out", is_held_out("user_id", "movie_id")), "split")
+    held_out = is_held_out("user_id", "movie_id")
+    ratings = materialize(ratings.withColumn("held_out", held_out), "split")
     train = SparseMatrix.of(ratings.where("NOT held_out"), "user_id", "movie_id", "rating")
     return train, ratings.where("held_out").drop("held_out")
 

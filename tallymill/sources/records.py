@@ -8,12 +8,8 @@ one column, so no line is ever in both or in neither.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.fields import (
-    computed_once,
-    integer_field,
-    number_field,
-    number_or_nan_field,
-)
+from tallymill.functions.columns import computed_once
+from tallymill.functions.fields import integer_field, number_field, number_or_nan_field
 
 # A second field in double quotes, with inner quotes doubled, that closes at a comma or the end.
 # The possessive loops keep the matcher's stack flat on titles of any length.

@@ -3,7 +3,7 @@
 from tallymill.plans.averages_sql import STATE_AVERAGES
 from tallymill.plans.browsing_sql import HISTORY, TOP_DOMAINS
 from tallymill.plans.flight_models_sql import HELD_OUT_PREDICTIONS
-from tallymill.plans.ratings_sql import MOVIE_MEAN_RATINGS, USER_SIMILARITY
+from tallymill.plans.ratings_sql import LATEST_RATINGS, USER_SIMILARITY
 from tallymill.plans.students_sql import GRADED
 from tallymill.plans.words_sql import WORD_COUNTS
 
@@ -32,7 +32,8 @@ WITH {GRADED}
 SELECT student_id, name, phone, grade FROM graded
 QUALIFY line_id = max(line_id) OVER (PARTITION BY student_id)"""
 
-STREAM_MOVIE_RATINGS = f"SELECT movie_id, n, mean_rating FROM ({MOVIE_MEAN_RATINGS})"
+STREAM_MOVIE_RATINGS = f"""
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating FROM ({LATEST_RATINGS}) GROUP BY ALL"""
 
 STREAM_USER_SIMILARITY = f"SELECT * FROM ({USER_SIMILARITY}) WHERE n_common >= 10"
 

@@ -51,8 +51,8 @@ class StreamRun:
 
     def mirror(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a stored table equal to a streaming aggregate, and return the table."""
-        spark = aggregate.sparkSession
-        table = StoredTable(spark, f"{self.store}/{name}", aggregate.schema.toNullable().toDDL(), keys)
+        schema = aggregate.schema.toNullable().toDDL()
+        table = StoredTable(aggregate.sparkSession, f"{self.store}/{name}", schema, keys)
 
         def store(updated: DataFrame, batch_id: int) -> None:
             if batch_id < table.next_version():
