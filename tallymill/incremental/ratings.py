@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.incremental.stored_table import StoredTable
+from tallymill.operators.joins import sized
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.operators.recommender.ratings import latest_ratings, mean_ratings
 from tallymill.scratch import materialize
 from tallymill.sources.records import load_ratings
-from tallymill.sources.tables import Data, read_table
+from tallymill.sources.tables import Data, read_table, require_lasting_ids
 
 
 def merge_rating_delivery(spark: SparkSession, data: Data, *, store: str) -> DataFrame:
     """Merge one delivery of ``rating_lines`` into the ratings under ``store``, and return them."""
+    require_lasting_ids(data, "rating_lines")
     table = ratings_table(spark, store)
     merge_lines(table, read_table(spark, data, "rating_lines"), table.next_version())
     return table.read()
@@ -38,7 +40,7 @@ def changed_movie_means(ratings: StoredTable, version: int) -> DataFrame:
 
     Means are taken afresh: subtracting replaced ratings from running sums would pile up error.
     """
-    movies = ratings.changes(version).select("movie_id").distinct()
+    movies = sized(ratings.changes(version).select("movie_id").distinct(), "movies")
     return mean_ratings(ratings.read(matching=movies), "movie_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import ENDS, Graph
-from tallymill.operators.joins import fits_broadcast, lookup_join
+from tallymill.operators.joins import fits_broadcast, lookup_each, lookup_join, sized
 from tallymill.scratch import materialize
 
 
@@ -28,7 +28,8 @@ def connected_components(graph: Graph) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("id").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(members, groups, "leader").select("id", "component", "size")
+    named = lookup_join(members, sized(groups, "components"), "leader")
+    return named.select("id", "component", "size")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -43,25 +44,23 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ENDS:
-        links = _follow(links, end, moves)
-    proper = links.where("src <> dst")
-    return proper.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()
+    moved = lookup_each(links, {end: moves.toDF(end, f"{end}_leader") for end in ENDS})
+    return (
+        moved.where("src_leader <> dst_leader")
+        .select(F.least("src_leader", "dst_leader"), F.greatest("src_leader", "dst_leader"))
+        .toDF(*ENDS)
+        .distinct()
+    )
 
 
 def _follow_all(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Take each row's ``leader`` through all the passes.
+    """Take each row's ``leader`` through all the passes; it stays once it has no more links.
 
     Passes too large to broadcast are chained from the last and smallest, so each is shuffled once.
     """
     if len(passes) > 1 and not fits_broadcast(passes[0]):
         passes = [_follow_all(passes[0], passes[1:])]
     for moves in passes:
-        rows = _follow(rows, "leader", moves)
+        joined = lookup_join(rows, moves.toDF("leader", "moved_to"), "leader", "left")
+        rows = joined.withColumn("leader", F.coalesce("moved_to", "leader")).select(*rows.columns)
     return materialize(rows, "leaders")
-
-
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the vertices in ``column`` by their leaders; one without a move stays."""
-    joined = lookup_join(rows, moves.toDF(column, "moved_to"), column, "left")
-    return joined.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.graph.property_graph import ENDS, Graph
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_each
 from tallymill.scratch import materialize
 
 
@@ -26,9 +26,8 @@ class IndexedGraph:
     def of(cls, graph: Graph) -> "IndexedGraph":
         """Number a graph's vertices and translate its edges."""
         ids = materialize(graph.ids().withColumn("vertex", F.monotonically_increasing_id()), "ids")
-        edges = graph.edges.select(*ENDS)
-        for end in ENDS:
-            edges = lookup_join(edges, ids.toDF(end, f"{end}_vertex"), end)
+        numbers = {end: ids.toDF(end, f"{end}_vertex") for end in ENDS}
+        edges = lookup_each(graph.edges.select(*ENDS), numbers)
         links = edges.groupBy("src_vertex", "dst_vertex").count().toDF(*ENDS, "n")
         return cls(ids, materialize(links, "links"))
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_each
 
 ENDS = ("src", "dst")
 
@@ -43,11 +43,9 @@ class Graph:
 
         Vertex ids should be unique: an edge is repeated for each vertex row that matches it.
         """
-        edges = self.edges
-        for end in ENDS:
-            values = self.vertices.select("id", attribute).toDF(end, f"{end}_{attribute}")
-            edges = lookup_join(edges, values, end, "left")
-        return edges
+        values = self.vertices.select("id", attribute)
+        by_end = {end: values.toDF(end, f"{end}_{attribute}") for end in ENDS}
+        return lookup_each(self.edges, by_end, "left")
 
 
 def collapse_parallel(edges: DataFrame, *measures: Column) -> DataFrame:

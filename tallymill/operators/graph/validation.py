@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.graph.degrees import degrees
 from tallymill.operators.graph.property_graph import ENDS, Graph
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_each
 
 _COUNTS = (
     "n_vertices",
@@ -39,9 +39,8 @@ def _vertex_faults(graph: Graph) -> DataFrame:
 
 def _edge_faults(graph: Graph) -> DataFrame:
     pairs = graph.edges.groupBy(*ENDS).agg(F.count("*").alias("n"))
-    for end in ENDS:
-        known = graph.ids().select("id", F.lit(True)).toDF(end, f"{end}_known")
-        pairs = lookup_join(pairs, known, end, "left")
+    known = graph.ids().withColumn("known", F.lit(True))
+    pairs = lookup_each(pairs, {end: known.toDF(end, f"{end}_known") for end in ENDS}, "left")
 
     def total(condition: Column, value: Column) -> Column:
         return F.sum(F.when(condition, value))

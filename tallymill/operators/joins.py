@@ -4,10 +4,13 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 not so when one side is an aggregate. These joins do not depend on it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from tallymill.scratch import materialize
+from tallymill.settings import HOT_KEY_ROWS
 
 SALT = "_salt"
 
@@ -16,14 +19,24 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the planner's size for ``df`` is within the broadcast limit.
 
-    The size follows from that of the files read, so do not ask about exploded rows.
+    That size follows from the files read. It is too high after a selective filter or aggregate
+    (see ``sized``) and too low for exploded rows, so do not ask about those.
     """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return int(str(size)) <= broadcast_limit(df.sparkSession)
+
+
+def sized(df: DataFrame, label: str) -> DataFrame:
+    """Write out a reduced table unless it is known to be small, so that its true size counts."""
+    return df if fits_broadcast(df) else materialize(df, label)
 
 
 def lookup_join(
@@ -35,24 +48,15 @@ def lookup_join(
     and its lookup rows are copied to each. Finding the hot keys reads the key of ``rows`` a second
     time, so materialize rows that are costly to compute.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a lookup join is inner, left, semi or anti, not {how}")
-    keys = [on] if isinstance(on, str) else on
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(rows, keys)
-    joined = with_one_salt(rows, keys, hot).join(
-        with_every_salt(lookup, keys, hot), [*keys, SALT], how
-    )
-    return joined.drop(SALT)
+    return _balanced_join(rows, lookup, [on] if isinstance(on, str) else on, how, rows)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply.
-
-    The count is explicit, because adaptive execution would size the tasks by their input.
-    """
-    return df.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), *keys)
+def lookup_each(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """One ``lookup_join`` per key column, without redoing earlier joins to find the hot keys."""
+    joined = rows
+    for key, lookup in lookups.items():
+        joined = _balanced_join(joined, lookup, [key], how, rows)
+    return joined
 
 
 def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,6 +89,18 @@ def with_every_salt(lookup: DataFrame, keys: list[str], hot: DataFrame) -> DataF
     return _with_salt_count(lookup, keys, hot).withColumn(SALT, salts).drop("_salts")
 
 
+def _balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_source: DataFrame
+) -> DataFrame:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a lookup join is inner, left, semi or anti, not {how}")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = hot_keys(key_source, keys)
+    salted, copied = with_one_salt(rows, keys, hot), with_every_salt(lookup, keys, hot)
+    return salted.join(copied, [*keys, SALT], how).drop(SALT)
+
+
 def _with_salt_count(df: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
     # Structs that hold null compare equal, so a hot null key is spread as well.
     joined = df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")

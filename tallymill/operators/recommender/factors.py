@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_each, lookup_join
 from tallymill.operators.ranking import global_rank
 from tallymill.operators.recommender.matrix import SparseMatrix, chunk_of_cell, tile_of_cell
 from tallymill.scratch import checkpoint_root, materialize
@@ -37,9 +37,8 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` to rows that name a ``user_id`` and a ``movie_id``."""
-        with_user = lookup_join(pairs, self.users, "user_id", "left")
-        with_both = lookup_join(with_user, self.movies, "movie_id", "left")
-        return with_both.select(*pairs.columns, self.prediction().alias("prediction"))
+        joined = lookup_each(pairs, {"user_id": self.users, "movie_id": self.movies}, "left")
+        return joined.select(*pairs.columns, self.prediction().alias("prediction"))
 
     def prediction(self) -> Column:
         """The model's value on rows joined to both tables. An unknown side counts as average."""
@@ -104,7 +103,7 @@ def _factorize(matrix: SparseMatrix, als: ALS) -> DataFrame:
         F.col("value").alias("rating"),
     )
     pieces = cells.select(F.explode(F.array("row_piece", "col_piece")).alias("piece")).distinct()
-    numbers = materialize(global_rank(pieces, "piece"), "pieces")
+    numbers = global_rank(pieces, "piece")
     numbered = cells.join(numbers.toDF("row_piece", "user"), "row_piece").join(
         numbers.toDF("col_piece", "item"), "col_piece"
     )

@@ -5,14 +5,29 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import fits_broadcast, lookup_join, spread
+from tallymill.operators.joins import broadcast_limit, lookup_join
 from tallymill.scratch import materialize
-from tallymill.settings import TILE_SIZE
+from tallymill.settings import SHUFFLE_PARTITIONS, TILE_SIZE
+
+_PACKED_CELL_BYTES = 16
+# A cell fans out about a hundredfold, and the sums of a task should fit in its memory.
+_CELLS_PER_TASK = 30_000
+_MAX_TASKS_PER_CORE = 16
+# Dropping short rows costs a join, which pays once they hold this share of the cells.
+_WORTH_DROPPING = 0.1
+
+
+@dataclass(frozen=True)
+class Lengths:
+    """How long the rows, or the columns, of a matrix are."""
+
+    n_cut: int
+    uncut_cells_by_length: dict[int, int]
 
 
 @dataclass(frozen=True)
 class SparseMatrix:
-    """A written table of cells ``(row, col, value, n_chunks, n_tiles)``.
+    """A written table of cells ``(row, col, value, n_chunks, n_tiles)``, and its measurements.
 
     ``n_chunks`` says into how many pieces the cell's row is cut, and ``n_tiles`` the same for its
     column. A row of several chunks is *long*; a column of several tiles is *crowded*.
@@ -20,63 +35,65 @@ class SparseMatrix:
 
     cells: DataFrame
     n_cells: int
-    n_long_rows: int
-    n_crowded_cols: int
+    row_lengths: Lengths
+    col_lengths: Lengths
 
     @classmethod
     def of(cls, df: DataFrame, row: str, col: str, value: str) -> "SparseMatrix":
         """Build the matrix of a table that has at most one record per ``row`` and ``col``."""
         cells = materialize(df.select(row, col, value).toDF("row", "col", "value"), "cells")
         tile_size = TILE_SIZE.get(df.sparkSession)
-        sizes = (
-            cells.unpivot([], ["row", "col"], "axis", "id")
-            .groupBy("axis", "id")
-            .agg(F.count("*").alias("size"))
-            .withColumn("pieces", F.ceil(F.col("size") / tile_size).cast("int"))
-        )
-        is_cut = {axis: (F.col("axis") == axis) & (F.col("pieces") > 1) for axis in ("row", "col")}
-        profile = sizes.agg(
-            F.sum("size").alias("both_axes"),
-            *(F.count_if(cut).alias(axis) for axis, cut in is_cut.items()),
-        ).first()
-        for axis, name in (("row", "n_chunks"), ("col", "n_tiles")):
-            if profile[axis]:
-                pieces = sizes.where(is_cut[axis]).select("id", "pieces").toDF(axis, name)
-                cells = lookup_join(cells, materialize(pieces, name), axis, "left")
-                cells = materialize(cells.fillna({name: 1}), "cells")
+        n_cells, rows, cols = _measure(cells, tile_size)
+        for axis, lengths, name in (("row", rows, "n_chunks"), ("col", cols, "n_tiles")):
+            if lengths.n_cut:
+                cells = _with_piece_count(cells, axis, name, tile_size)
             else:
                 cells = cells.withColumn(name, F.lit(1))
-        return cls(cells, (profile["both_axes"] or 0) // 2, profile["row"], profile["col"])
+        return cls(cells, n_cells, rows, cols)
+
+    @property
+    def n_long_rows(self) -> int:
+        """How many rows have several chunks."""
+        return self.row_lengths.n_cut
+
+    @property
+    def n_crowded_cols(self) -> int:
+        """How many columns have several tiles."""
+        return self.col_lengths.n_cut
+
+    def fits_broadcast(self) -> bool:
+        """Whether all cells, packed into lists, are within the session's broadcast limit."""
+        return self.n_cells * _PACKED_CELL_BYTES <= broadcast_limit(self.cells.sparkSession)
 
     def transposed(self) -> "SparseMatrix":
         """The same cells with rows and columns exchanged."""
         names = ("row", "col", "value", "n_chunks", "n_tiles")
         cells = self.cells.select("col", "row", "value", "n_tiles", "n_chunks").toDF(*names)
-        return SparseMatrix(cells, self.n_cells, self.n_crowded_cols, self.n_long_rows)
+        return SparseMatrix(cells, self.n_cells, self.col_lengths, self.row_lengths)
 
     def narrowed_to(self, cells: DataFrame) -> "SparseMatrix":
-        """Some of this matrix's cells, cut in the same way. The counts become upper bounds."""
+        """Some of this matrix's cells, cut in the same way. Its counts become upper bounds."""
         return replace(self, cells=cells)
 
+    def shedding_rows_below(self, length: int) -> "SparseMatrix":
+        """The matrix without its rows of fewer than ``length`` cells, if they are many."""
+        by_length = self.row_lengths.uncut_cells_by_length
+        short_cells = sum(cells for size, cells in by_length.items() if size < length)
+        if short_cells <= _WORTH_DROPPING * self.n_cells:
+            return self
+        kept = self.cells.groupBy("row").count().where(F.col("count") >= length)
+        return self.narrowed_to(lookup_join(self.cells, kept, "row", "semi"))
+
     def row_chunks(self) -> DataFrame:
         """``(row, chunk, cols, values)``: every row as aligned lists of bounded length."""
-        chunks = (
+        return (
             self.cells.withColumn("chunk", chunk_of_cell())
             .repartition("row", "chunk")
             .groupBy("row", "chunk")
-            .agg(F.collect_list(F.struct("col", "value")).alias("members"))
-        )
-        return chunks.select(
-            "row",
-            "chunk",
-            F.col("members.col").alias("cols"),
-            F.col("members.value").alias("values"),
+            .agg(F.expr("collect_list(struct(col, value)) AS members"))
+            .selectExpr("row", "chunk", "members.col AS cols", "members.value AS values")
         )
 
-    def is_small(self) -> bool:
-        """Whether the matrix may be broadcast, in any packing."""
-        return fits_broadcast(self.cells)
-
     def gather(self, lists: DataFrame, owner: str) -> DataFrame:
         """Bring each owner's rows together, so that its lists are unpacked and summed in place.
 
@@ -84,19 +101,57 @@ class SparseMatrix:
         that follows adds up the chunks' results in one more shuffle.
         """
         keys = [owner, "chunk"] if self.n_long_rows else [owner]
-        return spread(lists, *keys).sortWithinPartitions(owner)
+        return self.spread(lists, *keys).sortWithinPartitions(owner)
+
+    def spread(self, df: DataFrame, *keys: str) -> DataFrame:
+        """Partition rows that are about to multiply, into as many tasks as the matrix calls for.
+
+        The count is explicit, because adaptive execution would size the tasks by their input.
+        """
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        most = max(_MAX_TASKS_PER_CORE * cores, SHUFFLE_PARTITIONS.get(df.sparkSession))
+        return df.repartition(min(max(self.n_cells // _CELLS_PER_TASK, cores), most), *keys)
 
 
 def chunk_of_cell() -> Column:
     """Which piece of its row a cell lies in."""
-    return F.pmod(F.xxhash64("col"), "n_chunks").cast("int")
+    return F.expr("int(pmod(xxhash64(col), n_chunks))")
 
 
 def place_of_row() -> Column:
     """A pseudo-random 31-bit number that orders rows in the same way in every column."""
-    return F.shiftrightunsigned(F.xxhash64("row"), 33)
+    return F.expr("shiftrightunsigned(xxhash64(row), 33)")
 
 
 def tile_of_cell() -> Column:
     """Which piece of its column a cell lies in. Tiles are consecutive ranges of places."""
     return F.shiftright(place_of_row() * F.col("n_tiles"), 31).cast("int")
+
+
+def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
+    """The cell count and both axes' lengths, from a histogram with one bin for all that is cut."""
+    histogram = (
+        cells.unpivot([], ["row", "col"], "axis", "id")
+        .groupBy("axis", "id")
+        .count()
+        .groupBy("axis", F.expr(f"IF(count <= {tile_size}, count, NULL) AS length"))
+        .agg(F.expr("count(*) AS ids"), F.expr("sum(count) AS cells"))
+        .collect()
+    )
+
+    def lengths(axis: str) -> Lengths:
+        bins = [entry for entry in histogram if entry.axis == axis]
+        return Lengths(
+            n_cut=sum(entry.ids for entry in bins if entry.length is None),
+            uncut_cells_by_length={entry.length: entry.cells for entry in bins if entry.length},
+        )
+
+    n_cells = sum(entry.cells for entry in histogram if entry.axis == "row")
+    return n_cells, lengths("row"), lengths("col")
+
+
+def _with_piece_count(cells: DataFrame, axis: str, name: str, tile_size: int) -> DataFrame:
+    too_long = cells.groupBy(axis).count().where(F.col("count") > tile_size)
+    pieces = too_long.select(axis, F.ceil(F.col("count") / tile_size).cast("int").alias(name))
+    joined = lookup_join(cells, materialize(pieces, name), axis, "left")
+    return materialize(joined.fillna({name: 1}), "cells")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_each
 from tallymill.operators.ranking import top_k
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.pairs import cosine_pairs
@@ -44,8 +44,7 @@ def _count_around_crowds(matrix: SparseMatrix) -> DataFrame:
 
     unmasked = matrix.narrowed_to(cells.where(F.isnull("bit")).drop("bit"))
     listed = materialize(cosine_pairs(unmasked, 1).drop("similarity"), "overlaps")
-    for side in "ab":
-        listed = lookup_join(listed, masks.toDF(f"row_{side}", side), f"row_{side}", "left")
+    listed = _with_both_sides(listed, masks)
     masked = F.coalesce(F.bit_count(F.col("a").bitwiseAND(F.col("b"))), F.lit(0))
     corrections = listed.groupBy("n_common", masked.alias("masked")).agg(
         F.count("*").alias("n_pairs")
@@ -68,11 +67,16 @@ def _count_by_mask(masks: DataFrame) -> DataFrame:
         .where(F.col("is_set") == 1)
     )
     between = cosine_pairs(SparseMatrix.of(set_bits, "mask", "position", "is_set"), 1)
-    for side in "ab":
-        between = lookup_join(between, classes.toDF(f"row_{side}", side), f"row_{side}")
+    between = _with_both_sides(between, classes)
     return _add_up(within, between.select("n_common", (F.col("a") * F.col("b")).alias("n_pairs")))
 
 
+def _with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``a`` and ``b``: what a two-column table holds for ``row_a`` and for ``row_b``."""
+    lookups = {f"row_{side}": values.toDF(f"row_{side}", side) for side in "ab"}
+    return lookup_each(pairs, lookups, "left")
+
+
 def _move(counts: DataFrame, source: Column, target: Column) -> DataFrame:
     """Entries that take each row's ``n_pairs`` off one overlap and put them on another."""
     pairs = F.col("n_pairs")

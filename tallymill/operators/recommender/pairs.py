@@ -15,7 +15,7 @@ join in hand without losing a pair.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, spread
+from tallymill.operators.joins import lookup_join, sized
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.recommender.matrix import (
     SparseMatrix,
@@ -38,6 +38,7 @@ def cosine_pairs(
     """
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, not {min_common}")
+    matrix = matrix.shedding_rows_below(min_common)
     n_aside = min(min_common - 1, matrix.n_crowded_cols)
     if n_aside:
         sums = _sums_around_crowds(matrix, min_common, n_aside, focus)
@@ -59,7 +60,7 @@ def cosines_with_user(ratings: DataFrame, user: int, min_common: int) -> DataFra
     columns = ratings.select("user_id", "movie_id", "rating")
     own = columns.where(F.col("user_id") == user).toDF("row", "col", "value")
     others = columns.where(F.col("user_id") != user).toDF("other", "col", "other_value")
-    sums = _sum_pairs(lookup_join(others, own, "col"))
+    sums = _sum_pairs(lookup_join(others, sized(own, "own-ratings"), "col"))
     return _cosines(sums, min_common).toDF("user_id", "neighbor_id", "similarity", "n_common")
 
 
@@ -80,15 +81,15 @@ def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFram
         chunk_of_cell().alias("chunk"),
         F.explode(F.sequence(first_tile, F.col("n_tiles") - 1)).alias("tile"),
     )
-    tiles = _pack_tiles(cells.withColumnRenamed("own_tile", "tile"))
-    if matrix.is_small():
+    tiles = _pack_tiles(matrix, cells.withColumnRenamed("own_tile", "tile"))
+    if matrix.fits_broadcast():
         partners = _partners(matrix.gather(probes, "row").join(F.broadcast(tiles), ["col", "tile"]))
     else:
         # A copy of the tile for each tile that probes it bounds both sides of every join key.
         last_prober = F.col("tile") if focus is None else F.col("n_tiles") - 1
         tiles = tiles.withColumn("own_tile", F.explode(F.sequence(F.lit(0), last_prober)))
         keys = ["col", "tile", "own_tile"]
-        met = spread(probes, *keys).join(tiles.hint("merge"), keys)
+        met = matrix.spread(probes, *keys).join(tiles.hint("merge"), keys)
         partners = matrix.gather(_partners(met), "row")
     unpacked = partners.select("*", F.posexplode("rows").alias("index", "other"))
     other_value = F.get("values", "index").alias("other_value")
@@ -115,34 +116,26 @@ def _mark_bystanders(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
     return lookup_join(cells, in_focus, "row", "left").fillna({"bystander": True})
 
 
-def _pack_tiles(cells: DataFrame) -> DataFrame:
+def _pack_tiles(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
     """One row per tile, listing its members in owner order: those in focus first, by place."""
     member = F.struct("bystander", place_of_row(), "row", "value")
     tiles = (
-        spread(cells, "col", "tile")
+        matrix.spread(cells, "col", "tile")
         .groupBy("col", "tile", "n_tiles")
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             F.count_if(~F.col("bystander")).cast("int").alias("n_in_focus"),
         )
     )
-    return tiles.select(
-        "col",
-        "tile",
-        "n_tiles",
-        "n_in_focus",
-        F.col("members.row").alias("rows"),
-        F.col("members.value").alias("values"),
-    )
+    return tiles.selectExpr("*", "members.row AS rows", "members.value AS values").drop("members")
 
 
 def _sum_pairs(shared: DataFrame) -> DataFrame:
-    value, other_value = F.col("value"), F.col("other_value")
     return shared.groupBy("row", "other").agg(
-        F.sum(value * other_value).alias("product"),
-        F.sum(value * value).alias("row_square"),
-        F.sum(other_value * other_value).alias("other_square"),
-        F.count("*").alias("n_common"),
+        F.expr("sum(value * other_value) AS product"),
+        F.expr("sum(value * value) AS row_square"),
+        F.expr("sum(other_value * other_value) AS other_square"),
+        F.expr("count(*) AS n_common"),
     )
 
 
@@ -166,7 +159,7 @@ def _sums_around_crowds(
     kept = matrix.cells.where(~is_crowded).unionByName(crowded.where("NOT aside").drop("aside"))
     partial = _sum_pairs(co_ratings(matrix.narrowed_to(kept), focus))
     likely = materialize(partial.where(F.col("n_common") + n_aside >= min_common), "likely-pairs")
-    missing = _sum_pairs(_co_ratings_set_aside(likely, crowded))
+    missing = _sum_pairs(_co_ratings_set_aside(likely.select("row", "other"), crowded))
     return (
         likely.unionByName(missing)
         .groupBy("row", "other")
@@ -175,24 +168,12 @@ def _sums_around_crowds(
 
 
 def _co_ratings_set_aside(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The pairs' shared columns that one side, the ``holder``, or both sides have set aside."""
-    sides = pairs.select(
-        "row",
-        "other",
-        F.stack(F.lit(2), "row", "other", "other", "row").alias("holder", "partner"),
-    )
-    held = crowded.where("aside").select(
-        F.col("row").alias("holder"), "col", F.col("value").alias("holder_value")
-    )
-    answers = crowded.select(
-        F.col("row").alias("partner"), "col", F.col("value").alias("partner_value"), "aside"
-    )
-    shared = lookup_join(lookup_join(sides, held, "holder"), answers, ["partner", "col"])
-    owner_holds = F.col("holder") == F.col("row")
-    holder_value, partner_value = F.col("holder_value"), F.col("partner_value")
-    return shared.where(owner_holds | ~F.col("aside")).select(
-        "row",
-        "other",
-        F.when(owner_holds, holder_value).otherwise(partner_value).alias("value"),
-        F.when(owner_holds, partner_value).otherwise(holder_value).alias("other_value"),
-    )
+    """The pairs' shared columns that the owner has set aside, or failing that the other row."""
+    cells = crowded.select("row", "col", "value", "aside")
+    others = cells.toDF("other", "col", "other_value", "other_aside")
+    by_owner = lookup_join(pairs, cells.where("aside"), "row")
+    shared = lookup_join(by_owner, others, ["other", "col"])
+    if not cells.where("NOT aside").isEmpty():
+        by_other = lookup_join(pairs, others.where("other_aside"), "other")
+        shared = shared.unionByName(lookup_join(by_other, cells.where("NOT aside"), ["row", "col"]))
+    return shared

@@ -18,11 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, spread
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.recommender.factors import FactorModel
 from tallymill.operators.recommender.scoring import LIST_LENGTH, best_movies
 from tallymill.scratch import materialize
-from tallymill.settings import HOT_KEY_ROWS
+from tallymill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 _FRONT_RUNNERS = 4_096
 _GRID_BITS = 15
@@ -46,7 +46,7 @@ def best_unseen(model: FactorModel, seen: DataFrame, length: int = LIST_LENGTH)
     users = model.users.join(n_seen, "user_id", "left").select(
         *model.users.columns, (F.coalesce("count", F.lit(0)) + length).alias("depth")
     )
-    requests = spread(users, "user_id").mapInPandas(
+    requests = users.repartition(SHUFFLE_PARTITIONS.get(seen.sparkSession), "user_id").mapInPandas(
         _box_chooser(front_runners.toPandas(), boxes.toPandas(), len(point)),
         "user_id BIGINT, user_bias DOUBLE, user_factors ARRAY<DOUBLE>, "
         "floor DOUBLE, boxes ARRAY<BIGINT>",
@@ -87,7 +87,7 @@ def _sort_into_boxes(movies: DataFrame, point: list[Column]) -> tuple[DataFrame,
     parted = boxed.join(F.broadcast(boxes), "box").select(
         *boxed.columns, F.pmod(F.xxhash64("movie_id"), "n_parts").alias("part")
     )
-    return parted, boxes
+    return materialize(parted, "boxed-movies"), boxes
 
 
 def _box_chooser(front_runners: pd.DataFrame, boxes: pd.DataFrame, n_axes: int) -> Callable:

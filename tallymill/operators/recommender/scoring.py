@@ -7,7 +7,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_join, sized
 from tallymill.operators.ranking import highest_first, top_k_per_group
 from tallymill.operators.recommender.matrix import SparseMatrix
 
@@ -23,7 +23,7 @@ def neighbor_ratings(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
     chunks = matrix.row_chunks().withColumnRenamed("row", "neighbor_id")
     links = _one_per_chunk(neighbors, matrix)
     keys = ["neighbor_id", "chunk"]
-    if matrix.is_small():
+    if matrix.fits_broadcast():
         packed = matrix.gather(links, "user_id").join(F.broadcast(chunks), keys)
     else:
         packed = matrix.gather(lookup_join(links, chunks, keys), "user_id")
@@ -102,7 +102,7 @@ def _one_per_chunk(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
     counts = long_rows.select(F.col("row").alias("neighbor_id"), "n_chunks").distinct()
     last_chunk = F.coalesce("n_chunks", F.lit(1)) - 1
     return (
-        lookup_join(neighbors, counts, "neighbor_id", "left")
+        lookup_join(neighbors, sized(counts, "long-rows"), "neighbor_id", "left")
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
         .drop("n_chunks")
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_each
 from tallymill.operators.ranking import global_rank
 
 
@@ -45,14 +45,15 @@ class FeatureEncoder:
 
         The position of a value that the encoder has not seen is null.
         """
-        encoded = df
+        keys, lookups = {}, {}
         for block, name in enumerate(self.categorical):
             # Inside a struct, null is a join key like any other.
-            lookup = self.vocabulary.where(F.col("block") == block).select(
-                F.struct("value").alias("_key"), F.col("position").alias(f"_position{block}")
+            key = f"_key{block}"
+            keys[key] = F.struct(F.col(name).cast("string").alias("value"))
+            lookups[key] = self.vocabulary.where(f"block = {block}").selectExpr(
+                f"struct(value) AS {key}", f"position AS _position{block}"
             )
-            keyed = encoded.withColumn("_key", F.struct(F.col(name).cast("string").alias("value")))
-            encoded = lookup_join(keyed, lookup, "_key", "left")
+        encoded = lookup_each(df.withColumns(keys), lookups, "left")
         blocks = range(len(self.categorical))
         positions = [*map(F.lit, range(len(self.numeric))), *(f"_position{i}" for i in blocks)]
         values = [F.col(name).cast("double") for name in self.numeric] + [F.lit(1.0)] * len(blocks)

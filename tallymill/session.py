@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A loop generates the same code in every step; these two let Spark compile it only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of each column costs some ten calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -10,7 +19,7 @@ def build_session(job: str) -> SparkSession:
     """Use the active session, or start one. Master and sizing are left to ``spark-submit``."""
     if active := SparkSession.getActiveSession():
         return active
-    builder = SparkSession.builder.appName(f"tallymill {job}").config("spark.ui.enabled", False)
+    builder = SparkSession.builder.appName(f"tallymill {job}").config(map=SESSION_SETTINGS)
     spark = builder.getOrCreate()
     # A vocabulary or a degree table outgrows the heap, where the default store keeps its state.
     if not spark.sparkContext.getConf().contains(_STATE_STORE):

@@ -1,0 +1,48 @@
+"""The ``urls`` and ``visits`` tables straight from browser history files, which are SQLite.
+
+A file holds one browser profile and is read by one task, so this scales with the number of
+profiles. Spark refuses a single file above ``spark.sql.sources.binaryFile.maxLength``.
+"""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# The columns that hold row ids. Ids start anew in each file, so the file's number goes on top.
+_ID_COLUMNS = {"urls": ("id",), "visits": ("id", "url")}
+_IDS_PER_FILE = 2**36
+_ROWS_AT_ONCE = 10_000
+
+
+def read_history_files(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
+    """One table of all history files at a path, folder or glob, with ids unique across files."""
+    if table not in _ID_COLUMNS:
+        raise ValueError(f"a browser history file holds urls and visits, not {table}")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    paths = sorted(file.path for file in files.select("path").collect())
+    offsets = [(file, number * _IDS_PER_FILE) for number, file in enumerate(paths)]
+    # One row per file: no larger than the listing Spark keeps in memory to plan the scan.
+    offset_table = F.broadcast(spark.createDataFrame(offsets, "path STRING, offset BIGINT"))
+
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    columns = (f"{c} + :offset" if c in _ID_COLUMNS[table] else c for c in arrow_schema.names)
+    query = f"SELECT {', '.join(columns)} FROM {table}"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content = bytearray(file["content"])
+            # SQLite cannot open a copy in memory while its header asks for a write-ahead log.
+            content[18:20] = b"\x01\x01"
+            with closing(sqlite3.connect(":memory:")) as database:
+                database.deserialize(content)
+                cursor = database.execute(query, {"offset": file["offset"]})
+                while rows := cursor.fetchmany(_ROWS_AT_ONCE):
+                    yield pa.record_batch(list(zip(*rows)), arrow_schema)
+
+    return files.join(offset_table, "path").mapInArrow(read, schema)

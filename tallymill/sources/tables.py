@@ -4,7 +4,8 @@ Every job takes its inputs as ``data``, which is one of
 
 * a folder that holds each table as ``<name>.parquet`` (a file or a folder of files), or
 * a mapping from table name to path. A path that does not end in ``.parquet`` is read as text:
-  raw lines for the ``*_lines`` tables, CSV with a header row for the others.
+  raw lines for the ``*_lines`` tables, CSV with a header row for the others. With ``sqlite:`` in
+  front, a path names browser history files, which hold ``urls`` and ``visits``.
 """
 
 from collections.abc import Mapping
@@ -13,11 +14,13 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.sources.browser_files import read_history_files
 from tallymill.sources.text import as_books, read_numbered_lines
 
 Data = str | PathLike | Mapping[str, str]
 
 _LINES = "line_id BIGINT, line STRING"
+_SQLITE = "sqlite:"
 
 SCHEMAS = {
     "book_lines": "line_id BIGINT, book_id BIGINT, line STRING",
@@ -50,26 +53,30 @@ def table_path(data: Data, name: str) -> str:
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The named table, under its declared schema."""
     path = table_path(data, name)
+    if path.startswith(_SQLITE):
+        return read_history_files(spark, path.removeprefix(_SQLITE), name, SCHEMAS[name])
     if _needs_line_ids(path, name):
         return read_numbered_lines(spark, path)
     return _load(spark.read, path, name, _is_parquet(path))
 
 
-def read_stream(
-    spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, data: Data, name: str, files_per_batch: int) -> DataFrame:
     """The named table as a stream of the files that are, or will be, at its path."""
+    require_lasting_ids(data, name)
     path = table_path(data, name)
-    if _needs_line_ids(path, name):
-        raise ValueError(f"a stream of {name} must be Parquet: text has no order across batches")
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a glob, which may also match a file.
     parent, slash, leaf = path.rpartition("/")
     return _load(reader, f"{parent}{slash}{{{leaf}}}", name, _is_parquet(path))
 
 
+def require_lasting_ids(data: Data, name: str) -> None:
+    """Refuse input that gets its ids while it is read. Streams and merges compare ids over time."""
+    path = table_path(data, name)
+    if path.startswith(_SQLITE) or _needs_line_ids(path, name):
+        raise ValueError(f"{name} must be Parquet here: ids read from {path} hold for one run only")
+
+
 def _load(
     reader: DataFrameReader | DataStreamReader, path: str, name: str, is_parquet: bool
 ) -> DataFrame:

@@ -18,11 +18,11 @@ class StreamRun:
     ``store`` is a shared folder, one per job, for its tables and its checkpoint. Running again
     with the same folder resumes the job; without one, it starts afresh in a scratch folder.
     ``interval``, such as ``"1 minute"``, keeps the job watching for files until it is stopped.
-    Without it the job takes in what has arrived and returns.
+    Without it the job takes in what has arrived, ``files_per_batch`` at a time, and returns.
     """
 
     store: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     interval: str | None = None
 
     def placed(self, spark: SparkSession) -> "StreamRun":

@@ -77,6 +77,11 @@ def test_rating_deliveries_may_come_in_any_order_and_twice(spark, tmp_path, orde
     assert all(ratings_table(spark, store).changes(v).isEmpty() for v in range(2, len(order)))
 
 
+def test_a_rating_delivery_must_bring_its_own_line_ids(spark, tmp_path):
+    with pytest.raises(ValueError, match="must be Parquet"):
+        merge_rating_delivery(spark, {"rating_lines": "ratings.csv"}, store=str(tmp_path))
+
+
 def export(folder: Path, urls: list[tuple], *visits: tuple[int, int, str]) -> str:
     rows = [(visit, page, browser_time(day)) for visit, page, day in visits]
     return write_tables(folder, urls=urls, visits=rows)

@@ -3,6 +3,8 @@
 import gzip
 import math
 import re
+import sqlite3
+from contextlib import closing
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +13,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import integer_field, number_field
-from tallymill.plans import ingest
+from tallymill.plans import browsing, ingest
 from tallymill.sources.tables import read_stream, read_table
 from tallymill.sources.text import read_numbered_lines
 from tests.compare import tuples
-from tests.support import configured, frame, numbered
+from tests.support import browser_time, configured, frame, numbered
 
 
 def python_number(text: str, kind: type) -> int | float | None:
@@ -91,11 +93,26 @@ def test_other_tables_can_be_csv_whose_header_must_match(spark, tmp_path):
         swapped.collect()
 
 
+def test_browser_history_files_of_several_profiles(spark, tmp_path):
+    """Both made-up profiles call their only page 1, and one keeps a write-ahead log."""
+    for host, n_visits, journal in [("a", 12_000, "DELETE"), ("b", 2, "WAL")]:
+        (tmp_path / host).mkdir()
+        with closing(sqlite3.connect(tmp_path / host / "History")) as history, history:
+            history.execute(f"PRAGMA journal_mode = {journal}")
+            history.execute("CREATE TABLE urls (id INTEGER PRIMARY KEY, url, title, visit_count)")
+            history.execute("CREATE TABLE visits (id INTEGER PRIMARY KEY, url, visit_time)")
+            history.execute("INSERT INTO urls VALUES (1, ?, NULL, 0)", [f"https://{host}/"])
+            visits = [[browser_time("2020-03-15")]] * n_visits
+            history.executemany("INSERT INTO visits VALUES (NULL, 1, ?)", visits)
+    data = dict.fromkeys(["urls", "visits"], f"sqlite:{tmp_path}/*/History")
+    assert tuples(browsing.top_domains(spark, data)) == [(1, "a", 12_000), (2, "b", 2)]
+
+
 def test_unusable_inputs_are_refused(spark):
     with pytest.raises(ValueError, match="no path"):
         read_table(spark, {}, "urls")
     with pytest.raises(ValueError, match="must be Parquet"):
-        read_stream(spark, {"rating_lines": "ratings.csv"}, "rating_lines")
+        read_stream(spark, {"rating_lines": "ratings.csv"}, "rating_lines", files_per_batch=1)
 
 
 def test_refused_lines_are_quarantined_with_the_first_reason(spark, tables, tmp_path):
