@@ -18,6 +18,38 @@ from tallymill.session import build_session
 from tallymill.sources.tables import SCHEMAS, Data, table_path
 from tallymill.streaming.run import StreamRun
 
+# What an option means. It means the same in every job that has it.
+OPTION_HELP = {
+    "end": "first moment after the period, as an ISO date or time in UTC",
+    "files_per_batch": "most files to take in at once",
+    "first_day": "weekday on which weeks begin",
+    "folds": "number of folds",
+    "hub": "id of the airport to start from",
+    "interval": "keep watching for files this often, such as '1 minute'",
+    "iterations": "number of iterations",
+    "length": "movies on a user's list",
+    "min_common": "fewest shared movies, or raters, for a pair to count",
+    "min_length": "fewest code points in a word",
+    "model_path": "folder of the stored model",
+    "n_factors": "latent factors per user and movie",
+    "neighbors": "nearest neighbours per user",
+    "penalty": "regularization of the factors",
+    "predicate": "SQL condition on the edges",
+    "quarantine": "new folder for the refused lines",
+    "recall": "share of the exact neighbours that must be found",
+    "reset": "probability that a walk restarts",
+    "source": "id of the person to start from",
+    "sql": "query on the view",
+    "start": "first moment of the period, as an ISO date or time in UTC",
+    "store": "folder in which the job keeps its tables between runs",
+    "strict": "fail on the first malformed line",
+    "support": "share of all occurrences that makes a word frequent",
+    "tolerance": "largest relative error",
+    "top": "rows in the ranking",
+    "train_share": "share of the records to train on",
+    "user": "id of the user",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or print its result."""
@@ -74,12 +106,14 @@ def _add_option(command: ArgumentParser, name: str, annotation: Any, default: An
     flag = "--" + name.replace("_", "-")
     kind = next((kind for kind in get_args(annotation) if kind is not NoneType), annotation)
     parse = datetime.fromisoformat if kind is date else kind
+    about = OPTION_HELP.get(name, "")
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=about)
     elif default is inspect.Parameter.empty:
-        command.add_argument(flag, type=parse, required=True)
+        command.add_argument(flag, type=parse, required=True, help=about)
     else:
-        command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+        about += "" if default is None else " (default: %(default)s)"
+        command.add_argument(flag, type=parse, default=default, help=about)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:

@@ -58,13 +58,15 @@ def fit_factor_model(
     penalty: float = PENALTY,
 ) -> FactorModel:
     """Take out the mean and the damped biases, then factorize what is left with Spark's ALS."""
-    mean = matrix.cells.agg(F.avg("value")).first()[0] or 0.0
+    # Ratings have no range check, and the largest stands in if their squares overflow.
+    deviation = F.least(F.stddev_pop("value"), F.max(F.abs("value")))
+    mean, spread = matrix.cells.agg(F.avg("value"), deviation).fillna(0).first()
     residuals = matrix.cells.withColumn("value", F.col("value") - mean)
     residuals, user_biases = _remove_bias(residuals, "row")
     residuals, movie_biases = _remove_bias(residuals, "col")
 
     als = ALS(rank=n_factors, maxIter=iterations, regParam=penalty, seed=0)
-    factors = _factorize(matrix.narrowed_to(residuals), als)
+    factors = _factorize(matrix.narrowed_to(residuals), als, unit=spread or 1.0)
 
     def table(biases: DataFrame, axis: str, name: str) -> DataFrame:
         own = factors.where(F.col("axis") == axis).select(F.col("id").alias(axis), "factors")
@@ -82,11 +84,12 @@ def _remove_bias(cells: DataFrame, axis: str) -> tuple[DataFrame, DataFrame]:
     return residuals.drop("bias"), biases
 
 
-def _factorize(matrix: SparseMatrix, als: ALS) -> DataFrame:
+def _factorize(matrix: SparseMatrix, als: ALS, unit: float) -> DataFrame:
     """``(axis, id, factors)`` for every row and column.
 
     ALS wants 32-bit ids and puts all ratings of one id into one task. So each bounded piece of a
     row or column is numbered and fitted on its own, and the pieces' factors are averaged.
+    Values go in as multiples of ``unit``, so that the penalty suits any rating scale.
     """
     spark = matrix.cells.sparkSession
     if matrix.n_cells == 0:
@@ -100,7 +103,7 @@ def _factorize(matrix: SparseMatrix, als: ALS) -> DataFrame:
     cells = matrix.cells.select(
         piece("row", chunk_of_cell()).alias("row_piece"),
         piece("col", tile_of_cell()).alias("col_piece"),
-        F.col("value").alias("rating"),
+        (F.col("value") / unit).alias("rating"),
     )
     pieces = cells.select(F.explode(F.array("row_piece", "col_piece")).alias("piece")).distinct()
     numbers = global_rank(pieces, "piece")
@@ -111,7 +114,7 @@ def _factorize(matrix: SparseMatrix, als: ALS) -> DataFrame:
     blocks = min(math.ceil(matrix.n_cells / _CELLS_PER_BLOCK), SHUFFLE_PARTITIONS.get(spark))
     fitted = als.setNumBlocks(blocks).fit(numbered.select("user", "item", "rating"))
     features = fitted.userFactors.unionByName(fitted.itemFactors).toDF("rank", "features")
-    means = (F.avg(F.col("features")[i]) for i in range(als.getRank()))
+    means = (F.avg(F.col("features")[i]) * math.sqrt(unit) for i in range(als.getRank()))
     return (
         features.join(numbers, "rank")
         .groupBy("piece.axis", "piece.id")

@@ -128,6 +128,12 @@ def tile_of_cell() -> Column:
     return F.shiftright(place_of_row() * F.col("n_tiles"), 31).cast("int")
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that sums up a set of distinct cells in 128 bits, without gathering them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2))
+    return F.array(*halves)
+
+
 def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
     """The cell count and both axes' lengths, from a histogram with one bin for all that is cut."""
     histogram = (

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join
+from tallymill.operators.joins import lookup_join, sized
 from tallymill.operators.ranking import highest_first, top_k, top_k_per_group
-from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.operators.recommender.matrix import SparseMatrix, fingerprint
 from tallymill.operators.recommender.pairs import cosine_pairs, cosines_with_user
 from tallymill.scratch import materialize
 
@@ -17,8 +17,21 @@ MIN_COMMON = 10
 def nearest_neighbors(
     matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON
 ) -> DataFrame:
-    """``(row, rank, neighbor, similarity, n_common)``: the exact ``k`` nearest of every row."""
-    return rank_neighbors(cosine_pairs(matrix, min_common), k)
+    """``(row, rank, neighbor, similarity, n_common)``: the exact ``k`` nearest of every row.
+
+    Lower ids win ties. So of a crowd of identical rows, such as a farm of bots, only the ``k + 1``
+    lowest can be anyone's neighbour. The others stay out of the join and copy a stand-in's list.
+    """
+    if matrix.n_crowded_cols < min_common:
+        return _keep_nearest(_both_ways(cosine_pairs(matrix, min_common)), k)
+    copies = materialize(_surplus_copies(matrix.cells, keep=k + 1), "copies")
+    if not copies.isEmpty():
+        originals = lookup_join(matrix.cells, copies, "row", "anti")
+        matrix = SparseMatrix.of(originals, "row", "col", "value")
+    nearest = _keep_nearest(_both_ways(cosine_pairs(matrix, min_common)), k)
+    nearest = materialize(nearest, "neighbors")
+    copied = lookup_join(copies, nearest.withColumnRenamed("row", "stand_in"), "stand_in")
+    return nearest.unionByName(copied.drop("stand_in"))
 
 
 def neighbors_of(
@@ -29,14 +42,6 @@ def neighbors_of(
     return top_k(similar, k, highest_first("similarity"), "neighbor_id")
 
 
-def rank_neighbors(pairs: DataFrame, k: int) -> DataFrame:
-    """Read each pair in both directions and keep every row's best ``k``; lower ids win ties."""
-    both_ways = F.stack(F.lit(2), "row_a", "row_b", "row_b", "row_a").alias("row", "neighbor")
-    directed = pairs.select(both_ways, "similarity", "n_common")
-    best = top_k_per_group(directed, "row", k, highest_first("similarity"), "neighbor")
-    return best.select("row", "rank", "neighbor", "similarity", "n_common")
-
-
 def approximate_neighbors(
     matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON, recall: float = 0.9
 ) -> DataFrame:
@@ -55,12 +60,30 @@ def approximate_neighbors(
     is_mainstream = F.count_if(F.col("n_tiles") > 1) >= min_common
     rows = materialize(matrix.cells.groupBy("row").agg(is_mainstream.alias("mainstream")), "rows")
     mainstream, others = rows.where("mainstream"), rows.where("NOT mainstream")
-    pairs = materialize(cosine_pairs(matrix, min_common, focus=others), "pairs")
-    found = materialize(rank_neighbors(pairs, k), "neighbors")
+    pairs = cosine_pairs(matrix, min_common, focus=others)
+    found = materialize(_keep_nearest(_both_ways(pairs), k), "neighbors")
 
     certain = found.join(others, "row", "semi").count()
     at_risk = k * mainstream.count()
     if certain >= recall * (certain + at_risk):
         return found
     left_out = matrix.narrowed_to(lookup_join(matrix.cells, mainstream, "row", "semi"))
-    return rank_neighbors(pairs.unionByName(cosine_pairs(left_out, min_common)), k)
+    return _keep_nearest(found.unionByName(nearest_neighbors(left_out, k, min_common)), k)
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    directions = "stack(2, row_a, row_b, row_b, row_a) AS (row, neighbor)"
+    return pairs.selectExpr(directions, "similarity", "n_common")
+
+
+def _keep_nearest(candidates: DataFrame, k: int) -> DataFrame:
+    best = top_k_per_group(candidates, "row", k, highest_first("similarity"), "neighbor")
+    return best.select("row", "rank", "neighbor", "similarity", "n_common")
+
+
+def _surplus_copies(cells: DataFrame, keep: int) -> DataFrame:
+    """``(row, stand_in)`` for each row that equals ``keep`` lower ones; the last one stands in."""
+    rows = cells.groupBy("row").agg(fingerprint("col", "value").alias("content"))
+    last_kept = top_k_per_group(rows, "content", keep, "row").where(F.col("rank") == keep)
+    stand_ins = sized(last_kept.selectExpr("content", "row AS stand_in"), "stand-ins")
+    return lookup_join(rows, stand_ins, "content").where("row > stand_in").select("row", "stand_in")

@@ -1,74 +1,74 @@
 """How many pairs of matrix rows share 0, 1, 2, ... columns, without listing all the pairs."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_each
-from tallymill.operators.ranking import top_k
-from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.operators.joins import lookup_each, lookup_join
+from tallymill.operators.recommender.matrix import SparseMatrix, fingerprint
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.scratch import materialize
 
-_MASK_BITS = 63
+_PAIRS_WITHIN = "size * (size - 1) div 2 AS n_pairs"
 
 
 def overlap_histogram(matrix: SparseMatrix) -> DataFrame:
     """``(n_common, n_pairs)`` over all pairs of rows. Those sharing nothing are the remainder."""
     counts = _count_around_crowds(matrix) if matrix.n_crowded_cols else _count_directly(matrix)
-    everyone = matrix.cells.agg(F.count_distinct("row").alias("size")).select(
-        F.lit(0).cast("bigint").alias("n_common"), _pairs_among(F.col("size")).alias("n_pairs")
-    )
-    taken_from_zero = _move(counts, source=F.lit(0), target=F.col("n_common"))
-    return _add_up(everyone, taken_from_zero).where(F.col("n_pairs") > 0)
+    rows = matrix.cells.agg(F.count_distinct("row").alias("size"))
+    everyone = rows.selectExpr("0L AS n_common", _PAIRS_WITHIN)
+    return _after_moving(everyone, counts, source="0L", target="n_common").where("n_pairs > 0")
 
 
 def _count_directly(matrix: SparseMatrix) -> DataFrame:
-    return cosine_pairs(matrix, 1).groupBy("n_common").agg(F.count("*").alias("n_pairs"))
+    return _overlaps(matrix).groupBy("n_common").agg(F.count("*").alias("n_pairs"))
 
 
 def _count_around_crowds(matrix: SparseMatrix) -> DataFrame:
-    """Count overlaps in the most crowded columns by arithmetic, and list only the other pairs.
+    """Count overlaps in crowded columns by arithmetic, and list only the other pairs.
 
-    A row's *mask* says which of those columns it has. All pairs are first counted by the overlap
-    of their masks; the pairs that also share other columns are then moved up accordingly.
+    Rows with the same crowded columns form a *class*. All pairs are first counted at the overlap
+    of their classes; those that also share uncrowded columns are then moved up accordingly.
     """
-    crowded = matrix.cells.where(F.col("n_tiles") > 1).select("col", "n_tiles").distinct()
-    bits = top_k(crowded, _MASK_BITS, F.desc("n_tiles"), "col").select(
-        "col", F.expr("shiftleft(1L, int(rank) - 1)").alias("bit")
+    crowded = matrix.cells.where("n_tiles > 1")
+    classes, class_of = _classify(crowded)
+    class_pairs = materialize(_pair_classes(classes, crowded), "class-pairs")
+
+    listed = _overlaps(matrix.narrowed_to(matrix.cells.where("n_tiles = 1")))
+    listed = _with_both_sides(materialize(listed, "overlaps"), class_of)
+    both_in_a_class = F.isnotnull("a") & F.isnotnull("b")
+    by_class = listed.groupBy(
+        F.when(both_in_a_class, F.least("a", "b")).alias("row_a"),
+        F.when(both_in_a_class, F.greatest("a", "b")).alias("row_b"),
+        F.col("n_common").alias("n_uncrowded"),
+    ).agg(F.count("*").alias("n_pairs"))
+    moves = by_class.join(class_pairs.drop("n_pairs"), ["row_a", "row_b"], "left").fillna(0)
+    return _after_moving(class_pairs, moves, source="n_common", target="n_common + n_uncrowded")
+
+
+def _classify(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classes ``(row, size, length)``, each named by its lowest row, and ``(row, class)``."""
+    rows = cells.groupBy("row").agg(fingerprint("col").alias("cols"), F.count("*").alias("length"))
+    classes = rows.groupBy("cols", "length").agg(
+        F.min("row").alias("row"), F.count("*").alias("size")
     )
-    cells = matrix.cells.join(F.broadcast(materialize(bits, "bits")), "col", "left")
-    masks = cells.groupBy("row").agg(F.bit_or("bit").alias("mask")).dropna()
-    masks = materialize(masks, "masks")
-
-    unmasked = matrix.narrowed_to(cells.where(F.isnull("bit")).drop("bit"))
-    listed = materialize(cosine_pairs(unmasked, 1).drop("similarity"), "overlaps")
-    listed = _with_both_sides(listed, masks)
-    masked = F.coalesce(F.bit_count(F.col("a").bitwiseAND(F.col("b"))), F.lit(0))
-    corrections = listed.groupBy("n_common", masked.alias("masked")).agg(
-        F.count("*").alias("n_pairs")
+    classes = materialize(classes, "classes")
+    class_of = lookup_join(rows, classes.selectExpr("cols", "row AS class"), "cols")
+    return classes.drop("cols"), materialize(class_of.select("row", "class"), "class-members")
+
+
+def _pair_classes(classes: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(row_a, row_b, n_common, n_pairs)`` for classes that overlap, each also with itself."""
+    one_row_each = lookup_join(cells, classes, "row", "semi")
+    between = _overlaps(SparseMatrix.of(one_row_each, "row", "col", "value"))
+    between = _with_both_sides(between, classes.select("row", "size"))
+    return between.selectExpr("row_a", "row_b", "n_common", "a * b AS n_pairs").unionByName(
+        classes.selectExpr("row AS row_a", "row AS row_b", "length AS n_common", _PAIRS_WITHIN)
     )
-    moves = _move(corrections, F.col("masked"), F.col("masked") + F.col("n_common"))
-    return _add_up(_count_by_mask(masks), moves)
 
 
-def _count_by_mask(masks: DataFrame) -> DataFrame:
-    """Pair up distinct masks instead of rows, weighting each pair by the rows it stands for."""
-    classes = materialize(masks.groupBy("mask").agg(F.count("*").alias("size")), "classes")
-    within = classes.select(
-        F.bit_count("mask").cast("bigint").alias("n_common"),
-        _pairs_among(F.col("size")).alias("n_pairs"),
-    )
-    positions = F.sequence(F.lit(0), F.lit(_MASK_BITS - 1).cast("bigint"))
-    set_bits = (
-        classes.withColumn("position", F.explode(positions))
-        .withColumn("is_set", F.bit_get("mask", F.col("position").cast("int")).cast("double"))
-        .where(F.col("is_set") == 1)
-    )
-    between = cosine_pairs(SparseMatrix.of(set_bits, "mask", "position", "is_set"), 1)
-    between = _with_both_sides(between, classes)
-    return _add_up(within, between.select("n_common", (F.col("a") * F.col("b")).alias("n_pairs")))
+def _overlaps(matrix: SparseMatrix) -> DataFrame:
+    # With the similarity unused, the planner drops the values from the whole join.
+    return cosine_pairs(matrix, min_common=1).drop("similarity")
 
 
 def _with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -77,17 +77,8 @@ def _with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return lookup_each(pairs, lookups, "left")
 
 
-def _move(counts: DataFrame, source: Column, target: Column) -> DataFrame:
-    """Entries that take each row's ``n_pairs`` off one overlap and put them on another."""
-    pairs = F.col("n_pairs")
-    entries = F.stack(F.lit(2), source.cast("bigint"), -pairs, target.cast("bigint"), pairs)
-    return counts.select(entries.alias("n_common", "n_pairs"))
-
-
-def _add_up(*counts: DataFrame) -> DataFrame:
-    entries = reduce(DataFrame.unionByName, counts)
-    return entries.groupBy("n_common").agg(F.sum("n_pairs").alias("n_pairs"))
-
-
-def _pairs_among(size: Column) -> Column:
-    return F.shiftright(size * (size - 1), 1)
+def _after_moving(counts: DataFrame, moves: DataFrame, source: str, target: str) -> DataFrame:
+    """The histogram once each move's ``n_pairs`` have gone from one overlap to another."""
+    entries = f"stack(2, {source}, -n_pairs, {target}, n_pairs) AS (n_common, n_pairs)"
+    both = counts.select("n_common", "n_pairs").unionByName(moves.selectExpr(entries))
+    return both.groupBy("n_common").agg(F.sum("n_pairs").alias("n_pairs"))

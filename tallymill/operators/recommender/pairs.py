@@ -68,7 +68,8 @@ def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFram
     """``(row, other, col, value, other_value)`` for every column that two rows share.
 
     A pair has the same owner, ``row``, in all its columns: the one in focus, or else the one with
-    the earlier place. The result is meant to be aggregated by owner, not stored.
+    the earlier place. Rows out of focus are *bystanders*, and own no pairs. The result is meant
+    to be aggregated by owner, not stored.
     """
     cells = _mark_bystanders(matrix.cells, focus).withColumn("own_tile", tile_of_cell())
     # Earlier tiles hold partners for a row only if they hold rows that are out of focus.

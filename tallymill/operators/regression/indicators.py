@@ -19,16 +19,16 @@ from tallymill.settings import DIRECT_SOLVE_FEATURES
 
 @dataclass(frozen=True)
 class IndicatorModel:
-    """An intercept, None if fitted on no rows, and a weight for each vector position."""
+    """An intercept and a weight for each vector position. Fitted on no rows, all are zero."""
 
     encoder: FeatureEncoder
-    intercept: float | None
+    intercept: float
     weights: np.ndarray
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add a ``prediction``. A value that was not seen in training has no effect."""
         weights = array_literal(self.weights.tolist(), "DOUBLE")
-        prediction = F.lit(self.intercept).cast("double")
+        prediction = F.lit(self.intercept)
         for entry in range(len(self.encoder.numeric) + len(self.encoder.categorical)):
             weight = F.coalesce(F.get(weights, F.col("positions")[entry]), F.lit(0.0))
             prediction += weight * F.col("feature_values")[entry]
@@ -45,7 +45,7 @@ def fit_with_indicators(train: DataFrame, encoder: FeatureEncoder, label: str) -
     train = train.dropna(subset=columns)
     dense = moments(train, columns)
     if dense is None:
-        return IndicatorModel(encoder, None, np.zeros(encoder.n_features))
+        return IndicatorModel(encoder, 0.0, np.zeros(encoder.n_features))
     if not encoder.categorical:
         return IndicatorModel(encoder, *dense.solve())
     offset = len(encoder.numeric)

@@ -36,6 +36,14 @@ def test_held_out_values_do_not_inform_predictions(spark, tables):
     )
 
 
+@pytest.mark.parametrize("odd_rating", ["4", "1e300"], ids=["all equal", "absurd"])
+def test_predictions_stay_finite(spark, tables, odd_rating):
+    lines = [f"{u},{m},{4 if u else odd_rating}" for u in range(6) for m in range(6)]
+    predicted = recommendations.rating_factor_model(spark, tables(rating_lines=numbered(*lines)))
+    predictions = [row.prediction for row in predicted.collect()]
+    assert predictions and np.isfinite(predictions).all()
+
+
 def test_every_user_gets_unseen_movies_whatever_their_id(spark, tables, as_if_huge):
     awkward = awkward_tables()
     data = tables(rating_lines=awkward["rating_lines"], movie_lines=awkward["movie_lines"])

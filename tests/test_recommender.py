@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tallymill.operators.recommender.matrix import SparseMatrix
-from tallymill.operators.recommender.neighbors import approximate_neighbors
+from tallymill.operators.recommender.neighbors import approximate_neighbors, nearest_neighbors
 from tallymill.operators.recommender.overlaps import overlap_histogram
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.plans import ratings, ratings_sql, recommendations
@@ -37,6 +37,17 @@ def all_pairs(rated: Ratings, min_common: int) -> list[tuple]:
     return pairs
 
 
+def all_neighbors(rated: Ratings, k: int, min_common: int) -> list[tuple]:
+    pairs = all_pairs(rated, min_common)
+    directed = pairs + [(b, a, *rest) for a, b, *rest in pairs]
+    directed.sort(key=lambda pair: (-round(pair[2], 9), pair[1]))
+    return [
+        (user, rank, *pair[1:])
+        for user in rated
+        for rank, pair in enumerate([pair for pair in directed if pair[0] == user][:k], 1)
+    ]
+
+
 def skewed_ratings() -> Ratings:
     """Popularity falls off from a movie that everyone rated, and one user rated everything."""
     draw = random.Random(3)
@@ -122,17 +133,34 @@ def test_overlaps_in_such_a_movie_are_counted_without_listing_them(blockbuster):
     assert histogram == {3: 100_000, 1: math.comb(200_000, 2) - 100_000}
 
 
-def test_overlaps_with_more_crowded_movies_than_mask_bits(spark):
+def test_overlaps_in_a_mix_of_crowded_and_rare_movies(spark):
     draw = random.Random(5)
     rated = {user: dict.fromkeys(draw.sample(range(90), 25), 1.0) for user in range(30)}
     rated |= {30: {500: 1.0}, 31: {500: 1.0}, 32: rated[0]}
     with configured(spark, {TILE_SIZE.key: "5"}):
         matrix = matrix_of(spark, rated)
-        assert matrix.n_crowded_cols > 63
+        assert 63 < matrix.n_crowded_cols < 90
         histogram = dict(tuples(overlap_histogram(matrix)))
     assert histogram == Counter(pair[3] for pair in all_pairs(rated, min_common=0))
 
 
+def test_identical_users_get_their_exact_neighbours(spark, at_any_size):
+    rated = skewed_ratings()
+    rated |= {user: rated[7 + user % 2] for user in [*range(-6, 0), *range(100, 120)]}
+    with configured(spark, {TILE_SIZE.key: "9"}):
+        found = tuples(nearest_neighbors(matrix_of(spark, rated), k=5, min_common=3))
+    assert_same_rows(found, all_neighbors(rated, k=5, min_common=3))
+
+
+def test_a_farm_of_identical_users_is_not_paired_up(spark):
+    """50,000 users with the same 70 ratings: 87 billion co-ratings if they were."""
+    cells = spark.range(50_000).selectExpr("id", "explode(sequence(1L, 70L)) AS movie", "5D AS r")
+    farm = SparseMatrix.of(cells, "id", "movie", "r")
+    chosen = nearest_neighbors(farm, k=2, min_common=10).groupBy("neighbor").count()
+    assert dict(tuples(chosen)) == {0: 49_999, 1: 49_999, 2: 2}
+    assert tuples(overlap_histogram(farm)) == [(70, math.comb(50_000, 2))]
+
+
 @pytest.mark.parametrize(("n_mainstream", "skips_pairs"), [(8, True), (40, False)])
 def test_approximate_neighbors_keep_their_promise(spark, n_mainstream, skips_pairs):
     """Small circles share niche movies, while mainstream users share only the crowded ones."""
@@ -144,11 +172,10 @@ def test_approximate_neighbors_keep_their_promise(spark, n_mainstream, skips_pai
         matrix = matrix_of(spark, rated)
     found = tuples(approximate_neighbors(matrix, k=3, min_common=2, recall=0.9).drop("rank"))
 
-    pairs = all_pairs(rated, min_common=2)
-    by_similarity = sorted(pairs + [(b, a, *rest) for a, b, *rest in pairs], key=lambda p: -p[2])
-    exact = {p[:2] for user in rated for p in [p for p in by_similarity if p[0] == user][:3]}
+    exact = {(row[0], row[2]) for row in all_neighbors(rated, k=3, min_common=2)}
+    true_rows = [(row[0], *row[2:]) for row in all_neighbors(rated, k=len(rated), min_common=2)]
     links = {row[:2] for row in found}
-    assert_same_rows(found, [pair for pair in by_similarity if pair[:2] in links])
+    assert_same_rows(found, [row for row in true_rows if row[:2] in links])
     assert len(links & exact) >= 0.9 * len(exact)
     assert (links != exact) == skips_pairs
 

@@ -126,3 +126,10 @@ def test_the_full_model_on_awkward_flights(spark, tables, as_if_huge):
 def test_the_iterative_solver_for_wide_models(spark, tables):
     with configured(spark, {DIRECT_SOLVE_FEATURES.key: "5"}):
         assert_equals_dense_fit(spark, tables(flights=awkward_tables()["flights"]), tolerance=0.01)
+
+
+def test_the_full_model_still_predicts_without_training_flights(spark, tables):
+    data = tables(flights=[(1, "X-1", "03/01/20", "00:10", "03/01/20", "QAAA", "QBBB", "00:15")])
+    assert tuples(flight_models.flight_time_regression(spark, data)) == [
+        (1, True, 15.0, 0.0, 15.0, 15.0, None)
+    ]
