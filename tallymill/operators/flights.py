@@ -21,22 +21,24 @@ DAY_ZERO = date(2020, 1, 1)
 
 
 def with_delay(flights: DataFrame) -> DataFrame:
-    """Add ``delay_min``, which needs only the two times and is null if either is invalid."""
-    return flights.select("*", computed_once(delay_min=_delay()))
+    """Add ``scheduled_minute`` and ``delay_min``, which need only the times and not the dates."""
+    minutes = computed_once(
+        scheduled_minute=minute_of_day(F.col("flight_time")),
+        actual_minute=minute_of_day(F.col("actual_time")),
+    )
+    delay = minutes_forward(F.col("scheduled_minute"), F.col("actual_minute"))
+    return flights.select("*", minutes).withColumn("delay_min", delay).drop("actual_minute")
 
 
 def with_numbers(flights: DataFrame) -> DataFrame:
-    """Add ``day_offset``, ``actual_day_offset``, ``scheduled_minute`` and ``delay_min``.
+    """Add the delay columns, and ``day_offset`` and ``actual_day_offset`` from ``DAY_ZERO``.
 
-    Days count from ``DAY_ZERO``. Each column is null where the text it needs is invalid.
+    Each column is null where the text it needs is invalid.
     """
-    numbers = computed_once(
-        day_offset=_day_offset("flight_date"),
-        actual_day_offset=_day_offset("actual_date"),
-        scheduled_minute=minute_of_day(F.col("flight_time")),
-        delay_min=_delay(),
+    days = computed_once(
+        day_offset=_day_offset("flight_date"), actual_day_offset=_day_offset("actual_date")
     )
-    return flights.select("*", numbers)
+    return with_delay(flights).select("*", days)
 
 
 def with_timestamps(flights: DataFrame) -> DataFrame:
@@ -120,9 +122,5 @@ def delay_percentiles(flights: DataFrame, by: str, percents: tuple[int, ...]) ->
     return cumulative.groupBy(by, "n").agg(*map(percentile, percents))
 
 
-def _delay() -> Column:
-    return minutes_forward(minute_of_day(F.col("flight_time")), minute_of_day(F.col("actual_time")))
-
-
 def _day_offset(name: str) -> Column:
     return F.datediff(parse_short_date(F.col(name)), F.lit(DAY_ZERO))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.browser_time import utc_hour
+from tallymill.functions.browser_time import to_browser_time, utc_hour
 from tallymill.incremental.stored_table import StoredTable
 from tallymill.operators.browsing import (
     dated_visits,
@@ -28,7 +28,7 @@ def stream_hourly_domain_visits(
     spark: SparkSession, data: Data, *, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Count visits per domain and hour of event time; late visits correct hours already written."""
-    run = run.placed(spark)
+    run = run.opened(spark, "hourly_domain_visits")
     urls = read_table(spark, data, "urls")
     schema = "hour_start TIMESTAMP, domain STRING, n BIGINT"
     hourly = StoredTable(spark, f"{run.store}/hourly_visits", schema, ["hour_start", "domain"])
@@ -51,7 +51,8 @@ def stream_top_domains(
     run: StreamRun = CATCH_UP,
 ) -> DataFrame:
     """Publish a period's most visited domains anew after every batch of visits."""
-    run = run.placed(spark)
+    period = [to_browser_time(start), to_browser_time(end)]
+    run = run.opened(spark, "top_domains", period=period, top=top)
     urls = read_table(spark, data, "urls")
     totals = StoredTable(spark, f"{run.store}/domain_counts", "domain STRING, n BIGINT", ["domain"])
     leaders = StoredTable(

@@ -19,7 +19,7 @@ def stream_flight_scoring(
     The first run fits the schedule model on the training flights that are there and stores it.
     Every later run scores with that same model.
     """
-    run = run.placed(spark)
+    run = run.opened(spark, "flight_scoring")
     terms = StoredTable(spark, f"{run.store}/model", TERMS_SCHEMA)
     if terms.next_version() == 0:
         terms.upsert(flight_model_coefficients(spark, data), version=0)

@@ -25,7 +25,7 @@ def stream_movie_ratings(
     spark: SparkSession, data: Data, *, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Keep each movie's mean rating current while users add and change ratings."""
-    run = run.placed(spark)
+    run = run.opened(spark, "movie_ratings")
     schema = "movie_id BIGINT, n BIGINT, mean_rating DOUBLE"
     means = StoredTable(spark, f"{run.store}/movie_means", schema, ["movie_id"])
     return _maintain(spark, data, run, means, changed_movie_means)
@@ -35,7 +35,7 @@ def stream_user_similarity(
     spark: SparkSession, data: Data, *, min_common: int = MIN_COMMON, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Keep the table of similar user pairs current as ratings arrive or change."""
-    run = run.placed(spark)
+    run = run.opened(spark, "user_similarity", min_common=min_common)
     schema = "user_a BIGINT, user_b BIGINT, similarity DOUBLE, n_common BIGINT"
     pairs = StoredTable(spark, f"{run.store}/user_similarity", schema, ["user_a", "user_b"])
     return _maintain(spark, data, run, pairs, partial(changed_similarities, min_common=min_common))

@@ -1,9 +1,11 @@
 """Where a streaming job keeps its state, and for how long it runs."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.incremental.stored_table import StoredTable
@@ -25,9 +27,19 @@ class StreamRun:
     files_per_batch: int = 1_000
     interval: str | None = None
 
-    def placed(self, spark: SparkSession) -> "StreamRun":
-        """This run with a folder for certain."""
-        return self if self.store else replace(self, store=scratch_path(spark, "stream"))
+    def opened(self, spark: SparkSession, job: str, **options: object) -> "StreamRun":
+        """This run with a folder for certain, checked to hold no other job's state.
+
+        Resuming with other ``options``, such as a different period, would mix two results.
+        """
+        if self.store is None:
+            return replace(self, store=scratch_path(spark, job))
+        claim = f"{job} {json.dumps(options, sort_keys=True)}"
+        owner = StoredTable(spark, f"{self.store}/owner", "job STRING")
+        owner.upsert(spark.range(1).select(F.lit(claim).alias("job")), version=0)
+        if (stored := owner.read().first().job) != claim:
+            raise ValueError(f"{self.store} holds the state of {stored}, not of {claim}")
+        return self
 
     def source(self, spark: SparkSession, data: Data, name: str) -> DataFrame:
         """The named input table as a stream."""

@@ -13,7 +13,7 @@ def stream_student_grades(
     spark: SparkSession, data: Data, *, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Keep each student's latest valid record, graded, and quarantine every malformed line."""
-    run = run.placed(spark)
+    run = run.opened(spark, "student_grades")
     schema = "student_id BIGINT, name STRING, phone STRING, grade STRING, line_id BIGINT"
     students = StoredTable(spark, f"{run.store}/students", schema, ["student_id"])
     quarantine = quarantine_table(spark, run.store)

@@ -13,21 +13,24 @@ def stream_word_counts(
     spark: SparkSession, data: Data, *, min_length: int = MIN_WORD_LENGTH, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Keep long-word frequencies current as text lines arrive."""
+    run = run.opened(spark, "word_counts", min_length=min_length)
     counts = count_words(run.source(spark, data, "book_lines"), min_length=min_length)
-    return run.placed(spark).mirror(counts, "word_counts", ["word"])
+    return run.mirror(counts, "word_counts", ["word"])
 
 
 def stream_state_averages(
     spark: SparkSession, data: Data, *, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Keep the mean amount per state current as figures arrive."""
+    run = run.opened(spark, "state_averages")
     means = mean_by_key(run.source(spark, data, "state_values"), "state_name", "amount")
-    return run.placed(spark).mirror(means.drop("total"), "state_averages", ["state_name"])
+    return run.mirror(means.drop("total"), "state_averages", ["state_name"])
 
 
 def stream_people_degrees(
     spark: SparkSession, data: Data, *, run: StreamRun = CATCH_UP
 ) -> DataFrame:
     """Keep in-degree, out-degree and total degree current as social edges arrive."""
+    run = run.opened(spark, "people_degrees")
     counts = degrees(run.source(spark, data, "relationships"))
-    return run.placed(spark).mirror(counts, "degrees", ["id"])
+    return run.mirror(counts, "degrees", ["id"])

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallymill.session import SESSION_SETTINGS
 from tests.support import AS_IF_HUGE, configured, write_tables
 
 
@@ -16,11 +17,14 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Fails any plan, also of an intermediate table, that joins without a condition.
+        .config("spark.sql.crossJoin.enabled", False)
         .config("spark.driver.memory", "4g")
         .config("spark.buffer.pageSize", "1m")
-        .config("spark.ui.enabled", False)
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

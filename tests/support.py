@@ -1,8 +1,7 @@
 """Helpers for building small tables and looking at plans."""
 
-import io
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -64,10 +63,8 @@ def browser_time(text: str) -> int:
 
 
 def plan_of(df: DataFrame) -> str:
-    """The formatted physical plan."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """What ``df.explain("formatted")`` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

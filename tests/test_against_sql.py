@@ -1,5 +1,7 @@
 """Every job that SQL can state, against that SQL: on generated, awkward and empty tables."""
 
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -9,7 +11,7 @@ from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import results_sql
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
-from tests.support import configured, plan_of, write_tables
+from tests.support import AS_IF_HUGE, configured, plan_of, write_tables
 
 JOBS = BATCH_JOBS | STREAM_JOBS
 
@@ -30,37 +32,57 @@ def sql_of(name: str) -> str:
     return getattr(module, name.upper())
 
 
+def compare_selected_jobs(request, spark, data: str) -> dict[str, Future[int]]:
+    """Each selected job's row count or failure. Small jobs mostly wait, so they run together."""
+
+    def compare(name: str) -> int:
+        result = JOBS[name](spark, data)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        return assert_matches_sql(result, data, sql_of(name))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture(scope="module")
-def awkward_data(tmp_path_factory) -> str:
+def on_generated_tables(request, spark, sample_data):
+    return compare_selected_jobs(request, spark, sample_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     for part in range(3):
         write_tables(folder, **{name: rows[part::3] for name, rows in awkward_tables().items()})
-    return str(folder)
+    with configured(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "America/St_Johns"}):
+        return compare_selected_jobs(request, spark, str(folder))
 
 
 @pytest.fixture(scope="module")
-def empty_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+def on_empty_tables(request, spark, empty_data):
+    return compare_selected_jobs(request, spark, empty_data)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_generated_tables(spark, sample_data, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_data), sample_data, sql_of(name)) > 0
+def test_generated_tables(on_generated_tables, name):
+    assert on_generated_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_in_another_time_zone(spark, awkward_data, as_if_huge, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        result = JOBS[name](spark, awkward_data)
-        plan = plan_of(result)
-        assert assert_matches_sql(result, awkward_data, sql_of(name)) > 0
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert unwanted not in plan
+def test_awkward_tables_as_if_huge_and_in_another_time_zone(on_awkward_tables, name):
+    assert on_awkward_tables[name].result() > 0
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, sql_of(name))
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

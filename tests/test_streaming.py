@@ -1,7 +1,6 @@
 """Streams that get their rows out of order, in several batches, and are stopped on the way."""
 
 import random
-from itertools import count
 from threading import Thread
 from time import monotonic, sleep
 
@@ -11,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallymill.catalog import STREAM_JOBS
 from tallymill.incremental.stored_table import StoredTable
 from tallymill.settings import SNAPSHOT_EVERY
+from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import results_sql
 from tallymill.streaming.flights import stream_flight_scoring
 from tallymill.streaming.run import StreamRun
@@ -34,11 +34,11 @@ SOURCES = {
 
 def crash_after_first_write(monkeypatch, start_job) -> None:
     """Run a job that dies once a batch is in a table, but before Spark has recorded that."""
-    upsert, calls = StoredTable.upsert, count()
+    upsert = StoredTable.upsert
 
     def upsert_and_crash(table, rows, version):
         upsert(table, rows, version)
-        if next(calls) == 0:
+        if not table.path.endswith("/owner"):
             raise RuntimeError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
@@ -97,6 +97,23 @@ def test_words_can_stream_from_text_files(spark, tmp_path):
         assert tuples(stream_word_counts(spark, {"book_lines": inbox}, run=run)) == [("lengthy", n)]
 
 
+def test_a_store_is_not_resumed_by_another_job_or_with_other_options(spark, tables, tmp_path):
+    data = tables(book_lines=[(1, 1, "lengthy")], state_values=[("North", 1)])
+    run = StreamRun(str(tmp_path / "store"))
+    stream_word_counts(spark, data, run=run)
+    with pytest.raises(ValueError, match="holds the state of word_counts"):
+        stream_word_counts(spark, data, min_length=3, run=run)
+    with pytest.raises(ValueError, match="holds the state of word_counts"):
+        stream_state_averages(spark, data, run=run)
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_job_can_start_before_any_file_has_arrived(spark, tmp_path, name):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert STREAM_JOBS[name](spark, tmp_path).collect() == []
+
+
 def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tables, tmp_path):
     data = tables(state_values=[("North", 1)])
     run = StreamRun(str(tmp_path / "store"), interval="200 milliseconds")
