@@ -1,5 +1,13 @@
-"""Unpenalised least squares with an intercept, on the sparse vectors of a ``FeatureEncoder``."""
+"""Unpenalised least squares with an intercept, on the sparse vectors of a ``FeatureEncoder``.
 
+Indicators make the normal equations singular. Spark ML then resorts to L-BFGS, which takes hundreds
+of passes over the rows and still leaves rare values inexact. Instead, one aggregation counts how
+often each two values occur together, and the equations are solved from those counts. Spark ML
+takes over only if there are too many of them.
+"""
+
+import warnings
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -14,7 +22,10 @@ from tallymill.functions.columns import array_literal
 from tallymill.operators.regression.encoding import FeatureEncoder
 from tallymill.operators.regression.linear import LinearModel
 from tallymill.operators.regression.moments import Moments, moments
-from tallymill.settings import DIRECT_SOLVE_FEATURES
+from tallymill.settings import DIRECT_SOLVE_PAIRS
+
+# The fit is done when no value's mean residual exceeds this share of a typical label.
+_PRECISION = 1e-12
 
 
 @dataclass(frozen=True)
@@ -27,20 +38,17 @@ class IndicatorModel:
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add a ``prediction``. A value that was not seen in training has no effect."""
-        weights = array_literal(self.weights.tolist(), "DOUBLE")
-        prediction = F.lit(self.intercept)
-        for entry in range(len(self.encoder.numeric) + len(self.encoder.categorical)):
-            weight = F.coalesce(F.get(weights, F.col("positions")[entry]), F.lit(0.0))
-            prediction += weight * F.col("feature_values")[entry]
-        return encoded.withColumn("prediction", prediction)
+        entries = range(len(self.encoder.numeric) + len(self.encoder.categorical))
+        terms = (f"coalesce(_weights[positions[{i}]], 0) * feature_values[{i}]" for i in entries)
+        return (
+            encoded.withColumn("_weights", array_literal(self.weights.tolist(), "DOUBLE"))
+            .withColumn("prediction", F.expr(" + ".join(terms)) + self.intercept)
+            .drop("_weights")
+        )
 
 
 def fit_with_indicators(train: DataFrame, encoder: FeatureEncoder, label: str) -> IndicatorModel:
-    """Fit ``label`` on rows that ``encoder`` has transformed.
-
-    Indicators make the normal equations singular. Spark ML then resorts to an iterative solver,
-    which leaves rare values the least exact, so it is only used for models too wide to solve.
-    """
+    """Fit ``label`` on rows that ``encoder`` was fitted on and has transformed."""
     columns = [*encoder.numeric, label]
     train = train.dropna(subset=columns)
     dense = moments(train, columns)
@@ -51,18 +59,27 @@ def fit_with_indicators(train: DataFrame, encoder: FeatureEncoder, label: str) -
     offset = len(encoder.numeric)
     slots = {f"_slot{i}": F.col("positions")[offset + i] for i in range(len(encoder.categorical))}
     train = train.withColumns(slots).select(*columns, *slots)
-    if encoder.n_features > DIRECT_SOLVE_FEATURES.get(train.sparkSession):
-        return IndicatorModel(encoder, *_solve_iteratively(train, encoder, dense, label, [*slots]))
+
     pairs = _co_occurrences(train, columns, dense, [*slots])
-    return IndicatorModel(encoder, *_widen(dense, pairs, encoder.n_features).solve())
+    limit = DIRECT_SOLVE_PAIRS.get(train.sparkSession)
+    if encoder.n_features**2 <= limit or pairs.count() <= limit:
+        try:
+            solution = _solve_from_counts(pairs.toPandas(), dense, encoder.n_features)
+            return IndicatorModel(encoder, *solution)
+        except np.linalg.LinAlgError as error:
+            warnings.warn(f"{error}; fitting with Spark ML instead", stacklevel=2)
+    return IndicatorModel(encoder, *_solve_with_spark_ml(train, encoder, dense, label, [*slots]))
 
 
 def _co_occurrences(
     train: DataFrame, columns: list[str], dense: Moments, slots: list[str]
-) -> pd.DataFrame:
-    """``(i, j, n, sums)`` for positions ``i <= j`` set together, with centred column sums."""
-    means = zip(columns, dense.mean.tolist())
-    centred = (F.sum(F.col(name) - mean).alias(name) for name, mean in means)
+) -> DataFrame:
+    """``(i, j, n, sums)`` for positions ``i <= j`` that are set together.
+
+    The columns are summed about a whole number near their mean, which keeps whole values exact.
+    """
+    centres = zip(columns, np.rint(dense.mean).tolist())
+    centred = (F.sum(F.col(name) - centre).alias(name) for name, centre in centres)
     combinations = train.groupBy(*slots).agg(F.count("*").alias("_n"), *centred)
     ends = [slot for pair in combinations_with_replacement(slots, 2) for slot in pair]
     return (
@@ -70,33 +87,56 @@ def _co_occurrences(
         .groupBy("_i", "_j")
         .agg(F.sum("_n"), F.array(*map(F.sum, columns)))
         .toDF("i", "j", "n", "sums")
-        .dropna()
-        .toPandas()
     )
 
 
-def _widen(dense: Moments, pairs: pd.DataFrame, n_features: int) -> Moments:
-    """The moments of the whole vector and the label, from those of the numeric columns."""
-    dense_at = [*range(len(dense.mean) - 1), n_features]
-    scatter = np.zeros((n_features + 1, n_features + 1))
-    scatter[pairs["i"], pairs["j"]] = scatter[pairs["j"], pairs["i"]] = pairs["n"]
-    counts = np.diag(scatter).copy()
-    mean = counts / dense.n
-    scatter -= np.outer(counts, mean)
-
-    singles = pairs[pairs["i"] == pairs["j"]]
-    sums = np.stack(singles["sums"])
-    scatter[np.ix_(singles["i"], dense_at)] = sums
-    scatter[np.ix_(dense_at, singles["i"])] = sums.T
-    scatter[np.ix_(dense_at, dense_at)] = dense.scatter
-    mean[dense_at] = dense.mean
-    return Moments(dense.n, mean, scatter)
-
-
-def _solve_iteratively(
+def _solve_from_counts(pairs: pd.DataFrame, dense: Moments, width: int) -> tuple[float, np.ndarray]:
+    """Find the indicator weights with the numeric columns projected out, then fit those."""
+    singles, mixed = pairs[pairs["i"] == pairs["j"]], pairs[pairs["i"] != pairs["j"]]
+    counts, sums = np.zeros(width), np.zeros((width, len(dense.mean)))
+    counts[singles["i"]], sums[singles["i"]] = singles["n"], np.stack(singles["sums"])
+    sums -= np.outer(counts, sums.sum(axis=0) / counts.sum())
+    i, j, together = (mixed[name].to_numpy() for name in "ijn")
+    whitening = dense.whitening()
+    explained = sums[:, :-1] @ whitening
+    explained_label = dense.scatter[-1, :-1] @ whitening
+
+    def times_scatter(w: np.ndarray) -> np.ndarray:
+        crossed = np.bincount(i, together * w[j], width) + np.bincount(j, together * w[i], width)
+        return crossed + counts * (w - counts @ w / dense.n) - explained @ (w @ explained)
+
+    typical_label = np.sqrt(dense.mean[-1] ** 2 + dense.scatter[-1, -1] / dense.n)
+    target = sums[:, -1] - explained @ explained_label
+    weights = _conjugate_gradient(times_scatter, target, counts.clip(1), _PRECISION * typical_label)
+
+    numeric = whitening @ (explained_label - weights @ explained)
+    intercept = dense.mean[-1] - numeric @ dense.mean[:-1] - weights @ counts / dense.n
+    weights[: len(numeric)] = numeric
+    return float(intercept), weights
+
+
+def _conjugate_gradient(
+    multiply: Callable, target: np.ndarray, diagonal: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve a symmetric, possibly singular system until ``residual / diagonal`` is in tolerance."""
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = scaled = residual / diagonal
+    for _ in range(100 + 10 * len(target)):
+        if np.abs(scaled).max() <= tolerance:
+            return solution
+        product, size = multiply(direction), residual @ scaled
+        step = size / (direction @ product)
+        solution += step * direction
+        residual -= step * product
+        scaled = residual / diagonal
+        direction = scaled + (residual @ scaled) / size * direction
+    raise np.linalg.LinAlgError("the normal equations are too ill-conditioned")
+
+
+def _solve_with_spark_ml(
     train: DataFrame, encoder: FeatureEncoder, dense: Moments, label: str, slots: list[str]
 ) -> tuple[float, np.ndarray]:
-    """Run Spark ML's L-BFGS on what a fit of the numeric columns alone leaves unexplained."""
+    """Run L-BFGS on what a fit of the numeric columns alone leaves unexplained."""
     start = LinearModel.from_moments(encoder.numeric, dense)
     train = train.withColumn(label, F.col(label) - start.prediction())
     blocks = [f"{slot}_vector" for slot in slots]

@@ -34,19 +34,22 @@ class Moments:
     def solve(self) -> tuple[float, np.ndarray]:
         """The intercept and coefficients of an unpenalised fit.
 
-        Constant and collinear features are expected: an indicator for every category value is
-        collinear by construction. Of the equally good fits, this gives the one with the smallest
-        standardised coefficients.
+        If features are constant or collinear, this is the fit with the smallest standardised
+        coefficients among all that are equally good.
         """
-        squares = np.diag(self.scatter)[:-1]
-        varying = np.flatnonzero(squares > self.n * (_CONSTANT_BELOW * self.mean[:-1]) ** 2)
-        scale = np.sqrt(squares[varying])
-        correlation = self.scatter[np.ix_(varying, varying)] / np.outer(scale, scale)
-        inverse = np.linalg.pinv(correlation, _SINGULAR_BELOW, hermitian=True)
-        coefficients = np.zeros(len(squares))
-        coefficients[varying] = inverse @ (self.scatter[varying, -1] / scale) / scale
+        whitening = self.whitening()
+        coefficients = whitening @ (self.scatter[-1, :-1] @ whitening)
         return float(self.mean[-1] - coefficients @ self.mean[:-1]), coefficients
 
+    def whitening(self) -> np.ndarray:
+        """A matrix that turns the centred features into orthonormal ones with the same span."""
+        squares = np.diag(self.scatter)[:-1]
+        varies = squares > self.n * (_CONSTANT_BELOW * self.mean[:-1]) ** 2
+        scale = np.sqrt(np.where(varies, squares, np.inf))
+        values, vectors = np.linalg.eigh(self.scatter[:-1, :-1] / np.outer(scale, scale))
+        kept = values > _SINGULAR_BELOW
+        return vectors[:, kept] / np.outer(scale, np.sqrt(values[kept]))
+
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of the rows that have all the columns, or None if no row has."""

@@ -29,8 +29,8 @@ HOT_KEY_ROWS = Setting("spark.tallymill.hotKeyRows", 100_000)
 # A movie's raters and a user's history are packed into lists of about this length at most.
 TILE_SIZE = Setting("spark.tallymill.tileSize", 1_000)
 
-# Linear models up to this width are solved directly, wider ones iteratively.
-DIRECT_SOLVE_FEATURES = Setting("spark.tallymill.directSolveFeatures", 4_096)
+# A linear model is solved from the counts of its category value pairs, if there are no more.
+DIRECT_SOLVE_PAIRS = Setting("spark.tallymill.directSolvePairs", 1_000_000)
 
 # A stored table gets a fresh snapshot once this many sets of changes lie on top of the last one.
 SNAPSHOT_EVERY = Setting("spark.tallymill.snapshotEvery", 16)

@@ -15,7 +15,7 @@ from tallymill.operators.regression.indicators import fit_with_indicators
 from tallymill.operators.regression.linear import LinearModel, fit_linear
 from tallymill.plans import flight_models
 from tallymill.plans.flight_models_sql import USABLE_FLIGHTS
-from tallymill.settings import DIRECT_SOLVE_FEATURES
+from tallymill.settings import DIRECT_SOLVE_PAIRS
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.support import configured, frame
@@ -93,6 +93,18 @@ def test_values_unseen_in_training_have_no_effect(spark):
     assert predictions == pytest.approx({"a": 1, None: 5, "new": 3})
 
 
+def test_tens_of_thousands_of_category_values_are_fitted_exactly(spark):
+    rows = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 0, id % 30011) AS service", "id % 101 AS airport", "1e9 + sin(id) AS x"
+    )
+    rows = rows.selectExpr("*", "3 * (x - 1e9) + service % 17 - airport / 10 AS y")
+    encoder = FeatureEncoder.fit(rows, ["x"], ["service", "airport"])
+    encoded = encoder.transform(rows)
+    scored = fit_with_indicators(encoded, encoder, "y").predict(encoded)
+    assert encoder.n_features > 30_000
+    assert scored.selectExpr("max(abs(y - prediction))").first()[0] < 1e-4
+
+
 def assert_equals_dense_fit(spark, data: str, tolerance: float):
     result = flight_models.flight_time_regression(spark, data).toPandas().sort_values("flight_id")
     log = run_sql(data, f"WITH {USABLE_FLIGHTS} FROM usable ORDER BY flight_id").to_pandas()
@@ -123,8 +135,8 @@ def test_the_full_model_on_awkward_flights(spark, tables, as_if_huge):
     assert_equals_dense_fit(spark, tables(flights=awkward_tables()["flights"]), tolerance=1e-4)
 
 
-def test_the_iterative_solver_for_wide_models(spark, tables):
-    with configured(spark, {DIRECT_SOLVE_FEATURES.key: "5"}):
+def test_spark_ml_takes_over_for_very_wide_models(spark, tables):
+    with configured(spark, {DIRECT_SOLVE_PAIRS.key: "5"}):
         assert_equals_dense_fit(spark, tables(flights=awkward_tables()["flights"]), tolerance=0.01)
 
 
