@@ -19,9 +19,13 @@ _WORTH_DROPPING = 0.1
 
 @dataclass(frozen=True)
 class Lengths:
-    """How long the rows, or the columns, of a matrix are."""
+    """How long the rows, or the columns, of a matrix are.
+
+    ``cut`` is a written table ``(id, pieces)`` of the ``n_cut`` that exceed a tile, if any do.
+    """
 
     n_cut: int
+    cut: DataFrame | None
     uncut_cells_by_length: dict[int, int]
 
 
@@ -42,11 +46,11 @@ class SparseMatrix:
     def of(cls, df: DataFrame, row: str, col: str, value: str) -> "SparseMatrix":
         """Build the matrix of a table that has at most one record per ``row`` and ``col``."""
         cells = materialize(df.select(row, col, value).toDF("row", "col", "value"), "cells")
-        tile_size = TILE_SIZE.get(df.sparkSession)
-        n_cells, rows, cols = _measure(cells, tile_size)
+        n_cells, rows, cols = _measure(cells, TILE_SIZE.get(df.sparkSession))
         for axis, lengths, name in (("row", rows, "n_chunks"), ("col", cols, "n_tiles")):
             if lengths.n_cut:
-                cells = _with_piece_count(cells, axis, name, tile_size)
+                cells = lookup_join(cells, lengths.cut.toDF(axis, name), axis, "left")
+                cells = materialize(cells.fillna({name: 1}), "cells")
             else:
                 cells = cells.withColumn(name, F.lit(1))
         return cls(cells, n_cells, rows, cols)
@@ -147,17 +151,14 @@ def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
 
     def lengths(axis: str) -> Lengths:
         bins = [entry for entry in histogram if entry.axis == axis]
-        return Lengths(
-            n_cut=sum(entry.ids for entry in bins if entry.length is None),
-            uncut_cells_by_length={entry.length: entry.cells for entry in bins if entry.length},
-        )
+        n_cut = sum(entry.ids for entry in bins if entry.length is None)
+        cut = materialize(_piece_counts(cells, axis, tile_size), "cut") if n_cut else None
+        return Lengths(n_cut, cut, {entry.length: entry.cells for entry in bins if entry.length})
 
     n_cells = sum(entry.cells for entry in histogram if entry.axis == "row")
     return n_cells, lengths("row"), lengths("col")
 
 
-def _with_piece_count(cells: DataFrame, axis: str, name: str, tile_size: int) -> DataFrame:
+def _piece_counts(cells: DataFrame, axis: str, tile_size: int) -> DataFrame:
     too_long = cells.groupBy(axis).count().where(F.col("count") > tile_size)
-    pieces = too_long.select(axis, F.ceil(F.col("count") / tile_size).cast("int").alias(name))
-    joined = lookup_join(cells, materialize(pieces, name), axis, "left")
-    return materialize(joined.fillna({name: 1}), "cells")
+    return too_long.selectExpr(f"{axis} AS id", f"int(ceil(count / {tile_size})) AS pieces")

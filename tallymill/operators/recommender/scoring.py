@@ -1,63 +1,62 @@
 """Predicted ratings and recommendation lists from the ratings of each user's neighbours.
 
 ``matrix`` holds users as rows and movies as columns. ``neighbors`` is a written table of
-``(user_id, neighbor_id, similarity)`` with a bounded number of rows per user.
+``(user_id, neighbor_id, similarity)``. A movie's *score* is the similarity-weighted mean rating of
+the neighbours who rated it; a movie whose weights add up to zero has none.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, sized
+from tallymill.operators.joins import lookup_each, lookup_join
 from tallymill.operators.ranking import highest_first, top_k_per_group
 from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.operators.recommender.votes import all_votes, deciding_votes, votes_on
 
 LIST_LENGTH = 30
 
 
-def neighbor_ratings(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    """Expand each row of ``neighbors`` by the ``movie_id`` and ``rating`` of all that it rated.
+def recommend(
+    neighbors: DataFrame,
+    matrix: SparseMatrix,
+    length: int = LIST_LENGTH,
+    exclude_seen: bool = False,
+    centered: bool = False,
+) -> DataFrame:
+    """``(user_id, rank, movie_id, score, seen)``: each user's ``length`` best-scored movies.
 
-    This is the largest table in the recommender, and it only ever exists inside a task: histories
-    travel in packed chunks and are unpacked where the user's sums are taken.
+    ``seen`` tells whether the user has rated the movie. If ``centered``, each rating is first
+    moved from its rater's mean to the user's.
     """
-    chunks = matrix.row_chunks().withColumnRenamed("row", "neighbor_id")
-    links = _one_per_chunk(neighbors, matrix)
-    keys = ["neighbor_id", "chunk"]
-    if matrix.fits_broadcast():
-        packed = matrix.gather(links, "user_id").join(F.broadcast(chunks), keys)
-    else:
-        packed = matrix.gather(lookup_join(links, chunks, keys), "user_id")
-    unpacked = packed.select("*", F.posexplode("cols").alias("index", "movie_id"))
-    return unpacked.select(*neighbors.columns, "movie_id", F.get("values", "index").alias("rating"))
-
-
-def score_movies(neighbors: DataFrame, matrix: SparseMatrix, centered: bool = False) -> DataFrame:
-    """``(user_id, movie_id, score, n_raters, seen)`` for every movie that a neighbour rated.
-
-    The score is the similarity-weighted mean of the neighbours' ratings; a movie whose weights add
-    up to zero has none. If ``centered``, each rating is first moved from its rater's mean to the
-    user's. ``seen`` tells whether the user has rated the movie.
-    """
-    voters = neighbors.select("user_id", "neighbor_id", "similarity")
-    rating = F.col("rating")
-    if centered:
-        voters, rating = _with_mean_gap(voters, matrix), rating + F.col("mean_gap")
-    # Users join their own neighbourhood without a vote. That marks the movies they have seen,
+    links = _with_mean_gap(neighbors, matrix) if centered else neighbors
+    # Users join their own neighbourhood without a weight. That marks the movies they have seen,
     # where an anti-join would have to shuffle every score.
-    selves = voters.select("user_id").distinct().withColumn("neighbor_id", F.col("user_id"))
-    ballots = neighbor_ratings(voters.unionByName(selves, allowMissingColumns=True), matrix)
-    return _tally(ballots, rating)
+    selves = neighbors.select("user_id").distinct().withColumn("neighbor_id", F.col("user_id"))
+    votes = deciding_votes(links.unionByName(selves, allowMissingColumns=True), matrix, length)
+    scores = _tally(votes.withColumn("rating", F.expr("rating + mean_gap")) if centered else votes)
+    best = best_movies(scores.where("NOT seen") if exclude_seen else scores, length)
+    return best.select("user_id", "rank", "movie_id", "score", "seen")
+
 
+def recommend_to_one(
+    neighbors: DataFrame, ratings: DataFrame, length: int = LIST_LENGTH
+) -> DataFrame:
+    """``(user_id, rank, movie_id, score)`` from the neighbours of a single user."""
+    theirs = ratings.withColumnRenamed("user_id", "neighbor_id")
+    scores = _tally(lookup_join(theirs, neighbors, "neighbor_id"))
+    return best_movies(scores, length).select("user_id", "rank", "movie_id", "score")
 
-def score_for_one(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, score, n_raters)`` from the neighbours of a single user."""
-    votes = ratings.withColumnRenamed("user_id", "neighbor_id")
-    return _tally(lookup_join(votes, neighbors, "neighbor_id"), F.col("rating")).drop("seen")
 
+def score_movies(
+    neighbors: DataFrame, matrix: SparseMatrix, only: DataFrame | None = None
+) -> DataFrame:
+    """``(user_id, movie_id, score, n_raters)`` for every movie that a neighbour rated.
 
-def exclude_seen(scores: DataFrame) -> DataFrame:
-    """The scores of movies that the user has not rated."""
-    return scores.where(~F.col("seen"))
+    ``only`` narrows that to a table of distinct ``(user_id, movie_id)``.
+    """
+    if only is None:
+        return _tally(all_votes(neighbors, matrix)).drop("seen")
+    return _tally(votes_on(only.select("user_id", "movie_id"), neighbors, matrix)).drop("seen")
 
 
 def best_movies(scores: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -65,54 +64,21 @@ def best_movies(scores: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     return top_k_per_group(scores, "user_id", length, highest_first("score"), "movie_id")
 
 
-def evidence(lists: DataFrame, neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    """``(user_id, movie_id, neighbor_id, similarity, rating)`` behind each of ``best_movies``."""
-    listed = lists.groupBy("user_id").agg(F.collect_list("movie_id").alias("listed"))
-    voters = neighbors.select("user_id", "neighbor_id", "similarity")
-    ballots = neighbor_ratings(voters.join(listed.hint("merge"), "user_id"), matrix)
-    return ballots.where(F.array_contains("listed", F.col("movie_id"))).select(
-        "user_id", "movie_id", "neighbor_id", "similarity", "rating"
-    )
-
-
-def shared_ratings(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    """``(user_id, neighbor_id, movie_id, rating, neighbor_rating)`` for the movies both rated."""
-    theirs = neighbor_ratings(neighbors.select("user_id", "neighbor_id"), matrix)
-    own = matrix.cells.select("row", "col", "value").toDF("user_id", "movie_id", "rating")
-    return (
-        theirs.withColumnRenamed("rating", "neighbor_rating")
-        .join(own.hint("merge"), ["user_id", "movie_id"])
-        .select("user_id", "neighbor_id", "movie_id", "rating", "neighbor_rating")
-    )
-
-
-def _tally(ballots: DataFrame, rating: Column) -> DataFrame:
-    scores = ballots.groupBy("user_id", "movie_id").agg(
-        F.try_divide(F.sum(F.col("similarity") * rating), F.sum("similarity")).alias("score"),
-        F.count("similarity").alias("n_raters"),
-        F.bool_or(F.isnull("similarity")).alias("seen"),
-    )
-    return scores.where(F.col("score").isNotNull())
-
-
-def _one_per_chunk(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    if not matrix.n_long_rows:
-        return neighbors.withColumn("chunk", F.lit(0))
-    long_rows = matrix.cells.where(F.col("n_chunks") > 1)
-    counts = long_rows.select(F.col("row").alias("neighbor_id"), "n_chunks").distinct()
-    last_chunk = F.coalesce("n_chunks", F.lit(1)) - 1
-    return (
-        lookup_join(neighbors, sized(counts, "long-rows"), "neighbor_id", "left")
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-        .drop("n_chunks")
+def _tally(votes: DataFrame) -> DataFrame:
+    scores = votes.groupBy("user_id", "movie_id").agg(
+        F.expr("try_divide(sum(similarity * rating), sum(similarity)) AS score"),
+        F.expr("count(similarity) AS n_raters"),
+        F.expr("bool_or(similarity IS NULL) AS seen"),
     )
+    return scores.where("score IS NOT NULL")
 
 
 def _with_mean_gap(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
     """Add how much more generously the user rates than the neighbour."""
     means = matrix.cells.groupBy("row").agg(F.avg("value"))
-    both = lookup_join(neighbors, means.toDF("neighbor_id", "neighbor_mean"), "neighbor_id").join(
-        means.toDF("user_id", "user_mean"), "user_id"
-    )
-    gap = F.col("user_mean") - F.col("neighbor_mean")
-    return both.select(*neighbors.columns, gap.alias("mean_gap"))
+    sides = {
+        "user_id": means.toDF("user_id", "user_mean"),
+        "neighbor_id": means.toDF("neighbor_id", "neighbor_mean"),
+    }
+    gap = "user_mean - neighbor_mean AS mean_gap"
+    return lookup_each(neighbors, sides).selectExpr(*neighbors.columns, gap)

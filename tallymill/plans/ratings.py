@@ -21,7 +21,7 @@ from tallymill.operators.recommender.ratings import (
     latest_ratings,
     mean_ratings,
 )
-from tallymill.operators.recommender.scoring import shared_ratings
+from tallymill.operators.recommender.votes import votes_on
 from tallymill.plans.ingest import load_movies, load_ratings
 from tallymill.scratch import materialize
 from tallymill.sources.tables import Data
@@ -88,7 +88,11 @@ def neighbor_co_ratings(
     """Show why each user's nearest neighbours are near: both ratings of every shared movie."""
     matrix = rating_matrix(spark, data)
     nearest = nearest_neighbors(matrix, neighbors, min_common).withColumnsRenamed(USER_NEIGHBORS)
-    return shared_ratings(materialize(nearest, "neighbors"), matrix)
+    links = materialize(nearest.select("user_id", "neighbor_id"), "neighbors")
+    own = matrix.cells.select("row", "col", "value").toDF("user_id", "movie_id", "own")
+    return votes_on(own, links, matrix).selectExpr(
+        "user_id", "neighbor_id", "movie_id", "own AS rating", "rating AS neighbor_rating"
+    )
 
 
 def similar_movies(

@@ -21,20 +21,17 @@ from tallymill.operators.recommender.ratings import attach_titles, latest_rating
 from tallymill.operators.recommender.retrieval import best_unseen
 from tallymill.operators.recommender.scoring import (
     LIST_LENGTH,
-    best_movies,
-    evidence,
-    exclude_seen,
-    score_for_one,
+    recommend,
+    recommend_to_one,
     score_movies,
 )
+from tallymill.operators.recommender.votes import votes_on_lists
 from tallymill.operators.regression.evaluation import error_metrics
 from tallymill.plans.ingest import load_movies, load_ratings
 from tallymill.plans.ratings import USER_NEIGHBORS, rating_matrix
 from tallymill.scratch import materialize
 from tallymill.sources.tables import Data
 
-_LIST_COLUMNS = ("user_id", "rank", "movie_id", "score")
-
 
 def movie_recommendations(
     spark: SparkSession,
@@ -45,8 +42,9 @@ def movie_recommendations(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend titled movies to every user, including movies they have already rated."""
-    scores = score_movies(*_neighborhoods(rating_matrix(spark, data), neighbors, min_common))
-    return _titled(spark, data, best_movies(scores, length))
+    matrix = rating_matrix(spark, data)
+    nearest = _nearest(matrix, neighbors, min_common)
+    return _titled(spark, data, recommend(nearest, matrix, length))
 
 
 def unseen_recommendations(
@@ -58,8 +56,9 @@ def unseen_recommendations(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend to every user titled movies that they have not rated yet."""
-    scores = score_movies(*_neighborhoods(rating_matrix(spark, data), neighbors, min_common))
-    return _titled(spark, data, best_movies(exclude_seen(scores), length))
+    matrix = rating_matrix(spark, data)
+    nearest = _nearest(matrix, neighbors, min_common)
+    return _titled(spark, data, recommend(nearest, matrix, length, exclude_seen=True))
 
 
 def recommend_for_user(
@@ -73,8 +72,8 @@ def recommend_for_user(
 ) -> DataFrame:
     """Give one user their list from ``movie_recommendations``, without comparing the others."""
     ratings = materialize(latest_ratings(load_ratings(spark, data)).drop("line_id"), "ratings")
-    scores = score_for_one(neighbors_of(ratings, user, neighbors, min_common), ratings)
-    return _titled(spark, data, best_movies(scores, length)).drop("score")
+    nearest = neighbors_of(ratings, user, neighbors, min_common)
+    return _titled(spark, data, recommend_to_one(nearest, ratings, length)).drop("score")
 
 
 def mean_centered_recommendations(
@@ -86,17 +85,18 @@ def mean_centered_recommendations(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend unseen movies after correcting for how generously each user rates."""
-    nearest, matrix = _neighborhoods(rating_matrix(spark, data), neighbors, min_common)
-    scores = score_movies(nearest, matrix, centered=True)
-    return best_movies(exclude_seen(scores), length).select(*_LIST_COLUMNS)
+    matrix = rating_matrix(spark, data)
+    nearest = _nearest(matrix, neighbors, min_common)
+    return recommend(nearest, matrix, length, exclude_seen=True, centered=True).drop("seen")
 
 
 def movie_scores(
     spark: SparkSession, data: Data, *, neighbors: int = NEIGHBORS, min_common: int = MIN_COMMON
 ) -> DataFrame:
     """Predict each user's rating of every movie that one of their neighbours rated."""
-    scores = score_movies(*_neighborhoods(rating_matrix(spark, data), neighbors, min_common))
-    return scores.drop("seen")
+    matrix = rating_matrix(spark, data)
+    nearest = _nearest(matrix, neighbors, min_common)
+    return score_movies(nearest, matrix)
 
 
 def recommendation_evidence(
@@ -108,9 +108,11 @@ def recommendation_evidence(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Explain every recommendation by the neighbours' ratings that produced it."""
-    nearest, matrix = _neighborhoods(rating_matrix(spark, data), neighbors, min_common)
-    lists = best_movies(score_movies(nearest, matrix), length).select("user_id", "movie_id")
-    return evidence(materialize(lists, "lists"), nearest, matrix)
+    matrix = rating_matrix(spark, data)
+    nearest = _nearest(matrix, neighbors, min_common)
+    lists = materialize(recommend(nearest, matrix, length).select("user_id", "movie_id"), "lists")
+    votes = votes_on_lists(lists, nearest, matrix)
+    return votes.select("user_id", "movie_id", "neighbor_id", "similarity", "rating")
 
 
 def most_recommended_movies(
@@ -122,9 +124,10 @@ def most_recommended_movies(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Measure how often each movie is recommended, and how often to users who have rated it."""
-    scores = score_movies(*_neighborhoods(rating_matrix(spark, data), neighbors, min_common))
+    matrix = rating_matrix(spark, data)
+    nearest = _nearest(matrix, neighbors, min_common)
     return (
-        best_movies(scores, length)
+        recommend(nearest, matrix, length)
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("n_users"),
@@ -139,8 +142,8 @@ def recommender_holdout_error(
 ) -> DataFrame:
     """Measure how many held-out ratings the neighbours can predict, and how well."""
     train, test = _split_ratings(spark, data)
-    scores = score_movies(*_neighborhoods(train, neighbors, min_common))
-    return test.join(scores.hint("merge"), ["user_id", "movie_id"], "left").agg(
+    scores = score_movies(_nearest(train, neighbors, min_common), train, only=test)
+    return test.join(scores, ["user_id", "movie_id"], "left").agg(
         F.count("*").alias("n_test"),
         F.count("score").alias("n_scored"),
         *error_metrics("rating", "score"),
@@ -176,9 +179,9 @@ def factor_recommendations(
     return _titled(spark, data, best_unseen(model, seen, length))
 
 
-def _neighborhoods(matrix: SparseMatrix, k: int, min_common: int) -> tuple[DataFrame, SparseMatrix]:
+def _nearest(matrix: SparseMatrix, k: int, min_common: int) -> DataFrame:
     nearest = nearest_neighbors(matrix, k, min_common).withColumnsRenamed(USER_NEIGHBORS)
-    return materialize(nearest.select("user_id", "neighbor_id", "similarity"), "neighbors"), matrix
+    return materialize(nearest.select("user_id", "neighbor_id", "similarity"), "neighbors")
 
 
 def _split_ratings(spark: SparkSession, data: Data) -> tuple[SparseMatrix, DataFrame]:
@@ -190,4 +193,4 @@ def _split_ratings(spark: SparkSession, data: Data) -> tuple[SparseMatrix, DataF
 
 
 def _titled(spark: SparkSession, data: Data, lists: DataFrame) -> DataFrame:
-    return attach_titles(lists.select(*_LIST_COLUMNS), load_movies(spark, data))
+    return attach_titles(lists.drop("seen"), load_movies(spark, data))

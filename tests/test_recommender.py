@@ -11,9 +11,10 @@ from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.neighbors import approximate_neighbors, nearest_neighbors
 from tallymill.operators.recommender.overlaps import overlap_histogram
 from tallymill.operators.recommender.pairs import cosine_pairs
-from tallymill.plans import ratings, ratings_sql, recommendations
+from tallymill.operators.recommender.scoring import recommend
+from tallymill.plans import ratings, ratings_sql, recommendations, recommendations_sql
 from tallymill.settings import TILE_SIZE
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support import configured, frame, numbered, rating_lines
 
 Ratings = dict[int, dict[int, float]]
@@ -161,6 +162,43 @@ def test_a_farm_of_identical_users_is_not_paired_up(spark):
     assert tuples(overlap_histogram(farm)) == [(70, math.comb(50_000, 2))]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "movie_recommendations",
+        "mean_centered_recommendations",
+        "most_recommended_movies",
+        "recommendation_evidence",
+    ],
+)
+def test_lists_are_exact_with_none_one_or_two_giants_as_neighbours(spark, tables, name):
+    """Circles of users overlap with neither, one or both of two users who rated 400 movies."""
+    draw = random.Random(2)
+    movies = {1: range(400), 2: range(300, 700)}
+    for user in range(10, 42):
+        start = [0, 330, 600, 900][user % 4]
+        movies[user] = draw.sample(range(start, start + 25), 16)
+    rated = {u: {m: draw.randrange(1, 11) / 2 for m in seen} for u, seen in movies.items()}
+    rated |= {50: dict.fromkeys(range(100, 112), 0), 51: dict.fromkeys(range(200, 212), -1)}
+    data = tables(rating_lines=rating_lines(rated), movie_lines=[])
+    with configured(spark, {TILE_SIZE.key: "20"}):
+        result = getattr(recommendations, name)(spark, data)
+        assert_matches_sql(result, data, getattr(recommendations_sql, name.upper()))
+
+
+def test_a_giant_does_not_make_everyone_score_the_whole_catalog(spark):
+    """User -1 rated 200,000 movies and is the neighbour of 20,000 users: 4 billion scores."""
+    giant = spark.range(200_000).selectExpr("-1L AS user", "id AS movie", "id % 5D AS rating")
+    users = spark.range(20_000)
+    matrix = SparseMatrix.of(giant.union(users.selectExpr("id", "4L", "1D")), *giant.columns)
+    nearest = users.selectExpr("id AS user_id", "-1L AS neighbor_id", "0.5D AS similarity")
+    lists = recommend(nearest, matrix, length=2, exclude_seen=True)
+    assert sorted(tuples(lists.groupBy("rank", "movie_id").count())) == [
+        (1, 9, 20_000),
+        (2, 14, 20_000),
+    ]
+
+
 @pytest.mark.parametrize(("n_mainstream", "skips_pairs"), [(8, True), (40, False)])
 def test_approximate_neighbors_keep_their_promise(spark, n_mainstream, skips_pairs):
     """Small circles share niche movies, while mainstream users share only the crowded ones."""
