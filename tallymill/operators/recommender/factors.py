@@ -13,12 +13,14 @@ from tallymill.operators.recommender.matrix import SparseMatrix, chunk_of_cell,
 from tallymill.scratch import checkpoint_root, materialize
 from tallymill.settings import SHUFFLE_PARTITIONS
 
+# Defaults that suit users with a few dozen ratings each; denser data can support more factors.
 N_FACTORS = 4
 ITERATIONS = 8
 PENALTY = 0.1
 
-# A bias is estimated as if it had this many more ratings that are exactly average.
-_BIAS_DAMPING = 3
+# Biases and factors are shrunk as if there were this many more ratings, all exactly average.
+# Otherwise movies with one or two enthusiastic ratings would fill everyone's list.
+_DAMPING = 2
 _CELLS_PER_BLOCK = 50_000
 
 
@@ -66,26 +68,34 @@ def fit_factor_model(
     residuals, movie_biases = _remove_bias(residuals, "col")
 
     als = ALS(rank=n_factors, maxIter=iterations, regParam=penalty, seed=0)
-    factors = _factorize(matrix.narrowed_to(residuals), als, unit=spread or 1.0)
-
-    def table(biases: DataFrame, axis: str, name: str) -> DataFrame:
-        own = factors.where(F.col("axis") == axis).select(F.col("id").alias(axis), "factors")
-        joined = biases.join(own, axis).toDF(f"{name}_id", f"{name}_bias", f"{name}_factors")
-        return materialize(joined, f"{name}-factors")
-
-    users, movies = table(user_biases, "row", "user"), table(movie_biases, "col", "movie")
+    user_factors, movie_factors = _factorize(matrix.narrowed_to(residuals), als, spread or 1.0)
+    users = _side_table("user", user_biases, user_factors)
+    movies = _side_table("movie", movie_biases, movie_factors)
     return FactorModel(mean, users, movies, n_factors)
 
 
 def _remove_bias(cells: DataFrame, axis: str) -> tuple[DataFrame, DataFrame]:
-    bias = F.sum("value") / (F.count("*") + _BIAS_DAMPING)
-    biases = materialize(cells.groupBy(axis).agg(bias.alias("bias")), "biases")
-    residuals = lookup_join(cells, biases, axis).withColumn("value", F.col("value") - F.col("bias"))
-    return residuals.drop("bias"), biases
+    """The cells less their row's or column's bias, and ``(id, bias, trust)``."""
+    biases = cells.groupBy(axis).agg(
+        F.expr(f"sum(value) / (count(*) + {_DAMPING}) AS bias"),
+        F.expr(f"count(*) / (count(*) + {_DAMPING}) AS trust"),
+    )
+    biases = materialize(biases, "biases")
+    residuals = lookup_join(cells, biases, axis).withColumn("value", F.expr("value - bias"))
+    return residuals.select(*cells.columns), biases.withColumnRenamed(axis, "id")
+
+
+def _side_table(side: str, biases: DataFrame, factors: DataFrame) -> DataFrame:
+    table = biases.join(factors, "id").selectExpr(
+        f"id AS {side}_id",
+        f"bias AS {side}_bias",
+        f"transform(factors, factor -> factor * trust) AS {side}_factors",
+    )
+    return materialize(table, f"{side}-factors")
 
 
-def _factorize(matrix: SparseMatrix, als: ALS, unit: float) -> DataFrame:
-    """``(axis, id, factors)`` for every row and column.
+def _factorize(matrix: SparseMatrix, als: ALS, unit: float) -> tuple[DataFrame, DataFrame]:
+    """``(id, factors)`` of the rows, and of the columns.
 
     ALS wants 32-bit ids and puts all ratings of one id into one task. So each bounded piece of a
     row or column is numbered and fitted on its own, and the pieces' factors are averaged.
@@ -93,7 +103,8 @@ def _factorize(matrix: SparseMatrix, als: ALS, unit: float) -> DataFrame:
     """
     spark = matrix.cells.sparkSession
     if matrix.n_cells == 0:
-        return spark.createDataFrame([], "axis STRING, id BIGINT, factors ARRAY<DOUBLE>")
+        none = spark.createDataFrame([], "id BIGINT, factors ARRAY<DOUBLE>")
+        return none, none
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
@@ -107,16 +118,17 @@ def _factorize(matrix: SparseMatrix, als: ALS, unit: float) -> DataFrame:
     )
     pieces = cells.select(F.explode(F.array("row_piece", "col_piece")).alias("piece")).distinct()
     numbers = global_rank(pieces, "piece")
-    numbered = cells.join(numbers.toDF("row_piece", "user"), "row_piece").join(
-        numbers.toDF("col_piece", "item"), "col_piece"
+    numbered = (
+        cells.join(numbers.toDF("row_piece", "user"), "row_piece")
+        .join(numbers.toDF("col_piece", "item"), "col_piece")
+        .select("user", "item", "rating")
     )
-
     blocks = min(math.ceil(matrix.n_cells / _CELLS_PER_BLOCK), SHUFFLE_PARTITIONS.get(spark))
-    fitted = als.setNumBlocks(blocks).fit(numbered.select("user", "item", "rating"))
-    features = fitted.userFactors.unionByName(fitted.itemFactors).toDF("rank", "features")
-    means = (F.avg(F.col("features")[i]) * math.sqrt(unit) for i in range(als.getRank()))
-    return (
-        features.join(numbers, "rank")
-        .groupBy("piece.axis", "piece.id")
-        .agg(F.array(*means).alias("factors"))
-    )
+    fitted = als.setNumBlocks(blocks).fit(materialize(numbered, "numbered-cells"))
+
+    def per_id(piece_factors: DataFrame) -> DataFrame:
+        means = (F.expr(f"avg(features[{i}])") * math.sqrt(unit) for i in range(fitted.rank))
+        named = piece_factors.toDF("rank", "features").join(numbers, "rank")
+        return named.groupBy("piece.id").agg(F.array(*means).alias("factors"))
+
+    return per_id(fitted.userFactors), per_id(fitted.itemFactors)
