@@ -7,6 +7,7 @@ or other rows arrive, so batch and streaming jobs agree on what was held out.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default share of rows to train on.
 TRAIN_SHARE = 0.7
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,15 +48,15 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on its key columns."""
         parts = self._live_parts()
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = _matching(rows, matching)
         if not self.keys or len(parts) < 2:
-            return rows.drop("_version")
-        columns = [name for name in rows.columns if name != "_version"]
-        values = [name for name in columns if name not in self.keys]
-        newest = (F.max_by(name, "_version").alias(name) for name in values)
-        return rows.groupBy(*self.keys).agg(*newest).select(*columns)
+            return self._scan(parts, matching).drop("_version")
+        # The oldest part is the bulk. While the later ones can be broadcast, it is not shuffled.
+        bulk = self._scan(parts[-1:], matching).drop("_version")
+        later = self._scan(parts[:-1], matching)
+        values = [name for name in bulk.columns if name not in self.keys]
+        newest = later.groupBy(*self.keys).agg(*(F.max_by(v, "_version").alias(v) for v in values))
+        untouched = bulk.alias("old").join(later.alias("new"), self._same_key(), "anti")
+        return untouched.unionByName(newest)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
@@ -78,9 +78,8 @@ class StoredTable:
         if 0 < self.next_version() <= version:
             rows = materialize(rows, "delivery")
             new, old = rows.alias("new"), self.read(rows.select(*self.keys)).alias("old")
-            same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
             outdated = F.col(f"old.{order}") >= F.col(f"new.{order}")
-            rows = new.join(old, [*same_key, outdated], "anti")
+            rows = new.join(old, [*self._same_key(), outdated], "anti")
         self.upsert(rows, version)
 
     def upsert_sums(self, rows: DataFrame, amount: str, version: int) -> None:
@@ -114,9 +113,13 @@ class StoredTable:
                 break
         return live
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _same_key(self) -> list[Column]:
+        return [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
+
+    def _scan(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version BIGINT")
-        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        return rows if matching is None else _matching(rows, matching)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stamped = rows.to(StructType.fromDDL(self.schema)).withColumn(

@@ -17,6 +17,7 @@ from tallymill.functions.clock import (
 )
 from tallymill.functions.columns import computed_once
 
+# The date from which day numbers count.
 DAY_ZERO = date(2020, 1, 1)
 
 

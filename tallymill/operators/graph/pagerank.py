@@ -16,6 +16,7 @@ from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import Graph
 from tallymill.scratch import materialize
 
+# The default probability that a walk restarts, and the default number of steps.
 RESET = 0.01
 ITERATIONS = 20
 

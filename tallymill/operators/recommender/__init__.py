@@ -1,5 +1,5 @@
 """Collaborative filtering.
 
 The neighbour-based recommender runs ``ratings`` -> ``matrix`` -> ``pairs`` -> ``neighbors`` ->
-``scoring``. The latent-factor one runs ``matrix`` -> ``factors`` -> ``retrieval``.
+``votes`` -> ``scoring``. The latent-factor one runs ``matrix`` -> ``factors`` -> ``retrieval``.
 """

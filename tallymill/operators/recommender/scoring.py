@@ -13,6 +13,7 @@ from tallymill.operators.ranking import highest_first, top_k_per_group
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.votes import all_votes, deciding_votes, votes_on
 
+# How many movies a user is recommended by default.
 LIST_LENGTH = 30
 
 

@@ -77,7 +77,7 @@ def deciding_votes(links: DataFrame, matrix: SparseMatrix, length: int) -> DataF
 
 
 def _giant_votes(lone: DataFrame, ranked: DataFrame, voted: DataFrame, length: int) -> DataFrame:
-    """A giant's votes on the movies that others ``voted`` on, and on ``length`` or more besides."""
+    """A giant's votes on the movies that others ``voted`` on, and on its best ``length`` others."""
     asked = materialize(voted.join(lone.hint("merge"), "user_id"), "giant-questions")
     shared = materialize(lookup_join(asked, ranked, ["neighbor_id", "movie_id"]), "giant-votes")
     # The user's other links are no giants, which bounds this list.

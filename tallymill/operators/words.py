@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.settings import SHUFFLE_PARTITIONS
 
+# The fewest code points in a long word, punctuation included.
 MIN_WORD_LENGTH = 6
 
 # The sketch's counts are off by at most 3.5 / capacity of all occurrences.

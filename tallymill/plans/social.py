@@ -11,6 +11,7 @@ from tallymill.operators.graph.property_graph import Graph
 from tallymill.operators.ranking import top_k
 from tallymill.sources.tables import Data, read_table
 
+# The edges that count as follows. Case and spaces matter.
 FOLLOWS = "relationship = 'follow'"
 
 

@@ -5,12 +5,33 @@ and a ``reason`` that is null for a good line. Loading and quarantining are the
 one column, so no line is ever in both or in neither.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import computed_once
 from tallymill.functions.fields import integer_field, number_field, number_or_nan_field
 
+
+class FieldType(NamedTuple):
+    """How a field's text becomes a value, and the reason to refuse a line on which it does not."""
+
+    parse: Callable[[Column], Column]
+    fault: str | None
+
+
+ID = FieldType(integer_field, "bad_id")
+NUMBER = FieldType(number_field, "bad_number")
+NUMBER_OR_NAN = FieldType(number_or_nan_field, "bad_number")
+TEXT = FieldType(lambda text: text, None)
+
+# The leading comma-separated fields of each file. Any further ones are ignored.
+RATING_SCHEMA = {"user_id": ID, "movie_id": ID, "rating": NUMBER}
+MOVIE_SCHEMA = {"movie_id": ID, "plain_title": TEXT}
+STUDENT_SCHEMA = {"student_id": ID, "name": TEXT, "phone": TEXT, "gpa": NUMBER_OR_NAN}
+
 # A second field in double quotes, with inner quotes doubled, that closes at a comma or the end.
 # The possessive loops keep the matcher's stack flat on titles of any length.
 _QUOTED_TITLE = r'\A[^,]*+,"([^"]*+(?:""[^"]*+)*+)"(?:,|\z)'
@@ -18,7 +39,7 @@ _QUOTED_TITLE = r'\A[^,]*+,"([^"]*+(?:""[^"]*+)*+)"(?:,|\z)'
 
 def load_ratings(lines: DataFrame) -> DataFrame:
     """``(line_id, user_id, movie_id, rating)`` for every line that is a rating."""
-    return _accepted(parse_ratings(lines)).select("line_id", "user_id", "movie_id", "rating")
+    return _accepted(parse_ratings(lines)).select("line_id", *RATING_SCHEMA)
 
 
 def load_movies(lines: DataFrame) -> DataFrame:
@@ -28,13 +49,12 @@ def load_movies(lines: DataFrame) -> DataFrame:
 
 def load_students(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``(line_id, student_id, name, phone, gpa)``. If ``strict``, a bad line fails the job."""
-    students = _accepted(parse_students(lines), strict)
-    return students.select("line_id", "student_id", "name", "phone", "gpa")
+    return _accepted(parse_students(lines), strict).select("line_id", *STUDENT_SCHEMA)
 
 
 def refused(parsed: DataFrame) -> DataFrame:
     """``(line_id, line, reason)`` for the parsed lines that give no record."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    return parsed.where(F.isnotnull("reason")).select("line_id", "line", "reason")
 
 
 def drop_header(lines: DataFrame) -> DataFrame:
@@ -43,64 +63,40 @@ def drop_header(lines: DataFrame) -> DataFrame:
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
-    """Read ``user id, movie id, rating``. A header is just a line with a bad id."""
-    parsed = _with_fields(
-        lines,
-        user_id=integer_field(_field(0)),
-        movie_id=integer_field(_field(1)),
-        rating=number_field(_field(2)),
-    )
-    reason = (
-        _shape_fault(n_fields=3)
-        .when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
-        .when(F.isnull("rating"), "bad_number")
-    )
-    return parsed.withColumn("reason", reason)
+    """Read lines by ``RATING_SCHEMA``. A header is just a line with a bad id."""
+    return _parse(lines, RATING_SCHEMA)
 
 
 def parse_students(lines: DataFrame) -> DataFrame:
-    """Read ``student id, name, phone, GPA``. The phone stays text, with its leading zeros."""
-    parsed = _with_fields(
-        lines,
-        student_id=integer_field(_field(0)),
-        name=_field(1),
-        phone=_field(2),
-        gpa=number_or_nan_field(_field(3)),
-    )
-    reason = (
-        _shape_fault(n_fields=4)
-        .when(F.isnull("student_id"), "bad_id")
-        .when(F.isnull("gpa"), "bad_number")
-    )
-    return parsed.withColumn("reason", reason)
+    """Read lines by ``STUDENT_SCHEMA``. The phone stays text, with its leading zeros."""
+    return _parse(lines, STUDENT_SCHEMA)
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
-    """Read ``movie id, title``.
+    """Read lines by ``MOVIE_SCHEMA``, refusing the first line and its repeats as headers.
 
     ``title`` honours CSV quoting. ``plain_title`` stops at the next comma whatever the quotes
     say, and is also the title of a line whose quotes do not close properly.
     """
-    parsed = _with_fields(lines, movie_id=integer_field(_field(0)), plain_title=_field(1))
     unquoted = F.replace(F.regexp_extract("line", _QUOTED_TITLE, 1), F.lit('""'), F.lit('"'))
-    title = F.when(F.col("line").rlike(_QUOTED_TITLE), unquoted).otherwise(F.col("plain_title"))
-    fault = _shape_fault(n_fields=2).when(F.isnull("movie_id"), "bad_id")
-    reason = F.when(_is_header(lines), "header").otherwise(fault)
-    return parsed.withColumns({"title": title, "reason": reason})
-
-
-def _field(index: int) -> Column:
-    return F.get("fields", index)
-
-
-def _with_fields(lines: DataFrame, **typed: Column) -> DataFrame:
-    split = lines.withColumn("fields", F.split("line", ",", len(typed) + 1))
-    return split.select("line_id", "line", computed_once(n_fields=F.size("fields"), **typed))
-
-
-def _shape_fault(n_fields: int) -> Column:
-    blank = F.isnull("line") | (F.trim("line") == "")
-    return F.when(blank, "blank").when(F.col("n_fields") < n_fields, "short")
+    title = F.coalesce(F.when(F.col("line").rlike(_QUOTED_TITLE), unquoted), "plain_title")
+    reason = F.coalesce(F.when(_is_header(lines), "header"), "reason")
+    return _parse(lines, MOVIE_SCHEMA).withColumns({"title": title, "reason": reason})
+
+
+def _parse(lines: DataFrame, schema: dict[str, FieldType]) -> DataFrame:
+    """Split at every comma, whatever the quotes say. The first fault found is the reason."""
+    values = {name: kind.parse(F.get("fields", i)) for i, (name, kind) in enumerate(schema.items())}
+    reason = F.when(F.expr("coalesce(trim(line), '') = ''"), "blank")
+    reason = reason.when(F.col("n_fields") < len(schema), "short")
+    for name, kind in schema.items():
+        if kind.fault:
+            reason = reason.when(F.isnull(name), kind.fault)
+    return (
+        lines.withColumn("fields", F.split("line", ",", len(schema) + 1))
+        .select("line_id", "line", computed_once(n_fields=F.size("fields"), **values))
+        .withColumn("reason", reason)
+    )
 
 
 def _is_header(lines: DataFrame) -> Column:
@@ -108,7 +104,7 @@ def _is_header(lines: DataFrame) -> Column:
 
 
 def _accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
-    good = F.col("reason").isNull()
+    good = F.isnull("reason")
     if not strict:
         return parsed.where(good)
     message = F.format_string("malformed line %d (%s)", "line_id", "reason")

@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line. Its input files, with their broken lines, are made up for the tests."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Stored tables and the merges into them."""
+"""Stored tables and the merges into them. The malformed rows are made up for the tests."""
 
 from datetime import date
 from pathlib import Path

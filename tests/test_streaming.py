@@ -1,4 +1,7 @@
-"""Streams that get their rows out of order, in several batches, and are stopped on the way."""
+"""Streams that get their rows out of order, in several batches, and are stopped on the way.
+
+The students and the malformed lines are made up for the tests.
+"""
 
 import random
 from threading import Thread
