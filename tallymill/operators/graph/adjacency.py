@@ -12,7 +12,6 @@ from tallymill.operators.joins import (
     with_every_salt,
     with_one_salt,
 )
-from tallymill.scratch import materialize
 
 
 class Adjacency:
@@ -30,8 +29,7 @@ class Adjacency:
         self._strategy = "broadcast" if fits_broadcast(links) else "merge"
         if self._strategy == "broadcast":
             return
-        hubs = materialize(hot_keys(links, ["src"]), "hubs")
-        if not hubs.isEmpty():
+        if (hubs := hot_keys(links, ["src"])) is not None:
             self._keys, self._hubs = ["src", SALT], hubs
             links = with_one_salt(links, ["src"], hubs)
         self._links = links.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()

@@ -17,6 +17,8 @@ SALT = "_salt"
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
+# Enough to size a hot key within about a tenth.
+_SAMPLED_ROWS_PER_SALT = 100
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,8 +47,8 @@ def lookup_join(
     """Join ``rows``, which may be skewed, to a ``lookup`` with few rows per key.
 
     A small lookup is broadcast. Otherwise each hot key's rows are dealt out over several tasks
-    and its lookup rows are copied to each. Finding the hot keys reads the key of ``rows`` a second
-    time, so materialize rows that are costly to compute.
+    and its lookup rows are copied to each. Finding the hot keys computes the keys of ``rows`` right
+    away, so materialize rows that are costly to compute.
     """
     return _balanced_join(rows, lookup, [on] if isinstance(on, str) else on, how, rows)
 
@@ -59,18 +61,28 @@ def lookup_each(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "i
     return joined
 
 
-def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of salts that each needs."""
+def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with too many rows for one task and the salts each needs, or None if none has.
+
+    Key sizes are estimated from a sample, which spares a shuffle of every distinct key. They only
+    decide which task joins a row; all rows are joined. The list is written out, because both
+    sides of the join must see the very same one.
+    """
     task_rows = HOT_KEY_ROWS.get(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("_rows") / task_rows), F.lit(_MAX_SALTS)).cast("int")
-    return (
-        rows.groupBy(*keys)
+    per_salt = min(task_rows, _SAMPLED_ROWS_PER_SALT)
+    salts = f"int(least(ceil(_rows / {per_salt}), {_MAX_SALTS})) AS _salts"
+    hot = (
+        rows.select(*keys)
+        .sample(per_salt / task_rows, seed=0)
+        .groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > task_rows)
-        .orderBy(F.desc("_rows"), *keys)
+        .where(F.col("_rows") > per_salt)
+        .orderBy(F.desc("_rows"))
         .limit(_MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts"))
+        .select(F.struct(*keys).alias("_hot_key"), F.expr(salts))
     )
+    hot = materialize(hot, "hot-keys")
+    return None if hot.isEmpty() else hot
 
 
 def with_one_salt(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
@@ -96,7 +108,9 @@ def _balanced_join(
         raise ValueError(f"a lookup join is inner, left, semi or anti, not {how}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(key_source, keys)
+    if (hot := hot_keys(key_source, keys)) is None:
+        # The hint keeps the planner from broadcasting ``rows``, whose size it may underrate.
+        return rows.join(lookup.hint("merge"), keys, how)
     salted, copied = with_one_salt(rows, keys, hot), with_every_salt(lookup, keys, hot)
     return salted.join(copied, [*keys, SALT], how).drop(SALT)
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import fits_broadcast, lookup_join
+from tallymill.operators.joins import fits_broadcast, hot_keys, lookup_join
 from tests.compare import tuples
 from tests.support import configured, plan_of
 
@@ -36,6 +36,15 @@ def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_huge, hot_key):
     assert max(task_sizes.values()) < 0.25 * task_sizes.total()
 
 
+def test_hot_keys_are_found_from_a_sample_and_every_row_is_still_joined(spark):
+    rows = spark.range(3_000_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    assert hot_keys(rows.where("key > 0"), ["key"]) is None
+    [(key, salts)] = tuples(hot_keys(rows, ["key"]))
+    assert key == {"key": 0} and 8 <= salts <= 12
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert lookup_join(rows, lookup_table(spark), "key").count() == 1_000_000 + 600
+
+
 def test_the_lookup_is_broadcast_only_within_the_threshold(spark):
     rows, lookup = skewed_rows(spark, 7), lookup_table(spark)
     assert fits_broadcast(lookup)
