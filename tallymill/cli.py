@@ -92,7 +92,7 @@ def _add_input_and_output(command: ArgumentParser, job: Job) -> None:
         action="append",
         type=_table,
         metavar="NAME=PATH",
-        help="read one table from this path, as text or CSV unless it ends in .parquet",
+        help="read one table from this path: Parquet, text, CSV or sqlite:PATH",
     )
     if job is state_averages:
         command.add_argument(

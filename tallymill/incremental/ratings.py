@@ -14,7 +14,7 @@ from tallymill.sources.tables import Data, read_table, require_lasting_ids
 
 def merge_rating_delivery(spark: SparkSession, data: Data, *, store: str) -> DataFrame:
     """Merge one delivery of ``rating_lines`` into the ratings under ``store``, and return them."""
-    require_lasting_ids(data, "rating_lines")
+    require_lasting_ids(spark, data, "rating_lines")
     table = ratings_table(spark, store)
     merge_lines(table, read_table(spark, data, "rating_lines"), table.next_version())
     return table.read()

@@ -17,7 +17,7 @@ from tallymill.sources.tables import Data, read_table, require_lasting_ids
 
 def merge_history_export(spark: SparkSession, data: Data, *, store: str) -> DataFrame:
     """Merge one export of ``urls`` and ``visits`` into the daily counts under ``store``."""
-    require_lasting_ids(data, "visits")
+    require_lasting_ids(spark, data, "visits")
     daily = DailyDomainCounts(spark, store)
     daily.merge(read_table(spark, data, "urls"), read_table(spark, data, "visits"))
     return daily.counts.read()

@@ -3,13 +3,14 @@
 Every job takes its inputs as ``data``, which is one of
 
 * a folder that holds each table as ``<name>.parquet`` (a file or a folder of files), or
-* a mapping from table name to path. A path that does not end in ``.parquet`` is read as text:
-  raw lines for the ``*_lines`` tables, CSV with a header row for the others. With ``sqlite:`` in
-  front, a path names browser history files, which hold ``urls`` and ``visits``.
+* a mapping from table name to path. A path is read as Parquet if it or the files in it end in
+  ``.parquet``, and otherwise as text: raw lines for the ``*_lines`` tables, CSV with a header row
+  for the others. With ``sqlite:`` in front, it names browser history files.
 """
 
 from collections.abc import Mapping
 from os import PathLike, fspath
+from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -18,6 +19,7 @@ from tallymill.sources.browser_files import read_history_files
 from tallymill.sources.text import as_books, read_numbered_lines
 
 Data = str | PathLike | Mapping[str, str]
+_Format = Literal["parquet", "csv", "lines", "books", "sqlite"]
 
 _LINES = "line_id BIGINT, line STRING"
 _SQLITE = "sqlite:"
@@ -53,45 +55,54 @@ def table_path(data: Data, name: str) -> str:
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The named table, under its declared schema."""
     path = table_path(data, name)
-    if path.startswith(_SQLITE):
-        return read_history_files(spark, path.removeprefix(_SQLITE), name, SCHEMAS[name])
-    if _needs_line_ids(path, name):
-        return read_numbered_lines(spark, path)
-    return _load(spark.read, path, name, _is_parquet(path))
+    match kind := _format(spark, path, name):
+        case "sqlite":
+            return read_history_files(spark, path.removeprefix(_SQLITE), name, SCHEMAS[name])
+        case "lines":
+            return read_numbered_lines(spark, path)
+        case _:
+            return _load(spark.read, path, name, kind)
 
 
 def read_stream(spark: SparkSession, data: Data, name: str, files_per_batch: int) -> DataFrame:
-    """The named table as a stream of the files that are, or will be, at its path."""
-    require_lasting_ids(data, name)
+    """The named table as a stream of the files that are, or will be, at its path.
+
+    A folder that is still empty counts as Parquet only if its own name ends in ``.parquet``.
+    """
+    require_lasting_ids(spark, data, name)
     path = table_path(data, name)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a glob, which may also match a file.
     parent, slash, leaf = path.rpartition("/")
-    return _load(reader, f"{parent}{slash}{{{leaf}}}", name, _is_parquet(path))
+    return _load(reader, f"{parent}{slash}{{{leaf}}}", name, _format(spark, path, name))
 
 
-def require_lasting_ids(data: Data, name: str) -> None:
+def require_lasting_ids(spark: SparkSession, data: Data, name: str) -> None:
     """Refuse input that gets its ids while it is read. Streams and merges compare ids over time."""
     path = table_path(data, name)
-    if path.startswith(_SQLITE) or _needs_line_ids(path, name):
+    if _format(spark, path, name) in ("sqlite", "lines"):
         raise ValueError(f"{name} must be Parquet here: ids read from {path} hold for one run only")
 
 
+def _format(spark: SparkSession, path: str, name: str) -> _Format:
+    if path.startswith(_SQLITE):
+        return "sqlite"
+    is_telling = path.endswith((".parquet", ".csv", ".txt"))
+    files = [path] if is_telling else spark.read.text(path).inputFiles()
+    if any(file.endswith(".parquet") for file in files):
+        return "parquet"
+    if name == "book_lines":
+        return "books"
+    return "lines" if SCHEMAS[name] == _LINES else "csv"
+
+
 def _load(
-    reader: DataFrameReader | DataStreamReader, path: str, name: str, is_parquet: bool
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, kind: _Format
 ) -> DataFrame:
-    if is_parquet:
+    if kind == "parquet":
         return reader.schema(SCHEMAS[name]).parquet(path)
-    if name == "book_lines":
+    if kind == "books":
         return as_books(reader.text(path))
     return reader.csv(
         path, SCHEMAS[name], header=True, enforceSchema=False, escape='"', mode="FAILFAST"
     )
-
-
-def _is_parquet(path: str) -> bool:
-    return path.endswith(".parquet")
-
-
-def _needs_line_ids(path: str, name: str) -> bool:
-    return SCHEMAS[name] == _LINES and not _is_parquet(path)

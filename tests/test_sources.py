@@ -93,6 +93,12 @@ def test_other_tables_can_be_csv_whose_header_must_match(spark, tmp_path):
         swapped.collect()
 
 
+def test_a_parquet_folder_is_not_mistaken_for_text(spark, tmp_path):
+    folder = str(tmp_path / "ratings-v1.2")
+    frame(spark, numbered("1,2,3"), "line_id BIGINT, line STRING").write.parquet(folder)
+    assert tuples(ingest.load_ratings(spark, {"rating_lines": folder})) == [(1, 1, 2, 3.0)]
+
+
 def test_browser_history_files_of_several_profiles(spark, tmp_path):
     """Both made-up profiles call their only page 1, and one keeps a write-ahead log."""
     for host, n_visits, journal in [("a", 12_000, "DELETE"), ("b", 2, "WAL")]:
