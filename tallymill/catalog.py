@@ -14,7 +14,7 @@ from tallymill.plans import (
     browsing,
     flight_models,
     flights,
-    graph_checks,
+    graph_quality,
     ingest,
     ratings,
     recommendations,
@@ -60,7 +60,7 @@ BATCH_JOBS = _jobs_in(
     recommendations,
     social,
     airports,
-    graph_checks,
+    graph_quality,
     flights,
     flight_models,
 )
