@@ -1,5 +1,8 @@
 """Folders on whatever file system Spark reaches: HDFS, an object store or a local disk."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -21,9 +24,26 @@ class Folder:
         """Whether something exists at this path below the folder."""
         return self._fs.exists(self._hadoop_path(self._path, relative_path))
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Make the folder, which must be new."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
+
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Make the folder, which must be new, and remove it after the block."""
+        self.create()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)

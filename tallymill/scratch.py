@@ -2,10 +2,14 @@
 
 A written table outlives any executor, cuts the lineage of a loop, and gives the planner a true
 size to choose joins by. Each application works in a new folder of its own, which is removed when
-the application ends.
+the application ends. Tables written inside a ``scratch_scope`` go when the scope ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +17,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.filesystem import Folder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The handle of an open ``scratch_scope``."""
+
+    _enclosing_folder: str
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``, but the table lasts as long as the scope around this one."""
+        return _write(df, _new_path(self._enclosing_folder, label))
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now, write it to the scratch folder and return the written table."""
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write(df, scratch_path(df.sparkSession, label))
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path that every executor can reach and that lasts as long as the current scope."""
+    return _new_path(_current_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
+    """Collect this thread's scratch tables in a new folder, and remove it after the block."""
+    enclosing = _current_folder(spark)
+    path = _new_path(enclosing, "scope")
+    with Folder(spark, path).temporary():
+        token = _scope_folder.set(path)
+        try:
+            yield Scope(enclosing)
+        finally:
+            _scope_folder.reset(token)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,17 +60,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _new_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
         path = f"{root}/tallymill-{uuid4().hex}"
-        Folder(spark, path).create_temporary()
+        Folder(spark, path).create_until_exit()
         _application_folders[key] = path
     return _application_folders[key]

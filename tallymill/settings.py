@@ -3,6 +3,8 @@
 They decide how work is split across tasks, not what a job computes.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -36,3 +38,19 @@ DIRECT_SOLVE_PAIRS = Setting("spark.tallymill.directSolvePairs", 1_000_000)
 SNAPSHOT_EVERY = Setting("spark.tallymill.snapshotEvery", 16)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

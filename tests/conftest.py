@@ -1,15 +1,14 @@
 """Fixtures: one local Spark session, and folders of tables to run jobs on."""
 
-import os
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallymill.session import SESSION_SETTINGS
-from tests.support import AS_IF_HUGE, configured, write_tables
+from tallymill.settings import configured
+from tests.support import AS_IF_HUGE, sample_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,7 +33,7 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A generated, realistically dirty copy of every table."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture

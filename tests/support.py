@@ -1,13 +1,14 @@
 """Helpers for building small tables and looking at plans."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import os
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.settings import HOT_KEY_ROWS, TILE_SIZE
@@ -22,6 +23,13 @@ AS_IF_HUGE = {
 _ARROW_TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "STRING": pa.string()}
 
 
+def sample_folder(scale: str) -> str:
+    """The generated tables of a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     """Rows as an Arrow table, for a schema such as ``"id BIGINT, name STRING"``."""
     fields = [field.split() for field in schema.split(", ")]
@@ -65,19 +73,3 @@ def browser_time(text: str) -> int:
 def plan_of(df: DataFrame) -> str:
     """What ``df.explain("formatted")`` prints."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

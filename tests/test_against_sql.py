@@ -7,11 +7,12 @@ from importlib import import_module
 import pytest
 
 from tallymill.catalog import BATCH_JOBS, STREAM_JOBS
+from tallymill.settings import configured
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import results_sql
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql
-from tests.support import AS_IF_HUGE, configured, plan_of, write_tables
+from tests.support import AS_IF_HUGE, plan_of, write_tables
 
 JOBS = BATCH_JOBS | STREAM_JOBS
 

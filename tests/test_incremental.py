@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallymill.incremental.ratings import merge_rating_delivery, ratings_table
 from tallymill.incremental.stored_table import StoredTable
 from tallymill.incremental.visits import DailyDomainCounts, merge_history_export
-from tallymill.settings import SNAPSHOT_EVERY
+from tallymill.settings import SNAPSHOT_EVERY, configured
 from tallymill.sources.tables import read_table
 from tests.compare import tuples
-from tests.support import browser_time, configured, frame, write_tables
+from tests.support import browser_time, frame, write_tables
 
 SCHEMA = "key STRING, n BIGINT"
 

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import fits_broadcast, hot_keys, lookup_join
+from tallymill.settings import configured
 from tests.compare import tuples
-from tests.support import configured, plan_of
+from tests.support import plan_of
 
 
 def skewed_rows(spark, hot_key: int | None):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import global_rank, highest_first, top_k, top_k_per_group
+from tallymill.settings import configured
 from tests.compare import tuples
-from tests.support import configured, frame, plan_of
+from tests.support import frame, plan_of
 
 
 def test_global_rank_counts_on_across_partitions(spark):

@@ -13,9 +13,9 @@ from tallymill.operators.recommender.overlaps import overlap_histogram
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.operators.recommender.scoring import recommend
 from tallymill.plans import ratings, ratings_sql, recommendations, recommendations_sql
-from tallymill.settings import TILE_SIZE
+from tallymill.settings import TILE_SIZE, configured
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
-from tests.support import configured, frame, numbered, rating_lines
+from tests.support import frame, numbered, rating_lines
 
 Ratings = dict[int, dict[int, float]]
 

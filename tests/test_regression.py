@@ -15,10 +15,10 @@ from tallymill.operators.regression.indicators import fit_with_indicators
 from tallymill.operators.regression.linear import LinearModel, fit_linear
 from tallymill.plans import flight_models
 from tallymill.plans.flight_models_sql import USABLE_FLIGHTS
-from tallymill.settings import DIRECT_SOLVE_PAIRS
+from tallymill.settings import DIRECT_SOLVE_PAIRS, configured
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.support import configured, frame
+from tests.support import frame
 
 POINTS = "a DOUBLE, b DOUBLE, y DOUBLE"
 

@@ -6,9 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from tallymill.filesystem import Folder
-from tallymill.scratch import checkpoint_root, materialize
-from tallymill.settings import TILE_SIZE
-from tests.support import configured
+from tallymill.scratch import checkpoint_root, materialize, scratch_scope
+from tallymill.settings import TILE_SIZE, configured
 
 
 def session_without_checkpoint_folder(master: str) -> Mock:
@@ -26,9 +25,10 @@ def test_tables_are_written_below_the_checkpoint_folder(spark):
     assert all(f"{root}/tallymill-" in file for file in table.inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_root(session_without_checkpoint_folder("yarn"))
+        checkpoint_root(session_without_checkpoint_folder(master))
 
 
 def test_a_local_session_falls_back_on_a_temporary_folder():
@@ -39,7 +39,33 @@ def test_a_local_session_falls_back_on_a_temporary_folder():
 
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Folder(spark, str(tmp_path)).create_temporary()
+        Folder(spark, str(tmp_path)).create_until_exit()
+    with pytest.raises(FileExistsError), Folder(spark, str(tmp_path)).temporary():
+        pass
+    assert tmp_path.is_dir()
+
+
+def is_on_disk(table) -> bool:
+    return all(Path(file.removeprefix("file://")).exists() for file in table.inputFiles())
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(1), "before")
+    with scratch_scope(spark) as outer:
+        with scratch_scope(spark) as inner:
+            passing = materialize(spark.range(2), "passing")
+            handed_up = inner.keep(passing, "handed-up")
+        assert not is_on_disk(passing) and is_on_disk(handed_up)
+        result = outer.keep(handed_up, "result")
+    assert not is_on_disk(handed_up)
+    assert (before.count(), result.count()) == (1, 2)
+
+
+def test_a_scope_is_cleared_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        table = materialize(spark.range(2), "numbers")
+        raise ZeroDivisionError
+    assert not is_on_disk(table)
 
 
 def test_settings_must_be_positive(spark):

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.fields import integer_field, number_field
 from tallymill.plans import browsing, ingest
+from tallymill.settings import configured
 from tallymill.sources.tables import read_stream, read_table
 from tallymill.sources.text import read_numbered_lines
 from tests.compare import tuples
-from tests.support import browser_time, configured, frame, numbered
+from tests.support import browser_time, frame, numbered
 
 
 def python_number(text: str, kind: type) -> int | float | None:

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymill.catalog import STREAM_JOBS
 from tallymill.incremental.stored_table import StoredTable
-from tallymill.settings import SNAPSHOT_EVERY
+from tallymill.settings import SNAPSHOT_EVERY, configured
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import results_sql
 from tallymill.streaming.flights import stream_flight_scoring
@@ -21,7 +21,7 @@ from tallymill.streaming.students import quarantine_table, stream_student_grades
 from tallymill.streaming.totals import stream_state_averages, stream_word_counts
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, tuples
-from tests.support import configured, numbered
+from tests.support import numbered
 
 SOURCES = {
     "stream_word_counts": "book_lines",
