@@ -1,0 +1,26 @@
+"""Telling texts apart without moving them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.joins import lookup_join
+from tallymill.scratch import materialize
+
+FINGERPRINT = ["node", "check"]
+
+
+def fingerprint(text: Column | str) -> list[Column]:
+    """``node`` and ``check``: 128 bits of hash. The first half is the text's id in searches."""
+    return [F.xxhash64(F.lit(seed), text).alias(name) for seed, name in enumerate(FINGERPRINT)]
+
+
+def with_class(rows: DataFrame, labels: DataFrame, searched: DataFrame) -> DataFrame:
+    """Replace the fingerprint of written ``rows`` by a ``class`` that linked or equal texts share.
+
+    ``labels(node, component)`` holds for the ``searched(node, check)`` texts. Another text that
+    happens to have the same ``node`` stays in a class of its own.
+    """
+    labels = materialize(labels.join(searched.select(*FINGERPRINT), "node"), "labels")
+    name = "struct(nvl(component, node) AS node, IF(component IS NULL, check, 0) AS check)"
+    joined = lookup_join(rows, labels, FINGERPRINT, "left")
+    return joined.withColumn("class", F.expr(name)).drop(*FINGERPRINT, "component")
