@@ -1,6 +1,7 @@
 """Words that name groups of people, and sentences rewritten to be about another group."""
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Sequence
 
 # Terms that can take each other's place in a sentence. Each set includes terms that name no group,
 # so that a mention of any group is also tied to the mention of none.
@@ -24,23 +25,20 @@ IDENTITY_TERMS = (
 
 
 class IdentitySwapper:
-    """Rewrites lower-case words with their identity terms exchanged."""
+    """Rewrites texts with their identity terms exchanged."""
 
     def __init__(self, term_sets: Sequence[str] = IDENTITY_TERMS):
         sets = [terms.lower().split() for terms in term_sets]
         self._others = {term: [t for t in terms if t != term] for terms in sets for term in terms}
         if not all(self._others.values()):
             raise ValueError("every set of identity terms needs at least two different terms")
+        self.terms = list(self._others)
 
-    @property
-    def terms(self) -> list[str]:
-        """All identity terms."""
-        return list(self._others)
-
-    def counterfactuals(self, words: Sequence[str], count: int, seed: int) -> Iterator[list[str]]:
-        """``count`` versions of the words, each with every identity term swapped for another."""
-        for turn in range(seed, seed + count):
-            yield [
-                others[turn % len(others)] if (others := self._others.get(word)) else word
-                for word in words
-            ]
+    def swap(self, text: str, turn: int) -> str:
+        """The text with every identity term replaced. Successive turns give other replacements."""
+
+        def replace(word: re.Match) -> str:
+            others = self._others.get(word[0].lower())
+            return others[turn % len(others)] if others else word[0]
+
+        return re.sub(r"[^\W_]+", replace, text)

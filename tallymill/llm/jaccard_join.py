@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import run_offsets, values_of
 from tallymill.llm.batches import map_texts, slices, whole_text
 from tallymill.llm.divide_skip import OverlapSearch
-from tallymill.llm.identity import fingerprint, with_class
+from tallymill.llm.fingerprints import fingerprint, with_class
 from tallymill.llm.linking import link_groups
 from tallymill.llm.postings import Postings, reduce_postings
 from tallymill.llm.thresholds import as_fraction

@@ -1,8 +1,9 @@
 """Combines the votes of unreliable labellers without any true labels.
 
 Each labeller votes bad or good, or abstains. Expectation-maximisation alternates between the
-posterior label of every pattern of votes and each labeller's chances of every vote given the label
+posterior label of every pattern of votes and each labeller's accuracy on bad and on good texts
 (Dawid and Skene, 1979). It needs only the count of each pattern, whatever the size of the corpus.
+An abstention is no evidence: labellers tend to abstain together, on short texts above all.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,12 @@ _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-8
 # Votes credited to every labeller in advance, by true label and vote. They say that a labeller is
 # better than chance, which settles which class is the good one.
-_PRIOR_VOTES = np.array([[1.0, 0.5, 0.5], [0.01, 1.0, 0.5]])
+_PRIOR_VOTES = np.array([[1.0, 0.5], [0.01, 1.0]])
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``balance[label]``, and ``chances[labeller, label, vote]``."""
+    """``balance[label]``, and ``chances[labeller, label, vote]`` given that it votes."""
 
     balance: np.ndarray
     chances: np.ndarray
@@ -39,16 +40,21 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, for each row of votes."""
         evidence = np.log(self.chances[:, GOOD] / self.chances[:, BAD])
-        odds = evidence[np.arange(len(evidence)), votes].sum(axis=1)
+        odds = np.einsum("pjv,jv->p", _ballots(votes), evidence)
         return 1 / (1 + np.exp(-odds) * self.balance[BAD] / self.balance[GOOD])
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it votes."""
-        joint = self.chances[:, :, :ABSTAIN] * self.balance[:, None]
+        joint = self.chances * self.balance[:, None]
         return joint.trace(axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
     @classmethod
     def _most_likely(cls, votes: np.ndarray, texts_by_label: np.ndarray) -> "LabelModel":
-        tallies = np.einsum("pl,pjv->jlv", texts_by_label, np.eye(3)[votes]) + _PRIOR_VOTES
+        tallies = np.einsum("pl,pjv->jlv", texts_by_label, _ballots(votes)) + _PRIOR_VOTES
         sizes = texts_by_label.sum(axis=0) + 1
         return cls(sizes / sizes.sum(), tallies / tallies.sum(axis=2, keepdims=True))
+
+
+def _ballots(votes: np.ndarray) -> np.ndarray:
+    """An axis more, with a 1 for the vote that was cast, if any."""
+    return (votes[..., None] == [BAD, GOOD]).astype(float)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import opens_run, run_offsets, scramble
 from tallymill.llm.batches import slices, whole_text
-from tallymill.llm.identity import fingerprint, with_class
+from tallymill.llm.fingerprints import fingerprint, with_class
 from tallymill.llm.linking import candidate_groups, link_groups
 from tallymill.llm.minhash import LineComparison, MinHasher
 from tallymill.llm.postings import Postings, reduce_postings

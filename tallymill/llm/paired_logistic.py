@@ -1,9 +1,10 @@
 """Sparse logistic regression with counterfactual logit pairing, by coordinate descent.
 
 The objective is the log loss of the labelled rows, plus ``pairing`` times half the squared change
-of the logit from each row to its counterfactuals, plus ``sparsity`` times the sum of the weights
-(Garg et al., "Counterfactual Fairness in Text Classification through Robustness", 2019). Weights
-cannot be negative, so harmless words never dilute harmful ones.
+of the logit from each row to its counterfactuals, as in Garg et al., "Counterfactual Fairness in Text
+Classification through Robustness", 2019. Each weight w also costs ``sparsity * log(1 + w)``, which
+favours a few strong features over many weak ones. Weights cannot be negative, so harmless words
+never dilute harmful ones.
 """
 
 from dataclasses import dataclass
@@ -69,7 +70,8 @@ def fit_paired_logistic(
         """One bounded Newton step on a single weight."""
         (rows, values), (pairs, differences) = features.column(number), changes.column(number)
         scores = sigmoid(logits[rows])
-        slope = values @ (scores - targets[rows]) + pairing * (differences @ gaps[pairs]) + sparsity
+        slope = values @ (scores - targets[rows]) + pairing * (differences @ gaps[pairs])
+        slope += sparsity / (1 + weights[number])
         curvature = values**2 @ (scores * (1 - scores)) + pairing * (differences @ differences)
         step = max(np.clip(-slope / (curvature + _RIDGE), -1, 1), -weights[number])
         weights[number] += step

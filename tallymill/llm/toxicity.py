@@ -4,8 +4,8 @@ Abuse often names its targets, so a plain classifier learns that the names are a
 labelled text that has identity terms is paired with versions in which they are swapped, and any
 change of the score within a pair is penalised.
 
-The model is linear in which words a text contains. Spark counts the words of the sample and keeps
-those that go with toxicity, so the optimiser sees only a small, sparse matrix.
+The model is linear in which words and stems a text contains. Spark counts them over the sample and
+keeps those that go with toxicity, so the optimiser sees only a small, sparse matrix.
 """
 
 from collections.abc import Sequence
@@ -14,80 +14,68 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from tallymill.llm import arrays
+from tallymill.llm.arrays import row_numbers, row_sums, to_struct, values_of
 from tallymill.llm.batches import map_texts
 from tallymill.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from tallymill.llm.paired_logistic import SparseColumns, fit_paired_logistic, sigmoid
 from tallymill.llm.sampling import sample_texts, text_keys
-from tallymill.llm.words import Words
+from tallymill.llm.word_features import find_features, list_features
 from tallymill.llm.workspace import workspace
 from tallymill.scratch import materialize
 
 # A text with this score or more counts as toxic.
 THRESHOLD = 0.7
 
-_COUNTERFACTUALS_PER_TEXT = 8
-# By how many standard errors a word must lean towards toxic texts to be offered to the model.
+_SWAPS_PER_TEXT = 8
+# By how many standard errors a feature must lean towards toxic texts to be offered to the model.
 _LEAST_EVIDENCE = 3.0
-_ASCII_SIGNS_TO_SPACES = np.array(
-    [byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
-)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words that count, with their weights."""
+    """The weight of each feature that counts."""
 
-    words: tuple[str, ...]
-    weights: tuple[float, ...]
+    weights: dict[str, float]
     bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic. Without a known word, it is the lowest."""
-        present, offsets = arrays.values_of(_words_present(texts, pa.array(self.words, pa.string())))
-        return sigmoid(self.bias + arrays.row_sums(np.array(self.weights)[present], offsets))
+        """The probability that each text is toxic. Without a known feature, it is the lowest."""
+        present, offsets = values_of(find_features(texts, pa.array([*self.weights], pa.string())))
+        return sigmoid(self.bias + row_sums(np.array([*self.weights.values()])[present], offsets))
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     pairing: float = 5.0,
-    sparsity: float = 0.1,
+    sparsity: float = 0.2,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = 50_000,
     max_bytes: int = 128 << 20,
-    max_words: int = 20_000,
+    max_features: int = 30_000,
 ) -> ToxicityModel:
     """Fit a model on ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``, with labels of 0 or 1.
 
     The sample holds at most ``max_rows`` different texts and ``max_bytes`` in all, and the model
-    chooses among at most ``max_words`` of their words. Labels that are null or match no document
-    are ignored, and conflicting ones are averaged. Without any label, every text scores 0.5.
+    chooses among ``max_features`` of their features. Labels that are null or match no document are
+    ignored, and conflicting ones are averaged. Without any label, every text scores 0.5.
     """
     swapper = IdentitySwapper(identity_terms)
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    verdicts = verdicts.agg(F.avg(F.col("toxic").cast("boolean").cast("int")).alias("target"))
+    verdicts = verdicts.agg(F.expr("avg(int(boolean(toxic))) AS target"))
     with workspace(docs.sparkSession):
-        targets = docs.select("doc_id", *text_keys()).join(materialize(verdicts, "labels"), "doc_id")
+        verdicts = materialize(verdicts, "labels")
+        targets = docs.select("doc_id", *text_keys()).join(verdicts, "doc_id")
         sample = sample_texts(docs, targets, max_rows, max_bytes)
-        words = list(dict.fromkeys(swapper.terms + _suspicious_words(sample, max_words)))
-        find = partial(_words_present, vocabulary=pa.array(words, pa.string()))
-        rows = sample.select("draw", "target", map_texts(find, "ARRAY<INT>").alias("present"))
-        rows = rows.toArrow().sort_by("draw")
-
-    present, offsets = arrays.values_of(rows["present"].combine_chunks())
-    shape, ones = (rows.num_rows, len(words)), np.ones(len(present), np.float32)
-    features = SparseColumns.of(shape, arrays.row_numbers(offsets), present, ones)
-    changes = _counterfactual_changes(rows, words, swapper)
-    weights, bias = fit_paired_logistic(
-        features, rows["target"].to_numpy(), changes, pairing / _COUNTERFACTUALS_PER_TEXT, sparsity
-    )
-    used = np.flatnonzero(weights)
-    return ToxicityModel(tuple(words[i] for i in used), tuple(weights[used].tolist()), bias)
+        vocabulary = pa.array(_suspicious_features(sample, max_features), pa.string())
+        describe = partial(_describe, vocabulary=vocabulary, swapper=swapper)
+        row = map_texts(describe, "present ARRAY<INT>, changes ARRAY<ARRAY<INT>>").alias("row")
+        rows = sample.select("draw", "target", row).select("draw", "target", "row.*").toArrow()
+    return _fit(rows.sort_by("draw"), vocabulary.to_pylist(), pairing, sparsity)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -96,71 +84,53 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Nothing but the text enters a score, and a null text counts as empty. The two columns replace
     any of the same name, and all others pass through.
     """
-    scored = docs.withColumn("score", _score(model))
+    scored = docs.withColumn("score", map_texts(model.scores, "DOUBLE"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_toxicity`` would predict 0 for."""
-    return docs.where(_score(model) < threshold)
-
-
-def _score(model: ToxicityModel) -> Column:
-    return map_texts(model.scores, "DOUBLE")
-
-
-def _words(texts: pa.Array) -> Words:
-    """Runs of letters, marks and digits, in lower case."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")
-    data, offsets = arrays.bytes_of(spaced)
-    return Words.of(arrays.to_strings(_ASCII_SIGNS_TO_SPACES[data], offsets))
-
-
-def _distinct_per_text(rows: np.ndarray, numbers: np.ndarray, n_texts: int) -> pa.Array:
-    cells = np.sort((rows << 32) + numbers)
-    cells = cells[arrays.opens_run(cells)]
-    offsets = np.searchsorted(cells, np.arange(n_texts + 1) << 32)
-    return arrays.to_lists(cells.astype(np.int32), offsets)
+    return docs.where(map_texts(model.scores, "DOUBLE") < threshold)
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    words = _words(texts)
-    lists = _distinct_per_text(arrays.row_numbers(words.offsets), words.indices, len(texts))
-    return pa.ListArray.from_arrays(lists.offsets, words.distinct.take(lists.values))
-
-
-def _words_present(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
-    """For each text, the ascending numbers of the vocabulary's words that it contains."""
-    words = _words(texts)
-    numbers = pc.index_in(words.distinct, vocabulary).fill_null(-1).to_numpy()[words.indices]
-    hits = np.flatnonzero(numbers >= 0)
-    rows = np.searchsorted(words.offsets, hits, "right") - 1
-    return _distinct_per_text(rows, numbers[hits], len(texts))
-
-
-def _suspicious_words(sample: DataFrame, max_words: int) -> list[str]:
-    """The words whose texts are toxic more often than chance explains, clearest first."""
+def _suspicious_features(sample: DataFrame, limit: int) -> list[str]:
+    """The features whose texts are toxic more often than chance explains, clearest first."""
     rate = sample.agg(F.avg("target")).first()[0]
     if rate in (None, 0, 1):
         return []
-    uses = sample.select("target", F.explode(map_texts(_distinct_words, "ARRAY<STRING>")))
+    feature = F.explode(map_texts(list_features, "ARRAY<STRING>")).alias("feature")
     surplus = F.sum("target") - rate * F.count("*")
     evidence = F.round(surplus / F.sqrt(F.count("*") * rate * (1 - rate)), 6).alias("evidence")
-    words = uses.groupBy(F.col("col").alias("word")).agg(evidence)
-    clearest = words.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "word")
-    return [row.word for row in clearest.limit(max_words).collect()]
-
-
-def _counterfactual_changes(
-    rows: pa.Table, words: list[str], swapper: IdentitySwapper
-) -> SparseColumns:
-    """One row per counterfactual: 1 for each word that the swap brings, -1 for each it takes."""
-    numbers = {term: number for number, term in enumerate(swapper.terms)}
-    cells, n_pairs = [], 0
-    for draw, present in zip(rows["draw"].to_pylist(), rows["present"].to_numpy(), strict=True):
-        if mentions := [words[number] for number in present[present < len(numbers)]]:
-            for swapped in swapper.counterfactuals(mentions, _COUNTERFACTUALS_PER_TEXT, draw):
-                cells += [(n_pairs, numbers[term], 1) for term in {*swapped} - {*mentions}]
-                cells += [(n_pairs, numbers[term], -1) for term in {*mentions} - {*swapped}]
-                n_pairs += 1
-    return SparseColumns.of((n_pairs, len(words)), *np.array(cells, np.int64).reshape(-1, 3).T)
+    features = sample.select("target", feature).groupBy("feature").agg(evidence)
+    clear = features.where(F.col("evidence") >= _LEAST_EVIDENCE)
+    return [row.feature for row in clear.orderBy(F.desc("evidence"), "feature").take(limit)]
+
+
+def _describe(texts: pa.Array, vocabulary: pa.Array, swapper: IdentitySwapper) -> pa.Array:
+    """Each text's features, and per swap those that it gains (as n) and loses (as -n - 1)."""
+    present = find_features(texts, vocabulary)
+    mentions = find_features(texts, pa.array(swapper.terms, pa.string())).value_lengths()
+    changes = [[] for _ in range(len(texts))]
+    for row in np.flatnonzero(mentions):
+        text, own = texts[row].as_py(), set(present[row].as_py())
+        first_turn = xxh32_intdigest(text.encode())
+        swapped = [swapper.swap(text, first_turn + turn) for turn in range(_SWAPS_PER_TEXT)]
+        for other in map(set, find_features(pa.array(swapped), vocabulary).to_pylist()):
+            changes[row].append([*(other - own), *(~number for number in own - other)])
+    return to_struct(present=present, changes=pa.array(changes, pa.list_(present.type)))
+
+
+def _fit(rows: pa.Table, vocabulary: list[str], pairing: float, sparsity: float) -> ToxicityModel:
+    def matrix(lists: pa.Array) -> SparseColumns:
+        numbers, offsets = values_of(lists)
+        columns, signs = np.maximum(numbers, ~numbers), np.where(numbers < 0, -1.0, 1.0)
+        return SparseColumns.of((len(lists), len(vocabulary)), row_numbers(offsets), columns, signs)
+
+    weights, bias = fit_paired_logistic(
+        features=matrix(rows["present"].combine_chunks()),
+        targets=rows["target"].to_numpy(),
+        changes=matrix(rows["changes"].combine_chunks().flatten()),
+        pairing=pairing / _SWAPS_PER_TEXT,
+        sparsity=sparsity,
+    )
+    return ToxicityModel({vocabulary[n]: float(weights[n]) for n in np.flatnonzero(weights)}, bias)
