@@ -28,7 +28,7 @@ from tallymill.llm.linking import link_groups
 from tallymill.llm.postings import Postings, reduce_postings
 from tallymill.llm.thresholds import as_fraction
 from tallymill.llm.words import shingle_sets
-from tallymill.llm.workspace import workspace
+from tallymill.llm.workspace import growing, workspace
 from tallymill.operators.joins import lookup_join
 from tallymill.scratch import materialize
 
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         rows = _with_first_of_component(docs, width, as_fraction(threshold))
         firsts = scope.keep(rows.select("first").distinct(), "kept-documents")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", *fingerprint(whole_text()))
-    kept = keyed.select(_place().alias("first"), "row").join(firsts, "first", "semi")
+    kept = keyed.select(_place().alias("first"), "row").join(growing(firsts), "first", "semi")
     rank = F.row_number().over(Window.partitionBy("first").orderBy("first"))
     return kept.withColumn("rank", rank).where("rank = 1").select("row.*")
 
@@ -101,7 +101,7 @@ def _required(size: str, threshold: Fraction) -> Column:
 def _with_enough_shared(
     texts: DataFrame, rows: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """The ``node`` of each text that shares enough shingles with other texts to have a partner."""
+    """One ``place`` of each text that shares enough shingles with other texts to have a partner."""
     unshared = reduce_postings(
         texts.select("node", "text"),
         rows.agg(F.sum("n_shingles")).first()[0] or 0,
@@ -113,9 +113,10 @@ def _with_enough_shared(
         key_type=np.uint32,
     )
     spare = (F.col("n_shingles") - _required("n_shingles", threshold)).alias("spare")
-    both = rows.where("n_shingles > 0").select("node", spare).unionByName(unshared, True)
-    totals = both.groupBy("node").agg(F.expr("max(spare) >= nvl(sum(n), 0) AS has_enough"))
-    return materialize(totals.where("has_enough").select("node"), "contenders")
+    owners = rows.where("n_shingles > 0").groupBy("node", spare).agg(F.min(_place()).alias("place"))
+    totals = unshared.groupBy("node").agg(F.sum("n").alias("n"))
+    contenders = owners.join(growing(totals), "node", "left").where("nvl(n, 0) <= spare")
+    return materialize(contenders.select("place"), "contenders")
 
 
 def _post_shingles(batch: pa.RecordBatch, width: int) -> Iterator[Postings]:
@@ -137,9 +138,10 @@ def _count_unshared(keys: np.ndarray, nodes: np.ndarray) -> pa.Table:
     return pa.table({"node": owners, "n": counts})
 
 
-def _fetch_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``(node, check, content, n_bytes)``: the shingles of these texts, once for all copies."""
-    found = texts.drop("doc_id").join(nodes, "node", "semi").dropDuplicates(["node"])
+def _fetch_sets(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """``(node, check, content, n_bytes)``: the shingles of the texts at these places."""
+    found = texts.withColumn("place", _place()).join(growing(places), "place", "semi")
+    found = found.drop("doc_id", "place").dropDuplicates(["node"])
     shingles = map_texts(partial(shingle_sets, width=width), "ARRAY<BIGINT>")
     sets = found.withColumn("content", shingles).drop("text")
     return materialize(sets.selectExpr("*", "8L * size(content) AS n_bytes"), "shingle-sets")
@@ -155,7 +157,7 @@ def _groups_by_short_lists(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("node", required, "content").select("*", F.explode("content"))
     postings = postings.selectExpr("node", "required", "col AS shingle")
     lists = postings.groupBy("shingle").agg(F.expr("count(*) length"), F.expr("min(node) group"))
-    shared = postings.join(materialize(lists.where("length > 1"), "lists").hint("merge"), "shingle")
+    shared = postings.join(growing(materialize(lists.where("length > 1"), "lists")), "shingle")
     runs = shared.groupBy("node", "required", "length", "group").count()
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("group"))
     runs = runs.withColumn("lists_from_here", F.sum("count").over(longest_first))

@@ -24,3 +24,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     The count is explicit, because adaptive execution would size the tasks by their input.
     """
     return df.repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), *keys)
+
+
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a written table that grows with the corpus, so that joins never broadcast either side.
+
+    Both sides of such a join come straight from a shuffle, so Spark splits a hot key by itself.
+    """
+    return table.hint("merge")
