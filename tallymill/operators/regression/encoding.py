@@ -6,9 +6,12 @@ it in one process, and has no place for null as a value.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import lookup_each
 from tallymill.operators.ranking import global_rank
@@ -19,13 +22,19 @@ class FeatureEncoder:
     """The layout of a vector: the numeric columns, then a block per categorical column.
 
     A block has an indicator for every value, null included, from the most frequent down.
-    ``vocabulary`` is a written table of ``(block, value, position)``.
+    ``vocabulary`` is a written table of ``(block, value, position)``, and ``blocks`` holds the
+    positions of each block.
     """
 
     numeric: Sequence[str]
     categorical: Sequence[str]
     vocabulary: DataFrame
-    n_features: int
+    blocks: Sequence[range]
+
+    @property
+    def n_features(self) -> int:
+        """The length of a vector."""
+        return len(self.numeric) + sum(map(len, self.blocks))
 
     @classmethod
     def fit(
@@ -38,7 +47,19 @@ class FeatureEncoder:
         ranked = global_rank(counts, "block", F.desc("count"), F.asc_nulls_last("value"))
         position = (F.col("rank") + (len(numeric) - 1)).cast("int").alias("position")
         vocabulary = ranked.select("block", "value", position)
-        return cls(numeric, categorical, vocabulary, len(numeric) + vocabulary.count())
+        sizes = dict(vocabulary.groupBy("block").count().collect())
+        starts = accumulate((sizes.get(n, 0) for n in range(len(categorical))), initial=len(numeric))
+        return cls(numeric, categorical, vocabulary, [range(*ends) for ends in pairwise(starts)])
+
+    def with_vectors(self, df: DataFrame) -> DataFrame:
+        """Add ``features``, a sparse vector that any ``pyspark.ml`` estimator accepts."""
+        known = "filter(arrays_zip(positions, feature_values), entry -> entry.positions IS NOT NULL)"
+        stored = f"""struct(0Y AS type, {self.n_features} AS size,
+                            {known}.positions AS indices, {known}.feature_values AS values)"""
+        # Spark has no function that builds a sparse vector, but it can read one's stored form.
+        schema = StructType().add("features", VectorUDT())
+        read = F.from_json(F.expr(f"to_json(struct({stored} AS features))"), schema)
+        return self.transform(df).select(*df.columns, read["features"].alias("features"))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``positions`` and ``feature_values``, with one entry per encoded column.

@@ -1,154 +1,150 @@
 """Unpenalised least squares with an intercept, on the sparse vectors of a ``FeatureEncoder``.
 
-Indicators make the normal equations singular. Spark ML then resorts to L-BFGS, which takes hundreds
-of passes over the rows and still leaves rare values inexact. Instead, one aggregation counts how
-often each two values occur together, and the equations are solved from those counts. Spark ML
-takes over only if there are too many of them.
+The column with the most values is *absorbed*: each of its values gets an intercept of its own, and
+the other features are fitted on how they differ from their means within those groups. That gives
+the exact fit (the Frisch-Waugh-Lovell theorem). Spark sums up one small system for the other
+features, NumPy solves it, and the intercepts follow as a table, however many there are.
 """
 
-import warnings
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import array_literal
+from tallymill.operators.joins import lookup_each
 from tallymill.operators.regression.encoding import FeatureEncoder
-from tallymill.operators.regression.linear import LinearModel
 from tallymill.operators.regression.moments import Moments, moments
-from tallymill.settings import DIRECT_SOLVE_PAIRS
+from tallymill.scratch import materialize
 
-# The fit is done when no value's mean residual exceeds this share of a typical label.
-_PRECISION = 1e-12
+# The most features besides the absorbed column. Their system then takes 128 MB.
+MAX_SOLVED_FEATURES = 4_096
+# The share of a feature's spread below which what is left of it counts as rounding noise.
+_SINGULAR_BELOW = 1e-11
 
 
 @dataclass(frozen=True)
 class IndicatorModel:
-    """An intercept and a weight for each vector position. Fitted on no rows, all are zero."""
+    """An intercept, a slope per numeric column, and a table ``(position, weight)`` of indicators.
+
+    Fitted on no rows, all are zero.
+    """
 
     encoder: FeatureEncoder
     intercept: float
-    weights: np.ndarray
+    slopes: list[float]
+    weights: DataFrame
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add a ``prediction``. A value that was not seen in training has no effect."""
-        entries = range(len(self.encoder.numeric) + len(self.encoder.categorical))
-        terms = (f"coalesce(_weights[positions[{i}]], 0) * feature_values[{i}]" for i in entries)
-        return (
-            encoded.withColumn("_weights", array_literal(self.weights.tolist(), "DOUBLE"))
-            .withColumn("prediction", F.expr(" + ".join(terms)) + self.intercept)
-            .drop("_weights")
-        )
+        entries = range(len(self.slopes), len(self.slopes) + len(self.encoder.categorical))
+        keyed = encoded.withColumns({f"_position{i}": F.col("positions")[i] for i in entries})
+        lookups = {f"_position{i}": self.weights.toDF(f"_position{i}", f"_term{i}") for i in entries}
+        terms = [F.col("feature_values")[i] * slope for i, slope in enumerate(self.slopes)]
+        terms += [F.zeroifnull(f"_term{i}") for i in entries]
+        prediction = sum(terms, F.lit(self.intercept)).alias("prediction")
+        return lookup_each(keyed, lookups, "left").select(*encoded.columns, prediction)
 
 
 def fit_with_indicators(train: DataFrame, encoder: FeatureEncoder, label: str) -> IndicatorModel:
     """Fit ``label`` on rows that ``encoder`` was fitted on and has transformed."""
-    columns = [*encoder.numeric, label]
+    n_numeric, columns = len(encoder.numeric), [*encoder.numeric, label]
+    absorbed = max(encoder.blocks, key=len, default=range(0))
+    width = encoder.n_features - len(absorbed)
+    if width > MAX_SOLVED_FEATURES:
+        raise ValueError(
+            f"one categorical column may have any number of values, but the other features number "
+            f"{width}, which is more than {MAX_SOLVED_FEATURES}"
+        )
     train = train.dropna(subset=columns)
-    dense = moments(train, columns)
-    if dense is None:
-        return IndicatorModel(encoder, 0.0, np.zeros(encoder.n_features))
-    if not encoder.categorical:
-        return IndicatorModel(encoder, *dense.solve())
-    offset = len(encoder.numeric)
-    slots = {f"_slot{i}": F.col("positions")[offset + i] for i in range(len(encoder.categorical))}
-    train = train.withColumns(slots).select(*columns, *slots)
-
-    pairs = _co_occurrences(train, columns, dense, [*slots])
-    limit = DIRECT_SOLVE_PAIRS.get(train.sparkSession)
-    if encoder.n_features**2 <= limit or pairs.count() <= limit:
-        try:
-            solution = _solve_from_counts(pairs.toPandas(), dense, encoder.n_features)
-            return IndicatorModel(encoder, *solution)
-        except np.linalg.LinAlgError as error:
-            warnings.warn(f"{error}; fitting with Spark ML instead", stacklevel=2)
-    return IndicatorModel(encoder, *_solve_with_spark_ml(train, encoder, dense, label, [*slots]))
-
-
-def _co_occurrences(
-    train: DataFrame, columns: list[str], dense: Moments, slots: list[str]
+    if (dense := moments(train, columns)) is None:
+        none = encoder.vocabulary.selectExpr("position", "0D AS weight").limit(0)
+        return IndicatorModel(encoder, 0.0, [0.0] * n_numeric, none)
+
+    # Summing about a whole number near the mean keeps whole values exact.
+    centre = np.rint(dense.mean)
+    cells = materialize(_sum_cells(train, columns, centre, absorbed, width), "regression-cells")
+    solution, means = _solve_within_groups(cells, dense, centre, width)
+    level = means[-1] - solution @ means[:-1]
+    weights = materialize(_indicator_weights(cells, solution, level, n_numeric, absorbed), "weights")
+    intercept = level + centre[-1] - solution[:n_numeric] @ centre[:-1]
+    return IndicatorModel(encoder, float(intercept), solution[:n_numeric].tolist(), weights)
+
+
+def _sum_cells(
+    train: DataFrame, columns: list[str], centre: np.ndarray, absorbed: range, width: int
 ) -> DataFrame:
-    """``(i, j, n, sums)`` for positions ``i <= j`` that are set together.
+    """``(group, n, sums)`` per combination of values; ``sums`` is a sparse vector of ``(i, x)``.
 
-    The columns are summed about a whole number near their mean, which keeps whole values exact.
+    The features are numbered without the absorbed ones, and the label comes last.
     """
-    centres = zip(columns, np.rint(dense.mean).tolist())
-    centred = (F.sum(F.col(name) - centre).alias(name) for name, centre in centres)
-    combinations = train.groupBy(*slots).agg(F.count("*").alias("_n"), *centred)
-    ends = [slot for pair in combinations_with_replacement(slots, 2) for slot in pair]
-    return (
-        combinations.select("*", F.stack(F.lit(len(ends) // 2), *ends).alias("_i", "_j"))
-        .groupBy("_i", "_j")
-        .agg(F.sum("_n"), F.array(*map(F.sum, columns)))
-        .toDF("i", "j", "n", "sums")
+    indicators = F.expr(f"slice(positions, {len(columns)}, size(positions)) AS indicators")
+    numbers = [*range(len(columns) - 1), width]
+    totals = (
+        F.struct(F.lit(i).alias("i"), F.sum(F.col(name) - middle).alias("x"))
+        for i, name, middle in zip(numbers, columns, centre.tolist(), strict=True)
+    )
+    cells = train.groupBy(indicators).agg(F.count("*").alias("n"), F.array(*totals).alias("dense"))
+    is_absorbed = f"p >= {absorbed.start} AND p < {absorbed.stop}"
+    entry = f"struct(IF(p < {absorbed.start}, p, p - {len(absorbed)}) AS i, double(n) AS x)"
+    return cells.selectExpr(
+        f"get(filter(indicators, p -> {is_absorbed}), 0) AS group",
+        "n",
+        f"dense || transform(filter(indicators, p -> NOT ({is_absorbed})), p -> {entry}) AS sums",
     )
 
 
-def _solve_from_counts(pairs: pd.DataFrame, dense: Moments, width: int) -> tuple[float, np.ndarray]:
-    """Find the indicator weights with the numeric columns projected out, then fit those."""
-    singles, mixed = pairs[pairs["i"] == pairs["j"]], pairs[pairs["i"] != pairs["j"]]
-    counts, sums = np.zeros(width), np.zeros((width, len(dense.mean)))
-    counts[singles["i"]], sums[singles["i"]] = singles["n"], np.stack(singles["sums"])
-    sums -= np.outer(counts, sums.sum(axis=0) / counts.sum())
-    i, j, together = (mixed[name].to_numpy() for name in "ijn")
-    whitening = dense.whitening()
-    explained = sums[:, :-1] @ whitening
-    explained_label = dense.scatter[-1, :-1] @ whitening
-
-    def times_scatter(w: np.ndarray) -> np.ndarray:
-        crossed = np.bincount(i, together * w[j], width) + np.bincount(j, together * w[i], width)
-        return crossed + counts * (w - counts @ w / dense.n) - explained @ (w @ explained)
-
-    typical_label = np.sqrt(dense.mean[-1] ** 2 + dense.scatter[-1, -1] / dense.n)
-    target = sums[:, -1] - explained @ explained_label
-    weights = _conjugate_gradient(times_scatter, target, counts.clip(1), _PRECISION * typical_label)
-
-    numeric = whitening @ (explained_label - weights @ explained)
-    intercept = dense.mean[-1] - numeric @ dense.mean[:-1] - weights @ counts / dense.n
-    weights[: len(numeric)] = numeric
-    return float(intercept), weights
-
-
-def _conjugate_gradient(
-    multiply: Callable, target: np.ndarray, diagonal: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Solve a symmetric, possibly singular system until ``residual / diagonal`` is in tolerance."""
-    solution, residual = np.zeros_like(target), target.copy()
-    direction = scaled = residual / diagonal
-    for _ in range(100 + 10 * len(target)):
-        if np.abs(scaled).max() <= tolerance:
-            return solution
-        product, size = multiply(direction), residual @ scaled
-        step = size / (direction @ product)
-        solution += step * direction
-        residual -= step * product
-        scaled = residual / diagonal
-        direction = scaled + (residual @ scaled) / size * direction
-    raise np.linalg.LinAlgError("the normal equations are too ill-conditioned")
-
-
-def _solve_with_spark_ml(
-    train: DataFrame, encoder: FeatureEncoder, dense: Moments, label: str, slots: list[str]
-) -> tuple[float, np.ndarray]:
-    """Run L-BFGS on what a fit of the numeric columns alone leaves unexplained."""
-    start = LinearModel.from_moments(encoder.numeric, dense)
-    train = train.withColumn(label, F.col(label) - start.prediction())
-    blocks = [f"{slot}_vector" for slot in slots]
-    one_hot = OneHotEncoder(inputCols=slots, outputCols=blocks, dropLast=False).fit(train)
-    assembler = VectorAssembler(inputCols=[*encoder.numeric, *blocks], outputCol="features")
-    solver = LinearRegression(labelCol=label, solver="l-bfgs", maxIter=1_000, tol=1e-13)
-    fitted = solver.fit(assembler.transform(one_hot.transform(train)))
-
-    # Every block's vector is indexed by position, so the blocks overlay into one.
-    weights = np.zeros(encoder.n_features)
-    block_ends = np.cumsum([len(encoder.numeric), *one_hot.categorySizes])
-    for block in np.split(fitted.coefficients.toArray(), block_ends):
-        weights[: len(block)] += block
-    weights[: len(encoder.numeric)] += list(start.coefficients.values())
-    return start.intercept + fitted.intercept, weights
+def _solve_within_groups(
+    cells: DataFrame, dense: Moments, centre: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the solved features, and the means of those features and the label."""
+    total, between = _outer_products(cells, width)
+    means = total.diagonal() / dense.n
+    # Cells give the products that involve an indicator exactly, but not those of two numbers.
+    numbers = [*range(len(centre) - 1), width]
+    means[numbers] = dense.mean - centre
+    offset = dense.n * np.outer(means[numbers], means[numbers])
+    total[np.ix_(numbers, numbers)] = dense.scatter + offset
+
+    squares = total.diagonal()[:-1]
+    scale, within = np.sqrt(np.where(squares > 0, squares, np.inf)), total - between
+    values, vectors = np.linalg.eigh(within[:-1, :-1] / np.outer(scale, scale))
+    vectors, values = vectors[:, values > _SINGULAR_BELOW], values[values > _SINGULAR_BELOW]
+    return vectors @ (within[-1, :-1] / scale @ vectors / values) / scale, means
+
+
+def _outer_products(cells: DataFrame, width: int) -> np.ndarray:
+    """Two matrices: the sum of ``sums * sums' / n`` over the cells, and over the groups."""
+    groups = (
+        cells.select("group", "n", F.inline("sums"))
+        .groupBy("group", "i")
+        .agg(F.sum("n").alias("n"), F.sum("x").alias("x"))
+        .groupBy("group")
+        .agg(F.max("n").alias("n"), F.collect_list(F.struct("i", "x")).alias("sums"))
+    )
+    both = cells.withColumn("kind", F.lit(0)).unionByName(groups.withColumn("kind", F.lit(1)))
+    products = (
+        both.selectExpr("*", "explode(sums) AS a")
+        .selectExpr("kind", "n", "a", "explode(sums) AS b")
+        .where("a.i <= b.i")
+        .groupBy("kind", F.col("a.i").alias("i"), F.col("b.i").alias("j"))
+        .agg(F.expr("sum(a.x / n * b.x)"))
+    )
+    kind, i, j, value = (column.to_numpy() for column in products.toArrow().columns)
+    matrices = np.zeros((2, width + 1, width + 1))
+    matrices[kind, i, j] = matrices[kind, j, i] = value
+    return matrices
+
+
+def _indicator_weights(
+    cells: DataFrame, solution: np.ndarray, level: float, n_numeric: int, absorbed: range
+) -> DataFrame:
+    """The solved weights, and for each absorbed value how far its mean residual is off the level."""
+    factors = array_literal([*(-solution).tolist(), 1.0], "DOUBLE")
+    residual = F.aggregate("sums", F.lit(0.0), lambda total, sum_: total + factors[sum_.i] * sum_.x)
+    own = cells.dropna(subset="group").groupBy("group").agg(F.sum(residual) / F.sum("n") - level)
+    listed = F.posexplode(array_literal(solution.tolist(), "DOUBLE")).alias("i", "weight")
+    solved = cells.sparkSession.range(1, numPartitions=1).select(listed).where(f"i >= {n_numeric}")
+    position = f"IF(i < {absorbed.start}, i, i + {len(absorbed)}) AS position"
+    return solved.selectExpr(position, "weight").union(own)

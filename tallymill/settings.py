@@ -31,10 +31,10 @@ HOT_KEY_ROWS = Setting("spark.tallymill.hotKeyRows", 100_000)
 # A movie's raters and a user's history are packed into lists of about this length at most.
 TILE_SIZE = Setting("spark.tallymill.tileSize", 1_000)
 
-# A linear model is solved from the counts of its category value pairs, if there are no more.
-DIRECT_SOLVE_PAIRS = Setting("spark.tallymill.directSolvePairs", 1_000_000)
+# A new stored table is split into this many buckets, and keeps that number for good.
+STORE_BUCKETS = Setting("spark.tallymill.storeBuckets", 16)
 
-# A stored table gets a fresh snapshot once this many sets of changes lie on top of the last one.
+# A bucket of a stored table is compacted once it is spread over more folders than this.
 SNAPSHOT_EVERY = Setting("spark.tallymill.snapshotEvery", 16)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -1,9 +1,12 @@
 """Helpers for building small tables and looking at plans."""
 
 import os
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow as pa
@@ -11,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill import scratch
 from tallymill.settings import HOT_KEY_ROWS, TILE_SIZE
 from tallymill.sources.tables import SCHEMAS
 
@@ -73,3 +77,17 @@ def browser_time(text: str) -> int:
 def plan_of(df: DataFrame) -> str:
     """What ``df.explain("formatted")`` prints."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_rows() -> Iterator[Counter]:
+    """The rows of the largest scratch table that the block writes under each label."""
+    largest, write = Counter(), scratch._write
+
+    def write_and_count(df: DataFrame, path: str) -> DataFrame:
+        table, label = write(df, path), Path(path).name.rpartition("-")[0]
+        largest[label] = max(largest[label], table.count())
+        return table
+
+    with patch.object(scratch, "_write", write_and_count):
+        yield largest

@@ -11,14 +11,13 @@ from pyspark.ml.regression import LinearRegression
 from tallymill.functions.splits import is_held_out
 from tallymill.operators.regression.encoding import FeatureEncoder
 from tallymill.operators.regression.evaluation import cross_validate, regression_metrics
-from tallymill.operators.regression.indicators import fit_with_indicators
+from tallymill.operators.regression.indicators import MAX_SOLVED_FEATURES, fit_with_indicators
 from tallymill.operators.regression.linear import LinearModel, fit_linear
 from tallymill.plans import flight_models
 from tallymill.plans.flight_models_sql import USABLE_FLIGHTS
-from tallymill.settings import DIRECT_SOLVE_PAIRS, configured
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.support import frame
+from tests.support import frame, sample_folder
 
 POINTS = "a DOUBLE, b DOUBLE, y DOUBLE"
 
@@ -135,9 +134,32 @@ def test_the_full_model_on_awkward_flights(spark, tables, as_if_huge):
     assert_equals_dense_fit(spark, tables(flights=awkward_tables()["flights"]), tolerance=1e-4)
 
 
-def test_spark_ml_takes_over_for_very_wide_models(spark, tables):
-    with configured(spark, {DIRECT_SOLVE_PAIRS.key: "5"}):
-        assert_equals_dense_fit(spark, tables(flights=awkward_tables()["flights"]), tolerance=0.01)
+def test_the_full_model_on_ten_times_the_flights(spark):
+    assert_equals_dense_fit(spark, sample_folder("sf0.1"), tolerance=1e-4)
+
+
+def test_two_very_wide_columns_are_refused_instead_of_fitted_roughly(spark):
+    rows = spark.range(MAX_SOLVED_FEATURES + 1).selectExpr("id AS a", "id AS b", "1D AS y")
+    encoder = FeatureEncoder.fit(rows, [], ["a", "b"])
+    with pytest.raises(ValueError, match="other features number 4097"):
+        fit_with_indicators(encoder.transform(rows), encoder, "y")
+
+
+def test_a_model_without_categories(spark):
+    rows = frame(spark, [(x, x * x, 7 + 2 * x) for x in range(9)], POINTS)
+    encoder = FeatureEncoder.fit(rows, ["a", "b"], [])
+    model = fit_with_indicators(encoder.transform(rows), encoder, "y")
+    assert [model.intercept, *model.slopes] == pytest.approx([7, 2, 0], abs=1e-9)
+
+
+def test_feature_vectors_go_straight_into_an_estimator(spark):
+    schema = "x DOUBLE, kind STRING, y DOUBLE"
+    rows = frame(spark, [(1, "a", 3), (2, "a", 5), (1, None, 13), (4, None, 19), (0, "a", 1)], schema)
+    encoder = FeatureEncoder.fit(rows, ["x"], ["kind"])
+    later = encoder.with_vectors(frame(spark, [(0.1, None, 0), (3, "new", 0)], schema))
+    assert sorted(list(row.features) for row in later.collect()) == [[0.1, 0, 1], [3, 0, 0]]
+    fitted = LinearRegression(labelCol="y", fitIntercept=False).fit(encoder.with_vectors(rows))
+    assert list(fitted.coefficients) == pytest.approx([2, 1, 11])
 
 
 def test_the_full_model_still_predicts_without_training_flights(spark, tables):
