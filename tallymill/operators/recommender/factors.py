@@ -3,15 +3,14 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_each, lookup_join
-from tallymill.operators.ranking import global_rank
-from tallymill.operators.recommender.matrix import SparseMatrix, chunk_of_cell, tile_of_cell
-from tallymill.scratch import checkpoint_root, materialize
-from tallymill.settings import SHUFFLE_PARTITIONS
+from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.scratch import materialize, scratch_scope
 
 # Defaults that suit users with a few dozen ratings each; denser data can support more factors.
 N_FACTORS = 4
@@ -21,7 +20,6 @@ PENALTY = 0.1
 # Biases and factors are shrunk as if there were this many more ratings, all exactly average.
 # Otherwise movies with one or two enthusiastic ratings would fill everyone's list.
 _DAMPING = 2
-_CELLS_PER_BLOCK = 50_000
 
 
 @dataclass(frozen=True)
@@ -59,18 +57,22 @@ def fit_factor_model(
     iterations: int = ITERATIONS,
     penalty: float = PENALTY,
 ) -> FactorModel:
-    """Take out the mean and the damped biases, then factorize what is left with Spark's ALS."""
+    """Take out the mean and the damped biases, then factorize what is left."""
+    if min(n_factors, iterations) < 1 or not penalty > 0:
+        raise ValueError("n_factors and iterations must be at least 1, and the penalty above 0")
     # Ratings have no range check, and the largest stands in if their squares overflow.
     deviation = F.least(F.stddev_pop("value"), F.max(F.abs("value")))
     mean, spread = matrix.cells.agg(F.avg("value"), deviation).fillna(0).first()
-    residuals = matrix.cells.withColumn("value", F.col("value") - mean)
-    residuals, user_biases = _remove_bias(residuals, "row")
-    residuals, movie_biases = _remove_bias(residuals, "col")
-
-    als = ALS(rank=n_factors, maxIter=iterations, regParam=penalty, seed=0)
-    user_factors, movie_factors = _factorize(matrix.narrowed_to(residuals), als, spread or 1.0)
-    users = _side_table("user", user_biases, user_factors)
-    movies = _side_table("movie", movie_biases, movie_factors)
+    unit = spread or 1.0
+    with scratch_scope(matrix.cells.sparkSession) as scope:
+        residuals = matrix.cells.select("row", "col", (F.col("value") - mean).alias("value"))
+        residuals, user_biases = _remove_bias(residuals, "row")
+        residuals, movie_biases = _remove_bias(residuals, "col")
+        # In multiples of their spread, the same penalty suits any rating scale.
+        residuals = materialize(residuals.withColumn("value", F.col("value") / unit), "residuals")
+        user_factors, movie_factors = _factorize(residuals, n_factors, iterations, penalty)
+        users = scope.keep(_side_table("user", user_biases, user_factors, unit), "users")
+        movies = scope.keep(_side_table("movie", movie_biases, movie_factors, unit), "movies")
     return FactorModel(mean, users, movies, n_factors)
 
 
@@ -85,50 +87,45 @@ def _remove_bias(cells: DataFrame, axis: str) -> tuple[DataFrame, DataFrame]:
     return residuals.select(*cells.columns), biases.withColumnRenamed(axis, "id")
 
 
-def _side_table(side: str, biases: DataFrame, factors: DataFrame) -> DataFrame:
-    table = biases.join(factors, "id").selectExpr(
-        f"id AS {side}_id",
-        f"bias AS {side}_bias",
-        f"transform(factors, factor -> factor * trust) AS {side}_factors",
-    )
-    return materialize(table, f"{side}-factors")
+def _side_table(side: str, biases: DataFrame, factors: DataFrame, unit: float) -> DataFrame:
+    shrunk = F.transform("factors", lambda factor: factor * F.col("trust") * math.sqrt(unit))
+    table = biases.join(factors, "id").select("id", "bias", shrunk)
+    return table.toDF(f"{side}_id", f"{side}_bias", f"{side}_factors")
 
 
-def _factorize(matrix: SparseMatrix, als: ALS, unit: float) -> tuple[DataFrame, DataFrame]:
-    """``(id, factors)`` of the rows, and of the columns.
+def _factorize(
+    cells: DataFrame, n_factors: int, iterations: int, penalty: float
+) -> tuple[DataFrame, DataFrame]:
+    """``(id, factors)`` of the rows, and of the columns, by alternating least squares."""
+    draws = (F.xxhash64(F.lit(i), "id") / 2.0**63 for i in range(n_factors))
+    cols = cells.select(F.col("col").alias("id")).distinct().withColumn("factors", F.array(*draws))
+    cols = materialize(cols, "factors")
+    for _ in range(iterations):
+        rows = _best_factors(cells, "row", cols.toDF("col", "factors"), n_factors, penalty)
+        cols = _best_factors(cells, "col", rows.toDF("row", "factors"), n_factors, penalty)
+    return rows, cols
 
-    ALS wants 32-bit ids and puts all ratings of one id into one task. So each bounded piece of a
-    row or column is numbered and fitted on its own, and the pieces' factors are averaged.
-    Values go in as multiples of ``unit``, so that the penalty suits any rating scale.
-    """
-    spark = matrix.cells.sparkSession
-    if matrix.n_cells == 0:
-        none = spark.createDataFrame([], "id BIGINT, factors ARRAY<DOUBLE>")
-        return none, none
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-    def piece(axis: str, part: Column) -> Column:
-        return F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("id"), part.alias("part"))
-
-    cells = matrix.cells.select(
-        piece("row", chunk_of_cell()).alias("row_piece"),
-        piece("col", tile_of_cell()).alias("col_piece"),
-        (F.col("value") / unit).alias("rating"),
-    )
-    pieces = cells.select(F.explode(F.array("row_piece", "col_piece")).alias("piece")).distinct()
-    numbers = global_rank(pieces, "piece")
-    numbered = (
-        cells.join(numbers.toDF("row_piece", "user"), "row_piece")
-        .join(numbers.toDF("col_piece", "item"), "col_piece")
-        .select("user", "item", "rating")
-    )
-    blocks = min(math.ceil(matrix.n_cells / _CELLS_PER_BLOCK), SHUFFLE_PARTITIONS.get(spark))
-    fitted = als.setNumBlocks(blocks).fit(materialize(numbered, "numbered-cells"))
 
-    def per_id(piece_factors: DataFrame) -> DataFrame:
-        means = (F.expr(f"avg(features[{i}])") * math.sqrt(unit) for i in range(fitted.rank))
-        named = piece_factors.toDF("rank", "features").join(numbers, "rank")
-        return named.groupBy("piece.id").agg(F.array(*means).alias("factors"))
+def _best_factors(
+    cells: DataFrame, axis: str, fixed: DataFrame, n_factors: int, penalty: float
+) -> DataFrame:
+    """Each id's ridge fit to the other side's ``fixed`` factors, penalised per rating.
 
-    return per_id(fitted.userFactors), per_id(fitted.itemFactors)
+    The normal equations are plain sums. So the ratings of a popular movie are added up where they
+    lie, and however they are split, the movie gets one vector.
+    """
+    upper = np.triu_indices(n_factors)
+
+    def solve(means: pa.Array) -> pa.Array:
+        means = means.flatten().to_numpy().reshape(len(means), -1)
+        systems = np.empty((len(means), n_factors, n_factors))
+        systems[:, *upper] = systems[:, *upper[::-1]] = means[:, n_factors:]
+        factors = np.linalg.solve(systems + penalty * np.eye(n_factors), means[:, :n_factors, None])
+        return pa.ListArray.from_arrays(np.arange(0, factors.size + 1, n_factors), factors.ravel())
+
+    terms = [f"factors[{i}] * value" for i in range(n_factors)]
+    terms += [f"factors[{i}] * factors[{j}]" for i, j in zip(*upper, strict=True)]
+    means = F.expr(f"array({', '.join(f'sum({term}) / count(*)' for term in terms)}) AS means")
+    sums = lookup_join(cells, fixed, fixed.columns[0]).groupBy(F.col(axis).alias("id")).agg(means)
+    factors = F.arrow_udf(solve, "ARRAY<DOUBLE>")("means")
+    return materialize(sums.select("id", factors.alias("factors")), "factors")

@@ -8,9 +8,10 @@ from tallymill.operators.recommender.factors import FactorModel
 from tallymill.operators.recommender.retrieval import best_unseen
 from tallymill.plans import ratings_sql, recommendations
 from tallymill.scratch import materialize
+from tallymill.settings import configured
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.support import frame, numbered
+from tests.support import AS_IF_HUGE, frame, numbered
 
 
 def test_held_out_error_beats_the_training_mean(spark, sample_data):
@@ -25,6 +26,14 @@ def test_held_out_error_beats_the_training_mean(spark, sample_data):
     assert np.linalg.norm(actual - prediction) < 0.78 * np.linalg.norm(actual - mean)
 
 
+def test_how_the_work_is_split_does_not_change_the_model(spark, tables):
+    data = tables(rating_lines=awkward_tables()["rating_lines"])
+    usual = tuples(recommendations.rating_factor_model(spark, data, iterations=3))
+    with configured(spark, AS_IF_HUGE):
+        split = tuples(recommendations.rating_factor_model(spark, data, iterations=3))
+    assert_same_rows(split, usual)
+
+
 def test_held_out_values_do_not_inform_predictions(spark, tables):
     data = tables(rating_lines=awkward_tables()["rating_lines"])
     before = tuples(recommendations.rating_factor_model(spark, data).drop("rating"))
