@@ -1,5 +1,8 @@
 """Each matrix row's most similar other rows: a user's neighbours, or a movie's look-alikes."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +20,26 @@ MIN_COMMON = 10
 def nearest_neighbors(
     matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON
 ) -> DataFrame:
-    """``(row, rank, neighbor, similarity, n_common)``: the exact ``k`` nearest of every row.
+    """``(row, rank, neighbor, similarity, n_common)``: the exact ``k`` nearest of every row."""
+    search = partial(cosine_pairs, min_common=min_common)
+    if matrix.n_crowded_cols < min_common:
+        return _keep_nearest(_both_ways(search(matrix)), k)
+    return rank_around_copies(matrix, k, search)
+
+
+def rank_around_copies(
+    matrix: SparseMatrix, k: int, search: Callable[[SparseMatrix], DataFrame]
+) -> DataFrame:
+    """Every row's ``k`` nearest among the pairs of a ``search``, which sees few identical rows.
 
     Lower ids win ties. So of a crowd of identical rows, such as a farm of bots, only the ``k + 1``
-    lowest can be anyone's neighbour. The others stay out of the join and copy a stand-in's list.
+    lowest can be anyone's neighbour. The others stay out of the search and copy a stand-in's list.
     """
-    if matrix.n_crowded_cols < min_common:
-        return _keep_nearest(_both_ways(cosine_pairs(matrix, min_common)), k)
     copies = materialize(_surplus_copies(matrix.cells, keep=k + 1), "copies")
     if not copies.isEmpty():
         originals = lookup_join(matrix.cells, copies, "row", "anti")
         matrix = SparseMatrix.of(originals, "row", "col", "value")
-    nearest = _keep_nearest(_both_ways(cosine_pairs(matrix, min_common)), k)
+    nearest = _keep_nearest(_both_ways(search(matrix)), k)
     nearest = materialize(nearest, "neighbors")
     copied = lookup_join(copies, nearest.withColumnRenamed("row", "stand_in"), "stand_in")
     return nearest.unionByName(copied.drop("stand_in"))
@@ -42,35 +53,6 @@ def neighbors_of(
     return top_k(similar, k, highest_first("similarity"), "neighbor_id")
 
 
-def approximate_neighbors(
-    matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON, recall: float = 0.9
-) -> DataFrame:
-    """At least ``recall`` of the exact neighbours, all with their true similarities.
-
-    The exact search has one quadratic part: the pairs among *mainstream* rows, which have
-    ``min_common`` or more crowded columns and so cannot set them all aside. This search leaves
-    those pairs out. All other rows still get their exact lists and a mainstream row loses at most
-    ``k`` neighbours, which bounds the loss. If that is too much, the pairs are added after all.
-    """
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must lie above 0 and be at most 1, not {recall}")
-    if matrix.n_crowded_cols < min_common:
-        return nearest_neighbors(matrix, k, min_common)
-
-    is_mainstream = F.count_if(F.col("n_tiles") > 1) >= min_common
-    rows = materialize(matrix.cells.groupBy("row").agg(is_mainstream.alias("mainstream")), "rows")
-    mainstream, others = rows.where("mainstream"), rows.where("NOT mainstream")
-    pairs = cosine_pairs(matrix, min_common, focus=others)
-    found = materialize(_keep_nearest(_both_ways(pairs), k), "neighbors")
-
-    certain = found.join(others, "row", "semi").count()
-    at_risk = k * mainstream.count()
-    if certain >= recall * (certain + at_risk):
-        return found
-    left_out = matrix.narrowed_to(lookup_join(matrix.cells, mainstream, "row", "semi"))
-    return _keep_nearest(found.unionByName(nearest_neighbors(left_out, k, min_common)), k)
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     directions = "stack(2, row_a, row_b, row_b, row_a) AS (row, neighbor)"
     return pairs.selectExpr(directions, "similarity", "n_common")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_each, lookup_join
+from tallymill.operators.joins import lookup_join
+from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import SparseMatrix, fingerprint
-from tallymill.operators.recommender.pairs import cosine_pairs
+from tallymill.operators.recommender.pairs import co_ratings
 from tallymill.scratch import materialize
 
 _PAIRS_WITHIN = "size * (size - 1) div 2 AS n_pairs"
@@ -31,18 +32,15 @@ def _count_around_crowds(matrix: SparseMatrix) -> DataFrame:
     """
     crowded = matrix.cells.where("n_tiles > 1")
     classes, class_of = _classify(crowded)
-    class_pairs = materialize(_pair_classes(classes, crowded), "class-pairs")
+    sized_classes = lookup_join(crowded.drop("value"), classes, "row")
+    class_matrix = SparseMatrix.of(sized_classes, "row", "col", "size")
+    between = _overlaps(class_matrix).selectExpr("n_common", "a * b AS n_pairs")
+    by_class = between.unionByName(classes.selectExpr("length AS n_common", _PAIRS_WITHIN))
 
-    listed = _overlaps(matrix.narrowed_to(matrix.cells.where("n_tiles = 1")))
-    listed = _with_both_sides(materialize(listed, "overlaps"), class_of)
-    both_in_a_class = F.isnotnull("a") & F.isnotnull("b")
-    by_class = listed.groupBy(
-        F.when(both_in_a_class, F.least("a", "b")).alias("row_a"),
-        F.when(both_in_a_class, F.greatest("a", "b")).alias("row_b"),
-        F.col("n_common").alias("n_uncrowded"),
-    ).agg(F.count("*").alias("n_pairs"))
-    moves = by_class.join(class_pairs.drop("n_pairs"), ["row_a", "row_b"], "left").fillna(0)
-    return _after_moving(class_pairs, moves, source="n_common", target="n_common + n_uncrowded")
+    uncrowded = matrix.cells.where("n_tiles = 1").drop("value")
+    uncrowded = lookup_join(uncrowded, class_of.toDF("row", "value"), "row", "left")
+    moves = _with_class_overlaps(_overlaps(matrix.narrowed_to(uncrowded)), class_matrix)
+    return _after_moving(by_class, moves, source="n_common", target="n_common + n_uncrowded")
 
 
 def _classify(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,25 +54,24 @@ def _classify(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     return classes.drop("cols"), materialize(class_of.select("row", "class"), "class-members")
 
 
-def _pair_classes(classes: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(row_a, row_b, n_common, n_pairs)`` for classes that overlap, each also with itself."""
-    one_row_each = lookup_join(cells, classes, "row", "semi")
-    between = _overlaps(SparseMatrix.of(one_row_each, "row", "col", "value"))
-    between = _with_both_sides(between, classes.select("row", "size"))
-    return between.selectExpr("row_a", "row_b", "n_common", "a * b AS n_pairs").unionByName(
-        classes.selectExpr("row AS row_a", "row AS row_b", "length AS n_common", _PAIRS_WITHIN)
-    )
-
-
 def _overlaps(matrix: SparseMatrix) -> DataFrame:
-    # With the similarity unused, the planner drops the values from the whole join.
-    return cosine_pairs(matrix, min_common=1).drop("similarity")
+    """``(n_common, a, b)`` per overlapping pair, where all cells of one row hold ``a``, or ``b``."""
+    measures = "count(*) AS n_common", "max(value) AS a", "max(other_value) AS b"
+    return co_ratings(matrix).groupBy("row", "other").agg(*map(F.expr, measures))
 
 
-def _with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``a`` and ``b``: what a two-column table holds for ``row_a`` and for ``row_b``."""
-    lookups = {f"row_{side}": values.toDF(f"row_{side}", side) for side in "ab"}
-    return lookup_each(pairs, lookups, "left")
+def _with_class_overlaps(pairs: DataFrame, class_matrix: SparseMatrix) -> DataFrame:
+    """``(n_uncrowded, n_common, n_pairs)`` for pairs whose rows are in the classes ``a``, ``b``."""
+    both_in_a_class = F.isnotnull("a") & F.isnotnull("b")
+    kinds = pairs.groupBy(
+        F.when(both_in_a_class, F.least("a", "b")).alias("row"),
+        F.when(both_in_a_class, F.greatest("a", "b")).alias("other"),
+        F.col("n_common").alias("n_uncrowded"),
+    ).agg(F.count("*").alias("n_pairs"))
+    kinds = materialize(kinds, "pair-kinds")
+    # Each kind is listed once more, so that it is counted even if its classes share nothing.
+    cells = shared_cells(kinds.dropna(), class_matrix).unionByName(kinds, allowMissingColumns=True)
+    return cells.groupBy(*kinds.columns).agg(F.count("value").alias("n_common"))
 
 
 def _after_moving(counts: DataFrame, moves: DataFrame, source: str, target: str) -> DataFrame:

@@ -12,11 +12,12 @@ join in hand without losing a pair.
   task that owns the pair and summed there, so single co-ratings are never shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join, sized
 from tallymill.operators.ranking import top_k_per_group
+from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import (
     SparseMatrix,
     chunk_of_cell,
@@ -34,7 +35,8 @@ def cosine_pairs(
     """``(row_a, row_b, similarity, n_common)`` for each qualifying pair, with ``row_a < row_b``.
 
     The similarity is the cosine over the shared columns alone, and 0 if either side has only
-    zeros there. ``focus``, a table of distinct ``row`` ids, keeps to the pairs that involve one.
+    zeros there, or values whose squares overflow. ``focus``, a table of distinct ``row`` ids, keeps
+    to the pairs that involve one.
     """
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, not {min_common}")
@@ -44,12 +46,12 @@ def cosine_pairs(
         sums = _sums_around_crowds(matrix, min_common, n_aside, focus)
     else:
         sums = _sum_pairs(co_ratings(matrix, focus))
-    return _cosines(sums, min_common).select(
-        F.least("row", "other").alias("row_a"),
-        F.greatest("row", "other").alias("row_b"),
-        "similarity",
-        "n_common",
-    )
+    return _ordered(_cosines(sums, min_common))
+
+
+def cosines_from_cells(shared: DataFrame, min_common: int) -> DataFrame:
+    """Like ``cosine_pairs``, from all ``(row, other, value, other_value)`` of some pairs."""
+    return _ordered(_cosines(_sum_pairs(shared), min_common))
 
 
 def cosines_with_user(ratings: DataFrame, user: int, min_common: int) -> DataFrame:
@@ -131,50 +133,55 @@ def _pack_tiles(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
     return tiles.selectExpr("*", "members.row AS rows", "members.value AS values").drop("members")
 
 
-def _sum_pairs(shared: DataFrame) -> DataFrame:
+def _sum_pairs(shared: DataFrame, *more: Column) -> DataFrame:
     return shared.groupBy("row", "other").agg(
         F.expr("sum(value * other_value) AS product"),
         F.expr("sum(value * value) AS row_square"),
         F.expr("sum(other_value * other_value) AS other_square"),
-        F.expr("count(*) AS n_common"),
+        F.expr("count(value) AS n_common"),
+        *more,
     )
 
 
 def _cosines(sums: DataFrame, min_common: int) -> DataFrame:
-    cosine = "coalesce(try_divide(product, sqrt(row_square) * sqrt(other_square)), 0)"
+    cosine = "nanvl(coalesce(try_divide(product, sqrt(row_square) * sqrt(other_square)), 0), 0)"
     enough = sums.where(F.col("n_common") >= min_common)
     return enough.select("row", "other", F.expr(cosine).alias("similarity"), "n_common")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    ends = "least(row, other) AS row_a", "greatest(row, other) AS row_b"
+    return pairs.selectExpr(*ends, "similarity", "n_common")
+
+
 def _sums_around_crowds(
     matrix: SparseMatrix, min_common: int, n_aside: int, focus: DataFrame | None
 ) -> DataFrame:
-    """Pair up rows without the cells they set aside, then add those cells to the likely pairs."""
-    is_crowded = F.col("n_tiles") > 1
-    crowded = matrix.cells.where(is_crowded)
+    """Pair up rows without the cells they set aside, and finish the pairs that can still qualify.
+
+    The sums of the first step leave out all crowded columns, which the second step looks up.
+    """
+    crowded = matrix.cells.where("n_tiles > 1")
     aside = top_k_per_group(crowded, "row", n_aside, F.desc("n_tiles"), "col")
-    flags = aside.select("row", "col", F.lit(True).alias("aside"))
-    crowded = crowded.join(flags, ["row", "col"], "left").fillna({"aside": False})
-    crowded = materialize(crowded, "crowded-cells")
-
-    kept = matrix.cells.where(~is_crowded).unionByName(crowded.where("NOT aside").drop("aside"))
-    partial = _sum_pairs(co_ratings(matrix.narrowed_to(kept), focus))
-    likely = materialize(partial.where(F.col("n_common") + n_aside >= min_common), "likely-pairs")
-    missing = _sum_pairs(_co_ratings_set_aside(likely.select("row", "other"), crowded))
+    aside = materialize(aside.groupBy("row").agg(F.collect_list("col").alias("aside")), "set-aside")
+    kept = lookup_join(matrix.cells, aside, "row", "left")
+    kept = kept.where("array_contains(aside, col) IS NOT TRUE").withColumn(
+        "value", F.expr("struct(IF(n_tiles = 1, value, NULL) x, nvl(array_size(aside), 0) n_aside)")
+    )
+    # A shared column that the pair did not meet in was set aside by one row and is crowded in both.
+    met = co_ratings(matrix.narrowed_to(kept.drop("aside")), focus).selectExpr(
+        "row",
+        "other",
+        "least(value.n_aside, other_value.n_aside) AS most_missed",
+        "value.x AS value",
+        "other_value.x AS other_value",
+    )
+    partial = _sum_pairs(met, F.expr("count(*) + max(most_missed) AS most_shared"))
+    likely = partial.where(F.col("most_shared") >= min_common).drop("most_shared")
+    likely = materialize(likely, "likely-pairs")
+    rest = _sum_pairs(shared_cells(likely.select("row", "other"), matrix.narrowed_to(crowded)))
     return (
-        likely.unionByName(missing)
+        likely.unionByName(rest)
         .groupBy("row", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
-
-
-def _co_ratings_set_aside(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The pairs' shared columns that the owner has set aside, or failing that the other row."""
-    cells = crowded.select("row", "col", "value", "aside")
-    others = cells.toDF("other", "col", "other_value", "other_aside")
-    by_owner = lookup_join(pairs, cells.where("aside"), "row")
-    shared = lookup_join(by_owner, others, ["other", "col"])
-    if not cells.where("NOT aside").isEmpty():
-        by_other = lookup_join(pairs, others.where("other_aside"), "other")
-        shared = shared.unionByName(lookup_join(by_other, cells.where("NOT aside"), ["row", "col"]))
-    return shared

@@ -5,7 +5,7 @@ columns and a bounded number of rows per user. A *vote* is a link with a ``movie
 neighbour's ``rating`` of that movie.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
@@ -56,40 +56,56 @@ def votes_on_lists(lists: DataFrame, links: DataFrame, matrix: SparseMatrix) ->
 def deciding_votes(links: DataFrame, matrix: SparseMatrix, length: int) -> DataFrame:
     """``all_votes``, less many on movies that cannot be among a user's ``length`` best.
 
-    A *giant* who rated most of the catalog would have everyone score all of it. But a movie on
-    which the giant alone votes scores just the giant's rating, so only the giant's favourites
-    among those movies can make a list. Users who are linked to several giants get all votes.
+    A *giant* who rated most of the catalog would have everyone score all of it. The giants that a
+    user is linked to are the user's *panel*. Where only the panel votes, movies with the same
+    votes score alike, and those with one giant's vote alone score just that rating. So of each
+    such *kind* of movies, only the first few can make a list.
     """
-    giants = matrix.cells.where(F.col("n_chunks") > _GIANT_CHUNKS)
+    giants = _as_votes(matrix.cells.where(F.col("n_chunks") > _GIANT_CHUNKS))
     if not matrix.n_long_rows or giants.isEmpty():
         return all_votes(links, matrix)
-    ranked = global_rank(_as_votes(giants), "neighbor_id", highest_first("rating"), "movie_id")
-    favourites = ranked.groupBy("neighbor_id").agg(F.min("rank").alias("first_rank"))
-    lone = (
-        lookup_join(links, materialize(favourites, "giants"), "neighbor_id")
-        .withColumn("n_giants", F.count("*").over(Window.partitionBy("user_id")))
-        .where("n_giants = 1")
-    )
-    lone = materialize(lone.where("user_id <> neighbor_id"), "giant-links")
-    others = all_votes(links.join(lone, ["user_id", "neighbor_id"], "anti"), matrix)
+    names = materialize(giants.select("neighbor_id").distinct(), "giants")
+    giant_links = materialize(lookup_join(links, names, "neighbor_id", "semi"), "giant-links")
+    panels = giant_links.groupBy("user_id").agg(F.sort_array(F.collect_list("neighbor_id")))
+    panels = materialize(panels.toDF("user_id", "panel"), "panels")
+
+    others = all_votes(lookup_join(links, names, "neighbor_id", "anti"), matrix)
     voted = others.select("user_id", "movie_id").distinct()
-    return others.unionByName(_giant_votes(lone, ranked, voted, length).select(*others.columns))
+    chosen = _choose_ballots(panels, _ballots(panels, giants), voted, length)
+    votes = chosen.select("user_id", "movie_id", F.inline("votes"))
+    return others.unionByName(votes.join(giant_links.hint("merge"), ["user_id", "neighbor_id"]))
+
+
+def _ballots(panels: DataFrame, giants: DataFrame) -> DataFrame:
+    """``(panel, movie_id, votes, kind, rank)``. A kind's ranks are consecutive, best first."""
+    seats = panels.select("panel").distinct().withColumn("neighbor_id", F.explode("panel"))
+    ballots = (
+        lookup_join(giants, materialize(seats, "seats"), "neighbor_id")
+        .groupBy("panel", "movie_id")
+        .agg(F.expr("sort_array(collect_list(struct(neighbor_id, rating))) AS votes"))
+        .withColumn("kind", F.expr("struct(votes.neighbor_id, IF(size(votes) > 1, votes, NULL) v)"))
+        .withColumn("rating", F.expr("votes[0].rating"))
+    )
+    return global_rank(ballots, "panel", "kind", highest_first("rating"), "movie_id").drop("rating")
 
 
-def _giant_votes(lone: DataFrame, ranked: DataFrame, voted: DataFrame, length: int) -> DataFrame:
-    """A giant's votes on the movies that others ``voted`` on, and on its best ``length`` others."""
-    asked = materialize(voted.join(lone.hint("merge"), "user_id"), "giant-questions")
-    shared = materialize(lookup_join(asked, ranked, ["neighbor_id", "movie_id"]), "giant-votes")
+def _choose_ballots(
+    panels: DataFrame, ballots: DataFrame, voted: DataFrame, length: int
+) -> DataFrame:
+    """Per user, the ballots on movies that others ``voted`` on, and ``length`` more per kind."""
+    asked = materialize(voted.join(panels.hint("merge"), "user_id"), "giant-questions")
+    shared = materialize(lookup_join(asked, ballots, ["panel", "movie_id"]), "giant-votes")
     # The user's other links are no giants, which bounds this list.
-    taken = shared.groupBy("user_id").agg(F.collect_list("rank").alias("taken"))
-    ranks = f"sequence(first_rank, first_rank + size(taken) + {length})"
+    taken = shared.groupBy("user_id", "kind").agg(F.collect_list("rank").alias("taken"))
+    kinds = ballots.groupBy("panel", "kind").agg(F.expr("min(rank) low"), F.expr("max(rank) high"))
+    ranks = f"sequence(low, least(high, low + size(taken) + {length}))"
     best_of_rest = (
-        lone.join(taken.hint("merge"), "user_id", "left")
+        lookup_join(panels, materialize(kinds, "ballot-kinds"), "panel")
+        .join(taken.hint("merge"), ["user_id", "kind"], "left")
         .withColumn("taken", F.coalesce("taken", F.array()))
-        .withColumn("rank", F.expr(f"explode(slice(array_except({ranks}, taken), 1, {length}))"))
-        .drop("taken")
+        .selectExpr("user_id", f"explode(slice(array_except({ranks}, taken), 1, {length})) rank")
     )
-    return shared.unionByName(lookup_join(best_of_rest, ranked, ["neighbor_id", "rank"]))
+    return shared.unionByName(lookup_join(best_of_rest, ballots, "rank"))
 
 
 def _with_chunk_count(links: DataFrame, matrix: SparseMatrix) -> DataFrame:

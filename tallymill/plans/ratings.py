@@ -6,13 +6,9 @@ of two rating vectors, both restricted to what they share.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.recommender.approximate import BLOCK_SIZE, approximate_neighbors
 from tallymill.operators.recommender.matrix import SparseMatrix
-from tallymill.operators.recommender.neighbors import (
-    MIN_COMMON,
-    NEIGHBORS,
-    approximate_neighbors,
-    nearest_neighbors,
-)
+from tallymill.operators.recommender.neighbors import MIN_COMMON, NEIGHBORS, nearest_neighbors
 from tallymill.operators.recommender.overlaps import overlap_histogram
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.operators.recommender.ratings import (
@@ -75,10 +71,10 @@ def approx_top_neighbors(
     *,
     neighbors: int = NEIGHBORS,
     min_common: int = MIN_COMMON,
-    recall: float = 0.9,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Find a guaranteed share of the neighbours while skipping the costliest comparisons."""
-    nearest = approximate_neighbors(rating_matrix(spark, data), neighbors, min_common, recall)
+    """Find most of the neighbours, comparing each rater with only a block of a movie's others."""
+    nearest = approximate_neighbors(rating_matrix(spark, data), neighbors, min_common, block_size)
     return nearest.withColumnsRenamed(USER_NEIGHBORS).drop("rank")
 
 

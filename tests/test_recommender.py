@@ -5,17 +5,20 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from tallymill.operators.recommender.approximate import approximate_neighbors
 from tallymill.operators.recommender.matrix import SparseMatrix
-from tallymill.operators.recommender.neighbors import approximate_neighbors, nearest_neighbors
+from tallymill.operators.recommender.neighbors import nearest_neighbors
 from tallymill.operators.recommender.overlaps import overlap_histogram
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.operators.recommender.scoring import recommend
 from tallymill.plans import ratings, ratings_sql, recommendations, recommendations_sql
 from tallymill.settings import TILE_SIZE, configured
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
-from tests.support import frame, numbered, rating_lines
+from tests.support import frame, numbered, rating_lines, written_rows
 
 Ratings = dict[int, dict[int, float]]
 
@@ -199,23 +202,61 @@ def test_a_giant_does_not_make_everyone_score_the_whole_catalog(spark):
     ]
 
 
-@pytest.mark.parametrize(("n_mainstream", "skips_pairs"), [(8, True), (40, False)])
-def test_approximate_neighbors_keep_their_promise(spark, n_mainstream, skips_pairs):
-    """Small circles share niche movies, while mainstream users share only the crowded ones."""
+def mainstream_ratings(n_users: int, n_movies: int, per_user: int) -> Ratings:
+    """Everyone rates the same few movies, much like the others who share one of 40 tastes."""
     draw = random.Random(11)
-    niche = {user: range(user // 5 * 3, user // 5 * 3 + 3) for user in range(100)}
-    mainstream = {1_000 + user: range(900, 903) for user in range(n_mainstream)}
-    rated = {u: {m: draw.uniform(1, 5) for m in seen} for u, seen in (niche | mainstream).items()}
-    with configured(spark, {TILE_SIZE.key: "6"}):
-        matrix = matrix_of(spark, rated)
-    found = tuples(approximate_neighbors(matrix, k=3, min_common=2, recall=0.9).drop("rank"))
-
-    exact = {(row[0], row[2]) for row in all_neighbors(rated, k=3, min_common=2)}
-    true_rows = [(row[0], *row[2:]) for row in all_neighbors(rated, k=len(rated), min_common=2)]
-    links = {row[:2] for row in found}
-    assert_same_rows(found, [row for row in true_rows if row[:2] in links])
-    assert len(links & exact) >= 0.9 * len(exact)
-    assert (links != exact) == skips_pairs
+    tastes = [[draw.uniform(1, 5) for _ in range(n_movies)] for _ in range(40)]
+    chosen = {user: draw.sample(range(n_movies), per_user) for user in range(n_users)}
+    return {u: {m: draw.gauss(tastes[u % 40][m], 0.3) for m in seen} for u, seen in chosen.items()}
+
+
+def dense_similarities(rated: Ratings) -> tuple[np.ndarray, np.ndarray]:
+    """The similarity and the overlap of all pairs of the users 0, 1, 2 and so on."""
+    table = pd.DataFrame(list(rated.values()))
+    values, seen = table.fillna(0).to_numpy(), table.notna().to_numpy(float)
+    squares = values**2 @ seen.T
+    return values @ values.T / np.sqrt(squares * squares.T).clip(1e-300), seen @ seen.T
+
+
+@pytest.mark.parametrize("n_movies", [24, 12], ids=["overlap decides", "taste decides"])
+def test_approximate_neighbors_among_mainstream_users(spark, n_movies):
+    rated = mainstream_ratings(3_000, n_movies, per_user=12)
+    similarity, n_common = dense_similarities(rated)
+    eligible = np.where((n_common >= 10) & ~np.eye(3_000, dtype=bool), similarity, -np.inf)
+    is_exact = (eligible >= np.sort(eligible)[:, -20:-19]) & np.isfinite(eligible)
+
+    matrix = matrix_of(spark, rated)
+    with written_rows() as written:
+        found = approximate_neighbors(matrix, k=20, block_size=48).toPandas()
+    pairs = found["row"], found["neighbor"]
+    assert np.allclose(found["similarity"], eligible[pairs])
+    assert (found["n_common"] == n_common[pairs]).all()
+    assert is_exact[pairs].sum() >= 0.9 * is_exact.sum()
+    assert written["likely-pairs"] < 0.3 * math.comb(3_000, 2)
+
+
+def test_overlaps_among_mainstream_users_are_counted_without_a_table_of_pairs(spark):
+    rated = mainstream_ratings(600, n_movies=24, per_user=12)
+    with configured(spark, {TILE_SIZE.key: "100"}), written_rows() as written:
+        histogram = dict(tuples(overlap_histogram(matrix_of(spark, rated))))
+    assert histogram == Counter(dense_similarities(rated)[1][np.triu_indices(600, 1)])
+    assert max(written.values()) <= 600 * 12
+
+
+def test_unrelated_crowded_movies_do_not_enlarge_the_written_pairs(spark):
+    draw = random.Random(4)
+    rated = {user: dict.fromkeys(draw.sample(range(80), 22), 3.0) for user in range(100)}
+    expected = all_pairs(rated, min_common=10)
+    rated |= {1_000 + user: {500 + user % 9: 4.0} for user in range(9 * 61)}
+    with configured(spark, {TILE_SIZE.key: "60"}), written_rows() as written:
+        assert_same_rows(tuples(cosine_pairs(matrix_of(spark, rated), min_common=10)), expected)
+    assert written["likely-pairs"] == len(expected) < 200
+
+
+def test_an_overflowing_similarity_counts_as_zero(spark):
+    rated = {1: {1: 1e200, 2: 3}, 2: {1: 1e200}, 3: {2: 4}}
+    nearest = nearest_neighbors(matrix_of(spark, rated), k=2, min_common=1).where("row = 1")
+    assert sorted(tuples(nearest)) == [(1, 1, 3, 1.0, 1), (1, 2, 2, 0.0, 1)]
 
 
 def test_approximate_neighbors_on_generated_ratings(spark, sample_data):
