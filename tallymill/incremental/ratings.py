@@ -1,12 +1,14 @@
 """A stored table with one rating per user and movie, and the tables derived from it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.incremental.stored_table import StoredTable
-from tallymill.operators.joins import sized
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.pairs import cosine_pairs
-from tallymill.operators.recommender.ratings import latest_ratings, mean_ratings
+from tallymill.operators.recommender.ratings import latest_ratings
 from tallymill.scratch import materialize
 from tallymill.sources.records import load_ratings
 from tallymill.sources.tables import Data, read_table, require_lasting_ids
@@ -35,27 +37,57 @@ def merge_lines(ratings: StoredTable, lines: DataFrame, version: int) -> None:
     ratings.upsert_newer(latest_ratings(load_ratings(lines)), "line_id", version)
 
 
-def changed_movie_means(ratings: StoredTable, version: int) -> DataFrame:
-    """``(movie_id, n, mean_rating)`` for the movies whose ratings the newest version changed.
+class MovieMeans:
+    """A ``table`` of each movie's number of raters and mean rating, beside the ``ratings``.
 
-    Means are taken afresh: subtracting replaced ratings from running sums would pile up error.
+    Between the two lie subtotals per movie and bucket of users. A new rating of a hit movie then
+    costs one bucket of the ratings and one of the subtotals. Subtotals are taken afresh, because
+    subtracting replaced ratings from running sums would pile up error.
     """
-    movies = sized(ratings.changes(version).select("movie_id").distinct(), "movies")
-    return mean_ratings(ratings.read(matching=movies), "movie_id")
+
+    def __init__(self, spark: SparkSession, store: str):
+        self.ratings = ratings_table(spark, store)
+        schema = "movie_id BIGINT, users INT, n BIGINT, total DOUBLE"
+        self._subtotals = StoredTable(spark, f"{store}/subtotals", schema, ["movie_id", "users"])
+        schema = "movie_id BIGINT, n BIGINT, mean_rating DOUBLE"
+        self.table = StoredTable(spark, f"{store}/movie_means", schema, ["movie_id"])
+
+    def follow(self, version: int) -> None:
+        """Work out again the movies whose ratings the newest version changed."""
+        changes = self.ratings.changes(version)
+        movies = materialize(changes.select("movie_id").distinct(), "movies")
+        nearby = self.ratings.read(matching=movies, near=changes)
+        subtotals = nearby.groupBy("movie_id", self.ratings.bucket().alias("users"))
+        subtotals = subtotals.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        self._subtotals.upsert(subtotals, version)
+        means = self._subtotals.read(matching=movies).groupBy("movie_id")
+        means = means.agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+        self.table.upsert(means, version)
 
 
-def changed_similarities(ratings: StoredTable, version: int, min_common: int) -> DataFrame:
-    """``(user_a, user_b, similarity, n_common)`` for pairs with a user the newest version changed.
+class SimilarUsers:
+    """A ``table`` of the user pairs that share ``min_common`` movies, beside the ``ratings``.
 
-    Ratings are replaced but never withdrawn, so a pair that once qualified always does.
+    The ratings are also kept by movie, so that a user's fellow raters lie in few buckets. Ratings
+    are replaced but never withdrawn, so a pair that once qualified always does.
     """
-    changes = ratings.changes(version)
-    if version == 0:
-        relevant, focus = changes, None
-    else:
-        users = materialize(changes.select("user_id").distinct(), "users")
-        movies = materialize(ratings.read(matching=users).select("movie_id").distinct(), "movies")
-        relevant, focus = ratings.read(matching=movies), users.toDF("row")
-    matrix = SparseMatrix.of(relevant, "user_id", "movie_id", "rating")
-    pairs = cosine_pairs(matrix, min_common, focus)
-    return pairs.withColumnsRenamed({"row_a": "user_a", "row_b": "user_b"})
+
+    def __init__(self, spark: SparkSession, store: str, min_common: int):
+        self.ratings, self._min_common = ratings_table(spark, store), min_common
+        self._by_movie = replace(
+            self.ratings, path=f"{store}/ratings_by_movie", keys=["movie_id", "user_id"]
+        )
+        schema = "user_a BIGINT, user_b BIGINT, similarity DOUBLE, n_common BIGINT"
+        self.table = StoredTable(spark, f"{store}/user_similarity", schema, ["user_a", "user_b"])
+
+    def follow(self, version: int) -> None:
+        """Work out again the pairs with a user whose ratings the newest version changed."""
+        relevant, focus = self.ratings.changes(version), None
+        self._by_movie.upsert(relevant, version)
+        if version > 0:
+            users = materialize(relevant.select("user_id").distinct(), "users")
+            movies = self.ratings.read(matching=users).select("movie_id").distinct()
+            relevant, focus = self._by_movie.read(materialize(movies, "movies")), users.toDF("row")
+        matrix = SparseMatrix.of(relevant, "user_id", "movie_id", "rating")
+        pairs = cosine_pairs(matrix, self._min_common, focus)
+        self.table.upsert(pairs.withColumnsRenamed({"row_a": "user_a", "row_b": "user_b"}), version)

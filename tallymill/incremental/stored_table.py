@@ -2,15 +2,19 @@
 
 Each version of a table is one new folder that holds the rows it inserts or replaces. The folder
 counts only once Spark has marked it ``_SUCCESS``, and a version that counts is never written again.
-Nothing is renamed, overwritten or removed, so a crash cannot damage what was there. Reading takes
-each key's row from the newest version that has it, starting from the last snapshot.
+Nothing is renamed, overwritten or removed, so a crash cannot damage what was there.
+
+Inside a folder, rows are split into buckets by a hash of their leading key. Reading takes each
+key's row from the newest version that has it, starting from its bucket's last snapshot. A merge
+reads, and a snapshot rewrites, only the buckets that were touched.
 
 A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,48 +25,57 @@ from pyspark.sql.types import StructType
 from tallymill.filesystem import Folder
 from tallymill.operators.joins import lookup_join
 from tallymill.scratch import materialize
-from tallymill.settings import SNAPSHOT_EVERY
+from tallymill.settings import SNAPSHOT_EVERY, STORE_BUCKETS
 
-_FOLDER_NAME = re.compile(r"([0-9]{12})-(changes|snapshot)-[0-9a-f]{32}")
+_FOLDER_NAME = re.compile(r"([0-9]{12})-(changes|snapshot)-(?:of-([0-9]+)-)?[0-9a-f]{32}")
+_BUCKET_NAME = re.compile(r"bucket=([0-9]+)")
 
 
 class _Part(NamedTuple):
     version: int
     is_snapshot: bool
+    n_buckets: int
     name: str
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` with one row per value of ``keys``. Without keys, it only grows."""
+    """A table at ``path`` with one row per value of ``keys``. Without keys, it only grows.
+
+    Rows that agree in the SQL expression ``bucket_by``, by default the first key, share a bucket.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    bucket_by: str | None = None
+    # The buckets in each complete folder, which never change.
+    _contents: dict[_Part, list[int]] = field(default_factory=dict, init=False, compare=False)
 
     def next_version(self) -> int:
         """One more than the last complete version; 0 for a new table."""
         return next((part.version + 1 for part in self._complete_parts()), 0)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` on its key columns."""
-        parts = self._live_parts()
-        if not self.keys or len(parts) < 2:
-            return self._scan(parts, matching).drop("_version")
-        # The oldest part is the bulk. While the later ones can be broadcast, it is not shuffled.
-        bulk = self._scan(parts[-1:], matching).drop("_version")
-        later = self._scan(parts[:-1], matching)
-        values = [name for name in bulk.columns if name not in self.keys]
-        newest = later.groupBy(*self.keys).agg(*(F.max_by(v, "_version").alias(v) for v in values))
-        untouched = bulk.alias("old").join(later.alias("new"), self._same_key(), "anti")
-        return untouched.unionByName(newest)
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        basis = self.bucket_by or (self.keys[0] if self.keys else "0")
+        return F.expr(f"int(pmod(xxhash64({basis}), {self._n_buckets()}))")
+
+    def read(self, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``matching`` on its key columns.
+
+        Only the buckets in which the rows of ``near`` would lie are read. It defaults to
+        ``matching``, which must then have the first key.
+        """
+        near = matching if near is None else near
+        return self._current(self._live_folders(self._buckets_of(near)), matching)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
         for part in self._complete_parts():
             if part.version == version and not part.is_snapshot:
-                return self._scan([part]).drop("_version")
+                return self._scan([(part, n) for n in self._contents[part]]).drop("_version")
         raise LookupError(f"{self.path} has no version {version}")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
@@ -70,8 +83,9 @@ class StoredTable:
         if version < self.next_version():
             return
         self._write(rows, version, "changes")
-        if self.keys and len(self._live_parts()) > SNAPSHOT_EVERY.get(self.spark):
-            self._write(self.read().sortWithinPartitions(*self.keys), version, "snapshot")
+        most = SNAPSHOT_EVERY.get(self.spark)
+        if due := {n: parts for n, parts in self._live_folders().items() if len(parts) > most}:
+            self._write(self._current(due), version, "snapshot")
 
     def upsert_newer(self, rows: DataFrame, order: str, version: int) -> None:
         """Upsert the rows whose key is new or whose ``order`` column beats the stored one."""
@@ -91,42 +105,76 @@ class StoredTable:
         self.upsert(rows, version)
 
     def superseded(self) -> list[str]:
-        """The folders from before the last snapshot, which a retention job may clear away."""
-        oldest_live = min((part.version for part in self._live_parts()), default=0)
-        return [f"{self.path}/{part.name}" for part in self._parts() if part.version < oldest_live]
+        """The folders that later snapshots cover entirely, which a retention job may clear away."""
+        live = {part for parts in self._live_folders().values() for part in parts}
+        newest = self.next_version() - 1
+        old = (part for part in self._parts() if part.version < newest and part not in live)
+        return [f"{self.path}/{part.name}" for part in old]
 
     def _parts(self) -> list[_Part]:
         """Every folder that was begun, newest first."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, Folder(self.spark, self.path).names()))
-        return sorted((_Part(int(m[1]), m[2] == "snapshot", m[0]) for m in matches), reverse=True)
+        found = [*filter(None, map(_FOLDER_NAME.fullmatch, Folder(self.spark, self.path).names()))]
+        if not all(m[3] for m in found):
+            raise ValueError(f"{self.path} was written without buckets; begin a new store")
+        parts = (_Part(int(m[1]), m[2] == "snapshot", int(m[3]), m[0]) for m in found)
+        return sorted(parts, reverse=True)
 
     def _complete_parts(self) -> Iterator[_Part]:
-        folder = Folder(self.spark, self.path)
-        return (part for part in self._parts() if folder.holds(f"{part.name}/_SUCCESS"))
-
-    def _live_parts(self) -> list[_Part]:
-        """The last snapshot and the changes since."""
-        live = []
+        for part in self._parts():
+            if part not in self._contents:
+                names = Folder(self.spark, f"{self.path}/{part.name}").names()
+                if "_SUCCESS" not in names:
+                    continue
+                self._contents[part] = [int(m[1]) for m in map(_BUCKET_NAME.fullmatch, names) if m]
+            yield part
+
+    def _n_buckets(self) -> int:
+        stored = next(self._complete_parts(), None)
+        return stored.n_buckets if stored else STORE_BUCKETS.get(self.spark)
+
+    def _live_folders(self, buckets: Collection[int] | None = None) -> dict[int, list[_Part]]:
+        """For each of the buckets that has rows, its changes back to its last snapshot."""
+        live = defaultdict(list)
         for part in self._complete_parts():
-            live.append(part)
-            if part.is_snapshot:
-                break
+            for n in self._contents[part]:
+                if (buckets is None or n in buckets) and not (live[n] and live[n][-1].is_snapshot):
+                    live[n].append(part)
         return live
 
+    def _buckets_of(self, rows: DataFrame | None) -> set[int] | None:
+        if rows is None:
+            return None
+        fields = [column for column in StructType.fromDDL(self.schema) if column.name in rows.columns]
+        return {n for (n,) in rows.to(StructType(fields)).select(self.bucket()).distinct().collect()}
+
+    def _current(self, live: dict[int, list[_Part]], matching: DataFrame | None = None) -> DataFrame:
+        oldest = [(parts[-1], n) for n, parts in live.items()]
+        newer = [(part, n) for n, parts in live.items() for part in parts[:-1]]
+        if not self.keys or not newer:
+            return self._scan(oldest + newer, matching).drop("_version")
+        # The oldest parts are the bulk. While the later ones can be broadcast, it is not shuffled.
+        bulk, later = self._scan(oldest, matching).drop("_version"), self._scan(newer, matching)
+        values = [name for name in bulk.columns if name not in self.keys]
+        newest = later.groupBy(*self.keys).agg(*(F.max_by(v, "_version").alias(v) for v in values))
+        untouched = bulk.alias("old").join(later.alias("new"), self._same_key(), "anti")
+        return untouched.unionByName(newest)
+
     def _same_key(self) -> list[Column]:
         return [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
 
-    def _scan(self, parts: list[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: list[tuple[_Part, int]], matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version BIGINT")
-        rows = reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        rows = reader.parquet(*(f"{self.path}/{part.name}/bucket={n}" for part, n in folders))
         return rows if matching is None else _matching(rows, matching)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamped = rows.to(StructType.fromDDL(self.schema)).withColumn(
-            "_version", F.lit(version).cast("bigint")
-        )
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid4().hex}")
+        stamps = {"_version": F.lit(version).cast("bigint"), "bucket": self.bucket()}
+        stamped = rows.to(StructType.fromDDL(self.schema)).withColumns(stamps)
+        # Rebalancing gives few files per bucket, and still splits the bucket of a hot key.
+        laid_out = stamped.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        name = f"{version:012d}-{kind}-of-{self._n_buckets()}-{uuid4().hex}"
+        writer.partitionBy("bucket").parquet(f"{self.path}/{name}")
 
 
 def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:

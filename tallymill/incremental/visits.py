@@ -28,7 +28,10 @@ class DailyDomainCounts:
 
     def __init__(self, spark: SparkSession, store: str):
         day_and_domain = "visit_date DATE, domain STRING"
-        self.ledger = StoredTable(spark, f"{store}/ledger", f"id BIGINT, {day_and_domain}")
+        # Ids follow arrival, so an export touches few runs of them.
+        self.ledger = StoredTable(
+            spark, f"{store}/ledger", f"id BIGINT, {day_and_domain}", bucket_by="id div 1000000"
+        )
         self.counts = StoredTable(
             spark, f"{store}/counts", f"{day_and_domain}, n BIGINT", ["visit_date", "domain"]
         )
@@ -44,8 +47,7 @@ class DailyDomainCounts:
         fresh = dated_visits(visits)
         if version > 0:
             low, high = fresh.agg(F.min("id"), F.max("id")).first()
-            # Ids follow arrival, so this range spares the scan most of the ledger.
-            counted = self.ledger.read().where(F.col("id").between(low, high))
+            counted = self.ledger.read(near=fresh).where(F.col("id").between(low, high))
             fresh = fresh.join(counted, "id", "anti")
         domains = with_domain(urls).select(F.col("id").alias("url"), "domain")
         entries = lookup_join(fresh, domains, "url").select(

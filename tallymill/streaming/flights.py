@@ -17,20 +17,20 @@ def stream_flight_scoring(
     """Score held-out flights as they arrive, appending each prediction and its error once.
 
     The first run fits the schedule model on the training flights that are there and stores it.
-    Every later run scores with that same model.
+    Every later run scores with that same model. While there is nothing to train on, a run stores no
+    model and takes in no flights, so that a later one can score them all.
     """
     run = run.opened(spark, "flight_scoring")
     terms = StoredTable(spark, f"{run.store}/model", TERMS_SCHEMA)
     if terms.next_version() == 0:
-        terms.upsert(flight_model_coefficients(spark, data), version=0)
+        fitted = flight_model_coefficients(spark, data)
+        if fitted.isEmpty():
+            return spark.createDataFrame([], "flight_id BIGINT, label DOUBLE, prediction DOUBLE")
+        terms.upsert(fitted, version=0)
     model = LinearModel.from_terms(terms.read())
 
     flights = with_split(run.source(spark, data, "flights")).where("held_out")
-    scored = (
-        model.predict(usable_flights(flights))
-        .dropna(subset="prediction")
-        .select("flight_id", "label", "prediction")
-    )
+    scored = model.predict(usable_flights(flights)).select("flight_id", "label", "prediction")
     predictions = f"{run.store}/predictions"
     with_error = scored.withColumn("error", F.col("label") - F.col("prediction"))
     run.execute(with_error.writeStream.format("parquet").option("path", predictions))

@@ -4,18 +4,9 @@ Each batch is first merged into a stored table of current ratings. Only the movi
 ratings that changed are then worked out again.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.incremental.ratings import (
-    changed_movie_means,
-    changed_similarities,
-    merge_lines,
-    ratings_table,
-)
-from tallymill.incremental.stored_table import StoredTable
+from tallymill.incremental.ratings import MovieMeans, SimilarUsers, merge_lines
 from tallymill.operators.recommender.neighbors import MIN_COMMON
 from tallymill.sources.tables import Data
 from tallymill.streaming.run import CATCH_UP, StreamRun
@@ -26,9 +17,7 @@ def stream_movie_ratings(
 ) -> DataFrame:
     """Keep each movie's mean rating current while users add and change ratings."""
     run = run.opened(spark, "movie_ratings")
-    schema = "movie_id BIGINT, n BIGINT, mean_rating DOUBLE"
-    means = StoredTable(spark, f"{run.store}/movie_means", schema, ["movie_id"])
-    return _maintain(spark, data, run, means, changed_movie_means)
+    return _maintain(spark, data, run, MovieMeans(spark, run.store))
 
 
 def stream_user_similarity(
@@ -36,24 +25,16 @@ def stream_user_similarity(
 ) -> DataFrame:
     """Keep the table of similar user pairs current as ratings arrive or change."""
     run = run.opened(spark, "user_similarity", min_common=min_common)
-    schema = "user_a BIGINT, user_b BIGINT, similarity DOUBLE, n_common BIGINT"
-    pairs = StoredTable(spark, f"{run.store}/user_similarity", schema, ["user_a", "user_b"])
-    return _maintain(spark, data, run, pairs, partial(changed_similarities, min_common=min_common))
+    return _maintain(spark, data, run, SimilarUsers(spark, run.store, min_common))
 
 
 def _maintain(
-    spark: SparkSession,
-    data: Data,
-    run: StreamRun,
-    derived: StoredTable,
-    changed_rows: Callable[[StoredTable, int], DataFrame],
+    spark: SparkSession, data: Data, run: StreamRun, derived: MovieMeans | SimilarUsers
 ) -> DataFrame:
-    ratings = ratings_table(spark, run.store)
-
     def merge(lines: DataFrame, batch_id: int) -> None:
-        merge_lines(ratings, lines, batch_id)
-        if batch_id >= derived.next_version():
-            derived.upsert(changed_rows(ratings, batch_id), batch_id)
+        merge_lines(derived.ratings, lines, batch_id)
+        if batch_id >= derived.table.next_version():
+            derived.follow(batch_id)
 
     run.for_each_batch(run.source(spark, data, "rating_lines"), merge)
-    return derived.read()
+    return derived.table.read()

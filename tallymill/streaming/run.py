@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.incremental.stored_table import StoredTable
-from tallymill.scratch import scratch_path
+from tallymill.scratch import scratch_path, scratch_scope
 from tallymill.sources.tables import Data, read_stream
 
 
@@ -57,9 +57,15 @@ class StreamRun:
     def for_each_batch(self, stream: DataFrame, merge: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch to ``merge``, which should use the batch id as its table version.
 
-        A batch that is replayed after a crash has the same id, and so is stored only once.
+        A batch that is replayed after a crash has the same id, and so is stored only once. Its
+        scratch tables are removed when it ends.
         """
-        self.execute(stream.writeStream.outputMode("update").foreachBatch(merge))
+
+        def merge_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                merge(batch, batch_id)
+
+        self.execute(stream.writeStream.outputMode("update").foreachBatch(merge_and_tidy))
 
     def mirror(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Keep a stored table equal to a streaming aggregate, and return the table."""

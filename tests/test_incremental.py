@@ -1,5 +1,6 @@
 """Stored tables and the merges into them. The malformed rows are made up for the tests."""
 
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -7,13 +8,19 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tallymill.incremental.ratings import merge_rating_delivery, ratings_table
+from tallymill.incremental.ratings import (
+    MovieMeans,
+    SimilarUsers,
+    merge_lines,
+    merge_rating_delivery,
+    ratings_table,
+)
 from tallymill.incremental.stored_table import StoredTable
 from tallymill.incremental.visits import DailyDomainCounts, merge_history_export
-from tallymill.settings import SNAPSHOT_EVERY, configured
+from tallymill.settings import SNAPSHOT_EVERY, STORE_BUCKETS, configured
 from tallymill.sources.tables import read_table
 from tests.compare import tuples
-from tests.support import browser_time, frame, write_tables
+from tests.support import browser_time, frame, rating_lines, write_tables
 
 SCHEMA = "key STRING, n BIGINT"
 
@@ -49,21 +56,61 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
 def test_files_without_a_success_mark_do_not_count(spark, table):
     unfinished = frame(spark, [("a", 9, 0)], f"{SCHEMA}, _version BIGINT").write
     unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{table.path}/{0:012d}-changes-{'f' * 32}")
+    unfinished.parquet(f"{table.path}/{0:012d}-changes-of-16-{'f' * 32}/bucket=0")
     table.upsert(frame(spark, [("a", 1)], SCHEMA), 0)
     assert tuples(table.read()) == [("a", 1)]
 
 
 def test_snapshots_bound_what_a_read_touches(spark, table):
-    with configured(spark, {SNAPSHOT_EVERY.key: "2"}):
+    with configured(spark, {SNAPSHOT_EVERY.key: "2", STORE_BUCKETS.key: "1"}):
         for version in range(6):
             table.upsert(frame(spark, [("last", version), (f"v{version}", 0)], SCHEMA), version)
     assert dict(tuples(table.read())) == {"last": 5} | {f"v{version}": 0 for version in range(6)}
-    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders_read = {Path(file).parents[1].name for file in table.read().inputFiles()}
     assert len(folders_read) == 2
     assert table.superseded() and not folders_read & {Path(p).name for p in table.superseded()}
 
 
+def test_a_snapshot_rewrites_only_the_buckets_that_keep_changing(spark, table):
+    table.upsert(frame(spark, [(f"k{n}", 0) for n in range(200)], SCHEMA), 0)
+    with configured(spark, {SNAPSHOT_EVERY.key: "2", STORE_BUCKETS.key: "3"}):
+        for version in (1, 2, 3):
+            table.upsert_sums(frame(spark, [("k7", 1)], SCHEMA), "n", version)
+    assert len(list(Path(table.path).glob("*-snapshot-*/bucket=*"))) == 1
+    assert dict(tuples(table.read())) == {f"k{n}": 3 * (n == 7) for n in range(200)}
+    assert [Path(folder).name[11:20] for folder in table.superseded()] == ["2-changes", "1-changes"]
+
+
+def test_a_table_without_buckets_is_refused(table):
+    Path(table.path, f"{0:012d}-changes-{'f' * 32}").mkdir(parents=True)
+    with pytest.raises(ValueError, match="without buckets"):
+        table.read()
+
+
+def test_one_new_rating_reads_one_bucket_of_each_table(spark, tmp_path, monkeypatch):
+    derived = [MovieMeans(spark, str(tmp_path)), SimilarUsers(spark, str(tmp_path), min_common=1)]
+
+    def merge(lines: list[tuple], version: int) -> None:
+        merge_lines(derived[0].ratings, frame(spark, lines, "line_id BIGINT, line STRING"), version)
+        for one in derived:
+            one.follow(version)
+
+    merge(rating_lines({user: {0: 2, 1 + user: 3} for user in range(99)}), version=0)
+    buckets_read, scan = defaultdict(set), StoredTable._scan
+
+    def note_and_scan(table, folders, *rest):
+        buckets_read[Path(table.path).name] |= {bucket for _, bucket in folders}
+        return scan(table, folders, *rest)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_scan", note_and_scan)
+        merge([(1_000, "500,0,5")], version=1)
+    counts = {name: len(buckets) for name, buckets in buckets_read.items()}
+    assert counts == {"ratings": 1, "subtotals": 1, "ratings_by_movie": 1}
+    assert tuples(derived[0].table.changes(1)) == [(0, 100, 2.03)]
+    assert derived[1].table.changes(1).count() == 99
+
+
 @pytest.mark.parametrize("order", ["ab", "baba"])
 def test_rating_deliveries_may_come_in_any_order_and_twice(spark, tmp_path, order):
     deliveries = {

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymill.catalog import STREAM_JOBS
 from tallymill.incremental.stored_table import StoredTable
+from tallymill.scratch import checkpoint_root
 from tallymill.settings import SNAPSHOT_EVERY, configured
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import results_sql
@@ -20,7 +21,7 @@ from tallymill.streaming.run import StreamRun
 from tallymill.streaming.students import quarantine_table, stream_student_grades
 from tallymill.streaming.totals import stream_state_averages, stream_word_counts
 from tests.awkward import awkward_tables
-from tests.compare import assert_matches_sql, tuples
+from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.support import numbered
 
 SOURCES = {
@@ -92,6 +93,25 @@ def test_flight_scoring_restarts_with_the_same_model(spark, tables, tmp_path):
     assert repeated and all(predictions[f] == predictions[f + 1_000] for f in repeated)
 
 
+def test_flight_scoring_waits_for_something_to_train_on(spark, tables, tmp_path):
+    held_out = (1_000_003, "X-1", "03/01/20", "00:10", "03/01/20", "QAAA", "QBBB", "00:15")
+    data, run = tables(flights=[held_out]), StreamRun(str(tmp_path / "store"))
+    assert stream_flight_scoring(spark, data, run=run).isEmpty()
+    tables(flights=awkward_tables()["flights"])
+    resumed = tuples(stream_flight_scoring(spark, data, run=run))
+    assert held_out[0] in {flight for flight, *_ in resumed}
+    assert_same_rows(resumed, tuples(stream_flight_scoring(spark, data)))
+
+
+def test_scratch_tables_do_not_pile_up_over_many_batches(spark, tables, tmp_path):
+    for line_id in range(20):
+        data = tables(student_lines=[(line_id, f"{line_id % 3},Kim,001,3.6")])
+    before = set(Path(checkpoint_root(spark).removeprefix("file:")).glob("tallymill-*/*"))
+    run = StreamRun(str(tmp_path / "store"), files_per_batch=1)
+    assert stream_student_grades(spark, data, run=run).count() == 3
+    assert set(Path(checkpoint_root(spark).removeprefix("file:")).glob("tallymill-*/*")) == before
+
+
 def test_words_can_stream_from_text_files(spark, tmp_path):
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "store"))
     inbox.mkdir()
