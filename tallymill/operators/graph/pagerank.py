@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.graph.adjacency import Adjacency
 from tallymill.operators.graph.indexed import IndexedGraph
-from tallymill.operators.graph.property_graph import Graph
+from tallymill.operators.graph.property_graph import ENDS, Graph
+from tallymill.operators.joins import lookup_each, lookup_join
 from tallymill.scratch import materialize
 
 # The default probability that a walk restarts, and the default number of steps.
@@ -31,6 +32,18 @@ def pagerank(graph: Graph, reset: float = RESET, iterations: int = ITERATIONS) -
         return _scaled(indexed, _advance(transitions, start, iterations), F.avg("value"))
 
 
+def ranked_graph(graph: Graph, reset: float = RESET, iterations: int = ITERATIONS) -> Graph:
+    """The graph with all its attributes, a ``pagerank`` per vertex and a ``weight`` per edge.
+
+    An edge's weight is its share of its source's out-edges. Edges with an unknown end are left out.
+    """
+    ranks = materialize(pagerank(graph, reset, iterations), "ranks")
+    known = lookup_each(graph.edges, {end: ranks.select("id").toDF(end) for end in ENDS}, "semi")
+    known = materialize(known.select(*graph.edges.columns).drop("weight"), "edges")
+    weights = materialize(known.groupBy("src").agg(F.expr("1 / count(*) AS weight")), "weights")
+    return Graph(graph.vertices.drop("pagerank").join(ranks, "id"), lookup_join(known, weights, "src"))
+
+
 def personalized_pagerank(
     graph: Graph, source: Any = None, reset: float = RESET, iterations: int = ITERATIONS
 ) -> DataFrame:

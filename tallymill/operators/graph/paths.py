@@ -1,5 +1,6 @@
 """Breadth-first search."""
 
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,31 +9,31 @@ from pyspark.sql import functions as F
 from tallymill.operators.graph.adjacency import Adjacency
 from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import Graph
-from tallymill.scratch import materialize
+from tallymill.scratch import materialize, scratch_scope
 
-_HOPS_PER_CHECKPOINT = 8
+# The tables of this many hops are merged into one, which keeps the plans short.
+_HOPS_PER_TABLE = 8
 
 
 def hop_counts(graph: Graph, source: Any = None) -> DataFrame:
     """``(id, source, hops)``: the fewest edges from the source to each vertex, null if none lead.
 
-    The source defaults to the vertex with the most out-edges. Paths may have any length.
+    The source defaults to the vertex with the most out-edges. Paths may have any length. Only the
+    vertices that the last hop reached send, so every link is followed once.
     """
     indexed = IndexedGraph.of(graph)
     source, origin = indexed.find_source(source)
-    # A free self-link carries each reached vertex forward, so a step reads the state only once.
-    moves = indexed.links.select("src", "dst", F.lit(1).alias("cost")).union(
-        indexed.ids.select("vertex", "vertex", F.lit(0))
-    )
-    reached = indexed.ids.where(F.col("vertex") == origin).withColumn("hops", F.expr("0L"))
-    fewest_hops = F.expr("min(hops + cost) AS hops")
-    depth = deepest = 0
-    with Adjacency(moves) as adjacency:
-        while deepest == depth:
-            for _ in range(_HOPS_PER_CHECKPOINT):
-                reached = adjacency.step(reached, fewest_hops)
-            reached = materialize(reached, "reached")
-            depth += _HOPS_PER_CHECKPOINT
-            deepest = reached.agg(F.max("hops")).first()[0]
+    reached = frontier = indexed.ids.where(F.col("vertex") == origin).selectExpr("vertex", "0L hops")
+    links = indexed.links.select("src", "dst")
+    with scratch_scope(links.sparkSession) as scope, Adjacency(links) as adjacency:
+        for hop in count(1):
+            arrivals = adjacency.step(frontier, F.expr("min(hops) + 1 AS hops"))
+            frontier = materialize(arrivals.join(reached, "vertex", "anti"), "frontier")
+            if frontier.isEmpty():
+                break
+            reached = reached.union(frontier)
+            if hop % _HOPS_PER_TABLE == 0:
+                reached = materialize(reached, "reached")
+        reached = scope.keep(reached, "reached")
     source_id = F.lit(source).cast(graph.vertices.schema["id"].dataType)
     return indexed.by_id(reached).select("id", source_id.alias("source"), "hops")

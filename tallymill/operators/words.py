@@ -11,6 +11,7 @@ MIN_WORD_LENGTH = 6
 # The sketch's counts are off by at most 3.5 / capacity of all occurrences.
 _SKETCH_ERROR_FACTOR = 3.5
 _MAX_SKETCH_CAPACITY = 1_000_000
+_SKETCHES_PER_MERGE = 32
 
 
 def tokenize(lines: DataFrame, *keep: str) -> DataFrame:
@@ -76,13 +77,15 @@ def frequent_words(
             F.count("*").alias("n"),
         )
     )
-    # Grouped by a constant, so that a text without words gives no row instead of a void sketch.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
-        F.sum("n").alias("total"),
-    )
+    # Sketches merge in a tree. Each level is grouped, so a text without words gives no row.
+    while mergers > 1:
+        mergers = -(-mergers // _SKETCHES_PER_MERGE)
+        sketches = sketches.groupBy((F.col("merger") % mergers).alias("merger")).agg(
+            F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
+            F.sum("n").alias("n"),
+        )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {capacity})")), "total")
+        sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {capacity})")), "n")
         .toDF("word", "estimate", "total")
         .where(F.col("estimate") >= 0.75 * support * F.col("total"))
     )

@@ -9,6 +9,7 @@ from tallymill.operators.graph.degrees import count_sources, degree_histogram, v
 from tallymill.operators.graph.pagerank import ITERATIONS, RESET
 from tallymill.operators.graph.property_graph import Graph
 from tallymill.operators.ranking import top_k
+from tallymill.scratch import materialize
 from tallymill.sources.tables import Data, read_table
 
 # The edges that count as follows. Case and spaces matter.
@@ -20,12 +21,13 @@ def social_graph_report(
 ) -> DataFrame:
     """Report each person's in-degree and PageRank, and the graph's number of follow edges."""
     graph = social_graph(spark, data)
-    n_follow = graph.filter_edges(FOLLOWS).count_edges().scalar()
-    return (
-        vertex_degrees(graph)
-        .join(pagerank.pagerank(graph, reset, iterations), "id")
-        .select("id", "in_degree", "pagerank", n_follow.alias("n_follow"))
+    incoming = graph.edges.groupBy(F.col("dst").alias("id")).agg(
+        F.count("*").alias("in_degree"), F.count_if(F.expr(FOLLOWS)).alias("follows")
     )
+    incoming = materialize(incoming, "in-degrees")
+    n_follow = incoming.agg(F.zeroifnull(F.sum("follows"))).scalar().alias("n_follow")
+    ranks = pagerank.pagerank(graph, reset, iterations).join(incoming, "id", "left")
+    return ranks.select("id", F.zeroifnull("in_degree").alias("in_degree"), "pagerank", n_follow)
 
 
 def follow_pagerank_converged(

@@ -4,12 +4,17 @@ import numpy as np
 import pytest
 
 from tallymill.operators.graph.components import connected_components
-from tallymill.operators.graph.pagerank import converged_pagerank, pagerank, personalized_pagerank
+from tallymill.operators.graph.pagerank import (
+    converged_pagerank,
+    pagerank,
+    personalized_pagerank,
+    ranked_graph,
+)
 from tallymill.operators.graph.paths import hop_counts
 from tallymill.operators.graph.property_graph import Graph
 from tallymill.plans import social
-from tests.compare import run_sql, tuples
-from tests.support import frame
+from tests.compare import assert_same_rows, run_sql, tuples
+from tests.support import frame, written_rows
 
 
 def graph_of(spark, ids, edges) -> Graph:
@@ -94,6 +99,30 @@ def test_hops_follow_direction_to_any_depth(spark):
     assert dict(tuples(hops)) == beyond_shortcut | {"v0": 0, "v1": 1, "upstream": None}
 
 
+def test_only_newly_reached_vertices_send(spark):
+    ring = [(str(n), str((n + step) % 6)) for n in range(6) for step in (1, -1)]
+    with written_rows() as written:
+        hops = hop_counts(graph_of(spark, "012345", ring), source="0")
+    assert [row[2] for row in sorted(tuples(hops))] == [0, 1, 2, 3, 2, 1]
+    assert written["frontier"] == 2
+
+
+def test_the_report_counts_follows_and_in_edges_with_any_other_end(spark, tables):
+    edges = [("a", None, "follow"), ("ghost", "b", "follow"), ("a", "b", None)]
+    data = tables(people=[("a", None, None), ("b", None, None)], relationships=edges)
+    report = social.social_graph_report(spark, data, reset=0.5, iterations=1)
+    assert_same_rows(tuples(report), [("a", 0, 2 / 3, 2), ("b", 2, 4 / 3, 2)])
+
+
+def test_a_ranked_graph_keeps_the_attributes_of_vertices_and_edges(spark):
+    people = frame(spark, [("a", "Ana"), ("b", None), ("c", "Cy")], "id STRING, name STRING")
+    edges = [("a", "b", "x"), ("a", "b", "x"), ("a", "a", None), ("a", "ghost", "x")]
+    graph = Graph(people, frame(spark, edges, "src STRING, dst STRING, kind STRING"))
+    ranked = ranked_graph(graph, reset=0.5, iterations=1)
+    assert_same_rows(tuples(ranked.vertices), [("a", "Ana", 1.0), ("b", None, 1.25), ("c", "Cy", 0.75)])
+    assert_same_rows(tuples(ranked.edges), [(*edge, 1 / 3) for edge in edges[:3]])
+
+
 def test_edges_are_chosen_by_a_sql_predicate(spark, tables):
     data = tables(
         people=[("a", "Ana", 30), ("b", None, None)],

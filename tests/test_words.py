@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.words import frequent_words, long_words, tokenize
 from tallymill.plans import words, words_sql
+from tallymill.settings import SHUFFLE_PARTITIONS, configured
 from tests.compare import run_sql, tuples
 from tests.support import frame
 
@@ -61,12 +62,14 @@ def test_frequent_words_of_a_corpus(spark, sample_data):
     assert_within_sketch_bounds(result, counts, support=0.001)
 
 
-def test_frequent_words_when_the_vocabulary_overflows_the_sketch(spark):
+@pytest.mark.parametrize("mergers", ["1", "8", "40"])
+def test_frequent_words_when_the_vocabulary_overflows_the_sketch(spark, mergers):
     common = F.concat(F.lit("häufig"), F.col("id") % 90)
     line = F.when(F.col("id") % 3 == 0, common).otherwise(F.concat(F.lit("seldom"), "id"))
-    lines = spark.range(60_000, numPartitions=20).select(line.alias("line"))
+    lines = spark.range(60_000, numPartitions=40).select(line.alias("line"))
     counts = Counter(word for word, in tuples(lines))
-    assert_within_sketch_bounds(tuples(frequent_words(lines, 0.01)), counts, support=0.01)
+    with configured(spark, {SHUFFLE_PARTITIONS.key: mergers}):
+        assert_within_sketch_bounds(tuples(frequent_words(lines, 0.01)), counts, support=0.01)
 
 
 def test_a_support_finer_than_any_sketch_is_refused(spark):
