@@ -20,6 +20,7 @@ from tallymill.streaming.run import StreamRun
 
 # What an option means. It means the same in every job that has it.
 OPTION_HELP = {
+    "block_size": "raters of a movie that are compared with each other",
     "end": "first moment after the period, as an ISO date or time in UTC",
     "files_per_batch": "most files to take in at once",
     "first_day": "weekday on which weeks begin",
@@ -36,7 +37,6 @@ OPTION_HELP = {
     "penalty": "regularization of the factors",
     "predicate": "SQL condition on the edges",
     "quarantine": "new folder for the refused lines",
-    "recall": "share of the exact neighbours that must be found",
     "reset": "probability that a walk restarts",
     "source": "id of the person to start from",
     "sql": "query on the view",
@@ -50,6 +50,9 @@ OPTION_HELP = {
     "user": "id of the user",
 }
 
+# From Python these default to scratch folders, which would be gone when the command ends.
+_LASTING_FOLDERS = ("model_path", "quarantine", "store")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or print its result."""
@@ -92,7 +95,7 @@ def _add_input_and_output(command: ArgumentParser, job: Job) -> None:
         action="append",
         type=_table,
         metavar="NAME=PATH",
-        help="read one table from this path: Parquet, text, CSV or sqlite:PATH",
+        help="read one table from this path: Parquet, text or CSV",
     )
     if job is state_averages:
         command.add_argument(
@@ -109,7 +112,7 @@ def _add_option(command: ArgumentParser, name: str, annotation: Any, default: An
     about = OPTION_HELP.get(name, "")
     if kind is bool:
         command.add_argument(flag, action="store_true", help=about)
-    elif default is inspect.Parameter.empty:
+    elif default is inspect.Parameter.empty or name in _LASTING_FOLDERS:
         command.add_argument(flag, type=parse, required=True, help=about)
     else:
         about += "" if default is None else " (default: %(default)s)"

@@ -5,7 +5,7 @@ Every job takes its inputs as ``data``, which is one of
 * a folder that holds each table as ``<name>.parquet`` (a file or a folder of files), or
 * a mapping from table name to path. A path is read as Parquet if it or the files in it end in
   ``.parquet``, and otherwise as text: raw lines for the ``*_lines`` tables, CSV with a header row
-  for the others. With ``sqlite:`` in front, it names browser history files.
+  for the others.
 """
 
 from collections.abc import Mapping
@@ -15,14 +15,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.sources.browser_files import read_history_files
 from tallymill.sources.text import as_books, read_numbered_lines
 
 Data = str | PathLike | Mapping[str, str]
-_Format = Literal["parquet", "csv", "lines", "books", "sqlite"]
+_Format = Literal["parquet", "csv", "lines", "books"]
 
 _LINES = "line_id BIGINT, line STRING"
-_SQLITE = "sqlite:"
 
 SCHEMAS = {
     "book_lines": "line_id BIGINT, book_id BIGINT, line STRING",
@@ -55,13 +53,9 @@ def table_path(data: Data, name: str) -> str:
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """The named table, under its declared schema."""
     path = table_path(data, name)
-    match kind := _format(spark, path, name):
-        case "sqlite":
-            return read_history_files(spark, path.removeprefix(_SQLITE), name, SCHEMAS[name])
-        case "lines":
-            return read_numbered_lines(spark, path)
-        case _:
-            return _load(spark.read, path, name, kind)
+    if (kind := _format(spark, path, name)) == "lines":
+        return read_numbered_lines(spark, path)
+    return _load(spark.read, path, name, kind)
 
 
 def read_stream(spark: SparkSession, data: Data, name: str, files_per_batch: int) -> DataFrame:
@@ -80,13 +74,11 @@ def read_stream(spark: SparkSession, data: Data, name: str, files_per_batch: int
 def require_lasting_ids(spark: SparkSession, data: Data, name: str) -> None:
     """Refuse input that gets its ids while it is read. Streams and merges compare ids over time."""
     path = table_path(data, name)
-    if _format(spark, path, name) in ("sqlite", "lines"):
+    if _format(spark, path, name) == "lines":
         raise ValueError(f"{name} must be Parquet here: ids read from {path} hold for one run only")
 
 
 def _format(spark: SparkSession, path: str, name: str) -> _Format:
-    if path.startswith(_SQLITE):
-        return "sqlite"
     is_telling = path.endswith((".parquet", ".csv", ".txt"))
     files = [path] if is_telling else spark.read.text(path).inputFiles()
     if any(file.endswith(".parquet") for file in files):

@@ -24,6 +24,13 @@ def test_missing_or_unknown_input_is_a_usage_error(arguments):
     assert stop.value.code == 2
 
 
+@pytest.mark.parametrize("job", ["rejected_lines", "score_pending_flights", "stream_word_counts"])
+def test_a_lasting_output_needs_a_folder(capsys, job):
+    with pytest.raises(SystemExit):
+        main([job, "--data", "anywhere"])
+    assert "arguments are required" in capsys.readouterr().err
+
+
 def test_top_words_prints_each_word_with_its_count(capsys, tmp_path):
     (tmp_path / "book.txt").write_text("Banana banana cherry\n\nfig\n")
     main(["top_words", "--table", f"book_lines={tmp_path}/*.txt"])

@@ -3,8 +3,6 @@
 import gzip
 import math
 import re
-import sqlite3
-from contextlib import closing
 
 import pytest
 from hypothesis import given, settings
@@ -100,21 +98,6 @@ def test_a_parquet_folder_is_not_mistaken_for_text(spark, tmp_path):
     assert tuples(ingest.load_ratings(spark, {"rating_lines": folder})) == [(1, 1, 2, 3.0)]
 
 
-def test_browser_history_files_of_several_profiles(spark, tmp_path):
-    """Both made-up profiles call their only page 1, and one keeps a write-ahead log."""
-    for host, n_visits, journal in [("a", 12_000, "DELETE"), ("b", 2, "WAL")]:
-        (tmp_path / host).mkdir()
-        with closing(sqlite3.connect(tmp_path / host / "History")) as history, history:
-            history.execute(f"PRAGMA journal_mode = {journal}")
-            history.execute("CREATE TABLE urls (id INTEGER PRIMARY KEY, url, title, visit_count)")
-            history.execute("CREATE TABLE visits (id INTEGER PRIMARY KEY, url, visit_time)")
-            history.execute("INSERT INTO urls VALUES (1, ?, NULL, 0)", [f"https://{host}/"])
-            visits = [[browser_time("2020-03-15")]] * n_visits
-            history.executemany("INSERT INTO visits VALUES (NULL, 1, ?)", visits)
-    data = dict.fromkeys(["urls", "visits"], f"sqlite:{tmp_path}/*/History")
-    assert tuples(browsing.top_domains(spark, data)) == [(1, "a", 12_000), (2, "b", 2)]
-
-
 def test_unusable_inputs_are_refused(spark):
     with pytest.raises(ValueError, match="no path"):
         read_table(spark, {}, "urls")
