@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import run_offsets, values_of
+from tallymill.llm.arrays import opens_run, run_offsets, values_of
 from tallymill.llm.batches import map_texts, slices, whole_text
 from tallymill.llm.divide_skip import OverlapSearch
 from tallymill.llm.fingerprints import fingerprint, with_class
 from tallymill.llm.linking import link_groups
-from tallymill.llm.postings import Postings, reduce_postings
+from tallymill.llm.postings import PACKED, Postings, Shards, has_several_values, shards_for
 from tallymill.llm.thresholds import as_fraction
 from tallymill.llm.words import shingle_sets
 from tallymill.llm.workspace import growing, workspace
@@ -102,19 +102,17 @@ def _with_enough_shared(
     texts: DataFrame, rows: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
     """One ``place`` of each text that shares enough shingles with other texts to have a partner."""
-    unshared = reduce_postings(
-        texts.select("node", "text"),
-        rows.agg(F.sum("n_shingles")).first()[0] or 0,
-        post=partial(_post_shingles, width=width),
-        combine=_sole_owners,
-        reduce=_count_unshared,
-        schema="node BIGINT, n BIGINT",
-        # Keys that collide make a shingle look shared, which costs time and never a link.
-        key_type=np.uint32,
-    )
+    n_postings = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    # Keys that collide make a shingle look shared, which costs time and never a link.
+    by_shingle = shards_for(rows.sparkSession, n_postings, np.uint32)
+    by_owner = shards_for(rows.sparkSession, n_postings)
+    post = partial(_post_shingles, width=width)
+    postings = by_shingle.send(texts.select("node", "text"), post, _sole_owners)
+    counts = by_shingle.receive(postings, partial(_count_unshared, by_owner=by_owner), PACKED)
+    totals = by_owner.receive(counts, _add_up, "node BIGINT, n BIGINT")
+
     spare = (F.col("n_shingles") - _required("n_shingles", threshold)).alias("spare")
     owners = rows.where("n_shingles > 0").groupBy("node", spare).agg(F.min(_place()).alias("place"))
-    totals = unshared.groupBy("node").agg(F.sum("n").alias("n"))
     contenders = owners.join(growing(totals), "node", "left").where("nvl(n, 0) <= spare")
     return materialize(contenders.select("place"), "contenders")
 
@@ -127,15 +125,18 @@ def _post_shingles(batch: pa.RecordBatch, width: int) -> Iterator[Postings]:
 
 def _sole_owners(keys: np.ndarray, nodes: np.ndarray) -> Postings:
     """One posting per key, so that the commonest phrase weighs no more than a rare one."""
-    starts = run_offsets(keys)[:-1]
-    least, greatest = np.minimum.reduceat(nodes, starts), np.maximum.reduceat(nodes, starts)
-    return keys[starts], np.where(least == greatest, least, _SEVERAL)
+    opens = opens_run(keys)
+    return keys[opens], np.where(has_several_values(opens, nodes), _SEVERAL, nodes[opens])
 
 
-def _count_unshared(keys: np.ndarray, nodes: np.ndarray) -> pa.Table:
+def _count_unshared(keys: np.ndarray, nodes: np.ndarray, by_owner: Shards) -> pa.Table:
     _, owners = _sole_owners(keys, nodes)
-    owners, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
-    return pa.table({"node": owners, "n": counts})
+    return by_owner.pack(*np.unique(owners[owners != _SEVERAL].view(np.uint64), return_counts=True))
+
+
+def _add_up(owners: np.ndarray, counts: np.ndarray) -> pa.Table:
+    starts = run_offsets(owners)[:-1]
+    return pa.table({"node": owners[starts].view(np.int64), "n": np.add.reduceat(counts, starts)})
 
 
 def _fetch_sets(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:

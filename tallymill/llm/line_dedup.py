@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import opens_run, run_offsets, scramble
+from tallymill.llm.arrays import ranges, run_offsets, scramble
 from tallymill.llm.batches import slices, whole_text
 from tallymill.llm.fingerprints import fingerprint, with_class
 from tallymill.llm.linking import candidate_groups, link_groups
 from tallymill.llm.minhash import LineComparison, MinHasher
-from tallymill.llm.postings import Postings, reduce_postings
+from tallymill.llm.postings import Postings, shards_for
 from tallymill.llm.thresholds import as_fraction
 from tallymill.llm.workspace import workspace
 from tallymill.operators.joins import lookup_join
@@ -76,16 +76,10 @@ def _trimmed(line: Column) -> Column:
 
 def _shared_buckets(lines: DataFrame, n_lines: int, hasher: MinHasher) -> DataFrame:
     """``(bucket, node)`` for the band keys that different lines have in common."""
-    buckets = reduce_postings(
-        lines.select("node", "line"),
-        n_lines * hasher.bands,
-        post=partial(_post_bands, hasher=hasher),
-        combine=_add_envoys,
-        route=_route_around_crowds,
-        reduce=_keep_shared,
-        schema="bucket BIGINT, node BIGINT",
-    )
-    return materialize(buckets, "buckets")
+    shards = shards_for(lines.sparkSession, n_lines * hasher.bands)
+    post = partial(_post_bands, hasher=hasher)
+    packed = shards.send(lines.select("node", "line"), post, _route_around_crowds)
+    return materialize(shards.receive(packed, _keep_shared, "bucket LONG, node LONG"), "buckets")
 
 
 def _post_bands(batch: pa.RecordBatch, hasher: MinHasher) -> Iterator[Postings]:
@@ -99,25 +93,18 @@ def _post_bands(batch: pa.RecordBatch, hasher: MinHasher) -> Iterator[Postings]:
         yield keys.ravel(), np.repeat(part["node"].to_numpy(), hasher.bands)
 
 
-def _add_envoys(keys: np.ndarray, nodes: np.ndarray) -> Postings:
-    """Repeat the first posting of every key that the task has several of."""
-    runs = run_offsets(keys)
-    firsts = runs[:-1][np.diff(runs) > 1]
-    return np.insert(keys, firsts, keys[firsts]), np.insert(nodes, firsts, nodes[firsts])
-
-
-def _route_around_crowds(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Send one posting of each key to the key's own shard, and the rest to a salted one.
+def _route_around_crowds(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Send one posting of each key to the key's own shard, and a crowd of them to a salted one.
 
-    The rest keep each other company, so every shard can still tell which keys are shared, and a
-    key's own shard gets one posting per task however crowded the bucket is.
+    A crowd keeps itself company, so every shard can still tell which keys are shared, and a key's
+    own shard gets one posting per task however large the bucket is.
     """
     runs = run_offsets(keys)
-    salts = np.repeat(nodes[runs[:-1]], np.diff(runs)).view(np.uint64)
-    rest = np.flatnonzero(~opens_run(keys))
-    routes = keys.copy()
-    routes[rest] = scramble(keys[rest] ^ salts[rest])
-    return routes
+    firsts, sizes = runs[:-1], np.diff(runs)
+    crowds = ranges(firsts[sizes > 1], sizes[sizes > 1])
+    salts = np.repeat(nodes[firsts[sizes > 1]], sizes[sizes > 1]).view(np.uint64)
+    sent = np.append(firsts, crowds)
+    return keys[sent], nodes[sent], np.append(keys[firsts], scramble(keys[crowds] ^ salts))
 
 
 def _keep_shared(keys: np.ndarray, nodes: np.ndarray) -> pa.Table:

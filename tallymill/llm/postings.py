@@ -1,4 +1,4 @@
-"""Grouping very many ``(key, node)`` postings by key.
+"""Grouping very many ``(key, value)`` postings by key.
 
 A corpus has hundreds of postings per document, and most keys occur once. As rows they would cost
 far more to shuffle than the text they came from. Here each task sorts its postings into shards by
@@ -7,57 +7,99 @@ postings, so a shard always fits in memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.llm.arrays import bytes_of, run_offsets, to_strings
+from tallymill.llm.arrays import bytes_of, opens_run, run_offsets, to_strings
 from tallymill.settings import SHUFFLE_PARTITIONS, Setting
 
 # Postings that are packed, or grouped, at a time.
 SHARD_POSTINGS = Setting("spark.tallymill.llm.shardPostings", 1_000_000)
 
-# Unsigned 64-bit hashes, and the signed 64-bit node of each.
+PACKED = "shard INT, keys BINARY, values BINARY, repeats BINARY"
+
+# Unsigned 64-bit hashes, and a signed 64-bit value for each.
 Postings = tuple[np.ndarray, np.ndarray]
 
 
-def reduce_postings(
-    rows: DataFrame,
-    n_postings: int,
-    post: Callable[[pa.RecordBatch], Iterable[Postings]],
-    combine: Callable[[np.ndarray, np.ndarray], Postings],
-    reduce: Callable[[np.ndarray, np.ndarray], pa.Table],
-    schema: str,
-    key_type: type = np.uint64,
-    route: Callable[[np.ndarray, np.ndarray], np.ndarray] = lambda keys, nodes: keys,
-) -> DataFrame:
-    """Reduce the postings of ``rows``, of which there are about ``n_postings``, shard by shard.
-
-    ``post`` lists the postings of a batch. ``combine`` shrinks what a task has gathered before it
-    is sent, which is where a hot key must be dealt with. ``reduce`` turns one shard into rows of
-    ``schema``. Both get their postings sorted by key. The upper half of ``route``'s hash picks a
-    posting's shard, and only the lower bits that fit ``key_type`` travel.
-    """
-    spark = rows.sparkSession
-    capacity = SHARD_POSTINGS.get(spark)
-    n_shards = max(n_postings // capacity + 1, 2 * SHUFFLE_PARTITIONS.get(spark))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gather((part for batch in batches for part in post(batch)), capacity):
-            keys, nodes = combine(*_by_key(*gathered))
-            shards = (route(keys, nodes) >> np.uint64(32)) % np.uint64(n_shards)
-            yield _pack(shards.astype(np.int32), keys.astype(key_type), nodes)
-
-    def unpack(shard: pa.Table) -> pa.Table:
-        keys, nodes, repeats = (
-            bytes_of(shard[name].combine_chunks())[0].view(kind)
-            for name, kind in (("keys", key_type), ("nodes", np.int64), ("repeats", np.int32))
+@dataclass(frozen=True)
+class Shards:
+    """The upper half of a key picks its shard; only the lower bits that fit ``key_type`` travel."""
+
+    count: int
+    capacity: int
+    key_type: type
+
+    def send(
+        self,
+        rows: DataFrame,
+        post: Callable[[pa.RecordBatch], Iterable[Postings]],
+        combine: Callable[[np.ndarray, np.ndarray], tuple],
+    ) -> DataFrame:
+        """The packed postings that ``post`` lists for each batch of ``rows``.
+
+        ``combine`` gets what a task has gathered, sorted by key, and gives the arguments of
+        ``pack``. That is where a hot key must be dealt with.
+        """
+
+        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part for batch in batches for part in post(batch))
+            for gathered in _gather(parts, self.capacity):
+                yield from self.pack(*combine(*_by_key(*gathered))).to_batches()
+
+        return rows.mapInArrow(pack_all, PACKED)
+
+    def receive(
+        self, packed: DataFrame, reduce: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """The rows that ``reduce`` makes of each shard's postings, which it gets sorted by key."""
+
+        def unpack(shard: pa.Table) -> pa.Table:
+            keys, values, repeats = (
+                bytes_of(shard[name].combine_chunks())[0].view(kind)
+                for name, kind in (("keys", self.key_type), ("values", "i8"), ("repeats", "i4"))
+            )
+            return reduce(*_by_key(keys, np.repeat(values, repeats)))
+
+        return packed.groupBy("shard").applyInArrow(unpack, schema)
+
+    def pack(
+        self, keys: np.ndarray, values: np.ndarray, routes: np.ndarray | None = None
+    ) -> pa.Table:
+        """One row per shard, in which a value is named once. ``routes`` may stand in for keys."""
+        shards = ((keys if routes is None else routes) >> 32).view(np.int64) % self.count
+        order = np.argsort((shards << 32) | (values & 0xFFFFFFFF))
+        shards, keys, values = shards[order], keys.astype(self.key_type)[order], values[order]
+        parts = run_offsets(shards)
+        is_bound = np.zeros(len(values) + 1, bool)
+        is_bound[parts] = is_bound[run_offsets(values)] = True
+        runs = np.flatnonzero(is_bound)
+        runs_before = np.searchsorted(runs, parts)
+        return pa.table(
+            {
+                "shard": shards[parts[:-1]].astype(np.int32),
+                "keys": _binary(keys, parts),
+                "values": _binary(values[runs[:-1]], runs_before),
+                "repeats": _binary(np.diff(runs).astype(np.int32), runs_before),
+            }
         )
-        return reduce(*_by_key(keys, np.repeat(nodes, repeats)))
 
-    packed = rows.mapInArrow(pack, "shard INT, keys BINARY, nodes BINARY, repeats BINARY")
-    return packed.groupBy("shard").applyInArrow(unpack, schema)
+
+def shards_for(spark: SparkSession, n_postings: int, key_type: type = np.uint64) -> Shards:
+    """Enough shards for this many postings, and to keep all tasks of a shuffle busy."""
+    capacity = SHARD_POSTINGS.get(spark)
+    count = max(n_postings // capacity + 1, 2 * SHUFFLE_PARTITIONS.get(spark))
+    return Shards(count, capacity, key_type)
+
+
+def has_several_values(opens_key: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each key of sorted postings, given which postings open one, whether its values differ."""
+    is_mixed = np.zeros(np.count_nonzero(opens_key), bool)
+    is_mixed[np.cumsum(opens_key)[opens_run(values) & ~opens_key] - 1] = True
+    return is_mixed
 
 
 def _gather(parts: Iterable[Postings], capacity: int) -> Iterator[Postings]:
@@ -72,29 +114,10 @@ def _gather(parts: Iterable[Postings], capacity: int) -> Iterator[Postings]:
         yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
 
 
-def _by_key(keys: np.ndarray, nodes: np.ndarray) -> Postings:
+def _by_key(keys: np.ndarray, values: np.ndarray) -> Postings:
     order = np.argsort(keys)
-    return keys[order], nodes[order]
-
-
-def _pack(shards: np.ndarray, keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    """One row per shard. A node's postings lie together, so that it is named only once."""
-    order = np.argsort((shards.astype(np.int64) << 32) | (nodes & 0xFFFFFFFF))
-    shards, keys, nodes = shards[order], keys[order], nodes[order]
-    parts = run_offsets(shards)
-    is_bound = np.zeros(len(nodes) + 1, bool)
-    is_bound[parts] = is_bound[run_offsets(nodes)] = True
-    runs = np.flatnonzero(is_bound)
-    runs_before = np.searchsorted(runs, parts)
-
-    def binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        return to_strings(values, offsets * values.itemsize, pa.binary())
-
-    return pa.record_batch(
-        {
-            "shard": shards[parts[:-1]],
-            "keys": binary(keys, parts),
-            "nodes": binary(nodes[runs[:-1]], runs_before),
-            "repeats": binary(np.diff(runs).astype(np.int32), runs_before),
-        }
-    )
+    return keys[order], values[order]
+
+
+def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return to_strings(values, offsets * values.itemsize, pa.binary())
