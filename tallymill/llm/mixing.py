@@ -38,9 +38,9 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def repeating_weights(pattern: Sequence[float]) -> Weighting:
     """The pattern over and over, along the sources in code point order with null last."""
-    weight = F.get(array_literal(list(pattern), "DOUBLE"), F.expr(f"int((rank - 1) % {len(pattern)})"))
 
     def weigh(sources: DataFrame) -> DataFrame:
+        weight = array_literal(list(pattern), "DOUBLE")[(F.col("rank") - 1) % len(pattern)]
         ranked = global_rank(sources, F.asc_nulls_last("source"))
         return ranked.withColumn("weight", weight).drop("rank")
 

@@ -1,10 +1,9 @@
 """Sparse logistic regression with counterfactual logit pairing, by coordinate descent.
 
 The objective is the log loss of the labelled rows, plus ``pairing`` times half the squared change
-of the logit from each row to its counterfactuals, as in Garg et al., "Counterfactual Fairness in Text
-Classification through Robustness", 2019. Each weight w also costs ``sparsity * log(1 + w)``, which
-favours a few strong features over many weak ones. Weights cannot be negative, so harmless words
-never dilute harmful ones.
+of the logit from each row to its counterfactuals (Garg et al., "Counterfactual Fairness in Text
+Classification through Robustness", 2019), plus an elastic-net penalty on the weights. They
+cannot be negative, so harmless words never dilute harmful ones.
 """
 
 from dataclasses import dataclass
@@ -16,8 +15,10 @@ from tallymill.llm.arrays import offsets_of
 _MAX_SWEEPS = 500
 _NEWCOMERS_PER_SWEEP = 16
 _TOLERANCE = 2e-3
-# Keeps every curvature above zero, and the bias finite if all labels are equal.
-_RIDGE = 1e-3
+# The penalties on the sum of the weights, and on half the sum of their squares.
+_LASSO, _RIDGE = 0.01, 0.02
+# Keeps the bias finite if all labels are equal.
+_BIAS_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -55,11 +56,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_paired_logistic(
-    features: SparseColumns,
-    targets: np.ndarray,
-    changes: SparseColumns,
-    pairing: float,
-    sparsity: float,
+    features: SparseColumns, targets: np.ndarray, changes: SparseColumns, pairing: float
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias. A row of ``changes`` is a counterfactual minus its original."""
     weights = np.zeros(len(features.offsets) - 1)
@@ -71,7 +68,7 @@ def fit_paired_logistic(
         (rows, values), (pairs, differences) = features.column(number), changes.column(number)
         scores = sigmoid(logits[rows])
         slope = values @ (scores - targets[rows]) + pairing * (differences @ gaps[pairs])
-        slope += sparsity / (1 + weights[number])
+        slope += _LASSO + _RIDGE * weights[number]
         curvature = values**2 @ (scores * (1 - scores)) + pairing * (differences @ differences)
         step = max(np.clip(-slope / (curvature + _RIDGE), -1, 1), -weights[number])
         weights[number] += step
@@ -80,15 +77,15 @@ def fit_paired_logistic(
         return abs(step)
 
     for _ in range(_MAX_SWEEPS):
-        slopes = features.weighted_sums(sigmoid(logits) - targets) + sparsity
+        slopes = features.weighted_sums(sigmoid(logits) - targets) + _LASSO
         slopes += pairing * changes.weighted_sums(gaps)
         wanting = np.flatnonzero((weights == 0) & (slopes < 0))
         newcomers = wanting[np.argsort(slopes[wanting], kind="stable")[:_NEWCOMERS_PER_SWEEP]]
         largest = max(map(improve, [*np.flatnonzero(weights), *newcomers]), default=0)
 
         scores = sigmoid(logits)
-        slope, curvature = (scores - targets).sum() + _RIDGE * bias, scores @ (1 - scores) + _RIDGE
-        step = float(np.clip(-slope / curvature, -1, 1))
+        slope = (scores - targets).sum() + _BIAS_RIDGE * bias
+        step = float(np.clip(-slope / (scores @ (1 - scores) + _BIAS_RIDGE), -1, 1))
         bias += step
         logits += step
         if max(largest, abs(step)) < _TOLERANCE:

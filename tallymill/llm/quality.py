@@ -50,7 +50,7 @@ def train_quality(
     with workspace(docs.sparkSession):
         voted = materialize(docs.select(*text_keys(), votes.alias("votes")).distinct(), "votes")
         labels = LabelModel.fit(*_count_patterns(voted, len(labellers)))
-        target = map_slices(lambda rows: labels.posterior(to_matrix(rows)), "DOUBLE", F.col("votes"))
+        target = map_slices(lambda row: labels.posterior(to_matrix(row)), "DOUBLE", F.col("votes"))
         sample = sample_texts(docs, voted.withColumn("target", target), max_rows, max_bytes)
         features = map_texts(hashed_features, "buckets ARRAY<INT>, shares ARRAY<FLOAT>")
         rows = sample.select("draw", "target", features.alias("features")).toArrow().sort_by("draw")

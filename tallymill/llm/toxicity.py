@@ -31,8 +31,10 @@ from tallymill.scratch import materialize
 THRESHOLD = 0.7
 
 _SWAPS_PER_TEXT = 8
-# By how many standard errors a feature must lean towards toxic texts to be offered to the model.
-_LEAST_EVIDENCE = 3.0
+# To be offered to the model, a feature must lean towards toxic texts by so many standard errors,
+# and this share of its texts must be toxic.
+_LEAST_EVIDENCE = 4.5
+_LEAST_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,6 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     pairing: float = 5.0,
-    sparsity: float = 0.2,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = 50_000,
     max_bytes: int = 128 << 20,
@@ -75,10 +76,12 @@ def train_toxicity(
         describe = partial(_describe, vocabulary=vocabulary, swapper=swapper)
         row = map_texts(describe, "present ARRAY<INT>, changes ARRAY<ARRAY<INT>>").alias("row")
         rows = sample.select("draw", "target", row).select("draw", "target", "row.*").toArrow()
-    return _fit(rows.sort_by("draw"), vocabulary.to_pylist(), pairing, sparsity)
+    return _fit(rows.sort_by("draw"), vocabulary.to_pylist(), pairing)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``docs`` with a ``score`` of each whole ``text``, and ``predicted`` as 0 or 1.
 
     Nothing but the text enters a score, and a null text counts as empty. The two columns replace
@@ -101,8 +104,9 @@ def _suspicious_features(sample: DataFrame, limit: int) -> list[str]:
     feature = F.explode(map_texts(list_features, "ARRAY<STRING>")).alias("feature")
     surplus = F.sum("target") - rate * F.count("*")
     evidence = F.round(surplus / F.sqrt(F.count("*") * rate * (1 - rate)), 6).alias("evidence")
-    features = sample.select("target", feature).groupBy("feature").agg(evidence)
-    clear = features.where(F.col("evidence") >= _LEAST_EVIDENCE)
+    features = sample.select("target", feature).groupBy("feature")
+    features = features.agg(evidence, F.avg("target").alias("share"))
+    clear = features.where(f"evidence >= {_LEAST_EVIDENCE} AND share >= {_LEAST_SHARE}")
     return [row.feature for row in clear.orderBy(F.desc("evidence"), "feature").take(limit)]
 
 
@@ -120,7 +124,7 @@ def _describe(texts: pa.Array, vocabulary: pa.Array, swapper: IdentitySwapper) -
     return to_struct(present=present, changes=pa.array(changes, pa.list_(present.type)))
 
 
-def _fit(rows: pa.Table, vocabulary: list[str], pairing: float, sparsity: float) -> ToxicityModel:
+def _fit(rows: pa.Table, vocabulary: list[str], pairing: float) -> ToxicityModel:
     def matrix(lists: pa.Array) -> SparseColumns:
         numbers, offsets = values_of(lists)
         columns, signs = np.maximum(numbers, ~numbers), np.where(numbers < 0, -1.0, 1.0)
@@ -131,6 +135,5 @@ def _fit(rows: pa.Table, vocabulary: list[str], pairing: float, sparsity: float)
         targets=rows["target"].to_numpy(),
         changes=matrix(rows["changes"].combine_chunks().flatten()),
         pairing=pairing / _SWAPS_PER_TEXT,
-        sparsity=sparsity,
     )
     return ToxicityModel({vocabulary[n]: float(weights[n]) for n in np.flatnonzero(weights)}, bias)

@@ -29,7 +29,7 @@ def find_features(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
 
 
 def _words_and_features(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """Runs of letters, marks and digits in lower case; then each kind of feature for all of them."""
+    """Lower-case runs of letters, marks and digits, and each kind of feature for all of them."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")
     data, offsets = bytes_of(spaced)
     words = Words.of(to_strings(_ASCII_SIGNS_TO_SPACES[data], offsets))
