@@ -36,6 +36,11 @@ def utc_text(micros: Column) -> Column:
     return F.when(micros.between(0, _END_OF_9999), moment.cast("string"))
 
 
+def unix_seconds(micros: Column) -> Column:
+    """The whole seconds from 1970 to a plausible time."""
+    return _whole(micros - _UNIX_EPOCH, _SECOND)
+
+
 def utc_hour(micros: Column) -> Column:
     """The first instant of a plausible time's UTC clock hour."""
     return F.timestamp_micros(_whole(micros - _UNIX_EPOCH, _HOUR) * _HOUR)

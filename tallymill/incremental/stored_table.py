@@ -85,7 +85,7 @@ class StoredTable:
         self._write(rows, version, "changes")
         most = SNAPSHOT_EVERY.get(self.spark)
         if due := {n: parts for n, parts in self._live_folders().items() if len(parts) > most}:
-            self._write(self._current(due), version, "snapshot")
+            self._write(self._current(due, matching=None), version, "snapshot")
 
     def upsert_newer(self, rows: DataFrame, order: str, version: int) -> None:
         """Upsert the rows whose key is new or whose ``order`` column beats the stored one."""
@@ -144,10 +144,11 @@ class StoredTable:
     def _buckets_of(self, rows: DataFrame | None) -> set[int] | None:
         if rows is None:
             return None
-        fields = [column for column in StructType.fromDDL(self.schema) if column.name in rows.columns]
-        return {n for (n,) in rows.to(StructType(fields)).select(self.bucket()).distinct().collect()}
+        # A hash depends on the type, so the keys are first given their stored types.
+        types = [one for one in StructType.fromDDL(self.schema) if one.name in rows.columns]
+        return {n for (n,) in rows.to(StructType(types)).select(self.bucket()).distinct().collect()}
 
-    def _current(self, live: dict[int, list[_Part]], matching: DataFrame | None = None) -> DataFrame:
+    def _current(self, live: dict[int, list[_Part]], matching: DataFrame | None) -> DataFrame:
         oldest = [(parts[-1], n) for n, parts in live.items()]
         newer = [(part, n) for n, parts in live.items() for part in parts[:-1]]
         if not self.keys or not newer:
@@ -162,7 +163,9 @@ class StoredTable:
     def _same_key(self) -> list[Column]:
         return [F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in self.keys]
 
-    def _scan(self, folders: list[tuple[_Part, int]], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, folders: list[tuple[_Part, int]], matching: DataFrame | None = None
+    ) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version BIGINT")
         rows = reader.parquet(*(f"{self.path}/{part.name}/bucket={n}" for part, n in folders))
         return rows if matching is None else _matching(rows, matching)

@@ -41,7 +41,8 @@ def ranked_graph(graph: Graph, reset: float = RESET, iterations: int = ITERATION
     known = lookup_each(graph.edges, {end: ranks.select("id").toDF(end) for end in ENDS}, "semi")
     known = materialize(known.select(*graph.edges.columns).drop("weight"), "edges")
     weights = materialize(known.groupBy("src").agg(F.expr("1 / count(*) AS weight")), "weights")
-    return Graph(graph.vertices.drop("pagerank").join(ranks, "id"), lookup_join(known, weights, "src"))
+    vertices = graph.vertices.drop("pagerank").join(ranks, "id")
+    return Graph(vertices, lookup_join(known, weights, "src"))
 
 
 def personalized_pagerank(

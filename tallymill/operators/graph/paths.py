@@ -23,7 +23,8 @@ def hop_counts(graph: Graph, source: Any = None) -> DataFrame:
     """
     indexed = IndexedGraph.of(graph)
     source, origin = indexed.find_source(source)
-    reached = frontier = indexed.ids.where(F.col("vertex") == origin).selectExpr("vertex", "0L hops")
+    start = indexed.ids.where(F.col("vertex") == origin)
+    reached = frontier = start.selectExpr("vertex", "0L AS hops")
     links = indexed.links.select("src", "dst")
     with scratch_scope(links.sparkSession) as scope, Adjacency(links) as adjacency:
         for hop in count(1):

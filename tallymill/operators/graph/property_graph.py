@@ -30,6 +30,14 @@ class Graph:
         """The graph with only the edges that satisfy a SQL predicate."""
         return Graph(self.vertices, self.edges.where(predicate))
 
+    def saved(self, folder: str) -> "Graph":
+        """Write the new tables ``vertices`` and ``edges`` below a folder, and read them back."""
+        tables = {"vertices": self.vertices, "edges": self.edges}
+        for name, table in tables.items():
+            table.write.parquet(f"{folder}/{name}")
+        reader = self.edges.sparkSession.read
+        return Graph(*(reader.parquet(f"{folder}/{name}") for name in tables))
+
     def count_edges(self) -> DataFrame:
         """One row with the number ``n`` of edges."""
         return self.edges.agg(F.count("*").alias("n"))
@@ -38,13 +46,13 @@ class Graph:
         """The distinct vertex ids."""
         return self.vertices.select("id").dropna().distinct()
 
-    def edges_with(self, attribute: str) -> DataFrame:
+    def edges_with(self, *attributes: str) -> DataFrame:
         """Every edge with ``src_<attribute>`` and ``dst_<attribute>``, null for an unknown end.
 
         Vertex ids should be unique: an edge is repeated for each vertex row that matches it.
         """
-        values = self.vertices.select("id", attribute)
-        by_end = {end: values.toDF(end, f"{end}_{attribute}") for end in ENDS}
+        values = self.vertices.select("id", *attributes)
+        by_end = {end: values.toDF(end, *(f"{end}_{name}" for name in attributes)) for end in ENDS}
         return lookup_each(self.edges, by_end, "left")
 
 

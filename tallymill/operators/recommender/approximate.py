@@ -67,9 +67,9 @@ def candidate_pairs(matrix: SparseMatrix, min_common: int, block_size: int) -> D
         .selectExpr("block", "members", "posexplode(members) AS (index, a)")
         .selectExpr("block", "a", "explode(slice(members, index + 2, size(members))) AS b")
     )
-    most_shared = F.expr("count_if(block < 0) + max(least(a.n_popular, b.n_popular)) AS most_shared")
-    pairs = met.groupBy("a.row", F.col("b.row").alias("other")).agg(most_shared)
-    return pairs.where(F.col("most_shared") >= min_common).select("row", "other")
+    most_shared = F.expr("count_if(block < 0) + max(least(a.n_popular, b.n_popular))")
+    pairs = met.groupBy("a.row", F.col("b.row").alias("other")).agg(most_shared.alias("most"))
+    return pairs.where(F.col("most") >= min_common).select("row", "other")
 
 
 def _similar_pairs(matrix: SparseMatrix, min_common: int, block_size: int) -> DataFrame:

@@ -31,11 +31,10 @@ def _with_long_rows(pairs: DataFrame, matrix: SparseMatrix) -> DataFrame:
     counts = {end: matrix.row_lengths.cut.toDF(end, f"{end}_chunks") for end in ("row", "other")}
     is_shorter = "nvl(row_chunks, 1) <= nvl(other_chunks, 1)"
     sided = lookup_each(pairs, counts, "left").where("nvl(row_chunks, other_chunks) IS NOT NULL")
-    sided = sided.selectExpr(
-        *pairs.columns, f"IF({is_shorter}, row, other) shorter", f"IF({is_shorter}, other, row) longer"
-    )
+    ends = f"IF({is_shorter}, row, other) AS shorter", f"IF({is_shorter}, other, row) AS longer"
+    sided = materialize(sided.selectExpr(*pairs.columns, *ends), "long-pairs")
     cells = matrix.cells.select("row", "col", "value")
-    asked = lookup_join(materialize(sided, "long-pairs"), cells.toDF("shorter", "col", "x"), "shorter")
+    asked = lookup_join(sided, cells.toDF("shorter", "col", "x"), "shorter")
     found = lookup_join(asked, cells.toDF("longer", "col", "y"), ["longer", "col"])
     values = "IF(shorter = row, x, y) AS value", "IF(shorter = row, y, x) AS other_value"
     return found.selectExpr(*pairs.columns, *values)

@@ -55,7 +55,7 @@ def _classify(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _overlaps(matrix: SparseMatrix) -> DataFrame:
-    """``(n_common, a, b)`` per overlapping pair, where all cells of one row hold ``a``, or ``b``."""
+    """``(n_common, a, b)`` per overlapping pair; ``a`` and ``b`` are the values of its rows."""
     measures = "count(*) AS n_common", "max(value) AS a", "max(other_value) AS b"
     return co_ratings(matrix).groupBy("row", "other").agg(*map(F.expr, measures))
 

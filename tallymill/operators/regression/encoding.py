@@ -4,6 +4,7 @@ The vocabulary is a table and is joined, so it may be of any size. ``StringIndex
 it in one process, and has no place for null as a value.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -47,13 +48,13 @@ class FeatureEncoder:
         ranked = global_rank(counts, "block", F.desc("count"), F.asc_nulls_last("value"))
         position = (F.col("rank") + (len(numeric) - 1)).cast("int").alias("position")
         vocabulary = ranked.select("block", "value", position)
-        sizes = dict(vocabulary.groupBy("block").count().collect())
-        starts = accumulate((sizes.get(n, 0) for n in range(len(categorical))), initial=len(numeric))
+        sizes = Counter(dict(vocabulary.groupBy("block").count().collect()))
+        starts = accumulate((sizes[n] for n in range(len(categorical))), initial=len(numeric))
         return cls(numeric, categorical, vocabulary, [range(*ends) for ends in pairwise(starts)])
 
     def with_vectors(self, df: DataFrame) -> DataFrame:
         """Add ``features``, a sparse vector that any ``pyspark.ml`` estimator accepts."""
-        known = "filter(arrays_zip(positions, feature_values), entry -> entry.positions IS NOT NULL)"
+        known = "filter(arrays_zip(positions, feature_values), entry -> entry.positions >= 0)"
         stored = f"""struct(0Y AS type, {self.n_features} AS size,
                             {known}.positions AS indices, {known}.feature_values AS values)"""
         # Spark has no function that builds a sparse vector, but it can read one's stored form.

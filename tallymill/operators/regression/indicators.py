@@ -39,8 +39,8 @@ class IndicatorModel:
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add a ``prediction``. A value that was not seen in training has no effect."""
         entries = range(len(self.slopes), len(self.slopes) + len(self.encoder.categorical))
-        keyed = encoded.withColumns({f"_position{i}": F.col("positions")[i] for i in entries})
-        lookups = {f"_position{i}": self.weights.toDF(f"_position{i}", f"_term{i}") for i in entries}
+        keyed = encoded.withColumns({f"_key{i}": F.col("positions")[i] for i in entries})
+        lookups = {f"_key{i}": self.weights.toDF(f"_key{i}", f"_term{i}") for i in entries}
         terms = [F.col("feature_values")[i] * slope for i, slope in enumerate(self.slopes)]
         terms += [F.zeroifnull(f"_term{i}") for i in entries]
         prediction = sum(terms, F.lit(self.intercept)).alias("prediction")
@@ -67,7 +67,7 @@ def fit_with_indicators(train: DataFrame, encoder: FeatureEncoder, label: str) -
     cells = materialize(_sum_cells(train, columns, centre, absorbed, width), "regression-cells")
     solution, means = _solve_within_groups(cells, dense, centre, width)
     level = means[-1] - solution @ means[:-1]
-    weights = materialize(_indicator_weights(cells, solution, level, n_numeric, absorbed), "weights")
+    weights = _indicator_weights(cells, solution, level, n_numeric, absorbed)
     intercept = level + centre[-1] - solution[:n_numeric] @ centre[:-1]
     return IndicatorModel(encoder, float(intercept), solution[:n_numeric].tolist(), weights)
 
@@ -140,11 +140,11 @@ def _outer_products(cells: DataFrame, width: int) -> np.ndarray:
 def _indicator_weights(
     cells: DataFrame, solution: np.ndarray, level: float, n_numeric: int, absorbed: range
 ) -> DataFrame:
-    """The solved weights, and for each absorbed value how far its mean residual is off the level."""
+    """The solved weights, and for each absorbed value its mean residual less the level."""
     factors = array_literal([*(-solution).tolist(), 1.0], "DOUBLE")
     residual = F.aggregate("sums", F.lit(0.0), lambda total, sum_: total + factors[sum_.i] * sum_.x)
     own = cells.dropna(subset="group").groupBy("group").agg(F.sum(residual) / F.sum("n") - level)
     listed = F.posexplode(array_literal(solution.tolist(), "DOUBLE")).alias("i", "weight")
     solved = cells.sparkSession.range(1, numPartitions=1).select(listed).where(f"i >= {n_numeric}")
     position = f"IF(i < {absorbed.start}, i, i + {len(absorbed)}) AS position"
-    return solved.selectExpr(position, "weight").union(own)
+    return materialize(solved.selectExpr(position, "weight").union(own), "weights")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.browser_time import utc_week
-from tallymill.operators import browsing
+from tallymill.operators import browsing, sessions
 from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.sources.tables import Data, read_table
 
@@ -88,6 +88,11 @@ def url_domains(spark: SparkSession, data: Data) -> DataFrame:
     return browsing.with_domain(read_table(spark, data, "urls")).select("id", "domain")
 
 
+def domain_sessions(spark: SparkSession, data: Data, *, gap: int = 1_800) -> DataFrame:
+    """Cut each domain's visits into sessions, with their length, visits and pages."""
+    return sessions.domain_sessions(*_history(spark, data), gap)
+
+
 def urls_without_domain(spark: SparkSession, data: Data) -> DataFrame:
     """List the visited URLs behind the null domain, with the visits to each."""
     pages = browsing.page_counts(*_history(spark, data))

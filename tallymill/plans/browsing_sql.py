@@ -70,3 +70,20 @@ UNION ALL SELECT 'empty_domain', count(*) FROM log WHERE domain = ''
 UNION ALL SELECT 'unset_time', count(*) FROM visits WHERE visit_time <= 0
 UNION ALL SELECT 'repeat', count(*) FROM visits
           WHERE id NOT IN (SELECT min(id) FROM visits GROUP BY url, visit_time)"""
+
+DOMAIN_SESSIONS = f"""
+WITH {HISTORY},
+timed AS (
+    SELECT domain, url, date_trunc('second', moment) AS tick FROM log WHERE moment >= '1970-01-01'
+),
+marked AS (
+    SELECT *,
+           tick - lag(tick) OVER (PARTITION BY domain ORDER BY tick) > INTERVAL 30 MINUTE AS opens
+    FROM timed
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY domain ORDER BY tick) AS run FROM marked
+)
+SELECT domain, min(tick) AS started_at, date_diff('second', min(tick), max(tick)) AS duration_s,
+       count(*) AS n, count(DISTINCT url) AS n_urls
+FROM numbered GROUP BY domain, run"""

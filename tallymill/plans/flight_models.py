@@ -4,6 +4,8 @@ The label is the departure in minutes from the scheduled day's midnight. The *sc
 only the scheduled minute and day, so it can also score flights that have not left yet.
 """
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tallymill.sources.tables import Data, read_table
 SCHEDULE_FEATURES = ("scheduled_minute", "day_offset")
 NUMERIC_FEATURES = ("day_offset", "scheduled_minute", "actual_day_offset")
 CATEGORICAL_FEATURES = ("flight_no", "origin", "destination")
+# Keeps the weight of a rare service or day from following its few flights.
+_LATE_PENALTY = 0.02
 
 
 def flight_time_regression(
@@ -95,6 +99,29 @@ def score_with_stored_model(spark: SparkSession, data: Data, *, model_path: str)
     return LinearModel.load(spark, model_path).predict(pending).select("flight_id", "prediction")
 
 
+def late_flight_classifier(
+    spark: SparkSession, data: Data, *, store: str | None = None, late_from: int = 15
+) -> DataFrame:
+    """Store the log as feature vectors, and learn from them how likely a flight is to be late.
+
+    The vectors go to the new folder ``store``, or to a scratch folder. Held-out flights are scored.
+    """
+    flights = _labelled(spark, data, TRAIN_SHARE)
+    flights = flights.withColumn("late", F.col("delay_min") >= late_from)
+    categories = (*CATEGORICAL_FEATURES, "flight_date")
+    encoder = FeatureEncoder.fit(flights.where("NOT held_out"), ["scheduled_minute"], categories)
+    store = store or scratch_path(spark, "flight-vectors")
+    columns = "flight_id", "late", "double(late) AS label", "held_out", "features"
+    encoder.with_vectors(flights).selectExpr(*columns).write.parquet(store)
+
+    vectors = spark.read.parquet(store)
+    if (train := vectors.where("NOT held_out")).isEmpty():
+        return train.selectExpr("flight_id", "late", "label AS probability")
+    model = LogisticRegression(regParam=_LATE_PENALTY).fit(train)
+    scored, on_time = model.transform(vectors.where("held_out")), vector_to_array("probability")[0]
+    return scored.select("flight_id", "late", (1 - on_time).alias("probability"))
+
+
 def route_delay_models(spark: SparkSession, data: Data) -> DataFrame:
     """Fit a line of delay on scheduled minute per route, to show delay building up over the day."""
     route = ["origin", "destination"]

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tallymill.operators.graph import pagerank
 from tallymill.operators.graph.components import connected_components
 from tallymill.operators.graph.degrees import count_sources, degree_histogram, vertex_degrees
+from tallymill.operators.graph.neighborhoods import count_triangles, suggest_ties
 from tallymill.operators.graph.pagerank import ITERATIONS, RESET
-from tallymill.operators.graph.property_graph import Graph
+from tallymill.operators.graph.property_graph import ENDS, Graph
+from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import top_k
-from tallymill.scratch import materialize
+from tallymill.scratch import materialize, scratch_path
 from tallymill.sources.tables import Data, read_table
 
-# The edges that count as follows. Case and spaces matter.
+# The edges that count as follows, and as friendships. Case and spaces matter.
 FOLLOWS = "relationship = 'follow'"
+FRIENDS = "relationship = 'friend'"
 
 
 def social_graph_report(
@@ -30,6 +33,25 @@ def social_graph_report(
     return ranks.select("id", F.zeroifnull("in_degree").alias("in_degree"), "pagerank", n_follow)
 
 
+def ranked_social_graph(
+    spark: SparkSession,
+    data: Data,
+    *,
+    store: str | None = None,
+    reset: float = RESET,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Store the people with their PageRank and the edges with their weight, and list the edges.
+
+    The tables ``vertices`` and ``edges`` go below ``store``, or to a scratch folder.
+    """
+    ranked = pagerank.ranked_graph(social_graph(spark, data), reset, iterations)
+    stored = ranked.saved(store or scratch_path(spark, "ranked-graph"))
+    attributes = ("name", "age", "pagerank")
+    at_ends = (f"{end}_{name}" for end in ENDS for name in attributes)
+    return stored.edges_with(*attributes).select(*stored.edges.columns, *at_ends)
+
+
 def follow_pagerank_converged(
     spark: SparkSession, data: Data, *, reset: float = 0.15, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -55,6 +77,19 @@ def social_components(spark: SparkSession, data: Data) -> DataFrame:
     return connected_components(social_graph(spark, data)).withColumnRenamed("size", "n_people")
 
 
+def social_triangles(spark: SparkSession, data: Data) -> DataFrame:
+    """Count the triangles through every person, and how tightly their contacts are linked."""
+    return count_triangles(social_graph(spark, data))
+
+
+def friend_suggestions(spark: SparkSession, data: Data, *, top: int = 10) -> DataFrame:
+    """Suggest to everyone the people with whom they share the most friends."""
+    friends = social_graph(spark, data).filter_edges(FRIENDS)
+    names = friends.vertices.selectExpr("id AS suggested_id", "name AS suggested_name")
+    named = lookup_join(materialize(suggest_ties(friends, top), "lists"), names, "suggested_id")
+    return named.select("id", "rank", "suggested_id", "suggested_name", "n_mutual")
+
+
 def follow_edges(spark: SparkSession, data: Data, *, predicate: str = FOLLOWS) -> DataFrame:
     """List the edges that satisfy a SQL predicate, with the names of both ends."""
     chosen = social_graph(spark, data).filter_edges(predicate)

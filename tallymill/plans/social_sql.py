@@ -82,3 +82,39 @@ WITH degrees AS ({PEOPLE_DEGREES})
 SELECT 'in' AS direction, in_degree AS degree, count(*) AS n_people FROM degrees GROUP BY in_degree
 UNION ALL SELECT 'out', out_degree, count(*) FROM degrees GROUP BY out_degree
 UNION ALL SELECT 'total', degree, count(*) FROM degrees GROUP BY degree"""
+
+RANKED_SOCIAL_GRAPH = f"""
+WITH {_GRAPH}, {twenty_steps()},
+ranked AS (SELECT *, value / avg(value) OVER () AS pagerank FROM step20 JOIN people USING (id))
+SELECT src, dst, relationship, 1 / count(*) OVER (PARTITION BY src) AS weight,
+       a.name AS src_name, a.age AS src_age, a.pagerank AS src_pagerank,
+       b.name AS dst_name, b.age AS dst_age, b.pagerank AS dst_pagerank
+FROM relationships JOIN ranked a ON a.id = src JOIN ranked b ON b.id = dst"""
+
+_TIES = """
+ties AS (FROM (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges) WHERE src <> dst)"""
+
+SOCIAL_TRIANGLES = f"""
+WITH {_GRAPH}, {_TIES},
+closed AS (
+    SELECT a.src AS id, count(*) // 2 AS n
+    FROM ties a JOIN ties b ON b.src = a.dst JOIN ties c ON c.src = b.dst AND c.dst = a.src
+    GROUP BY a.src
+),
+counts AS (
+    SELECT id, (SELECT count(*) FROM ties WHERE src = id) AS k, coalesce(n, 0) AS n
+    FROM ids LEFT JOIN closed USING (id)
+)
+SELECT id, k AS n_neighbors, n AS n_triangles, IF(k < 2, 0, 2 * n / (k * (k - 1))) AS clustering
+FROM counts"""
+
+FRIEND_SUGGESTIONS = f"""
+WITH {known_edges("people", "(FROM relationships WHERE relationship = 'friend')")}, {_TIES},
+mutual AS (
+    SELECT a.src, b.dst, count(*) AS n_mutual
+    FROM ties a JOIN ties b ON b.src = a.dst AND b.dst <> a.src GROUP BY ALL
+)
+SELECT src AS id, row_number() OVER (PARTITION BY src ORDER BY n_mutual DESC, dst) AS rank,
+       dst AS suggested_id, name AS suggested_name, n_mutual
+FROM mutual ANTI JOIN ties USING (src, dst) JOIN people ON people.id = dst
+QUALIFY rank <= 10"""

@@ -24,6 +24,7 @@ WITHOUT_SQL = [
     "factor_recommendations",
     "follow_pagerank_converged",
     "flight_time_regression",
+    "late_flight_classifier",
 ]
 WITH_SQL = [name for name in JOBS if name not in [*WITHOUT_SQL, "score_with_stored_model"]]
 

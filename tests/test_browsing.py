@@ -66,3 +66,13 @@ def test_the_period_and_the_columns_reach_the_scan(spark, sample_data):
     assert "ReadSchema: struct<url:bigint,visit_time:bigint>" in plan
     assert "ReadSchema: struct<id:bigint,url:string>" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_a_session_ends_only_after_a_gap_of_more_than_thirty_minutes(spark, tables):
+    clock = ["10:10:00", "10:40:00.9", "10:40:00.9", "11:10:01", "11:29:59"]
+    visits = [(n, 1 + n % 2, browser_time(f"2020-03-01 {time}")) for n, time in enumerate(clock)]
+    data = tables(urls=[(1, "about:blank", 0), (2, None, 0)], visits=visits)
+    assert sorted(tuples(browsing.domain_sessions(spark, data))) == [
+        (None, datetime(2020, 3, 1, 10, 10), 1800, 3, 1),
+        (None, datetime(2020, 3, 1, 11, 10, 1), 1198, 2, 1),
+    ]

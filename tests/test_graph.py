@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallymill.operators.graph.components import connected_components
+from tallymill.operators.graph.neighborhoods import count_triangles, suggest_ties
 from tallymill.operators.graph.pagerank import (
     converged_pagerank,
     pagerank,
@@ -119,10 +120,36 @@ def test_a_ranked_graph_keeps_the_attributes_of_vertices_and_edges(spark):
     edges = [("a", "b", "x"), ("a", "b", "x"), ("a", "a", None), ("a", "ghost", "x")]
     graph = Graph(people, frame(spark, edges, "src STRING, dst STRING, kind STRING"))
     ranked = ranked_graph(graph, reset=0.5, iterations=1)
-    assert_same_rows(tuples(ranked.vertices), [("a", "Ana", 1.0), ("b", None, 1.25), ("c", "Cy", 0.75)])
+    vertices = [("a", "Ana", 1.0), ("b", None, 1.25), ("c", "Cy", 0.75)]
+    assert_same_rows(tuples(ranked.vertices), vertices)
     assert_same_rows(tuples(ranked.edges), [(*edge, 1 / 3) for edge in edges[:3]])
 
 
+def test_triangles_and_suggestions_ignore_direction_repeats_and_strangers(spark):
+    graph = graph_of(spark, "abcdef", ["ab", "ba", "bc", "ca", "cd", "db", "de", "aa", "az", "zb"])
+    assert_same_rows(
+        tuples(count_triangles(graph).drop("id")),
+        [(2, 1, 1.0), (3, 2, 2 / 3), (3, 2, 2 / 3), (3, 1, 1 / 3), (1, 0, 0.0), (0, 0, 0.0)],
+    )
+    assert sorted(tuples(suggest_ties(graph, length=1).drop("rank"))) == [
+        ("a", "d", 2),
+        ("b", "e", 1),
+        ("c", "e", 1),
+        ("d", "a", 2),
+        ("e", "b", 1),
+    ]
+
+
+def test_the_neighbours_of_two_hubs_are_not_paired_up(spark):
+    """40,000 people know both of two hubs, who know each other: 1.6 billion ordered pairs."""
+    people = spark.range(-2, 40_000)
+    graph = Graph(people, people.selectExpr("id AS src", "explode(array(-2L, -1L)) AS dst"))
+    triangles = count_triangles(graph).groupBy("n_triangles").count()
+    assert dict(tuples(triangles)) == {1: 40_000, 40_000: 2}
+    suggested = suggest_ties(graph, length=1).groupBy("suggested_id", "n_mutual").count()
+    assert sorted(tuples(suggested)) == [(0, 2, 39_999), (1, 2, 1)]
+
+
 def test_edges_are_chosen_by_a_sql_predicate(spark, tables):
     data = tables(
         people=[("a", "Ana", 30), ("b", None, None)],

@@ -154,7 +154,7 @@ def test_a_model_without_categories(spark):
 
 def test_feature_vectors_go_straight_into_an_estimator(spark):
     schema = "x DOUBLE, kind STRING, y DOUBLE"
-    rows = frame(spark, [(1, "a", 3), (2, "a", 5), (1, None, 13), (4, None, 19), (0, "a", 1)], schema)
+    rows = frame(spark, [(0, "a", 1), (2, "a", 5), (1, None, 13), (4, None, 19)], schema)
     encoder = FeatureEncoder.fit(rows, ["x"], ["kind"])
     later = encoder.with_vectors(frame(spark, [(0.1, None, 0), (3, "new", 0)], schema))
     assert sorted(list(row.features) for row in later.collect()) == [[0.1, 0, 1], [3, 0, 0]]
@@ -162,6 +162,26 @@ def test_feature_vectors_go_straight_into_an_estimator(spark):
     assert list(fitted.coefficients) == pytest.approx([2, 1, 11])
 
 
+def test_late_flights_are_foreseen_better_than_by_their_share(spark, sample_data, tmp_path):
+    store = str(tmp_path / "vectors")
+    scored = flight_models.late_flight_classifier(spark, sample_data, store=store).toPandas()
+    log = run_sql(sample_data, f"WITH {USABLE_FLIGHTS} FROM usable").to_pandas()
+    log["late"] = log["label"] - log["scheduled_minute"] >= 15
+    test, share = log[log["held_out"]], log[~log["held_out"]]["late"].mean()
+    outcomes = [table.set_index("flight_id")["late"].to_dict() for table in (scored, test)]
+    assert outcomes[0] == outcomes[1]
+    error = np.mean((scored["probability"] - scored["late"]) ** 2)
+    assert error <= 0.85 * np.mean((share - scored["late"]) ** 2)
+    assert spark.read.parquet(store).where("features IS NOT NULL").count() == len(log)
+
+
+@pytest.mark.parametrize(("left_at", "chance"), [("10:14", 0.0), ("10:15", 1.0)])
+def test_a_log_with_one_outcome_still_gives_probabilities(spark, tables, left_at, chance):
+    log = [(n, f"X-{n}", "03/01/20", "10:00", "03/01/20", None, "QBBB", left_at) for n in range(9)]
+    scored = flight_models.late_flight_classifier(spark, tables(flights=log))
+    assert {row.probability for row in scored.collect()} == {chance}
+
+
 def test_the_full_model_still_predicts_without_training_flights(spark, tables):
     data = tables(flights=[(1, "X-1", "03/01/20", "00:10", "03/01/20", "QAAA", "QBBB", "00:15")])
     assert tuples(flight_models.flight_time_regression(spark, data)) == [
