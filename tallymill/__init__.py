@@ -1,3 +1,3 @@
 """Spark jobs for text, browsing history, ratings, graphs and flight logs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

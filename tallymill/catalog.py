@@ -31,7 +31,7 @@ from tallymill.streaming import totals as total_streams
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     """The modules' own public functions from ``(spark, data)`` to a DataFrame."""
     return {
         name: function
@@ -50,7 +50,7 @@ def _has_job_signature(function: Callable) -> bool:
     return takes_data and signature.return_annotation is DataFrame
 
 
-BATCH_JOBS = _jobs_in(
+BATCH_JOBS = jobs_in(
     words,
     browsing,
     averages,
@@ -64,8 +64,8 @@ BATCH_JOBS = _jobs_in(
     flights,
     flight_models,
 )
-MERGE_JOBS = _jobs_in(rating_merges, visit_merges)
-STREAM_JOBS = _jobs_in(
+MERGE_JOBS = jobs_in(rating_merges, visit_merges)
+STREAM_JOBS = jobs_in(
     total_streams, browsing_streams, student_streams, rating_streams, flight_streams
 )
 JOBS = BATCH_JOBS | MERGE_JOBS | STREAM_JOBS

@@ -2,9 +2,10 @@
 
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 from types import NoneType
 from typing import Any, get_args
 
@@ -21,14 +22,19 @@ from tallymill.streaming.run import StreamRun
 # What an option means. It means the same in every job that has it.
 OPTION_HELP = {
     "block_size": "raters of a movie that are compared with each other",
+    "budget": "size of the mix against that of the corpus",
     "end": "first moment after the period, as an ISO date or time in UTC",
+    "end_id": "id that closes every document",
     "files_per_batch": "most files to take in at once",
     "first_day": "weekday on which weeks begin",
     "folds": "number of folds",
+    "gap": "longest pause within a session, in seconds",
     "hub": "id of the airport to start from",
     "interval": "keep watching for files this often, such as '1 minute'",
     "iterations": "number of iterations",
+    "late_from": "minutes of delay from which a flight is late",
     "length": "movies on a user's list",
+    "max_epochs": "most passes over one source",
     "min_common": "fewest shared movies, or raters, for a pair to count",
     "min_length": "fewest code points in a word",
     "model_path": "folder of the stored model",
@@ -37,28 +43,37 @@ OPTION_HELP = {
     "penalty": "regularization of the factors",
     "predicate": "SQL condition on the edges",
     "quarantine": "new folder for the refused lines",
+    "query_every": "every id that this divides is a query",
     "reset": "probability that a walk restarts",
+    "seed": "seed of the random choices",
     "source": "id of the person to start from",
     "sql": "query on the view",
     "start": "first moment of the period, as an ISO date or time in UTC",
     "store": "folder in which the job keeps its tables between runs",
     "strict": "fail on the first malformed line",
     "support": "share of all occurrences that makes a word frequent",
+    "threshold": "least similarity or score",
+    "tokenizer": "vocabulary file (default: the usual one in TOKENIZER_DIR)",
     "tolerance": "largest relative error",
     "top": "rows in the ranking",
     "train_share": "share of the records to train on",
     "user": "id of the user",
+    "width": "words in a shingle",
 }
 
 # From Python these default to scratch folders, which would be gone when the command ends.
 _LASTING_FOLDERS = ("model_path", "quarantine", "store")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    tables: Collection[str] = SCHEMAS,
+) -> None:
     """Run the job that the arguments name, and write or print its result."""
-    parser = build_parser()
+    parser = build_parser(jobs, tables)
     args = parser.parse_args(argv)
-    job, data = JOBS[args.job], _data(args)
+    job, data = jobs[args.job], _data(args, tables)
     if not data:
         parser.error("say where the input is, with --data or --table")
     result = job(build_session(args.job), data, **_keywords(job, args))
@@ -70,15 +85,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
-def build_parser() -> ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Job], tables: Collection[str]) -> ArgumentParser:
+    """The parser for these jobs, which read tables of these names."""
     parser = ArgumentParser(prog="tallymill", description="Run one analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        _add_input_and_output(command, job)
+        _add_input_and_output(command, job, tables)
         for option in _options(job):
             if option.annotation is StreamRun:
                 for field in fields(StreamRun):
@@ -88,12 +103,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _add_input_and_output(command: ArgumentParser, job: Job) -> None:
+def _add_input_and_output(command: ArgumentParser, job: Job, tables: Collection[str]) -> None:
     command.add_argument("--data", metavar="FOLDER", help="holds each table as NAME.parquet")
     command.add_argument(
         "--table",
         action="append",
-        type=_table,
+        type=partial(_table, names=tables),
         metavar="NAME=PATH",
         help="read one table from this path: Parquet, text or CSV",
     )
@@ -133,15 +148,15 @@ def _keywords(job: Job, args: Namespace) -> dict[str, Any]:
     return {option.name: value(option) for option in _options(job)}
 
 
-def _data(args: Namespace) -> Data | Pairs:
-    in_folder = {name: table_path(args.data, name) for name in SCHEMAS} if args.data else {}
+def _data(args: Namespace, tables: Collection[str]) -> Data | Pairs:
+    in_folder = {name: table_path(args.data, name) for name in tables} if args.data else {}
     return getattr(args, "pair", None) or in_folder | dict(args.table or [])
 
 
-def _table(text: str) -> tuple[str, str]:
+def _table(text: str, names: Collection[str]) -> tuple[str, str]:
     name, _, path = text.partition("=")
-    if name not in SCHEMAS or not path:
-        raise ArgumentTypeError(f"expected NAME=PATH with a NAME among {', '.join(SCHEMAS)}")
+    if name not in names or not path:
+        raise ArgumentTypeError(f"expected NAME=PATH with a NAME among {', '.join(names)}")
     return name, path
 
 
