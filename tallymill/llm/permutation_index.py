@@ -68,7 +68,7 @@ class PermutationIndex:
         ``rerank`` vectors of least footrule distance are reranked, and also all that tie with them
         or are too close to the query for the pivots to tell apart.
         """
-        rows = usable_vectors(queries).where(F.size("vector") == self.pivots.shape[1])
+        rows = usable_vectors(queries, self.pivots.shape[1])
         rows = materialize(rows.select("*", _order(self.pivots, depth)), "queries")
         n_blocks = max(-(-rows.count() // self.shard_size), 1)
         asking = rows.withColumn("block", _part(n_blocks)).withColumn("shard", _all(self.n_shards))

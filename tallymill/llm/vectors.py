@@ -10,18 +10,20 @@ _IS_USABLE = """
     AND exists(vector, x -> x <> 0)"""
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
+def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> DataFrame:
     """``(vec_id, vector)`` in double precision, from ``embeddings(vec_id, embedding)``.
 
     Left out are rows without an id, and vectors that are null or zero, hold a null or non-finite
-    component, or differ from the commonest length. Of several vectors under one id, the smallest
-    counts.
+    component, or lack the ``dimension``, by default the commonest one. Of several vectors under one
+    id, the smallest counts.
     """
     rows = embeddings.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS ARRAY<DOUBLE>) vector")
     rows = rows.where(_IS_USABLE)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    rows = rows.where(F.size("vector") == (commonest.length if commonest else 0))
+    if dimension is None:
+        lengths = rows.groupBy(F.size("vector").alias("length")).count()
+        commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+        dimension = commonest.length if commonest else 0
+    rows = rows.where(F.size("vector") == dimension)
     return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
