@@ -21,7 +21,8 @@ SPOILERS = (
 def corpus(seed: int, count: int) -> list[tuple[str, bool]]:
     rng, texts = random.Random(seed), []
     for number in range(count):
-        words = [word + "." * (rng.random() < 0.1) for word in made_up_words(rng, rng.randint(8, 99))]
+        words = made_up_words(rng, rng.randint(8, 99))
+        words = [word + "." * (rng.random() < 0.1) for word in words]
         is_good = number % 5 > 0
         texts.append((" ".join(words if is_good else rng.choice(SPOILERS)(words)), is_good))
     return texts

@@ -14,7 +14,7 @@ from tests.llm.support import documents, made_up_words, sorted_rows, with_clashi
 from tests.support import plan_of
 
 # Made-up fragments that exercise spaces, byte fallback and the spellings of special pieces.
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", ";", "the", "ing", "a", "aa", "é", "梦", "𝔘", "\0", "<s>", "1"]
+FRAGMENTS = [*" ▁\n\r;a1é梦𝔘\0", "  ", "the", "ing", "aa", "<s>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join)
 
 

@@ -82,5 +82,5 @@ def test_odd_labels(spark, labels, score):
 def test_a_sample_keeps_within_both_bounds_and_counts_copies_once(spark):
     docs = documents(spark, enumerate([f"text {n:05}" for n in range(50)] + ["same again"] * 500))
     targets = docs.select(*text_keys()).selectExpr("*", "1.0D AS target")
-    sizes = [sample_texts(docs, targets, *bounds).count() for bounds in [(20, 999), (99, 75), (99, 999)]]
-    assert sizes == [20, 7, 51]
+    for max_rows, max_bytes, size in [(20, 999, 20), (99, 75, 7), (99, 999, 51)]:
+        assert sample_texts(docs, targets, max_rows, max_bytes).count() == size
