@@ -22,7 +22,7 @@ from tallymill.llm.linking import candidate_groups, link_groups
 from tallymill.llm.minhash import LineComparison, MinHasher
 from tallymill.llm.postings import Postings, shards_for
 from tallymill.llm.thresholds import as_fraction
-from tallymill.llm.workspace import workspace
+from tallymill.llm.workspace import growing, workspace
 from tallymill.operators.joins import lookup_join
 from tallymill.scratch import materialize
 
@@ -122,7 +122,7 @@ def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy("place.document")
         .agg(F.collect_list("place.number").alias("numbers"))
     )
-    found = texts.join(materialize(wanted, "wanted-lines"), "document")
+    found = texts.join(growing(materialize(wanted, "wanted-lines")), "document")
     found = found.select("numbers", _lines("text").alias("lines"))
     found = found.selectExpr("explode(transform(numbers, number -> lines[number])) AS line")
     found = found.select(_trimmed(F.col("line")).alias("content")).distinct()
@@ -141,7 +141,7 @@ def _later_places(places: DataFrame) -> DataFrame:
 
 def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-    rows = rows.join(repeats, "document", "left").select(
+    rows = rows.join(growing(repeats), "document", "left").select(
         "row",
         _lines(whole_text("row.text")).alias("lines"),
         F.coalesce("numbers", F.array().cast("ARRAY<INT>")).alias("numbers"),
