@@ -25,7 +25,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one line of each group of alike lines. A document that loses all its lines goes."""
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    kept = dedup_lines(wrapped).where("n_removed = 0 OR n_removed < n_lines")
+    kept = dedup_lines(wrapped).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast("bigint"))
     return kept.select(row.alias("row")).select("row.*")
