@@ -3,6 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
+# By bytes per number: the shifts and factors that end MurmurHash3 and SplitMix64, and their step.
+_FINALISERS = {
+    4: ((16, 13, 16), (0x85EBCA6B, 0xC2B2AE35)),
+    8: ((30, 27, 31), (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)),
+}
+_GOLDEN_RATIO = {4: 0x9E3779B1, 8: 0x9E3779B97F4A7C15}
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start, followed by where the last one ends."""
@@ -43,21 +50,22 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit numbers: the finaliser of SplitMix64."""
-    values = values ^ (values >> np.uint64(30))
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
+    """A one-to-one hash of unsigned numbers of 32 or 64 bits."""
+    (first, second, third), (early, late) = _FINALISERS[values.itemsize]
+    values = values ^ (values >> first)
+    values *= early
+    values ^= values >> second
+    values *= late
+    values ^= values >> third
     return values
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` consecutive unsigned numbers."""
+    """A hash of every ``width`` consecutive unsigned numbers, with as many bits as they have."""
     count = max(len(values) - width + 1, 0)
-    hashes = values[:count].astype(np.uint64)
+    hashes = values[:count].copy()
     for shift in range(1, width):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes *= _GOLDEN_RATIO[values.itemsize]
         hashes += values[shift : shift + count]
     return scramble(hashes)
 
@@ -80,7 +88,7 @@ def to_strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.str
 
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points and offsets of a string array without nulls."""
-    texts = strings.to_pylist()
+    texts = strings.to_numpy(zero_copy_only=False).tolist()
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     return points, offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
 

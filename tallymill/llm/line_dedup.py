@@ -14,13 +14,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tallymill.llm.arrays import ranges, run_offsets, scramble
-from tallymill.llm.batches import slices, whole_text
-from tallymill.llm.fingerprints import fingerprint, with_class
+from xxhash import xxh3_128_digest
+
+from tallymill.llm.arrays import (
+    offsets_of,
+    opens_run,
+    ranges,
+    run_offsets,
+    scramble,
+    to_lists,
+    to_struct,
+)
+from tallymill.llm.batches import map_texts, slices, whole_text
+from tallymill.llm.fingerprints import FINGERPRINT
 from tallymill.llm.linking import candidate_groups, link_groups
 from tallymill.llm.minhash import LineComparison, MinHasher
-from tallymill.llm.postings import Postings, shards_for
+from tallymill.llm.postings import Postings, has_several_values, shards_for
 from tallymill.llm.thresholds import as_fraction
 from tallymill.llm.workspace import growing, workspace
 from tallymill.operators.joins import lookup_join
@@ -28,7 +37,7 @@ from tallymill.scratch import materialize
 
 _BLANKS = " \t\r\v\f"
 # Small enough for a slice's hashes to stay in the processor's cache.
-_SLICE_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 17
 
 
 def dedup_lines(
@@ -41,23 +50,20 @@ def dedup_lines(
     component, the earliest line of the document with the smallest ``doc_id`` stays; null ids come
     last. Blank lines always stay.
 
-    ``n_lines`` (not blank, before) and ``n_removed`` are added, replacing columns of those names;
-    other columns pass through. Every row is returned, and a null text stays null. Rows that agree
-    in both id and text are one document and get the same result. Different texts under one id are
-    different documents, ordered by a hash of the text.
+    ``n_removed`` is added, replacing a column of that name; other columns pass through. Every row
+    is returned, and a null text stays null. Rows that agree in both id and text are one document
+    and get the same result. Different texts under one id are different documents, ordered by a
+    hash of the text.
     """
     compare = partial(LineComparison, width=hasher.width, threshold=as_fraction(threshold))
-    texts = docs.select(_document().alias("document"), whole_text().alias("text"))
+    texts = docs.select(_document().alias("document"), "text")
     with workspace(docs.sparkSession) as scope:
-        lines = texts.select("document", F.posexplode(_lines("text")).alias("number", "line"))
-        lines = lines.withColumn("line", _trimmed(F.col("line"))).where("line <> ''")
-        lines = lines.select("*", *fingerprint("line"))
-        places = materialize(lines.drop("line"), "line-places")
-
-        groups = candidate_groups(_shared_buckets(lines, places.count(), hasher))
-        candidates = _fetch_lines(texts, places.join(groups, "node", "semi"))
-        classes = with_class(places, link_groups(groups, candidates, compare), candidates)
-        repeats = scope.keep(_later_places(materialize(classes, "line-classes")), "repeated-lines")
+        listed = map_texts(_list_lines, "ARRAY<STRUCT<number: INT, node: BIGINT, check: BIGINT>>")
+        places = materialize(texts.select("document", F.inline(listed)), "line-places")
+        groups = candidate_groups(_shared_buckets(texts, places.count(), hasher))
+        suspects = materialize(_repeated_or_grouped(places, groups), "suspect-lines")
+        labels = link_groups(groups, _fetch_lines(texts, suspects.where("is_grouped")), compare)
+        repeats = scope.keep(_later_places(places, suspects, labels), "repeated-lines")
     return _without_lines(docs, repeats)
 
 
@@ -66,31 +72,40 @@ def _document() -> Column:
     return F.expr("struct(doc_id IS NULL AS is_unnamed, doc_id, xxhash64(text) AS text_hash)")
 
 
-def _lines(text: Column | str) -> Column:
-    return F.split(text, "\n")
+def _split(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """All lines that are not blank, trimmed; and per text their ``(number, node, check)``."""
+    lists = pc.split_pattern(texts, "\n")
+    lines, starts = pc.ascii_trim(lists.flatten(), _BLANKS), lists.offsets.to_numpy()
+    is_filled = pc.binary_length(lines).to_numpy() > 0
+    numbers = np.arange(len(lines), dtype=np.int32) - np.repeat(starts[:-1], np.diff(starts))
+    lines = lines.filter(is_filled)
+    digests = map(xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    nodes, checks = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+    entries = to_struct(number=numbers[is_filled], node=nodes, check=checks)
+    return lines, to_lists(entries, offsets_of(is_filled)[starts])
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+def _list_lines(texts: pa.Array) -> pa.Array:
+    return _split(texts)[1]
 
 
-def _shared_buckets(lines: DataFrame, n_lines: int, hasher: MinHasher) -> DataFrame:
+def _shared_buckets(texts: DataFrame, n_lines: int, hasher: MinHasher) -> DataFrame:
     """``(bucket, node)`` for the band keys that different lines have in common."""
-    shards = shards_for(lines.sparkSession, n_lines * hasher.bands)
+    shards = shards_for(texts.sparkSession, n_lines * hasher.bands)
     post = partial(_post_bands, hasher=hasher)
-    packed = shards.send(lines.select("node", "line"), post, _route_around_crowds)
+    packed = shards.send(texts.select(whole_text().alias("text")), post, _route_around_crowds)
     return materialize(shards.receive(packed, _keep_shared, "bucket LONG, node LONG"), "buckets")
 
 
 def _post_bands(batch: pa.RecordBatch, hasher: MinHasher) -> Iterator[Postings]:
-    _, distinct = np.unique(batch["node"].to_numpy(), return_index=True)
-    is_posted = np.zeros(len(batch), bool)
-    # A shorter line is its own only shingle, and so is alike to nothing but its copies.
-    is_posted[distinct] = pc.utf8_length(batch["line"]).to_numpy()[distinct] >= hasher.width
-    for rows in slices(batch["line"], _SLICE_BYTES):
-        part = batch[rows].filter(is_posted[rows])
-        keys = hasher.band_keys(part["line"])
-        yield keys.ravel(), np.repeat(part["node"].to_numpy(), hasher.bands)
+    for texts in slices(batch["text"]):
+        lines, entries = _split(batch["text"][texts])
+        nodes, distinct = np.unique(entries.values.field("node").to_numpy(), return_index=True)
+        # A shorter line is its own only shingle, and so is alike to nothing but its copies.
+        is_long = pc.utf8_length(lines).to_numpy()[distinct] >= hasher.width
+        lines, nodes = lines.take(distinct[is_long]), nodes[is_long]
+        for rows in slices(lines, _SLICE_BYTES):
+            yield hasher.band_keys(lines[rows]).ravel(), np.repeat(nodes[rows], hasher.bands)
 
 
 def _route_around_crowds(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -108,50 +123,52 @@ def _route_around_crowds(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarra
 
 
 def _keep_shared(keys: np.ndarray, nodes: np.ndarray) -> pa.Table:
-    runs = run_offsets(keys)
-    is_mixed = np.minimum.reduceat(nodes, runs[:-1]) != np.maximum.reduceat(nodes, runs[:-1])
-    shared = np.repeat(is_mixed, np.diff(runs))
+    opens = opens_run(keys)
+    shared = has_several_values(opens, nodes)[np.cumsum(opens) - 1]
     return pa.table({"bucket": keys[shared].view(np.int64), "node": nodes[shared]})
 
 
-def _fetch_lines(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``(node, check, n_bytes, content)``: each of these lines, read from one of its places."""
-    wanted = (
-        places.groupBy("node")
-        .agg(F.min(F.struct("document", "number")).alias("place"))
-        .groupBy("place.document")
-        .agg(F.collect_list("place.number").alias("numbers"))
+def _repeated_or_grouped(places: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(node, check, first, is_grouped)`` for each line that has a copy or a candidate."""
+    place = F.struct(F.struct("document", "number").alias("first"), "check").alias("place")
+    both = places.select("node", place).unionByName(groups, allowMissingColumns=True)
+    lines = both.groupBy("node").agg(
+        F.min("place").alias("place"), F.count("*").alias("n"), F.count("group").alias("n_groups")
+    )
+    return lines.where("n > 1").selectExpr("node", "place.*", "n_groups > 0 AS is_grouped")
+
+
+def _fetch_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(node, content, n_bytes)``: each of these lines, read from its first place."""
+    wanted = lines.groupBy("first.document").agg(
+        F.collect_list(F.struct("node", "first.number")).alias("wanted")
     )
     found = texts.join(growing(materialize(wanted, "wanted-lines")), "document")
-    found = found.select("numbers", _lines("text").alias("lines"))
-    found = found.selectExpr("explode(transform(numbers, number -> lines[number])) AS line")
-    found = found.select(_trimmed(F.col("line")).alias("content")).distinct()
-    sized = found.select(*fingerprint("content"), F.octet_length("content").alias("n_bytes"), "*")
-    return materialize(sized.dropDuplicates(["node"]), "candidate-lines")
-
-
-def _later_places(places: DataFrame) -> DataFrame:
-    """``(document, numbers)``: the lines that are not the first of their class."""
-    place = F.struct("document", "number")
-    firsts = places.groupBy("class").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    firsts = materialize(firsts.where("n > 1").drop("n"), "first-places")
-    later = lookup_join(places, firsts, "class").where(place != F.col("first"))
+    found = found.select("wanted", F.split(whole_text(), "\n").alias("lines"))
+    found = found.selectExpr("inline(transform(wanted, w -> (w.node, lines[w.number] AS line)))")
+    found = found.select("node", F.btrim("line", F.lit(_BLANKS)).alias("content")).distinct()
+    return materialize(found.withColumn("n_bytes", F.octet_length("content")), "candidate-lines")
+
+
+def _later_places(places: DataFrame, suspects: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(document, numbers)``: the lines that are not the first of their component."""
+    labelled = suspects.join(labels, "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.nvl("component", "node")), "labels")
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    kept = lookup_join(labelled.drop("first"), materialize(firsts, "first-places"), "component")
+    kept = materialize(kept.select(*FINGERPRINT, "first"), "kept-places")
+    later = places.join(growing(kept), FINGERPRINT).where("struct(document, number) <> first")
     return later.groupBy("document").agg(F.collect_set("number").alias("numbers"))
 
 
 def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-    rows = rows.join(growing(repeats), "document", "left").select(
-        "row",
-        _lines(whole_text("row.text")).alias("lines"),
-        F.coalesce("numbers", F.array().cast("ARRAY<INT>")).alias("numbers"),
-    )
+    lines = F.when(F.isnotnull("numbers"), F.split(whole_text("row.text"), "\n"))
+    rows = rows.join(growing(repeats), "document", "left").withColumn("lines", lines)
     kept = "transform(array_except(sequence(0, size(lines) - 1), numbers), n -> lines[n])"
-    text = F.when(F.size("numbers") > 0, F.array_join(F.expr(kept), "\n"))
     row = (
         F.col("row")
-        .withField("text", text.otherwise(F.col("row.text")))
-        .withField("n_lines", F.size(F.filter("lines", lambda line: _trimmed(line) != "")))
-        .withField("n_removed", F.size("numbers"))
+        .withField("text", F.coalesce(F.array_join(F.expr(kept), "\n"), F.col("row.text")))
+        .withField("n_removed", F.zeroifnull(F.array_size("numbers")))
     )
     return rows.select(row.alias("row")).select("row.*")

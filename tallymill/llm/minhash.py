@@ -7,9 +7,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import code_points, ranges, scramble, window_hashes
+from tallymill.llm.arrays import code_points, opens_run, scramble, window_hashes
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.iinfo(np.uint32).max
+_MAX_BINS = 4096
 _INCIDENCE_CELLS = 1 << 22
 
 
@@ -29,16 +30,16 @@ class MinHasher:
     rows: int = 6
 
     def __post_init__(self) -> None:
-        if min(self.width, self.bands, self.rows) < 1:
-            raise ValueError(f"width, bands and rows must be at least 1: {self}")
+        if min(self.width, self.bands, self.rows) < 1 or self.bands * self.rows > _MAX_BINS:
+            raise ValueError(f"{self} needs values from 1, and at most {_MAX_BINS} bins")
 
     def signatures(self, lines: pa.Array) -> np.ndarray:
         """One row of ``bands * rows`` values per line. Lines have ``width`` characters or more."""
         n_bins = self.bands * self.rows
-        hashes, counts = character_shingles(lines, self.width)
-        cells = ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(n_bins) >> np.uint64(32)).view("i8")
-        cells += np.repeat(np.arange(len(lines)) * n_bins, counts)
-        minima = np.full(len(lines) * n_bins, _EMPTY)
+        hashes, counts = character_shingles(lines, self.width, np.uint32)
+        cells = np.repeat(np.arange(len(lines)) * n_bins, counts)
+        cells += (hashes & 0xFFFF) * n_bins >> 16
+        minima = np.full(len(lines) * n_bins, _EMPTY, np.uint32)
         np.minimum.at(minima, cells, hashes)
 
         signatures, empty = minima.copy(), np.flatnonzero(minima == _EMPTY)
@@ -56,7 +57,7 @@ class MinHasher:
         values = self.signatures(lines).reshape(len(lines), self.bands, self.rows)
         positions = np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)
         factors = (scramble(positions) | np.uint64(1)).reshape(self.bands, self.rows)
-        return scramble(np.einsum("lbr,br->lb", values, factors))
+        return scramble(np.einsum("lbr,br->lb", values.astype(np.uint64), factors))
 
     @cached_property
     def _steps_to_donors(self) -> np.ndarray:
@@ -70,17 +71,16 @@ class LineComparison:
     """The exact Jaccard similarities among a block of lines, from one incidence product."""
 
     def __init__(self, lines: pa.Array, width: int, threshold: Fraction):
-        hashes, counts = character_shingles(lines, width)
-        owners = np.repeat(np.arange(len(lines)), counts)
-        order = np.argsort(hashes)
-        hashes, owners = hashes[order], owners[order]
-        columns = np.append(0, np.cumsum(hashes[1:] != hashes[:-1]))
-
-        common = np.zeros((len(lines), len(lines)), np.int64)
-        step = min(_INCIDENCE_CELLS // len(lines), columns[-1] + 1)
+        hashes, counts = character_shingles(lines, width, np.uint64)
+        order = hashes.argsort()
+        owners = np.arange(len(counts)).repeat(counts)[order]
+        columns = opens_run(hashes[order]).cumsum() - 1
+
+        common = np.zeros((len(counts), len(counts)), np.int64)
+        step = min(_INCIDENCE_CELLS // len(counts), columns[-1] + 1)
         for first in range(0, columns[-1] + 1, step):
-            part = slice(*np.searchsorted(columns, (first, first + step)))
-            incidence = np.zeros((len(lines), step), np.float32)
+            part = slice(*columns.searchsorted((first, first + step)))
+            incidence = np.zeros((len(counts), step), np.float32)
             incidence[owners[part], columns[part] - first] = 1
             common += (incidence @ incidence.T).astype(np.int64)
         sizes = common.diagonal()
@@ -93,10 +93,10 @@ class LineComparison:
         return matches[0] if matches.size else None
 
 
-def character_shingles(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all runs of ``width`` code points, and how many each line has."""
+def character_shingles(lines: pa.Array, width: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``width`` code points, and how many each line has."""
     points, offsets = code_points(lines)
-    hashes = window_hashes(points, width)
+    hashes = window_hashes(points.astype(kind, copy=False), width)
     is_inside = np.ones(len(hashes), bool)
-    is_inside[ranges(offsets[1:-1] - width + 1, np.full(max(len(lines) - 1, 0), width - 1))] = False
-    return hashes[is_inside], np.diff(offsets) - width + 1
+    is_inside[offsets[1:-1, None] - np.arange(1, width)] = False
+    return hashes[is_inside], offsets[1:] - offsets[:-1] - (width - 1)

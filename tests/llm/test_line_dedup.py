@@ -24,7 +24,7 @@ def jaccard(a: str, b: str) -> float:
 
 
 def results(docs) -> list[tuple]:
-    return sorted_rows(dedup_lines(docs).select("doc_id", "text", "n_lines", "n_removed"))
+    return sorted_rows(dedup_lines(docs).select("doc_id", "text", "n_removed"))
 
 
 @pytest.mark.parametrize("n_words", [4, 12, 200])
@@ -56,7 +56,7 @@ def test_one_line_of_each_component_stays(spark, crowded_or_not):
     docs = documents(spark, enumerate("\n".join(lines[n] for n in part) for part in parts))
     kept = [[lines[n] for n in part if firsts[n] == n] for part in parts]
     assert results(docs) == [
-        (doc_id, "\n".join(left), len(part), len(part) - len(left))
+        (doc_id, "\n".join(left), len(part) - len(left))
         for doc_id, (part, left) in enumerate(zip(parts, kept, strict=True))
     ]
 
@@ -78,24 +78,24 @@ def test_odd_rows(spark):
     ]
     docs = with_clashing_columns(documents(spark, rows), "n_removed", "lines", "numbers")
     result = dedup_lines(docs)
-    assert result.columns == [*docs.columns, "n_lines"]
-    assert sorted_rows(result.select("doc_id", "text", "n_lines", "n_removed", "row")) == [
-        (None, "no id", 2, 1, "row"),
-        (1, None, 0, 0, "row"),
-        (2, "", 0, 0, "row"),
-        (3, "ok\n\n \nOK\n", 3, 1, "row"),
-        (4, "same row", 2, 1, "row"),
-        (4, "same row", 2, 1, "row"),
-        (5, long, 1, 0, "row"),
-        (6, "", 1, 1, "row"),
-        (7, "abcdefghijklmn", 2, 1, "row"),
-        (8, rows[-1][1], 2, 0, "row"),
+    assert result.columns == docs.columns
+    assert sorted_rows(result.select("doc_id", "text", "n_removed", "row")) == [
+        (None, "no id", 1, "row"),
+        (1, None, 0, "row"),
+        (2, "", 0, "row"),
+        (3, "ok\n\n \nOK\n", 1, "row"),
+        (4, "same row", 1, "row"),
+        (4, "same row", 1, "row"),
+        (5, long, 0, "row"),
+        (6, "", 1, "row"),
+        (7, "abcdefghijklmn", 1, "row"),
+        (8, rows[-1][1], 0, "row"),
     ]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a")]], ids=["no rows", "no shingles"])
 def test_tables_without_candidates(spark, rows):
-    assert results(documents(spark, rows)) == [(*row, 1, 0) for row in rows]
+    assert results(documents(spark, rows)) == [(*row, 0) for row in rows]
 
 
 def test_a_threshold_must_be_a_share(spark):
