@@ -9,7 +9,7 @@ from tallymill.incremental.stored_table import StoredTable
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.pairs import cosine_pairs
 from tallymill.operators.recommender.ratings import latest_ratings
-from tallymill.scratch import materialize
+from tallymill.scratch import materialize, scratch_scope
 from tallymill.sources.records import load_ratings
 from tallymill.sources.tables import Data, read_table, require_lasting_ids
 
@@ -18,7 +18,8 @@ def merge_rating_delivery(spark: SparkSession, data: Data, *, store: str) -> Dat
     """Merge one delivery of ``rating_lines`` into the ratings under ``store``, and return them."""
     require_lasting_ids(spark, data, "rating_lines")
     table = ratings_table(spark, store)
-    merge_lines(table, read_table(spark, data, "rating_lines"), table.next_version())
+    with scratch_scope(spark):
+        merge_lines(table, read_table(spark, data, "rating_lines"), table.next_version())
     return table.read()
 
 

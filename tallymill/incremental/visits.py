@@ -12,6 +12,7 @@ from tallymill.functions.browser_time import utc_date
 from tallymill.incremental.stored_table import StoredTable
 from tallymill.operators.browsing import dated_visits, with_domain
 from tallymill.operators.joins import lookup_join
+from tallymill.scratch import scratch_scope
 from tallymill.sources.tables import Data, read_table, require_lasting_ids
 
 
@@ -38,8 +39,9 @@ class DailyDomainCounts:
 
     def merge(self, urls: DataFrame, visits: DataFrame) -> None:
         """Count the visits that no earlier export held. Ids must be unique within the export."""
-        self.record(urls, visits)
-        self.catch_up()
+        with scratch_scope(visits.sparkSession):
+            self.record(urls, visits)
+            self.catch_up()
 
     def record(self, urls: DataFrame, visits: DataFrame) -> None:
         """Enter new visits in the ledger. One to an unknown URL may count in a later export."""

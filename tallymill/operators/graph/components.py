@@ -16,7 +16,11 @@ from tallymill.scratch import materialize
 
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, size)``, naming a component by its lowest id. Direction is ignored."""
-    indexed = IndexedGraph.of(graph)
+    with scratch_scope(graph.edges.sparkSession) as scope:
+        return scope.keep(_components(IndexedGraph.of(graph)), "components")
+
+
+def _components(indexed: IndexedGraph) -> DataFrame:
     links = indexed.links.select(*ENDS)
     passes = []
     while not links.isEmpty():

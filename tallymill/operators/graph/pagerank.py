@@ -15,7 +15,7 @@ from tallymill.operators.graph.adjacency import Adjacency
 from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import ENDS, Graph
 from tallymill.operators.joins import lookup_each, lookup_join
-from tallymill.scratch import materialize
+from tallymill.scratch import materialize, scratch_scope
 
 # The default probability that a walk restarts, and the default number of steps.
 RESET = 0.01
@@ -68,12 +68,13 @@ def converged_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1e-
     indexed = IndexedGraph.of(graph)
     # The error bound is for a start from zero, whose first step leaves just the restart values.
     start = _start(indexed, F.lit(float(reset)), reset)
-    with _transitions(indexed, start, restart=F.col("value")) as transitions:
+    transitions = _transitions(indexed, start, restart=F.col("value"))
+    with transitions, scratch_scope(start.sparkSession) as scope:
         first = state = _advance(transitions, start, _STEPS_PER_CHECKPOINT - 1)
         while True:
             before, state = state, _advance(transitions, state, _STEPS_PER_CHECKPOINT)
             if _shortfall_bound(first, before, state) <= tolerance / (1 + tolerance):
-                return _scaled(indexed, state, F.avg("value"))
+                return _scaled(indexed, scope.keep(state, "pagerank"), F.avg("value"))
 
 
 def _start(graph: IndexedGraph, value: Column, reset: float) -> DataFrame:
