@@ -1,4 +1,4 @@
-"""Ragged data inside a task: one flat array of values, and the offsets at which its rows start."""
+"""Array helpers for tasks. Ragged data is one flat array, and the offsets at which rows start."""
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens_run(values)), len(values))
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned numbers of 32 or 64 bits."""
     (first, second, third), (early, late) = _FINALISERS[values.itemsize]

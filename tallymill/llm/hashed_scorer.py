@@ -7,7 +7,6 @@ import pyarrow as pa
 
 from tallymill.llm import arrays
 from tallymill.llm.heuristics import character_kinds, is_doubled
-from tallymill.llm.paired_logistic import sigmoid
 from tallymill.llm.words import Words, hash_strings
 
 N_BUCKETS = 1 << 18
@@ -38,7 +37,7 @@ class HashedScorer:
             cells = arrays.ranges(offsets[rows], lengths[rows])
             touched, values = buckets[cells].astype(np.int64), shares[cells]
             logits = arrays.row_sums(weights[touched] * values, arrays.offsets_of(lengths[rows]))
-            errors = sigmoid(logits) - targets[rows]
+            errors = arrays.sigmoid(logits) - targets[rows]
             np.add.at(slopes, touched, values * np.repeat(errors, lengths[rows]))
             slope = slopes[touched]
             squares[touched] = summed = squares[touched] + slope**2
@@ -51,7 +50,8 @@ class HashedScorer:
         words = Words.of(texts)
         n_words = np.diff(words.offsets)
         sums = arrays.row_sums(self.weights[_buckets(words)].sum(axis=0), words.offsets)
-        return sigmoid(self.weights[N_BUCKETS] + sums / np.maximum(n_words, 1)) * (n_words > 0)
+        logits = self.weights[N_BUCKETS] + sums / np.maximum(n_words, 1)
+        return arrays.sigmoid(logits) * (n_words > 0)
 
 
 def hashed_features(texts: pa.Array) -> pa.Array:

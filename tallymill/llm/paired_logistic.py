@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallymill.llm.arrays import offsets_of
+from tallymill.llm.arrays import offsets_of, sigmoid
 
 _MAX_SWEEPS = 500
 _NEWCOMERS_PER_SWEEP = 16
@@ -50,11 +50,6 @@ class SparseColumns:
         return np.bincount(self.columns, self.values * by_row[self.rows], len(self.offsets) - 1)
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 def fit_paired_logistic(
     features: SparseColumns, targets: np.ndarray, changes: SparseColumns, pairing: float
 ) -> tuple[np.ndarray, float]:

@@ -11,6 +11,7 @@ reach the folder through PyArrow, which knows shared mounts, HDFS, S3 and GCS.
 
 import io
 import json
+import re
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -97,6 +98,11 @@ def read_token_files(
     return spread(read_manifest(spark, folder)).mapInArrow(read, schema)
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    # What Hadoop calls s3a, PyArrow calls s3.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch],
     uri: str,
@@ -105,7 +111,7 @@ def _write_partition(
     tokens_per_file: int,
     level: int,
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(uri)
+    filesystem, folder = _open_folder(uri)
     documents = _encode(batches, encoder, end_id)
     for number, first in enumerate(documents):
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}-{uuid4().hex}.zst"
@@ -146,7 +152,7 @@ def _fill_file(writer: FrameWriter, documents: Iterable[_Encoded], max_tokens: i
 def _read_partition(
     batches: Iterator[pa.RecordBatch], uri: str, wanted: np.ndarray | None, packed: bool
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, folder = FileSystem.from_uri(uri)
+    filesystem, folder = _open_folder(uri)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         if (chosen := _wanted_in(entry, wanted)) == set():
             continue

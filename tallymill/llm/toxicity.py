@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tallymill.llm.arrays import row_numbers, row_sums, to_struct, values_of
+from tallymill.llm.arrays import row_numbers, row_sums, sigmoid, to_struct, values_of
 from tallymill.llm.batches import map_texts
 from tallymill.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
-from tallymill.llm.paired_logistic import SparseColumns, fit_paired_logistic, sigmoid
+from tallymill.llm.paired_logistic import SparseColumns, fit_paired_logistic
 from tallymill.llm.sampling import sample_texts, text_keys
 from tallymill.llm.word_features import find_features, list_features
 from tallymill.llm.workspace import workspace
