@@ -1,39 +1,56 @@
 """Byte-level BPE by the tokenizers library, which is asked only about words it has not seen."""
 
 import json
+import string
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallymill.llm.arrays import bytes_of, offsets_of, to_lists
 from tallymill.llm.token_ids import encode_by_words
 
-_MEMO_BYTES = 24 << 20
+# What a process may spend on remembering words, and what one costs besides its bytes and ids.
+_MEMO_BYTES = 128 << 20
+_ENTRY_BYTES = 100
 # The library is fastest on strings of a few thousand bytes.
 _WORDS_PER_CALL = 256
 
 
+def _byte_set(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
+_IS_LETTER = _byte_set(string.ascii_letters)
+
+
 class ByteEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The byte-level pre-tokenizer always cuts before a space that precedes something visible. So a
-    text's ids are those of its words in a row, and a word's ids can be remembered.
+    The byte-level pre-tokenizer always cuts before white space that precedes something visible,
+    and between a letter and a punctuation mark. So a text's ids are those of the words between
+    such cuts, and a word's ids can be remembered.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text("utf-8")
-        _require_cuts_at_spaces(json.loads(self._definition))
-        self._known_words = pa.array([], pa.string())
+        _require_cuts_at_spaces(definition := json.loads(self._definition))
+        in_added_tokens = "".join(token["content"] for token in definition["added_tokens"])
+        self._is_mark = _byte_set(set(string.punctuation) - set(in_added_tokens))
+        self._known_words: dict[bytes, int] = {}
+        self._known_bytes = 0
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """The ids of each text, followed by ``end_id`` if there is one."""
         data, offsets = bytes_of(texts)
-        return encode_by_words(data, offsets, _opens_word(data), self._recall_or_encode, end_id)
+        opens, marks = _opens_word(data), np.flatnonzero(self._is_mark.take(data))
+        opens[marks] = _IS_LETTER[data[marks - 1]]
+        return encode_by_words(data, offsets, opens, self._recall_or_encode, end_id)
 
     @property
     def n_ids(self) -> int:
@@ -53,19 +70,22 @@ class ByteEncoder:
         return np.array([lengths.get(i, 0) for i in range(max(lengths) + 1)])
 
     def _recall_or_encode(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._known_words.get, keys, repeat(-1)), np.int64, len(keys))
         new_words = words.filter(is_new := places < 0)
-        places[is_new] = np.arange(len(new_words)) + len(self._known_words)
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _MEMO_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
+        new_ids = self._encode_words(new_words)
+        places[is_new] = np.arange(len(new_words)) + len(self._known_ids)
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        cost = new_words.nbytes + new_ids.nbytes + len(new_words) * _ENTRY_BYTES
+        if self._known_bytes + cost <= _MEMO_BYTES:
+            self._known_words.update(zip(keys[is_new], count(len(self._known_ids))))
+            self._known_ids, self._known_bytes = ids, self._known_bytes + cost
         return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode runs of words as one string each, and part the ids again by their lengths."""
         data, offsets = bytes_of(words)
-        # A word that began its text may not start at a sure cut, and so must begin a run.
+        # Only a word that opens with white space is sure to be cut from any word before it.
         may_follow = _opens_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         may_follow[::_WORDS_PER_CALL] = False
         raw, cuts = data.tobytes(), [*offsets[:-1][~may_follow].tolist(), len(data)]
@@ -78,9 +98,9 @@ class ByteEncoder:
 
 
 def _opens_word(data: np.ndarray) -> np.ndarray:
-    """Marks each space before a byte that cannot start a white space character."""
+    """Marks each space or line feed before a byte that cannot start a white space character."""
     opens = np.zeros(len(data), bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     after = data[spaces + 1]
     opens[spaces] = (after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
     return opens
@@ -94,7 +114,8 @@ def _require_cuts_at_spaces(definition: dict) -> None:
         and not splitter["add_prefix_space"]
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            len(f"a{token['content']}z".split()) > 1
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in definition["added_tokens"]
         )
     )

@@ -20,7 +20,7 @@ from tallymill.llm.token_ids import tokenizer_file
 from tests.llm.support import documents, sorted_rows, with_clashing_columns
 
 # Made-up fragments around which the pre-tokenizer cuts in special ways.
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　's1é—あ", "  ", "the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0 　's1.,|é—あ", "  ", "the", "'ll", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 CONTENTS = [b"first", b"", b"third" * 1000]
 
@@ -53,7 +53,7 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
 
 
 def test_a_full_memory_of_words_changes_no_id(ids_of, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 60)
+    monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 300)
     encoder = ByteEncoder(tokenizer_file(DEFAULT_TOKENIZER))
     for text in ["one two", "one two three four five six", "six two seven"]:
         assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(text)]
@@ -95,7 +95,8 @@ def test_odd_rows_come_back_in_order_over_many_files(spark, tmp_path, ids_of):
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row[0], start, len(one), one) for row, start, one in zip(rows, starts, ids)]
     assert sorted_rows(read_token_files(spark, folder)) == expected
-    assert sorted_rows(read_token_files(spark, folder, [3, 7, 39])) == [*expected[3:5], expected[-1]]
+    chosen = read_token_files(spark, folder, doc_ids=[3, 7, 39])
+    assert sorted_rows(chosen) == [*expected[3:5], expected[-1]]
 
 
 def test_only_the_requested_frames_are_decompressed(spark, tmp_path, ids_of):
