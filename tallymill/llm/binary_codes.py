@@ -23,7 +23,8 @@ class RotationCoder:
         self._seed = seed
         draws = np.random.default_rng(seed).standard_normal((2, self.bits, dimension))
         bases, triangles = np.linalg.qr(draws)
-        self._rotations = bases * np.sign(triangles.diagonal(axis1=1, axis2=2))[:, None]
+        flips = np.sign(triangles.diagonal(axis1=1, axis2=2))[:, None]
+        self._rotations = (bases * flips).astype(np.float32)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One row of code bytes, and one of two correction factors, per vector."""
@@ -33,21 +34,21 @@ class RotationCoder:
 
     def reconstruct(self, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """Two independent, unbiased estimates of each unit vector, side by side in one row."""
-        signs = np.unpackbits(codes, axis=1).reshape(len(codes), 2, -1) * 2.0 - 1
-        scaled = signs / (factors[:, :, None] * math.sqrt(self.bits))
-        return np.hstack([scaled[:, side] @ self._rotations[side] for side in range(2)])
+        halves = np.unpackbits(codes, axis=1).reshape(len(codes), 2, -1) - np.float32(0.5)
+        scales = 2 / (factors[:, :, None] * math.sqrt(self.bits))
+        return np.hstack([halves[:, n] @ self._rotations[n] * scales[:, n] for n in range(2)])
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The estimated cosine of every ``reconstruct``-ed left row with every right one."""
         return left @ np.roll(right, self.dimension, axis=1).T / 2
 
     def deviation(self, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
-        """A bound on the standard error of pairs with these factors, if they have this cosine."""
+        """A bound on the standard error of each pair of factors, if the pair has this cosine."""
         noise_left, noise_right = (
-            (1 / factors.min(axis=1) ** 2 - 1) / (self.bits - 1) for factors in (left, right)
+            (1 / factors.min(axis=-1) ** 2 - 1) / (self.bits - 1) for factors in (left, right)
         )
-        along = np.add.outer(noise_left, noise_right) * (1 - cosine**2)
-        across = np.multiply.outer(noise_left, noise_right) * self.dimension / 2
+        along = (noise_left + noise_right) * (1 - cosine**2)
+        across = noise_left * noise_right * self.dimension / 2
         return np.sqrt(along + across)
 
     def band_keys(self, codes: np.ndarray, bands: int, band_bits: int) -> np.ndarray:

@@ -100,17 +100,23 @@ class _Screen:
         codes = bytes_of(block["code"])[0].reshape(len(factors), -1)
         points, tiles = self.coder.reconstruct(codes, factors), block["tile"].to_numpy()
         left, right = np.flatnonzero(tiles == key["low"]), np.flatnonzero(tiles == key["high"])
-        deviation = self.coder.deviation(factors[left], factors[right], self.threshold)
-        upper = self.coder.estimate(points[left], points[right]) + self.standard_errors * deviation
-        rows, columns = np.nonzero(upper >= self.threshold)
+        estimates = self.coder.estimate(points[left], points[right])
+        # The widest bound of the block clears nearly all pairs; the rest get their own.
+        loosest = factors.min(axis=0)
+        rows, columns = np.nonzero(estimates >= self._least_estimate(loosest, loosest))
         pairs = np.stack([left[rows], right[columns]])
-        if key["low"] == key["high"]:
-            pairs = pairs[:, rows < columns]
+        is_plausible = estimates[rows, columns] >= self._least_estimate(*factors[pairs])
+        pairs = pairs[:, is_plausible & ((rows < columns) | (key["low"] < key["high"]))]
         if pairs.size:
             for earlier in self.coder.band_keys(codes, key["band"], self.band_bits).T:
                 pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
         return pairs
 
+    def _least_estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where the upper confidence bound of pairs with these factors reaches the threshold."""
+        deviation = self.coder.deviation(left, right, self.threshold)
+        return self.threshold - self.standard_errors * deviation
+
 
 def _collapse_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct ``(node, n_copies, vector)``, and ``(vec_id, node, n_copies)`` for every id."""

@@ -33,7 +33,7 @@ def test_estimates_are_unbiased_and_within_their_bounds(cosine, dimension):
         left, right = map(coder.encode, pairs_at(cosine, 300, dimension))
         estimates = coder.estimate(coder.reconstruct(*left), coder.reconstruct(*right))
         errors.append(estimates.diagonal() - cosine)
-        deviations.append(coder.deviation(left[1], right[1], cosine).diagonal())
+        deviations.append(coder.deviation(left[1], right[1], cosine))
     assert abs(np.mean(errors)) < 0.005
     assert np.abs(np.divide(errors, deviations)).max() < 4.5
     assert np.max(deviations) < 0.1
@@ -43,8 +43,8 @@ def test_bands_catch_close_pairs_and_part_distant_ones():
     coder, bands = RotationCoder(64), bands_for(10**6, 128, 0.95, 1e-5)
 
     def share_caught(cosine: float) -> float:
-        left, right = (coder.band_keys(coder.encode(v)[0], *bands) for v in pairs_at(cosine, 3000, 64))
-        return (left == right).any(axis=1).mean()
+        (left, _), (right, _) = map(coder.encode, pairs_at(cosine, 3000, 64))
+        return (coder.band_keys(left, *bands) == coder.band_keys(right, *bands)).any(axis=1).mean()
 
     assert share_caught(0.95) > 0.999 and share_caught(0.0) < 0.02
 
