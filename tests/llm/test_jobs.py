@@ -86,7 +86,8 @@ def test_toxicity_on_held_out_documents(spark):
 
 def test_held_out_labels_do_not_inform_a_score(spark, sample_data, tmp_path):
     labels = pd.read_parquet(f"{sample_data}/labels.parquet")
-    labels["toxic"] ^= np.array([crc32(str(n).encode()) % 3 == 1 for n in labels["doc_id"]])
+    is_held_out = [crc32(str(n).encode()) % 3 == 1 for n in labels["doc_id"]]
+    labels["toxic"] = np.where(is_held_out, 1 - labels["toxic"], labels["toxic"])
     labels.to_parquet(path := tmp_path / "labels.parquet")
     flipped = {"documents": f"{sample_data}/documents.parquet", "labels": path}
     usual = sorted_rows(jobs.toxicity_scores(spark, sample_data))
