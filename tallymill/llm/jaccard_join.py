@@ -34,6 +34,10 @@ from tallymill.scratch import materialize
 
 # Stands for the owners of a shingle that is already known to have several.
 _SEVERAL = 0
+# The first step posts this many times the shingles that it must find unshared to settle a text.
+# Posting fewer than all can only leave more texts to the later steps.
+_OVERSUPPLY = 5
+_LEAST_SHARE = Fraction(1, 4)
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -106,7 +110,7 @@ def _with_enough_shared(
     # Keys that collide make a shingle look shared, which costs time and never a link.
     by_shingle = shards_for(rows.sparkSession, n_postings, np.uint32)
     by_owner = shards_for(rows.sparkSession, n_postings)
-    post = partial(_post_shingles, width=width)
+    post = partial(_post_shingles, width=width, share=min(_OVERSUPPLY * (1 - threshold), 1))
     postings = by_shingle.send(texts.select("node", "text"), post, _sole_owners)
     counts = by_shingle.receive(postings, partial(_count_unshared, by_owner=by_owner), PACKED)
     totals = by_owner.receive(counts, _add_up, "node BIGINT, n BIGINT")
@@ -117,10 +121,13 @@ def _with_enough_shared(
     return materialize(contenders.select("place"), "contenders")
 
 
-def _post_shingles(batch: pa.RecordBatch, width: int) -> Iterator[Postings]:
+def _post_shingles(batch: pa.RecordBatch, width: int, share: Fraction) -> Iterator[Postings]:
+    """The shingles with the lowest hashes, which are the same ones in every text."""
+    highest = int(max(share, _LEAST_SHARE) * (2**64 - 1))
     for rows in slices(batch["text"]):
         shingles, offsets = values_of(shingle_sets(batch["text"][rows], width))
-        yield shingles.view(np.uint64), np.repeat(batch["node"][rows].to_numpy(), np.diff(offsets))
+        keys, nodes = shingles.view(np.uint64), batch["node"][rows].to_numpy()
+        yield keys[keys <= highest], np.repeat(nodes, np.diff(offsets))[keys <= highest]
 
 
 def _sole_owners(keys: np.ndarray, nodes: np.ndarray) -> Postings:
