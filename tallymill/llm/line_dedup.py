@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tallymill.functions.columns import computed_once
 from tallymill.llm.arrays import (
     offsets_of,
     opens_run,
@@ -164,7 +165,8 @@ def _later_places(places: DataFrame, suspects: DataFrame, labels: DataFrame) ->
 def _without_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
     lines = F.when(F.isnotnull("numbers"), F.split(whole_text("row.text"), "\n"))
-    rows = rows.join(growing(repeats), "document", "left").withColumn("lines", lines)
+    # A caller's filter would otherwise copy the split into the loop below, once for every line.
+    rows = rows.join(growing(repeats), "document", "left").select("*", computed_once(lines=lines))
     kept = "transform(array_except(sequence(0, size(lines) - 1), numbers), n -> lines[n])"
     row = (
         F.col("row")

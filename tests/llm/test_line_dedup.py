@@ -16,6 +16,7 @@ from tests.llm.support import (
     sorted_rows,
     with_clashing_columns,
 )
+from tests.support import plan_of
 
 
 def jaccard(a: str, b: str) -> float:
@@ -93,6 +94,13 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_again(spark):
+    lines = [chr(0x10000 + number) for number in range(100_000)]
+    kept = dedup_lines(documents(spark, [(1, "\n".join(lines * 2))])).where("text <> ''")
+    assert plan_of(kept).count("split(") <= 2
+    assert kept.first().text == "\n".join(lines)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a")]], ids=["no rows", "no shingles"])
 def test_tables_without_candidates(spark, rows):
     assert results(documents(spark, rows)) == [(*row, 0) for row in rows]
