@@ -23,7 +23,7 @@ from tallymill.llm.batches import map_texts
 from tallymill.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
 from tallymill.llm.paired_logistic import SparseColumns, fit_paired_logistic
 from tallymill.llm.sampling import sample_texts, text_keys
-from tallymill.llm.word_features import find_features, list_features
+from tallymill.llm.word_features import find_features, list_features, without_idle_stems
 from tallymill.llm.workspace import workspace
 from tallymill.scratch import materialize
 
@@ -105,9 +105,10 @@ def _suspicious_features(sample: DataFrame, limit: int) -> list[str]:
     surplus = F.sum("target") - rate * F.count("*")
     evidence = F.round(surplus / F.sqrt(F.count("*") * rate * (1 - rate)), 6).alias("evidence")
     features = sample.select("target", feature).groupBy("feature")
-    features = features.agg(evidence, F.avg("target").alias("share"))
+    features = features.agg(evidence, F.avg("target").alias("share"), F.count("*").alias("n"))
     clear = features.where(f"evidence >= {_LEAST_EVIDENCE} AND share >= {_LEAST_SHARE}")
-    return [row.feature for row in clear.orderBy(F.desc("evidence"), "feature").take(limit)]
+    clearest = clear.orderBy(F.desc("evidence"), "feature").take(limit)
+    return without_idle_stems({row.feature: row.n for row in clearest})
 
 
 def _describe(texts: pa.Array, vocabulary: pa.Array, swapper: IdentitySwapper) -> pa.Array:

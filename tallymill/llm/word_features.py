@@ -1,5 +1,7 @@
 """Which words, and which beginnings of words, a text contains."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,7 +10,9 @@ from tallymill.llm.arrays import bytes_of, opens_run, to_lists, to_strings
 from tallymill.llm.words import Words
 
 # A longer word also counts as its first so many characters, which its other forms tend to share.
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = range(3, 9)
+# Stems this short also open many unrelated words.
+_SHORT_STEM_LENGTHS = range(3, 5)
 _ASCII_SIGNS_TO_SPACES = np.array(
     [byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
 )
@@ -16,28 +20,53 @@ _ASCII_SIGNS_TO_SPACES = np.array(
 
 def list_features(texts: pa.Array) -> pa.Array:
     """Each text's distinct features: words such as ``idiots``, and stems such as ``idiot-``."""
-    words, features = _words_and_features(texts)
-    coded = features.dictionary_encode()
+    words = _plain_words(texts)
+    coded = _features_of(words.distinct).dictionary_encode()
     lists = _numbers_per_text(words, coded.indices)
     return pa.ListArray.from_arrays(lists.offsets, coded.dictionary.take(lists.values))
 
 
 def find_features(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:
     """For each text, the ascending numbers of the vocabulary's features that it has."""
-    words, features = _words_and_features(texts)
+    words, shortest = _plain_words(texts), _STEM_LENGTHS[0]
+    may_match = pc.is_in(_head(words.distinct, shortest), _head(vocabulary, shortest))
+    features = _features_of(pc.if_else(may_match, words.distinct, None))
     return _numbers_per_text(words, pc.index_in(features, vocabulary))
 
 
-def _words_and_features(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """Lower-case runs of letters, marks and digits, and each kind of feature for all of them."""
+def without_idle_stems(n_texts: Mapping[str, int]) -> list[str]:
+    """These features, but for short stems that cover no more texts than one longer feature.
+
+    If ``stu-`` was only ever seen in ``stupid``, nothing speaks against ``student``.
+    """
+    idle = {
+        stem
+        for feature, count in n_texts.items()
+        for length in _SHORT_STEM_LENGTHS
+        if len(feature.rstrip("-")) > length
+        and n_texts.get(stem := f"{feature[:length]}-") == count
+    }
+    return [feature for feature in n_texts if feature not in idle]
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """Lower-case runs of letters, marks and digits."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]+", " ")
     data, offsets = bytes_of(spaced)
-    words = Words.of(to_strings(_ASCII_SIGNS_TO_SPACES[data], offsets))
-    lengths, kinds = pc.utf8_length(words.distinct), [words.distinct]
+    return Words.of(to_strings(_ASCII_SIGNS_TO_SPACES[data], offsets))
+
+
+def _features_of(words: pa.Array) -> pa.Array:
+    """The words, then their stems of each length in turn, with null where a word is too short."""
+    lengths, kinds = pc.utf8_length(words), [words]
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(words.distinct, 0, length), length + 1, "-")
+        stems = pc.utf8_rpad(_head(words, length), length + 1, "-")
         kinds.append(pc.if_else(pc.greater(lengths, length), stems, None))
-    return words, pa.concat_arrays(kinds)
+    return pa.concat_arrays(kinds)
+
+
+def _head(words: pa.Array, length: int) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, length)
 
 
 def _numbers_per_text(words: Words, numbers: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ import pytest
 from tallymill.llm.identity_terms import IdentitySwapper
 from tallymill.llm.sampling import sample_texts, text_keys
 from tallymill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tallymill.llm.word_features import list_features
+from tallymill.llm.word_features import find_features, list_features, without_idle_stems
 from tests.llm.support import documents, made_up_words, sorted_rows, with_clashing_columns
 from tests.support import frame
 
@@ -43,7 +43,23 @@ def test_whole_identity_terms_are_swapped_within_their_set():
 
 def test_features_are_words_and_stems_without_case_or_punctuation():
     features = list_features(pa.array(["«Nasty»—NASTY, Ärgerlich!", ""])).to_pylist()
-    assert list(map(sorted, features)) == [["nasty", "ärger-", "ärgerli-", "ärgerlich"], []]
+    expected = "nas- nast- nasty ärg- ärge- ärger- ärgerl- ärgerli- ärgerlic- ärgerlich"
+    assert list(map(sorted, features)) == [expected.split(), []]
+
+
+def test_the_features_found_are_those_listed():
+    rng = random.Random(1)
+    texts = pa.array([" ".join(made_up_words(rng, size)) for size in range(60)])
+    listed = list_features(texts).to_pylist()
+    vocabulary = rng.sample(sorted({feature for own in listed for feature in own}), 300)
+    expected = [[n for n, feature in enumerate(vocabulary) if feature in own] for own in listed]
+    assert find_features(texts, pa.array(vocabulary)).to_pylist() == expected
+
+
+def test_a_short_stem_counts_only_if_it_joins_several_words(model):
+    counts = {"vil-": 9, "vile": 9, "rot-": 7, "rott-": 4, "rotte-": 4, "rotten": 4, "rot": 7}
+    assert without_idle_stems(counts) == ["vile", "rot-", "rotte-", "rotten", "rot"]
+    assert model.scores(pa.array(["a village student uses a rotary nasal spray"]))[0] < 0.05
 
 
 def test_pairing_clears_neutral_mentions_and_still_catches_abuse(biased_corpus, model):
