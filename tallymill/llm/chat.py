@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.batches import whole_text
+from tallymill.llm.workspace import spread
+from tallymill.settings import Setting
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+# A conversation's examples grow with the square of its turns. Beyond this, tasks share them.
+EXAMPLE_BYTES = Setting("spark.tallymill.llm.exampleBytes", 64 << 20)
+
 
 def expand_replies(
     turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False
@@ -32,15 +37,20 @@ def expand_replies(
     """
     role, text = whole_text("role"), whole_text("text")
     entry = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    grouped, n_shares = turns.groupBy("conv_id"), _n_shares(EXAMPLE_BYTES.get(turns.sparkSession))
+    conversations = grouped.agg(n_shares, F.sort_array(F.collect_list(entry)).alias("turns"))
     rendered = conversations.select(
         "conv_id",
+        "n_shares",
         F.transform("turns", _render).alias("parts"),
         F.transform("turns", lambda turn: turn.role == trained_role).alias("is_reply"),
     )
+    shares = _with_shares(rendered, not grouped.agg(n_shares).where("n_shares > 1").isEmpty())
     is_wanted = f"is_reply[n - 1] OR {keep_unanswered} AND n = size(is_reply)"
-    ends = F.expr(f"filter(sequence(1, size(is_reply)), n -> {is_wanted})")
-    examples = rendered.select("*", F.posexplode(ends).alias("example", "n_turns")).selectExpr(
+    ends = f"filter(sequence(1, size(is_reply)), n -> {is_wanted})"
+    numbered = f"transform({ends}, (n, place) -> struct(place AS example, n AS n_turns))"
+    own = f"inline(filter({numbered}, one -> one.example % n_shares = share))"
+    examples = shares.selectExpr("*", own).selectExpr(
         "conv_id",
         "example",
         "bigint(n_turns) AS n_turns",
@@ -104,6 +114,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def _n_shares(task_bytes: int) -> Column:
+    """An aggregate of a conversation's turns: how many tasks should share its examples."""
+    n_turns = F.count("*")
+    n_bytes = F.sum(F.octet_length(whole_text()) + len(TURN_START + TURN_END))
+    return F.least(F.ceil(n_turns / 2 * n_bytes / task_bytes), n_turns).alias("n_shares")
+
+
+def _with_shares(conversations: DataFrame, any_is_long: bool) -> DataFrame:
+    """A row for each ``share`` of each conversation. Only the further shares are moved."""
+    firsts = conversations.withColumn("share", F.lit(0))
+    if not any_is_long:
+        return firsts
+    further = F.explode(F.sequence(F.lit(1), F.col("n_shares") - 1))
+    copies = conversations.where("n_shares > 1").withColumn("share", further)
+    return firsts.union(spread(copies, "conv_id", "share"))
+
+
 def _render(turn: Column) -> Column:
     header = F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"))
     return F.concat(header, escape(turn.text), F.lit(TURN_END))

@@ -1,9 +1,17 @@
 """Training examples from conversations. All chat turns here are made up for the tests."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
-from tallymill.llm.chat import digest_examples, expand_replies, parse_turns, trainable_text
+from tallymill.llm.chat import (
+    EXAMPLE_BYTES,
+    digest_examples,
+    expand_replies,
+    parse_turns,
+    trainable_text,
+)
+from tallymill.settings import configured
 from tests.llm.support import sorted_rows, with_clashing_columns
 from tests.support import frame, plan_of
 
@@ -69,6 +77,18 @@ def test_odd_rows(spark):
     assert sorted_rows(examples) == [(None, said, 0)]
 
 
+def test_tasks_share_the_examples_of_a_long_conversation(spark):
+    long = [(None, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(401)]
+    turns = frame(spark, [*CHAT, *long], SCHEMA)
+    whole = expand_replies(turns, keep_unanswered=True)
+    with configured(spark, {EXAMPLE_BYTES.key: "50000"}):
+        shared = expand_replies(turns, keep_unanswered=True)
+    assert sorted_rows(shared) == sorted_rows(whole)
+    assert sorted_rows(digest_examples(shared)) == sorted_rows(digest_examples(whole))
+    tasks = Counter(row[0] for row in shared.selectExpr("spark_partition_id()").collect())
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_an_empty_table(spark):
     assert digest_examples(expand_replies(frame(spark, [], SCHEMA))).count() == 0
 
