@@ -108,12 +108,12 @@ def _with_enough_shared(
     """One ``place`` of each text that shares enough shingles with other texts to have a partner."""
     n_postings = rows.agg(F.sum("n_shingles")).first()[0] or 0
     # Keys that collide make a shingle look shared, which costs time and never a link.
-    by_shingle = shards_for(rows.sparkSession, n_postings, np.uint32)
-    by_owner = shards_for(rows.sparkSession, n_postings)
+    by_shingle = shards_for(rows.sparkSession, n_postings, _sole_owners, np.uint32)
+    by_owner = shards_for(rows.sparkSession, n_postings, _add_up)
     post = partial(_post_shingles, width=width, share=min(_OVERSUPPLY * (1 - threshold), 1))
-    postings = by_shingle.send(texts.select("node", "text"), post, _sole_owners)
+    postings = by_shingle.send(texts.select("node", "text"), post)
     counts = by_shingle.receive(postings, partial(_count_unshared, by_owner=by_owner), PACKED)
-    totals = by_owner.receive(counts, _add_up, "node BIGINT, n BIGINT")
+    totals = by_owner.receive(counts, _totals, "node BIGINT, n BIGINT")
 
     spare = (F.col("n_shingles") - _required("n_shingles", threshold)).alias("spare")
     owners = rows.where("n_shingles > 0").groupBy("node", spare).agg(F.min(_place()).alias("place"))
@@ -141,9 +141,14 @@ def _count_unshared(keys: np.ndarray, nodes: np.ndarray, by_owner: Shards) -> pa
     return by_owner.pack(*np.unique(owners[owners != _SEVERAL].view(np.uint64), return_counts=True))
 
 
-def _add_up(owners: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _add_up(owners: np.ndarray, counts: np.ndarray) -> Postings:
     starts = run_offsets(owners)[:-1]
-    return pa.table({"node": owners[starts].view(np.int64), "n": np.add.reduceat(counts, starts)})
+    return owners[starts], np.add.reduceat(counts, starts)
+
+
+def _totals(owners: np.ndarray, counts: np.ndarray) -> pa.Table:
+    nodes, totals = _add_up(owners, counts)
+    return pa.table({"node": nodes.view(np.int64), "n": totals})
 
 
 def _fetch_sets(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:

@@ -92,9 +92,9 @@ def _list_lines(texts: pa.Array) -> pa.Array:
 
 def _shared_buckets(texts: DataFrame, n_lines: int, hasher: MinHasher) -> DataFrame:
     """``(bucket, node)`` for the band keys that different lines have in common."""
-    shards = shards_for(texts.sparkSession, n_lines * hasher.bands)
+    shards = shards_for(texts.sparkSession, n_lines * hasher.bands, _route_around_crowds)
     post = partial(_post_bands, hasher=hasher)
-    packed = shards.send(texts.select(whole_text().alias("text")), post, _route_around_crowds)
+    packed = shards.send(texts.select(whole_text().alias("text")), post)
     return materialize(shards.receive(packed, _keep_shared, "bucket LONG, node LONG"), "buckets")
 
 

@@ -4,6 +4,9 @@ A corpus has hundreds of postings per document, and most keys occur once. As row
 far more to shuffle than the text they came from. Here each task sorts its postings into shards by
 key and sends every shard's part as one packed row. The number of shards follows the number of
 postings, so a shard always fits in memory.
+
+Among millions of shards, a task's part for each would be a single posting again. So a task sends to
+a bounded number of ranges of shards, where postings are combined and packed anew for the next hop.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,61 +21,81 @@ from tallymill.settings import SHUFFLE_PARTITIONS, Setting
 
 # Postings that are packed, or grouped, at a time.
 SHARD_POSTINGS = Setting("spark.tallymill.llm.shardPostings", 1_000_000)
+# Rows with fewer postings than this cost more than another hop.
+_LEAST_PER_ROW = 16
 
 PACKED = "shard INT, keys BINARY, values BINARY, repeats BINARY"
 
 # Unsigned 64-bit hashes, and a signed 64-bit value for each.
 Postings = tuple[np.ndarray, np.ndarray]
+# Lists the postings of a batch of rows.
+Post = Callable[[pa.RecordBatch], Iterable[Postings]]
+# Gets postings sorted by key, and gives those to send on, perhaps with hashes to route them by.
+Combine = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
 @dataclass(frozen=True)
 class Shards:
-    """The upper half of a key picks its shard; only the lower bits that fit ``key_type`` travel."""
+    """The upper half of a key picks its shard; only the lower bits that fit ``key_type`` arrive.
+
+    ``combine`` runs before every hop, and is where a hot key must be dealt with.
+    """
 
     count: int
     capacity: int
+    combine: Combine
     key_type: type
 
-    def send(
-        self,
-        rows: DataFrame,
-        post: Callable[[pa.RecordBatch], Iterable[Postings]],
-        combine: Callable[[np.ndarray, np.ndarray], tuple],
-    ) -> DataFrame:
-        """The packed postings that ``post`` lists for each batch of ``rows``.
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, the number of shards that one packed row is meant for. The last is 1."""
+        fan_out, hops = max(self.capacity // _LEAST_PER_ROW, 2), 1
+        while fan_out**hops < self.count:
+            hops += 1
+        branches = int(self.count ** (1 / hops)) + 1
+        return [branches**later for later in reversed(range(hops))]
 
-        ``combine`` gets what a task has gathered, sorted by key, and gives the arguments of
-        ``pack``. That is where a hot key must be dealt with.
-        """
+    def send(self, rows: DataFrame, post: Post) -> DataFrame:
+        """The packed postings that ``post`` lists for each batch of ``rows``."""
+        return self._hop(rows, post, self.spans[0])
 
-        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in batches for part in post(batch))
-            for gathered in _gather(parts, self.capacity):
-                yield from self.pack(*combine(*_by_key(*gathered))).to_batches()
-
-        return rows.mapInArrow(pack_all, PACKED)
+    def pack(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+        """The rows of ``send`` for postings that a task has at hand, and has combined."""
+        return self._pack(self.spans[0], keys, values)
 
     def receive(
         self, packed: DataFrame, reduce: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         """The rows that ``reduce`` makes of each shard's postings, which it gets sorted by key."""
 
-        def unpack(shard: pa.Table) -> pa.Table:
-            keys, values, repeats = (
-                bytes_of(shard[name].combine_chunks())[0].view(kind)
-                for name, kind in (("keys", self.key_type), ("values", "i8"), ("repeats", "i4"))
-            )
-            return reduce(*_by_key(keys, np.repeat(values, repeats)))
+        def relay(batch: pa.RecordBatch) -> list[Postings]:
+            return [_unpack(pa.table(batch), np.uint64)]
+
+        def reduce_shard(shard: pa.Table) -> pa.Table:
+            return reduce(*_by_key(*_unpack(shard, self.key_type)))
 
-        return packed.groupBy("shard").applyInArrow(unpack, schema)
+        for span in self.spans[1:]:
+            # A relay need not see all of a range, so Spark is free to cut ranges into even tasks.
+            ranges = packed.hint("rebalance", "shard").sortWithinPartitions("shard")
+            packed = self._hop(ranges, relay, span)
+        return packed.groupBy("shard").applyInArrow(reduce_shard, schema)
 
-    def pack(
-        self, keys: np.ndarray, values: np.ndarray, routes: np.ndarray | None = None
+    def _hop(self, rows: DataFrame, post: Post, span: int) -> DataFrame:
+        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part for batch in batches for part in post(batch))
+            for gathered in _gather(parts, self.capacity):
+                yield from self._pack(span, *self.combine(*_by_key(*gathered))).to_batches()
+
+        return rows.mapInArrow(pack_all, PACKED)
+
+    def _pack(
+        self, span: int, keys: np.ndarray, values: np.ndarray, routes: np.ndarray | None = None
     ) -> pa.Table:
-        """One row per shard, in which a value is named once. ``routes`` may stand in for keys."""
-        shards = ((keys if routes is None else routes) >> 32).view(np.int64) % self.count
+        """One row per range of ``span`` shards, in which a value is named once."""
+        shards = ((keys if routes is None else routes) >> 32).view(np.int64) % self.count // span
         order = np.argsort((shards << 32) | (values & 0xFFFFFFFF))
-        shards, keys, values = shards[order], keys.astype(self.key_type)[order], values[order]
+        keys = keys.astype(self.key_type) if span == 1 else keys
+        shards, keys, values = shards[order], keys[order], values[order]
         parts = run_offsets(shards)
         is_bound = np.zeros(len(values) + 1, bool)
         is_bound[parts] = is_bound[run_offsets(values)] = True
@@ -88,11 +111,13 @@ class Shards:
         )
 
 
-def shards_for(spark: SparkSession, n_postings: int, key_type: type = np.uint64) -> Shards:
+def shards_for(
+    spark: SparkSession, n_postings: int, combine: Combine, key_type: type = np.uint64
+) -> Shards:
     """Enough shards for this many postings, and to keep all tasks of a shuffle busy."""
     capacity = SHARD_POSTINGS.get(spark)
     count = max(n_postings // capacity + 1, 2 * SHUFFLE_PARTITIONS.get(spark))
-    return Shards(count, capacity, key_type)
+    return Shards(count, capacity, combine, key_type)
 
 
 def has_several_values(opens_key: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -114,6 +139,14 @@ def _gather(parts: Iterable[Postings], capacity: int) -> Iterator[Postings]:
         yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
 
 
+def _unpack(packed: pa.Table, key_type: type) -> Postings:
+    keys, values, repeats = (
+        bytes_of(packed[name].combine_chunks())[0].view(kind)
+        for name, kind in (("keys", key_type), ("values", "i8"), ("repeats", "i4"))
+    )
+    return keys, np.repeat(values, repeats)
+
+
 def _by_key(keys: np.ndarray, values: np.ndarray) -> Postings:
     order = np.argsort(keys)
     return keys[order], values[order]
