@@ -15,11 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import from_matrix, offsets_of, ranges, to_matrix
 from tallymill.llm.batches import map_slices
+from tallymill.llm.model_files import read_model, write_model
 from tallymill.llm.vectors import cosines, rescaled, unit, usable_vectors
 from tallymill.llm.workspace import spread, workspace
 from tallymill.operators.ranking import top_k_per_group
@@ -58,6 +59,26 @@ class PermutationIndex:
             entries = vectors.select(_part(n_shards).alias("shard"), "*", _order(pivots, depth))
             return cls(pivots, scope.keep(entries, "permutations"), n_shards, shard_size)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PermutationIndex":
+        """Open an index that ``save`` wrote."""
+        layout = read_model(spark, f"{folder}/layout", "permutation index")
+        pivots = np.array(layout.pop("pivots"), np.float32).reshape(layout.pop("shape"))
+        return cls(pivots, spark.read.parquet(f"{folder}/entries"), **layout)
+
+    def save(self, folder: str) -> None:
+        """Write the index below a new folder. Otherwise it ends with the application."""
+        self.entries.write.parquet(f"{folder}/entries")
+        write_model(
+            self.entries.sparkSession,
+            f"{folder}/layout",
+            "permutation index",
+            pivots=self.pivots.tolist(),
+            shape=self.pivots.shape,
+            n_shards=self.n_shards,
+            shard_size=self.shard_size,
+        )
+
     def search(
         self, queries: DataFrame, k: int = 5, depth: int = 128, rerank: int = 256
     ) -> DataFrame:

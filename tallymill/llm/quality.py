@@ -6,10 +6,10 @@ the texts on which the labellers abstain or disagree.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import from_matrix, to_matrix, values_of
@@ -17,6 +17,7 @@ from tallymill.llm.batches import map_slices, map_texts
 from tallymill.llm.hashed_scorer import HashedScorer, hashed_features
 from tallymill.llm.heuristics import LABELLERS, Labeller, cast_votes
 from tallymill.llm.label_model import LabelModel
+from tallymill.llm.model_files import read_model, write_model
 from tallymill.llm.sampling import sample_texts, text_keys
 from tallymill.llm.workspace import workspace
 from tallymill.scratch import materialize
@@ -32,6 +33,19 @@ class QualityModel:
     scorer: HashedScorer
     accuracies: dict[Labeller, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """Read a model that ``save`` wrote."""
+        fields = read_model(spark, folder, "quality model")
+        accuracies = {Labeller(*limits): accuracy for limits, accuracy in fields["accuracies"]}
+        return cls(HashedScorer(np.array(fields["weights"], np.float32)), accuracies)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later corpora can be judged alike."""
+        weights = self.scorer.weights.tolist()
+        accuracies = [(astuple(one), accuracy) for one, accuracy in self.accuracies.items()]
+        write_model(spark, folder, "quality model", weights=weights, accuracies=accuracies)
+
 
 def train_quality(
     docs: DataFrame,

@@ -14,13 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tallymill.llm.arrays import row_numbers, row_sums, sigmoid, to_struct, values_of
 from tallymill.llm.batches import map_texts
 from tallymill.llm.identity_terms import IDENTITY_TERMS, IdentitySwapper
+from tallymill.llm.model_files import read_model, write_model
 from tallymill.llm.paired_logistic import SparseColumns, fit_paired_logistic
 from tallymill.llm.sampling import sample_texts, text_keys
 from tallymill.llm.word_features import find_features, list_features, without_idle_stems
@@ -44,6 +45,15 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read a model that ``save`` wrote."""
+        return cls(**read_model(spark, folder, "toxicity model"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later corpora can be judged alike."""
+        write_model(spark, folder, "toxicity model", weights=self.weights, bias=self.bias)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. Without a known feature, it is the lowest."""
         present, offsets = values_of(find_features(texts, pa.array([*self.weights], pa.string())))

@@ -48,6 +48,15 @@ def test_blocks_of_queries_meet_every_shard(spark):
     assert [row[2] for row in sorted_rows(found)] == nearest.ravel().tolist()
 
 
+@pytest.mark.parametrize("n_vectors", [40, 0])
+def test_a_saved_index_answers_alike(spark, tmp_path, n_vectors):
+    table = embeddings(spark, enumerate(np.random.default_rng(3).standard_normal((n_vectors, 5))))
+    index = PermutationIndex.build(table, shard_size=16)
+    index.save(folder := str(tmp_path / "index"))
+    found = sorted_rows(PermutationIndex.load(spark, folder).search(table))
+    assert found == sorted_rows(index.search(table)) and len(found) == 5 * n_vectors
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
     rows = [(0, [1, 0]), (9, [3e200, 4e200]), (5, [0, 1e-200]), (4, [0, 2]), (4, [0, 2])]

@@ -8,7 +8,8 @@ import pytest
 
 from tallymill.llm.heuristics import LABELLERS, Labeller, measures
 from tallymill.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
-from tallymill.llm.quality import score_quality, train_quality
+from tallymill.llm.quality import QualityModel, score_quality, train_quality
+from tallymill.llm.toxicity import ToxicityModel
 from tests.llm.support import documents, made_up_words, sorted_rows, with_clashing_columns
 
 SPOILERS = (
@@ -68,6 +69,15 @@ def test_unseen_texts_are_told_apart(model):
     assert list(model.accuracies) == list(LABELLERS)
 
 
+def test_a_saved_model_is_read_back_exactly_and_only_as_its_own_kind(spark, model, tmp_path):
+    model.save(spark, folder := str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, folder)
+    assert np.array_equal(loaded.scorer.weights, model.scorer.weights)
+    assert loaded.accuracies == model.accuracies
+    with pytest.raises(ValueError, match="does not hold a toxicity model"):
+        ToxicityModel.load(spark, folder)
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     prose = " ".join(text for text, is_good in corpus(2, 50) if is_good)
     rows = [(None, prose), (1, None), (2, " \n"), (3, prose), (3, prose), (4, prose * 300)]

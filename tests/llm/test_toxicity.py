@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.llm.identity_terms import IdentitySwapper
 from tallymill.llm.sampling import sample_texts, text_keys
-from tallymill.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tallymill.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tallymill.llm.word_features import find_features, list_features, without_idle_stems
 from tests.llm.support import documents, made_up_words, sorted_rows, with_clashing_columns
 from tests.support import frame
@@ -72,6 +72,11 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(biased_corpus,
     assert scores.min() > 0.7 and np.abs(scores[::2] - scores[1::2]).max() < 0.01
 
 
+def test_a_saved_model_is_read_back_exactly(spark, model, tmp_path):
+    model.save(spark, folder := str(tmp_path / "model"))
+    assert ToxicityModel.load(spark, folder) == model
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     long = "harmless " * 10**6
     rows = [(None, "vile"), (1, None), (2, ""), (3, "fine"), (3, "fine"), (4, long + "vile")]
