@@ -1,5 +1,6 @@
 """Links laid out once for an algorithm that follows them many times."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -34,16 +35,17 @@ class Adjacency:
             links = with_one_salt(links, ["src"], hubs)
         self._links = links.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
-    def step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
+    def step(self, state: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
         """Send each ``vertex``'s state along its out-links, and aggregate what each one receives.
 
-        The aggregates see the columns of the link and of its source's state.
+        The aggregates see the columns of the link and of its source's state. Messages that differ
+        in the columns ``per`` are aggregated apart.
         """
         state = state.withColumnRenamed("vertex", "src")
         if self._hubs is not None:
             state = with_every_salt(state, ["src"], self._hubs)
         messages = state.join(self._links.hint(self._strategy), self._keys)
-        return messages.groupBy("vertex").agg(*aggregates)
+        return messages.groupBy("vertex", *per).agg(*aggregates)
 
     def __enter__(self) -> Self:
         return self

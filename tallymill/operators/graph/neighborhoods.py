@@ -17,7 +17,7 @@ def count_triangles(graph: Graph) -> DataFrame:
     Each tie is listed only at the end with fewer neighbours. No such list is longer than the root
     of twice the number of ties, and the neighbours of a hub are never paired with each other.
     """
-    ties = _ties(graph)
+    ties = undirected_ties(graph)
     sizes = ties.select(F.explode(F.array(*ENDS)).alias("id")).groupBy("id").count()
     sizes = materialize(sizes.toDF("id", "n_neighbors"), "neighbor-counts")
     measured = lookup_each(ties, {end: sizes.toDF(end, f"{end}_size") for end in ENDS})
@@ -43,7 +43,8 @@ def suggest_ties(graph: Graph, length: int) -> DataFrame:
     This is a recommendation in which every vertex votes for its neighbours. So a hub's neighbours
     do not all meet: of those who share nothing else, only the lowest ids can make a list.
     """
-    both_ways = _ties(graph).selectExpr("stack(2, src, dst, dst, src) AS (user_id, neighbor_id)")
+    ties = undirected_ties(graph)
+    both_ways = ties.selectExpr("stack(2, src, dst, dst, src) AS (user_id, neighbor_id)")
     matrix = SparseMatrix.of(both_ways.withColumn("vote", F.lit(1.0)), *both_ways.columns, "vote")
     # A vertex's own votes mark its neighbours. It may be on its own list, hence one place more.
     selves = both_ways.selectExpr("user_id", "user_id AS neighbor_id").distinct()
@@ -54,7 +55,7 @@ def suggest_ties(graph: Graph, length: int) -> DataFrame:
     return top_k_per_group(strangers, "id", length, F.desc("n_mutual"), "suggested_id")
 
 
-def _ties(graph: Graph) -> DataFrame:
+def undirected_ties(graph: Graph) -> DataFrame:
     """A written table with ``src < dst`` for every two different vertices that an edge joins."""
     ids = materialize(graph.ids(), "ids")
     edges = graph.edges.where("src <> dst").select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.graph import pagerank
+from tallymill.operators.graph.communities import find_communities
 from tallymill.operators.graph.components import connected_components
 from tallymill.operators.graph.degrees import count_sources, degree_histogram, vertex_degrees
 from tallymill.operators.graph.neighborhoods import count_triangles, suggest_ties
@@ -77,6 +78,12 @@ def social_components(spark: SparkSession, data: Data) -> DataFrame:
     return connected_components(social_graph(spark, data)).withColumnRenamed("size", "n_people")
 
 
+def social_communities(spark: SparkSession, data: Data, *, seed: int = 0) -> DataFrame:
+    """Divide the people into closely knit circles of friends, each named by its lowest id."""
+    friends = social_graph(spark, data).filter_edges(FRIENDS)
+    return find_communities(friends, seed=seed).withColumnRenamed("size", "n_people")
+
+
 def social_triangles(spark: SparkSession, data: Data) -> DataFrame:
     """Count the triangles through every person, and how tightly their contacts are linked."""
     return count_triangles(social_graph(spark, data))

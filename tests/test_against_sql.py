@@ -23,6 +23,7 @@ WITHOUT_SQL = [
     "rating_factor_model",
     "factor_recommendations",
     "follow_pagerank_converged",
+    "social_communities",
     "flight_time_regression",
     "late_flight_classifier",
 ]
