@@ -68,9 +68,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         rows = _with_first_of_component(docs, width, as_fraction(threshold))
         firsts = scope.keep(rows.select("first").distinct(), "kept-documents")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", *fingerprint(whole_text()))
-    kept = keyed.select(_place().alias("first"), "row").join(growing(firsts), "first", "semi")
+    # With the very type of the written keys, the window and the join share one shuffle.
+    keyed = keyed.select(_place().cast(firsts.schema["first"].dataType).alias("first"), "row")
+    # Ranked before the join, a crowd of repeated rows is cut to one in each task that reads it.
     rank = F.row_number().over(Window.partitionBy("first").orderBy("first"))
-    return kept.withColumn("rank", rank).where("rank = 1").select("row.*")
+    once = keyed.withColumn("rank", rank).where("rank = 1")
+    return once.join(growing(firsts), "first").select("row.*")
 
 
 def _place() -> Column:

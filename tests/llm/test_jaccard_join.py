@@ -22,6 +22,7 @@ from tests.llm.support import (
     sorted_rows,
     with_clashing_columns,
 )
+from tests.support import plan_of
 
 SMALL_SETS = st.lists(st.sets(st.integers(0, 11), min_size=1).map(sorted), min_size=1, max_size=12)
 
@@ -129,9 +130,11 @@ def test_odd_rows(odd_docs):
 
 def test_one_row_of_each_component_stays_with_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs, 3, 0.9)
+    plan = plan_of(kept)
     assert kept.columns == odd_docs.columns
     ids = [None, 1, 2, 3, 4, 5, 7, 9, 10, 11]
     assert sorted_rows(kept.select("doc_id", "first")) == [(doc_id, "first") for doc_id in ids]
+    assert plan.count("hashpartitioning") == 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "")]], ids=["no rows", "no words"])
