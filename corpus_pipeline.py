@@ -2,17 +2,20 @@
 
 Every stage takes all that the one before it kept. Its result is written as Parquet to the shared
 checkpoint folder, so a lost executor costs at most part of one stage.
+
+    python corpus_pipeline.py run --data /warehouse --output /corpus/tokenised
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
 from tallymill.llm.jaccard_join import drop_near_duplicates
 from tallymill.llm.jobs import MIX_BUDGET, MIX_EPOCHS, MIX_WEIGHTS
 from tallymill.llm.line_dedup import dedup_lines
 from tallymill.llm.mixing import mix_sources, repeating_weights
 from tallymill.llm.sentencepiece_bpe import encode_texts
-from tallymill.llm.tables import read_table
+from tallymill.llm.tables import SCHEMAS, read_table
 from tallymill.llm.toxicity import drop_toxic, train_toxicity
 from tallymill.llm.workspace import workspace
 
@@ -65,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with workspace(spark) as one_stage:
                 docs = one_stage.keep(stage(spark, docs, sf_dir), name)
         return whole_run.keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, tables=SCHEMAS)
