@@ -1,22 +1,29 @@
-"""Nearest neighbours at a cost that is linear in the number of ratings.
+"""Nine tenths of the nearest neighbours or more, from as few comparisons as the ratings allow.
 
-The exact search pairs everyone who rated a movie. Here a rater meets only one block of the others.
+The exact search pairs everyone who rated a movie. Here a rater meets only blocks of the others.
 A movie with few raters is a single block. The raters of a *popular* movie are first lined up so
 that alike users stand close. Two users who share many movies stand in many lines, each in another
-order, and need to be in the same block only once.
+order, and need to be in the same block only once. So a pair can be missed only if both users are
+*mainstream*, with enough popular movies to qualify by those alone.
 
-Every popular movie has two lines. One goes by MinHashes of which popular movies a user rated, and
-finds the pairs that share enough. The other goes by random projections of how they rated them, and
-finds the most similar ones.
+Lines are of two kinds. One goes by MinHashes of which popular movies a user rated, and finds the
+pairs that share enough. The other goes by random projections of how they rated them, and finds the
+most similar ones. The larger a movie's audience, the more of them order its lines.
+
+How much the lines find depends on the ratings, so it is measured against the exact neighbours of a
+sample. The lines are doubled until they find enough. If that would cost more than searching all
+mainstream users exactly, those are searched exactly. So is any crowd that no sketch tells apart.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
-from tallymill.operators.ranking import global_rank
+from tallymill.operators.ranking import global_rank, highest_first, top_k_per_group
+from tallymill.operators.recommender.crowds import nearest_pairs
 from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.neighbors import MIN_COMMON, NEIGHBORS, rank_around_copies
@@ -25,10 +32,17 @@ from tallymill.scratch import materialize
 
 BLOCK_SIZE = 128
 
-# A user's sketch has this many MinHashes and projections, of which a movie picks so many.
+# A user's sketch has at least this many MinHashes and projections, and a line picks so many.
 _SKETCH_SIZE = 32
 _PICKS = 12
 
+# The lines must find this share of the sample's neighbours, with so many standard errors to spare.
+_RECALL = 0.9
+_STANDARD_ERRORS = 4
+_SAMPLED_ROWS = 500
+# A pair from a line is shuffled and looked up, so it weighs as much as many in a matrix product.
+_LISTED_PAIR_WEIGHT = 32
+
 
 def approximate_neighbors(
     matrix: SparseMatrix,
@@ -38,59 +52,133 @@ def approximate_neighbors(
 ) -> DataFrame:
     """Most of ``nearest_neighbors``, each with its true similarity and number of shared columns.
 
-    Only pairs that share nothing but popular columns can be missed. Larger blocks miss fewer.
+    Only pairs that share nothing but popular columns can be missed, and only if a sample shows
+    that they are under a tenth of all. Smaller blocks need more lines for that.
     """
-    search = partial(_similar_pairs, min_common=min_common, block_size=block_size)
+    if min_common < 1 or block_size < 2:
+        raise ValueError("min_common must be at least 1, and block_size at least 2")
+    search = partial(_similar_pairs, k=k, min_common=min_common, block_size=block_size)
     return rank_around_copies(matrix, k, search)
 
 
-def candidate_pairs(matrix: SparseMatrix, min_common: int, block_size: int) -> DataFrame:
-    """``(row, other)`` for the rows that meet in a block and may share ``min_common`` columns."""
-    if min_common < 1 or block_size < 2:
-        raise ValueError("min_common must be at least 1, and block_size at least 2")
+def _similar_pairs(matrix: SparseMatrix, k: int, min_common: int, block_size: int) -> DataFrame:
     cells = matrix.shedding_rows_below(min_common).cells
-    columns = cells.groupBy("col").agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
-    columns = materialize(columns.where(F.col("n") > block_size).drop("n"), "popular-columns")
+    columns = _popular_columns(cells, block_size)
     cells = lookup_join(cells, columns, "col", "left")
     popular = cells.where("mean IS NOT NULL")
-    sketches = materialize(_sketch_rows(popular), "sketches")
-
+    sketch_size = max(_SKETCH_SIZE, 2 * (columns.agg(F.max("picks")).first()[0] or 0))
+    sketches = materialize(_sketch_rows(popular, sketch_size), "sketches")
+    mainstream = sketches.where(F.col("n_popular") >= min_common)
     whole = lookup_join(cells.where("mean IS NULL"), sketches, "row", "left")
     whole = whole.selectExpr("col", "-1L AS block", "row", "nvl(n_popular, 0) AS n_popular")
-    mainstream = lookup_join(popular, sketches.where(F.col("n_popular") >= min_common), "row")
-    members = whole.unionByName(_cut_lines(mainstream, block_size))
-    blocks = members.groupBy("col", "block").agg(
-        F.expr("sort_array(collect_set(struct(row, n_popular))) AS members")
-    )
-    met = (
-        matrix.spread(blocks, "col", "block")
-        .selectExpr("block", "members", "posexplode(members) AS (index, a)")
-        .selectExpr("block", "a", "explode(slice(members, index + 2, size(members))) AS b")
-    )
-    most_shared = F.expr("count_if(block < 0) + max(least(a.n_popular, b.n_popular))")
-    pairs = met.groupBy("a.row", F.col("b.row").alias("other")).agg(most_shared.alias("most"))
-    return pairs.where(F.col("most") >= min_common).select("row", "other")
 
-
-def _similar_pairs(matrix: SparseMatrix, min_common: int, block_size: int) -> DataFrame:
-    pairs = materialize(candidate_pairs(matrix, min_common, block_size), "likely-pairs")
-    return cosines_from_cells(shared_cells(pairs, matrix), min_common)
+    # A run of over k rows may hold a stand-in, whose list counts once for each of its copies.
+    distinct = _without_runs(mainstream, min(block_size, k))
+    sample = distinct.select("row").orderBy(F.xxhash64("row"), "row").limit(_SAMPLED_ROWS)
+    sample = materialize(sample, "sample")
+    rest = materialize(lookup_join(distinct, sample, "row", "anti"), "unsettled")
+    settled = materialize(lookup_join(mainstream.select("row"), rest, "row", "anti"), "settled")
+    if settled.isEmpty():
+        return _compare_blocks(matrix, whole, settled, min_common)
+    exact = materialize(_once(nearest_pairs(matrix, settled, k, min_common)), "exact-pairs")
+
+    if not rest.isEmpty():
+        expected = materialize(_nearest_of(sample, exact, k), "sampled-neighbors")
+        sketched = lookup_join(popular, mainstream, "row")
+        for n_lines in _affordable_lines(rest, mainstream.count(), block_size):
+            members = whole.unionByName(_cut_lines(sketched, n_lines, sketch_size, block_size))
+            if _finds_enough(members, sample, expected, k):
+                likely = _compare_blocks(matrix, members, settled, min_common)
+                return _once(exact.unionByName(likely))
+        exact = exact.unionByName(nearest_pairs(matrix, rest, k, min_common))
+    return _once(exact.unionByName(_compare_blocks(matrix, whole, mainstream, min_common)))
+
+
+def _popular_columns(cells: DataFrame, block_size: int) -> DataFrame:
+    """``(col, mean, picks)``, with two picks for each halving of the audience down to a block."""
+    columns = cells.groupBy("col").agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+    picks = f"greatest({_PICKS}, 2 * int(ceil(log2(n / {block_size})))) AS picks"
+    popular = columns.where(F.col("n") > block_size).selectExpr("col", "mean", picks)
+    return materialize(popular, "popular-columns")
 
 
-def _sketch_rows(cells: DataFrame) -> DataFrame:
+def _sketch_rows(cells: DataFrame, sketch_size: int) -> DataFrame:
     """``(row, n_popular, sketch)``, with the MinHashes first and then the projections' signs."""
-    draws = [f"xxhash64({seed}, col)" for seed in range(_SKETCH_SIZE)]
+    draws = [f"xxhash64({seed}, col)" for seed in range(sketch_size)]
     minima = [f"min(hash({draw}))" for draw in draws]
     signs = [f"int(sum(sign({draw}) * (value - mean)) > 0)" for draw in draws]
     sketch = F.expr(f"array({', '.join(minima + signs)}) AS sketch")
     return cells.groupBy("row").agg(F.count("*").alias("n_popular"), sketch)
 
 
-def _cut_lines(cells: DataFrame, block_size: int) -> DataFrame:
+def _without_runs(sketches: DataFrame, most: int) -> DataFrame:
+    """``(row, n_popular)`` of the rows whose sketch is that of ``most`` rows or fewer."""
+    rows = sketches.select("row", "n_popular", F.xxhash64("sketch").alias("run"))
+    runs = materialize(rows.groupBy("run").count().where(F.col("count") > most), "runs")
+    return lookup_join(rows, runs, "run", "anti").drop("run")
+
+
+def _affordable_lines(rows: DataFrame, n_mainstream: int, block_size: int) -> list[int]:
+    """Two lines per column, and each doubling that costs ``rows`` less than meeting everyone."""
+    line_cost = rows.agg(F.avg("n_popular")).first()[0] * block_size * _LISTED_PAIR_WEIGHT
+    counts = [2]
+    while 2 * counts[-1] * line_cost < n_mainstream:
+        counts.append(2 * counts[-1])
+    return counts
+
+
+def _cut_lines(cells: DataFrame, n_lines: int, sketch_size: int, block_size: int) -> DataFrame:
     """``(col, block, row, n_popular)``. One sort by ranges orders the lines of all columns."""
-    pick = f"sketch[line * {_SKETCH_SIZE} + pmod(hash(col, n), {_SKETCH_SIZE})]"
-    place = f"transform(sequence(1, {_PICKS}), n -> {pick}) AS place"
-    lines = cells.selectExpr("*", "explode(array(0, 1)) AS line")
+    draw = "hash(col, int(line div 2) * picks + n)"
+    pick = f"sketch[line % 2 * {sketch_size} + pmod({draw}, {sketch_size})]"
+    place = f"transform(sequence(1, picks), n -> {pick}) AS place"
+    lines = cells.selectExpr("*", f"explode(sequence(0, {n_lines - 1})) AS line")
     lines = lines.selectExpr("col", "line", place, "row", "n_popular")
     ranked = global_rank(lines, "col", "line", "place", F.xxhash64("col", "line", "row"))
     return ranked.selectExpr("col", f"rank div {block_size} AS block", "row", "n_popular")
+
+
+def _nearest_of(rows: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """``(row, other)``: the ``k`` nearest of each of ``rows`` among ``pairs``."""
+    both = pairs.selectExpr("stack(2, row_a, row_b, row_b, row_a) AS (row, other)", "similarity")
+    own = lookup_join(both, rows, "row", "semi")
+    nearest = top_k_per_group(own, "row", k, highest_first("similarity"), "other")
+    return nearest.select("row", "other")
+
+
+def _finds_enough(members: DataFrame, sample: DataFrame, expected: DataFrame, k: int) -> bool:
+    """Whether so many of the sample's ``expected`` pairs share a block that it is no accident."""
+    own = lookup_join(members.select("col", "block", "row"), sample, "row", "semi")
+    others = members.selectExpr("col", "block", "row AS other")
+    met = lookup_join(others, materialize(own, "sampled-members"), ["col", "block"])
+    met = lookup_join(met.select("row", "other"), expected, ["row", "other"], "semi").distinct()
+    balance = met.selectExpr("row", "1D AS n").union(expected.select("row", F.lit(-_RECALL)))
+    by_row = balance.groupBy("row").agg(F.sum("n").alias("n"))
+    surplus, squares = by_row.selectExpr("nvl(sum(n), 0)", "nvl(sum(n * n), 0)").first()
+    # The k stands for rows too rare to be sampled, each of which may lose a full list.
+    return surplus >= _STANDARD_ERRORS * (math.sqrt(squares) + k)
+
+
+def _compare_blocks(
+    matrix: SparseMatrix, members: DataFrame, settled: DataFrame, min_common: int
+) -> DataFrame:
+    """The cosines of the rows that meet in a block, unless both have their neighbours already."""
+    members = lookup_join(members, settled.selectExpr("row", "true AS settled"), "row", "left")
+    blocks = members.groupBy("col", "block").agg(
+        F.expr("sort_array(collect_set(struct(row, n_popular, settled))) AS members")
+    )
+    met = (
+        matrix.spread(blocks, "col", "block")
+        .selectExpr("block", "members", "posexplode(members) AS (index, a)")
+        .selectExpr("block", "a", "explode(slice(members, index + 2, size(members))) AS b")
+        .where("a.settled IS NULL OR b.settled IS NULL")
+    )
+    most_shared = F.expr("count_if(block < 0) + max(least(a.n_popular, b.n_popular))")
+    pairs = met.groupBy("a.row", F.col("b.row").alias("other")).agg(most_shared.alias("most"))
+    pairs = materialize(pairs.where(F.col("most") >= min_common).drop("most"), "likely-pairs")
+    return cosines_from_cells(shared_cells(pairs, matrix), min_common)
+
+
+def _once(pairs: DataFrame) -> DataFrame:
+    figures = (F.max(name).alias(name) for name in ("similarity", "n_common"))
+    return pairs.groupBy("row_a", "row_b").agg(*figures)

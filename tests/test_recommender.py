@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallymill.operators.recommender import approximate
 from tallymill.operators.recommender.approximate import approximate_neighbors
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.neighbors import nearest_neighbors
@@ -235,6 +236,58 @@ def test_approximate_neighbors_among_mainstream_users(spark, n_movies):
     assert written["likely-pairs"] < 0.3 * math.comb(3_000, 2)
 
 
+def recall_of(found: pd.DataFrame, rated: Ratings, k: int) -> float:
+    """The share of the exact pairs that were found, among users who all share enough movies."""
+    similarity, n_common = dense_similarities(rated)
+    np.fill_diagonal(similarity, -np.inf)
+    pairs = found["row"], found["neighbor"]
+    assert np.allclose(found["similarity"], similarity[pairs], rtol=0, atol=1e-12)
+    assert (found["n_common"] == n_common[pairs]).all()
+    assert not found.duplicated(["row", "neighbor"]).any()
+    ranks = np.argsort(-similarity.round(9), kind="stable").argsort()
+    return (ranks[pairs] < k).sum() / (k * len(rated))
+
+
+def test_crowds_with_equal_sketches_get_their_exact_neighbors(spark):
+    draw = random.Random(5)
+    # The first movie splits the users so sharply that it decides the sign of every projection.
+    rated = {
+        user: {0: 1 + user % 2 * 4} | {movie: draw.uniform(2.9, 3.1) for movie in range(1, 12)}
+        for user in range(1_200)
+    }
+    found = approximate_neighbors(matrix_of(spark, rated), block_size=8).toPandas()
+    assert recall_of(found, rated, k=200) == 1
+
+
+def unrelated_tastes(n_users: int) -> Ratings:
+    draw = random.Random(6)
+    return {user: {movie: draw.randint(1, 5) for movie in range(12)} for user in range(n_users)}
+
+
+def test_recall_holds_when_audiences_dwarf_the_blocks(spark):
+    rated = unrelated_tastes(1_500)
+    found = approximate_neighbors(matrix_of(spark, rated), block_size=8).toPandas()
+    assert recall_of(found, rated, k=200) >= 0.9
+
+
+def test_lines_are_added_until_they_find_enough(spark, monkeypatch):
+    # Makes lines as cheap, against the exact search, as they are in a far larger crowd.
+    monkeypatch.setattr(approximate, "_LISTED_PAIR_WEIGHT", 0.2)
+    rated = unrelated_tastes(1_000)
+    found = approximate_neighbors(matrix_of(spark, rated), k=10, block_size=12).toPandas()
+    assert 0.9 <= recall_of(found, rated, k=10) < 1
+
+
+def test_a_crowd_with_long_rows_ties_and_extreme_ratings(spark):
+    rated = skewed_ratings()
+    rated |= {900: {0: 1e200, 1: 2, 2: 3, 3: 1}, 901: {1: 2, 2: 3, 3: 1}, 902: {0: 0, 1: 0, 2: 0}}
+    with configured(spark, {TILE_SIZE.key: "8"}):
+        matrix = matrix_of(spark, rated)
+        found = tuples(approximate_neighbors(matrix, k=5, min_common=3, block_size=2))
+        assert matrix.n_long_rows
+        assert_same_rows(found, tuples(nearest_neighbors(matrix, k=5, min_common=3)))
+
+
 def test_overlaps_among_mainstream_users_are_counted_without_a_table_of_pairs(spark):
     rated = mainstream_ratings(600, n_movies=24, per_user=12)
     with configured(spark, {TILE_SIZE.key: "100"}), written_rows() as written:
