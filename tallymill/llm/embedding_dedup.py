@@ -7,10 +7,11 @@
    pairs are recomputed. A block returns counts and a spanning forest, never its pairs.
 
 A pair belongs to the first band that it shares, so it is counted once. A crowded bucket is cut into
-tiles, and each pair of tiles is a block of its own.
+tiles, and each pair of tiles is a block of its own. Each vector length has its own buckets.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,15 @@ from tallymill.llm.batches import map_slices
 from tallymill.llm.binary_codes import RotationCoder, bands_for
 from tallymill.llm.blocks import TILE_NODES, Block, map_blocks
 from tallymill.llm.union_find import components, find_roots
-from tallymill.llm.vectors import cosines, rescaled, usable_vectors
+from tallymill.llm.vectors import cosines, per_dimension, rescaled, usable_vectors
 from tallymill.llm.workspace import workspace
 from tallymill.operators.joins import lookup_join
 from tallymill.scratch import materialize
 
 _BUCKET_SIZE = 128
 _COMPONENTS_AT_ONCE = 1 << 18
-_BLOCK = ["band", "bucket", "low", "high"]
+_BUCKET = ["dimension", "band", "bucket"]
+_BLOCK = [*_BUCKET, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -45,36 +47,42 @@ def near_duplicate_vectors(
     probability of about ``miss_rate``, and is otherwise lost only if its estimate falls short by
     more than ``standard_errors``. A component is named by its smallest id, which is ``kept``.
 
-    A vector outside ``usable_vectors`` has no links. A repeated id gets one row, and so does the
-    null id, which is kept. Other columns are ignored.
+    A vector is compared with those of its own length, and has no links if it is outside
+    ``usable_vectors``. A repeated id gets one row, and so does the null id, which is kept. Other
+    columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
     with workspace(embeddings.sparkSession) as scope:
         originals, copies = _collapse_copies(usable_vectors(embeddings))
-        count, dimension = originals.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
-        bands = bands_for(count, _BUCKET_SIZE, threshold, miss_rate)
-        screen = _Screen(RotationCoder(dimension, seed=seed), *bands, threshold, standard_errors)
+        bands = bands_for(originals.count(), _BUCKET_SIZE, threshold, miss_rate)
+        screen = _Screen(seed, *bands, threshold, standard_errors)
         found = materialize(_find_links(originals, screen), "vector-links")
         return scope.keep(_report(embeddings, copies, found), "vector-components")
 
 
+@lru_cache(maxsize=8)
+def _coder(dimension: int, seed: int) -> RotationCoder:
+    return RotationCoder(dimension, seed=seed)
+
+
 @dataclass(frozen=True)
 class _Screen:
     """The work on a slice of vectors, or on one block."""
 
-    coder: RotationCoder
+    seed: int
     bands: int
     band_bits: int
     threshold: float
     standard_errors: float
 
-    def encode(self, vectors: pa.Array) -> pa.Array:
-        codes, factors = self.coder.encode(to_matrix(vectors))
+    def encode(self, vectors: np.ndarray) -> pa.Array:
+        coder = _coder(vectors.shape[1], self.seed)
+        codes, factors = coder.encode(vectors)
         return to_struct(
             code=to_strings(codes, np.arange(len(codes) + 1) * codes.shape[1], pa.binary()),
             factors=from_matrix(factors),
-            buckets=from_matrix(self.coder.band_keys(codes, self.bands, self.band_bits)),
+            buckets=from_matrix(coder.band_keys(codes, self.bands, self.band_bits)),
         )
 
     def suspects(self, key: dict, block: Block) -> dict[str, np.ndarray]:
@@ -96,25 +104,27 @@ class _Screen:
         return {"node": nodes[linked], "n_links": counts[linked], "root": roots[linked]}
 
     def _plausible_pairs(self, key: dict, block: Block) -> np.ndarray:
-        factors = to_matrix(block["factors"])
+        coder, factors = _coder(key["dimension"], self.seed), to_matrix(block["factors"])
         codes = bytes_of(block["code"])[0].reshape(len(factors), -1)
-        points, tiles = self.coder.reconstruct(codes, factors), block["tile"].to_numpy()
+        points, tiles = coder.reconstruct(codes, factors), block["tile"].to_numpy()
         left, right = np.flatnonzero(tiles == key["low"]), np.flatnonzero(tiles == key["high"])
-        estimates = self.coder.estimate(points[left], points[right])
+        estimates = coder.estimate(points[left], points[right])
         # The widest bound of the block clears nearly all pairs; the rest get their own.
         loosest = factors.min(axis=0)
-        rows, columns = np.nonzero(estimates >= self._least_estimate(loosest, loosest))
+        rows, columns = np.nonzero(estimates >= self._least_estimate(coder, loosest, loosest))
         pairs = np.stack([left[rows], right[columns]])
-        is_plausible = estimates[rows, columns] >= self._least_estimate(*factors[pairs])
+        is_plausible = estimates[rows, columns] >= self._least_estimate(coder, *factors[pairs])
         pairs = pairs[:, is_plausible & ((rows < columns) | (key["low"] < key["high"]))]
         if pairs.size:
-            for earlier in self.coder.band_keys(codes, key["band"], self.band_bits).T:
+            for earlier in coder.band_keys(codes, key["band"], self.band_bits).T:
                 pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
         return pairs
 
-    def _least_estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _least_estimate(
+        self, coder: RotationCoder, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
         """Where the upper confidence bound of pairs with these factors reaches the threshold."""
-        deviation = self.coder.deviation(left, right, self.threshold)
+        deviation = coder.deviation(left, right, self.threshold)
         return self.threshold - self.standard_errors * deviation
 
 
@@ -135,22 +145,31 @@ def _collapse_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _find_links(originals: DataFrame, screen: _Screen) -> DataFrame:
     """``(node, n_links, root)``, for each block in which a node has links."""
     schema = "code BINARY, factors ARRAY<FLOAT>, buckets ARRAY<BIGINT>"
-    coded = map_slices(screen.encode, schema, F.col("vector"), _COMPONENTS_AT_ONCE).alias("coded")
-    codes = materialize(originals.select("node", coded).select("node", "coded.*"), "codes")
+    encode = partial(per_dimension, screen.encode)
+    coded = map_slices(encode, schema, F.col("vector"), _COMPONENTS_AT_ONCE)
+    codes = _with_peers(originals).withColumn("coded", coded).select("node", "dimension", "coded.*")
+    codes = materialize(codes, "codes")
 
     schema = ", ".join(f"{name} BIGINT" for name in [*_BLOCK, "node", "tile"])
     suspects = materialize(map_blocks(_place(codes), _BLOCK, screen.suspects, schema), "suspects")
-    filled = suspects.join(originals.join(codes.drop("buckets"), "node"), "node")
+    filled = suspects.join(originals.join(codes.drop("dimension", "buckets"), "node"), "node")
     return map_blocks(filled, _BLOCK, screen.links, "node BIGINT, n_links BIGINT, root BIGINT")
 
 
+def _with_peers(originals: DataFrame) -> DataFrame:
+    """Those that share their ``dimension`` with another, so that a stray needs no rotations."""
+    originals = originals.withColumn("dimension", F.size("vector"))
+    shared = originals.groupBy("dimension").count().where("count > 1")
+    return originals.join(F.broadcast(shared), "dimension", "semi")
+
+
 def _place(codes: DataFrame) -> DataFrame:
     """Every code, in each block of each of its buckets."""
-    members = codes.select("node", "code", "factors", F.posexplode("buckets").alias(*_BLOCK[:2]))
+    members = codes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
     tile = TILE_NODES.get(codes.sparkSession)
-    sizes = members.groupBy("band", "bucket").agg(F.ceil(F.count("*") / tile).alias("n_tiles"))
+    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile).alias("n_tiles"))
     crowded = materialize(sizes.where("n_tiles > 1"), "crowded-buckets")
-    members = lookup_join(members, crowded, _BLOCK[:2], "left").fillna({"n_tiles": 1})
+    members = lookup_join(members, crowded, _BUCKET, "left").fillna({"n_tiles": 1})
     members = members.selectExpr(
         "*", "pmod(xxhash64(node), n_tiles) AS tile", "explode(sequence(0, n_tiles - 1)) AS partner"
     )

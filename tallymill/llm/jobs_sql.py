@@ -39,7 +39,8 @@ usable AS MATERIALIZED (
 ),
 links AS MATERIALIZED (
     SELECT x.id AS a, y.id AS b
-    FROM usable x JOIN usable y ON x.id <> y.id AND list_cosine_similarity(x.v, y.v) >= 0.95
+    FROM usable x JOIN usable y ON x.id <> y.id
+    WHERE CASE WHEN len(x.v) = len(y.v) THEN list_cosine_similarity(x.v, y.v) END >= 0.95
 ), {_COMPONENTS}
 SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id,
        id = component_id AS kept

@@ -7,11 +7,13 @@ vector, and computes true cosines only for the closest (Amato and Savino, "Appro
 Search in Metric Spaces using Inverted Files", 2008).
 
 The index is cut into shards by a hash of the id, each with inverted files of its own. So no pivot
-or crowd of copies can overload a task. Blocks of queries visit every shard.
+or crowd of copies can overload a task. Blocks of queries visit every shard. Each vector length has
+its own pivots and files, because only vectors of one length have a cosine.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.arrays import from_matrix, offsets_of, ranges, to_matrix
 from tallymill.llm.batches import map_slices
 from tallymill.llm.model_files import read_model, write_model
-from tallymill.llm.vectors import cosines, rescaled, unit, usable_vectors
+from tallymill.llm.vectors import cosines, per_dimension, rescaled, unit, usable_vectors
 from tallymill.llm.workspace import spread, workspace
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.scratch import materialize
@@ -35,9 +37,9 @@ _NEIGHBOURS = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit ``pivots``, and a written table ``entries(shard, vec_id, vector, order)``."""
+    """Unit ``pivots`` by length, and a written table ``entries(shard, vec_id, vector, order)``."""
 
-    pivots: np.ndarray
+    pivots: dict[int, np.ndarray]
     entries: DataFrame
     n_shards: int
     shard_size: int
@@ -48,14 +50,15 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index all ``usable_vectors`` by their ``depth`` nearest pivots.
 
-        The pivots are the most diverse of a sample of at most ``4 * n_pivots`` vectors.
+        A length's pivots are the most diverse of a sample of at most ``4 * n_pivots`` vectors.
         """
         if min(n_pivots, depth, shard_size) < 1:
             raise ValueError("n_pivots, depth and shard_size must be at least 1")
         with workspace(embeddings.sparkSession) as scope:
             vectors = materialize(usable_vectors(embeddings), "vectors")
-            n_shards = max(-(-vectors.count() // shard_size), 1)
-            pivots = _choose_pivots(vectors, n_pivots)
+            counts = dict(vectors.groupBy(_dimension()).count().collect())
+            n_shards = max(-(-max(counts.values(), default=0) // shard_size), 1)
+            pivots = {n: _choose_pivots(vectors.where(_dimension() == n), n_pivots) for n in counts}
             entries = vectors.select(_part(n_shards).alias("shard"), "*", _order(pivots, depth))
             return cls(pivots, scope.keep(entries, "permutations"), n_shards, shard_size)
 
@@ -63,8 +66,10 @@ class PermutationIndex:
     def load(cls, spark: SparkSession, folder: str) -> "PermutationIndex":
         """Open an index that ``save`` wrote."""
         layout = read_model(spark, f"{folder}/layout", "permutation index")
-        pivots = np.array(layout.pop("pivots"), np.float32).reshape(layout.pop("shape"))
-        return cls(pivots, spark.read.parquet(f"{folder}/entries"), **layout)
+        rows = groupby(layout.pop("pivots"), len)
+        pivots = {length: np.array(list(group), np.float32) for length, group in rows}
+        entries = spark.read.parquet(f"{folder}/entries")
+        return cls(pivots, entries, layout["n_shards"], layout["shard_size"])
 
     def save(self, folder: str) -> None:
         """Write the index below a new folder. Otherwise it ends with the application."""
@@ -73,8 +78,7 @@ class PermutationIndex:
             self.entries.sparkSession,
             f"{folder}/layout",
             "permutation index",
-            pivots=self.pivots.tolist(),
-            shape=self.pivots.shape,
+            pivots=[pivot for group in self.pivots.values() for pivot in group.tolist()],
             n_shards=self.n_shards,
             shard_size=self.shard_size,
         )
@@ -87,16 +91,19 @@ class PermutationIndex:
         The score is the exact cosine, ties go to the smaller id, and a query's own id is no
         candidate. A query reads the files of its ``depth`` nearest pivots. In each shard, the
         ``rerank`` vectors of least footrule distance are reranked, and also all that tie with them
-        or are too close to the query for the pivots to tell apart.
+        or are too close to the query for the pivots to tell apart. Its candidates are the vectors
+        of its own length.
         """
-        rows = usable_vectors(queries, self.pivots.shape[1])
+        rows = usable_vectors(queries).where(_dimension().isin(list(self.pivots)))
         rows = materialize(rows.select("*", _order(self.pivots, depth)), "queries")
         n_blocks = max(-(-rows.count() // self.shard_size), 1)
         asking = rows.withColumn("block", _part(n_blocks)).withColumn("shard", _all(self.n_shards))
         asked = self.entries.withColumn("block", _all(n_blocks))
-        keys = ("shard", "block")
-        left, right = (spread(side, *keys).groupBy(*keys) for side in (asking, asked))
-        search = partial(_search_shard, n_pivots=len(self.pivots), k=k, rerank=max(rerank, k))
+        keys = ("dimension", "shard", "block")
+        sides = (side.withColumn("dimension", _dimension()) for side in (asking, asked))
+        left, right = (spread(side, *keys).groupBy(*keys) for side in sides)
+        n_pivots = max(map(len, self.pivots.values()), default=0)
+        search = partial(_search_shard, n_pivots=n_pivots, k=k, rerank=max(rerank, k))
         found = left.cogroup(right).applyInArrow(lambda a, b: search(a, b), _NEIGHBOURS)
         best = top_k_per_group(found, "query_id", k, F.desc("score"), "vec_id")
         return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
@@ -149,8 +156,6 @@ def _search_shard(
 def _choose_pivots(vectors: DataFrame, n_pivots: int) -> np.ndarray:
     """Farthest-first traversal of a sample, so that a crowd of near copies gives few pivots."""
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
-    if not sample.num_rows:
-        return np.zeros((0, 0), np.float32)
     points = unit(to_matrix(sample["vector"])).astype(np.float32)
     chosen, closeness = [], np.full(len(points), -np.inf)
     for _ in range(min(n_pivots, len(points))):
@@ -160,14 +165,19 @@ def _choose_pivots(vectors: DataFrame, n_pivots: int) -> np.ndarray:
     return points[chosen]
 
 
-def _order(pivots: np.ndarray, depth: int) -> Column:
+def _order(pivots: dict[int, np.ndarray], depth: int) -> Column:
     """The numbers of a vector's nearest pivots, nearest first."""
 
-    def nearest(vectors: pa.Array) -> pa.Array:
-        distances = -(unit(to_matrix(vectors)) @ pivots.T)
+    def nearest(vectors: np.ndarray) -> pa.Array:
+        distances = -(unit(vectors) @ pivots[vectors.shape[1]].T)
         return from_matrix(np.argsort(distances, axis=1)[:, :depth].astype(np.int32))
 
-    return map_slices(nearest, "ARRAY<INT>", F.col("vector"), _COMPONENTS_PER_SLICE).alias("order")
+    orders = partial(per_dimension, nearest)
+    return map_slices(orders, "ARRAY<INT>", F.col("vector"), _COMPONENTS_PER_SLICE).alias("order")
+
+
+def _dimension() -> Column:
+    return F.size("vector")
 
 
 def _part(n_parts: int) -> Column:

@@ -1,30 +1,36 @@
 """Which embeddings can be compared, and how their cosine is computed."""
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.arrays import to_matrix
+
 _IS_USABLE = """
     vec_id IS NOT NULL
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
     AND exists(vector, x -> x <> 0)"""
 
 
-def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> DataFrame:
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``(vec_id, vector)`` in double precision, from ``embeddings(vec_id, embedding)``.
 
-    Left out are rows without an id, and vectors that are null or zero, hold a null or non-finite
-    component, or lack the ``dimension``, by default the commonest one. Of several vectors under one
-    id, the smallest counts.
+    Left out are rows without an id, and vectors that are null or zero or hold a null or non-finite
+    component. Of several vectors under one id, the smallest counts. Lengths may differ.
     """
     rows = embeddings.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS ARRAY<DOUBLE>) vector")
-    rows = rows.where(_IS_USABLE)
-    if dimension is None:
-        lengths = rows.groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-        dimension = commonest.length if commonest else 0
-    rows = rows.where(F.size("vector") == dimension)
-    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return rows.where(_IS_USABLE).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
+def per_dimension(function: Callable[[np.ndarray], pa.Array], vectors: pa.Array) -> pa.Array:
+    """Apply a function to the matrix of each length's vectors, and keep the order of the rows."""
+    lengths = vectors.value_lengths().to_numpy()
+    groups = [np.flatnonzero(lengths == length) for length in np.unique(lengths)]
+    results = pa.concat_arrays([function(to_matrix(vectors.take(rows))) for rows in groups])
+    return results.take(np.argsort(np.concatenate(groups)))
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -64,6 +64,15 @@ def test_links_and_components_are_those_of_all_pairs(spark, limits):
     assert found == [(n, linked[n].sum(), firsts[n], firsts[n] == n) for n in range(900)]
 
 
+def test_vectors_of_every_length_are_linked_among_themselves(spark):
+    common = [[1, 0], [1, 0.01], [0, 1], [-1, 0], [0, -1]]
+    rare = [[1, 0, 0], [1, 0, 0], [1, 0.01, 0], [0, 0, 1]]
+    table = embeddings(spark, enumerate([*common, *rare, [1, 0, 0, 0], [1, 0, 0, 0]]))
+    n_links, firsts = [1, 1, 0, 0, 0, 2, 2, 2, 0, 1, 1], [0, 0, 2, 3, 4, 5, 5, 5, 8, 9, 9]
+    expected = [(n, n_links[n], firsts[n], firsts[n] == n) for n in range(11)]
+    assert sorted_rows(near_duplicate_vectors(table)) == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [math.inf, 0], [1, 0, 0]]
     rows = [(None, [1, 0]), (1, [1, 0]), (1, [1, 0]), (2, [1, 0]), (3, [1e200, 1]), (4, [-1, 0])]

@@ -57,6 +57,22 @@ def test_a_saved_index_answers_alike(spark, tmp_path, n_vectors):
     assert found == sorted_rows(index.search(table)) and len(found) == 5 * n_vectors
 
 
+def test_every_vector_length_is_indexed_and_answered(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    vectors = [rng.standard_normal(5 if n % 3 else 7) for n in range(60)]
+    expected = {}
+    for length in (5, 7):
+        ids = np.flatnonzero([len(vector) == length for vector in vectors])
+        nearest = np.argsort(-all_cosines(np.array([vectors[n] for n in ids])), axis=1)[:, :3]
+        expected.update(zip(ids, ids[nearest], strict=True))
+    index = PermutationIndex.build(embeddings(spark, enumerate(vectors)), shard_size=16)
+    index.save(folder := str(tmp_path / "index"))
+    queries = embeddings(spark, enumerate([*vectors, [1, 2]]))
+    for searched in (index, PermutationIndex.load(spark, folder)):
+        found = [(row[0], row[2]) for row in sorted_rows(searched.search(queries, k=3))]
+        assert found == [(n, other) for n in range(60) for other in expected[n]]
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
     rows = [(0, [1, 0]), (9, [3e200, 4e200]), (5, [0, 1e-200]), (4, [0, 2]), (4, [0, 2])]
