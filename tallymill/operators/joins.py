@@ -61,6 +61,11 @@ def lookup_each(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "i
     return joined
 
 
+def shuffled_join(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner ``lookup_join`` that never broadcasts, for arrays that outgrow their files."""
+    return _salted_join(rows, lookup.hint("merge"), keys, "inner", rows)
+
+
 def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys with too many rows for one task and the salts each needs, or None if none has.
 
@@ -108,6 +113,12 @@ def _balanced_join(
         raise ValueError(f"a lookup join is inner, left, semi or anti, not {how}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how, key_source)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_source: DataFrame
+) -> DataFrame:
     if (hot := hot_keys(key_source, keys)) is None:
         # The hint keeps the planner from broadcasting ``rows``, whose size it may underrate.
         return rows.join(lookup.hint("merge"), keys, how)

@@ -1,5 +1,6 @@
 """Ratings as a sparse matrix whose long rows and crowded columns are cut into bounded pieces."""
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from tallymill.operators.joins import broadcast_limit, lookup_join
 from tallymill.scratch import materialize
 from tallymill.settings import SHUFFLE_PARTITIONS, TILE_SIZE
 
+# A history of more chunks than this usually dwarfs the rest of a neighbourhood put together.
+GIANT_CHUNKS = 10
+
 _PACKED_CELL_BYTES = 16
 # A cell fans out about a hundredfold, and the sums of a task should fit in its memory.
 _CELLS_PER_TASK = 30_000
@@ -27,6 +31,7 @@ class Lengths:
     n_cut: int
     cut: DataFrame | None
     uncut_cells_by_length: dict[int, int]
+    most_pieces: int
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,11 @@ class SparseMatrix:
         """How many rows have several chunks."""
         return self.row_lengths.n_cut
 
+    @property
+    def has_giant_rows(self) -> bool:
+        """Whether a row has too many chunks to be worked on in one task."""
+        return self.row_lengths.most_pieces > GIANT_CHUNKS
+
     @property
     def n_crowded_cols(self) -> int:
         """How many columns have several tiles."""
@@ -98,15 +108,26 @@ class SparseMatrix:
             .selectExpr("row", "chunk", "members.col AS cols", "members.value AS values")
         )
 
+    def with_chunk_count(self, df: DataFrame, row: str) -> DataFrame:
+        """Add ``n_chunks`` of the matrix row that the column ``row`` names."""
+        if not self.n_long_rows:
+            return df.withColumn("n_chunks", F.lit(1))
+        counts = self.row_lengths.cut.toDF(row, "n_chunks")
+        return lookup_join(df, counts, row, "left").fillna({"n_chunks": 1})
+
     def gather(self, lists: DataFrame, owner: str) -> DataFrame:
         """Bring each owner's rows together, so that its lists are unpacked and summed in place.
 
-        If there are long rows, an owner's lists are only gathered per ``chunk``, and the sum
+        If there are giant rows, an owner's lists are only gathered per ``chunk``, and the sum
         that follows adds up the chunks' results in one more shuffle.
         """
-        keys = [owner, "chunk"] if self.n_long_rows else [owner]
+        keys = [owner, "chunk"] if self.gathers_by_chunk(lists) else [owner]
         return self.spread(lists, *keys).sortWithinPartitions(owner)
 
+    def gathers_by_chunk(self, lists: DataFrame) -> bool:
+        """Whether an owner's lists may be too many for one task."""
+        return self.has_giant_rows and "chunk" in lists.columns
+
     def spread(self, df: DataFrame, *keys: str) -> DataFrame:
         """Partition rows that are about to multiply, into as many tasks as the matrix calls for.
 
@@ -145,7 +166,7 @@ def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
         .groupBy("axis", "id")
         .count()
         .groupBy("axis", F.expr(f"IF(count <= {tile_size}, count, NULL) AS length"))
-        .agg(F.expr("count(*) AS ids"), F.expr("sum(count) AS cells"))
+        .agg(F.expr("count(*) AS ids"), F.expr("sum(count) AS cells"), F.expr("max(count) AS most"))
         .collect()
     )
 
@@ -153,7 +174,9 @@ def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
         bins = [entry for entry in histogram if entry.axis == axis]
         n_cut = sum(entry.ids for entry in bins if entry.length is None)
         cut = materialize(_piece_counts(cells, axis, tile_size), "cut") if n_cut else None
-        return Lengths(n_cut, cut, {entry.length: entry.cells for entry in bins if entry.length})
+        uncut = {entry.length: entry.cells for entry in bins if entry.length}
+        longest = max((entry.most for entry in bins), default=0)
+        return Lengths(n_cut, cut, uncut, math.ceil(longest / tile_size))
 
     n_cells = sum(entry.cells for entry in histogram if entry.axis == "row")
     return n_cells, lengths("row"), lengths("col")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
+from tallymill.operators.recommender.circles import aggregate_in_place
 from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import SparseMatrix, fingerprint
 from tallymill.operators.recommender.pairs import co_ratings
@@ -57,7 +58,7 @@ def _classify(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _overlaps(matrix: SparseMatrix) -> DataFrame:
     """``(n_common, a, b)`` per overlapping pair; ``a`` and ``b`` are the values of its rows."""
     measures = "count(*) AS n_common", "max(value) AS a", "max(other_value) AS b"
-    return co_ratings(matrix).groupBy("row", "other").agg(*map(F.expr, measures))
+    return aggregate_in_place(co_ratings(matrix), ["row", "other"], *map(F.expr, measures))
 
 
 def _with_class_overlaps(pairs: DataFrame, class_matrix: SparseMatrix) -> DataFrame:

@@ -8,8 +8,9 @@ join in hand without losing a pair.
   aside. So a blockbuster pairs nobody: its ratings are looked up for the pairs that met elsewhere.
 * **Tiles.** What remains of a crowded column is cut into tiles, and a cell meets one tile at a
   time. No list and no task grows with the column.
-* **Packed partners.** A cell's partners cross the network as one array. They are unpacked at the
-  task that owns the pair and summed there, so single co-ratings are never shuffled.
+* **Packed partners.** A tile crosses the network as one array, once for a whole circle of alike
+  rows. It is unpacked at the task that owns the pairs and summed there, so single co-ratings are
+  never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join, sized
 from tallymill.operators.ranking import top_k_per_group
+from tallymill.operators.recommender.circles import aggregate_in_place, circle_of, deliver
 from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import (
     SparseMatrix,
@@ -71,9 +73,12 @@ def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFram
 
     A pair has the same owner, ``row``, in all its columns: the one in focus, or else the one with
     the earlier place. Rows out of focus are *bystanders*, and own no pairs. The result is meant
-    to be aggregated by owner, not stored.
+    for ``aggregate_in_place``, not to be stored.
     """
     cells = _mark_bystanders(matrix.cells, focus).withColumn("own_tile", tile_of_cell())
+    if not matrix.fits_broadcast():
+        by_row = cells.repartition("row", chunk_of_cell()).sortWithinPartitions("row")
+        cells = materialize(by_row, "tiled-cells")
     # Earlier tiles hold partners for a row only if they hold rows that are out of focus.
     first_tile = F.col("own_tile") if focus is None else F.lit(0)
     probes = cells.where(~F.col("bystander")).select(
@@ -84,27 +89,19 @@ def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFram
         chunk_of_cell().alias("chunk"),
         F.explode(F.sequence(first_tile, F.col("n_tiles") - 1)).alias("tile"),
     )
-    tiles = _pack_tiles(matrix, cells.withColumnRenamed("own_tile", "tile"))
-    if matrix.fits_broadcast():
-        partners = _partners(matrix.gather(probes, "row").join(F.broadcast(tiles), ["col", "tile"]))
-    else:
-        # A copy of the tile for each tile that probes it bounds both sides of every join key.
-        last_prober = F.col("tile") if focus is None else F.col("n_tiles") - 1
-        tiles = tiles.withColumn("own_tile", F.explode(F.sequence(F.lit(0), last_prober)))
-        keys = ["col", "tile", "own_tile"]
-        met = matrix.spread(probes, *keys).join(tiles.hint("merge"), keys)
-        partners = matrix.gather(_partners(met), "row")
+    tiles = _pack_tiles(cells.withColumnRenamed("own_tile", "tile"))
+    partners = _partners(deliver(probes, "row", matrix, tiles, ["col", "tile"]))
     unpacked = partners.select("*", F.posexplode("rows").alias("index", "other"))
     other_value = F.get("values", "index").alias("other_value")
-    return unpacked.select("row", "other", "col", "value", other_value)
+    return unpacked.select(*circle_of(partners), "row", "other", "col", "value", other_value)
 
 
 def _partners(met: DataFrame) -> DataFrame:
     """Cut each tile's lists down to the members that come after the probing row in owner order."""
     skipped = "IF(tile < own_tile, n_in_focus, int(array_position(rows, row)))"
     return met.withColumn("skipped", F.expr(skipped)).selectExpr(
+        *circle_of(met),
         "row",
-        "chunk",
         "col",
         "value",
         "slice(rows, skipped + 1, size(rows) - skipped) AS rows",
@@ -119,12 +116,12 @@ def _mark_bystanders(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
     return lookup_join(cells, in_focus, "row", "left").fillna({"bystander": True})
 
 
-def _pack_tiles(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
+def _pack_tiles(cells: DataFrame) -> DataFrame:
     """One row per tile, listing its members in owner order: those in focus first, by place."""
     member = F.struct("bystander", place_of_row(), "row", "value")
     tiles = (
-        matrix.spread(cells, "col", "tile")
-        .groupBy("col", "tile", "n_tiles")
+        cells.repartition("col", "tile")
+        .groupBy("col", "tile")
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             F.count_if(~F.col("bystander")).cast("int").alias("n_in_focus"),
@@ -134,7 +131,9 @@ def _pack_tiles(matrix: SparseMatrix, cells: DataFrame) -> DataFrame:
 
 
 def _sum_pairs(shared: DataFrame, *more: Column) -> DataFrame:
-    return shared.groupBy("row", "other").agg(
+    return aggregate_in_place(
+        shared,
+        ["row", "other"],
         F.expr("sum(value * other_value) AS product"),
         F.expr("sum(value * value) AS row_square"),
         F.expr("sum(other_value * other_value) AS other_square"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_each, lookup_join
 from tallymill.operators.ranking import highest_first, top_k_per_group
+from tallymill.operators.recommender.circles import aggregate_in_place
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.votes import all_votes, deciding_votes, votes_on
 
@@ -66,7 +67,9 @@ def best_movies(scores: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 
 def _tally(votes: DataFrame) -> DataFrame:
-    scores = votes.groupBy("user_id", "movie_id").agg(
+    scores = aggregate_in_place(
+        votes,
+        ["user_id", "movie_id"],
         F.expr("try_divide(sum(similarity * rating), sum(similarity)) AS score"),
         F.expr("count(similarity) AS n_raters"),
         F.expr("bool_or(similarity IS NULL) AS seen"),

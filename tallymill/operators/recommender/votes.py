@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import global_rank, highest_first
-from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.operators.recommender.circles import CIRCLE, circle_of, deliver
+from tallymill.operators.recommender.matrix import GIANT_CHUNKS, SparseMatrix
 from tallymill.scratch import materialize
 
-# A history of more chunks than this usually dwarfs the rest of a neighbourhood put together.
-_GIANT_CHUNKS = 10
-
 
 def all_votes(links: DataFrame, matrix: SparseMatrix) -> DataFrame:
     """A vote for every movie that each neighbour rated.
@@ -25,14 +23,13 @@ def all_votes(links: DataFrame, matrix: SparseMatrix) -> DataFrame:
     """
     chunks = matrix.row_chunks().withColumnRenamed("row", "neighbor_id")
     every_chunk = F.expr("explode(sequence(0, n_chunks - 1)) AS chunk")
-    requests = _with_chunk_count(links, matrix).select(*links.columns, every_chunk)
-    keys = ["neighbor_id", "chunk"]
-    if matrix.fits_broadcast():
-        packed = matrix.gather(requests, "user_id").join(F.broadcast(chunks), keys)
-    else:
-        packed = matrix.gather(lookup_join(requests, chunks, keys), "user_id")
+    requests = matrix.with_chunk_count(links, "neighbor_id").select(*links.columns, every_chunk)
+    packed = deliver(requests, "user_id", matrix, chunks, ["neighbor_id", "chunk"])
+    # One user at a time, so that the sums being added to stay in the processor's cache.
+    packed = packed.sortWithinPartitions("user_id")
     unpacked = packed.selectExpr("*", "posexplode(cols) AS (index, movie_id)")
-    return unpacked.selectExpr(*links.columns, "movie_id", "get(values, index) AS rating")
+    rating = "get(values, index) AS rating"
+    return unpacked.selectExpr(*circle_of(packed), *links.columns, "movie_id", rating)
 
 
 def votes_on(wanted: DataFrame, links: DataFrame, matrix: SparseMatrix) -> DataFrame:
@@ -42,15 +39,31 @@ def votes_on(wanted: DataFrame, links: DataFrame, matrix: SparseMatrix) -> DataF
 
 
 def votes_on_lists(lists: DataFrame, links: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    """Like ``votes_on``, for a bounded list of movies per user. Short histories are scanned."""
-    measured = _with_chunk_count(links, matrix)
-    listed = lists.groupBy("user_id").agg(F.collect_list("movie_id").alias("listed"))
-    short = measured.where("n_chunks = 1").drop("n_chunks").join(listed.hint("merge"), "user_id")
-    votes = all_votes(short, matrix).where("array_contains(listed, movie_id)").drop("listed")
+    """Like ``votes_on``, for a bounded list of movies per user.
+
+    The list is intersected with each short history in place, and looked up singly in a long one.
+    """
+    entry = F.struct(*lists.drop("user_id").columns)
+    listed = lists.repartition("user_id").groupBy("user_id").agg(F.collect_list(entry).alias("all"))
+    fields = {name: f"listed_{name}" for name in lists.drop("user_id").columns}
+    listed = listed.select("user_id", *(F.col("all")[n].alias(to) for n, to in fields.items()))
+    short = matrix.narrowed_to(matrix.cells.where("n_chunks = 1")).row_chunks()
+    short = short.selectExpr("row AS neighbor_id", "cols", "values")
+    packed = deliver(links, "user_id", matrix, short, ["neighbor_id"], own_lists=listed)
+    shared = packed.withColumn("col", F.explode(F.array_intersect("cols", "listed_movie_id")))
+    place = "int(array_position(listed_movie_id, col))"
+    votes = shared.selectExpr(
+        *circle_of(packed),
+        *links.columns,
+        *(f"element_at({array}, {place}) AS {name}" for name, array in fields.items()),
+        "element_at(values, int(array_position(cols, col))) AS rating",
+    )
     if not matrix.n_long_rows:
         return votes
-    long = measured.where("n_chunks > 1").drop("n_chunks")
-    return votes.unionByName(votes_on(lists.select("user_id", "movie_id"), long, matrix))
+    long = matrix.with_chunk_count(links, "neighbor_id").where("n_chunks > 1").drop("n_chunks")
+    long_rows = matrix.narrowed_to(matrix.cells.where("n_chunks > 1"))
+    rest = _single_votes(lists, materialize(long, "long-links"), long_rows)
+    return votes.drop(CIRCLE).unionByName(rest)
 
 
 def deciding_votes(links: DataFrame, matrix: SparseMatrix, length: int) -> DataFrame:
@@ -61,8 +74,8 @@ def deciding_votes(links: DataFrame, matrix: SparseMatrix, length: int) -> DataF
     votes score alike, and those with one giant's vote alone score just that rating. So of each
     such *kind* of movies, only the first few can make a list.
     """
-    giants = _as_votes(matrix.cells.where(F.col("n_chunks") > _GIANT_CHUNKS))
-    if not matrix.n_long_rows or giants.isEmpty():
+    giants = _as_votes(matrix.cells.where(F.col("n_chunks") > GIANT_CHUNKS))
+    if not matrix.has_giant_rows or giants.isEmpty():
         return all_votes(links, matrix)
     names = materialize(giants.select("neighbor_id").distinct(), "giants")
     giant_links = materialize(lookup_join(links, names, "neighbor_id", "semi"), "giant-links")
@@ -108,12 +121,10 @@ def _choose_ballots(
     return shared.unionByName(lookup_join(best_of_rest, ballots, "rank"))
 
 
-def _with_chunk_count(links: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    """Add ``n_chunks`` of the neighbour's history."""
-    if not matrix.n_long_rows:
-        return links.withColumn("n_chunks", F.lit(1))
-    counts = matrix.row_lengths.cut.toDF("neighbor_id", "n_chunks")
-    return lookup_join(links, counts, "neighbor_id", "left").fillna({"n_chunks": 1})
+def _single_votes(wanted: DataFrame, links: DataFrame, matrix: SparseMatrix) -> DataFrame:
+    """``votes_on``, by one lookup per wanted movie and neighbour."""
+    questions = lookup_join(matrix.spread(wanted, "user_id", "movie_id"), links, "user_id")
+    return lookup_join(questions, _as_votes(matrix.cells), ["neighbor_id", "movie_id"])
 
 
 def _as_votes(cells: DataFrame) -> DataFrame:

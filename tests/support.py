@@ -1,5 +1,6 @@
 """Helpers for building small tables and looking at plans."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -91,3 +92,30 @@ def written_rows() -> Iterator[Counter]:
 
     with patch.object(scratch, "_write", write_and_count):
         yield largest
+
+
+@contextmanager
+def moved_bytes(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Once the block has ended, the bytes that it shuffled, spilled and wrote, by its event log."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain = plain.set("spark.eventLog.rolling.enabled", "false")
+    place, hadoop = jvm.java.net.URI(folder.as_uri()), context.hadoopConfiguration()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), place, plain, hadoop
+    )
+    moved = Counter()
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / name).read_text().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            moved["spilled"] += task["Disk Bytes Spilled"]
+            moved["written"] += task["Output Metrics"]["Bytes Written"]
