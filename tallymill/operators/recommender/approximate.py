@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.ranking import global_rank, highest_first, top_k_per_group
+from tallymill.operators.recommender.circles import aggregate_in_place
 from tallymill.operators.recommender.crowds import nearest_pairs
 from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.neighbors import MIN_COMMON, NEIGHBORS, rank_around_copies
-from tallymill.operators.recommender.pairs import cosines_from_cells
+from tallymill.operators.recommender.pairs import co_ratings, cosines_from_cells
 from tallymill.scratch import materialize
 
 BLOCK_SIZE = 128
@@ -162,19 +163,23 @@ def _finds_enough(members: DataFrame, sample: DataFrame, expected: DataFrame, k:
 def _compare_blocks(
     matrix: SparseMatrix, members: DataFrame, settled: DataFrame, min_common: int
 ) -> DataFrame:
-    """The cosines of the rows that meet in a block, unless both have their neighbours already."""
+    """The cosines of the rows that meet in a block, unless both have their neighbours already.
+
+    The blocks are the columns of a second matrix, so a pair's meetings are counted in place.
+    """
     members = lookup_join(members, settled.selectExpr("row", "true AS settled"), "row", "left")
-    blocks = members.groupBy("col", "block").agg(
-        F.expr("sort_array(collect_set(struct(row, n_popular, settled))) AS members")
-    )
-    met = (
-        matrix.spread(blocks, "col", "block")
-        .selectExpr("block", "members", "posexplode(members) AS (index, a)")
-        .selectExpr("block", "a", "explode(slice(members, index + 2, size(members))) AS b")
-        .where("a.settled IS NULL OR b.settled IS NULL")
+    blocks = matrix.with_chunk_count(members, "row").selectExpr(
+        "row",
+        "struct(col, block) AS col",
+        "struct(n_popular, settled) AS value",
+        "n_chunks",
+        "1 AS n_tiles",
     )
-    most_shared = F.expr("count_if(block < 0) + max(least(a.n_popular, b.n_popular))")
-    pairs = met.groupBy("a.row", F.col("b.row").alias("other")).agg(most_shared.alias("most"))
+    # A block that spans the end of a line and the start of the next may hold a row twice.
+    met = co_ratings(matrix.narrowed_to(blocks)).where("row <> other")
+    met = met.where("value.settled IS NULL OR other_value.settled IS NULL")
+    most_shared = "count_if(col.block < 0) + max(least(value.n_popular, other_value.n_popular))"
+    pairs = aggregate_in_place(met, ["row", "other"], F.expr(most_shared).alias("most"))
     pairs = materialize(pairs.where(F.col("most") >= min_common).drop("most"), "likely-pairs")
     return cosines_from_cells(shared_cells(pairs, matrix), min_common)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_each, lookup_join
+from tallymill.operators.recommender.circles import CIRCLE, circle_of, deliver
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.scratch import materialize
 
@@ -16,15 +17,18 @@ def shared_cells(pairs: DataFrame, matrix: SparseMatrix) -> DataFrame:
     """
     short = matrix.narrowed_to(matrix.cells.where("n_chunks = 1")).row_chunks().drop("chunk")
     short = materialize(short, "packed-rows")
-    sides = {"row": short, "other": short.toDF("other", "other_cols", "other_values")}
-    common = F.explode(F.array_intersect("cols", "other_cols"))
-    packed = lookup_each(pairs, sides).withColumn("col", common)
+    own = short.toDF("row", "own_cols", "own_values")
+    packed = deliver(pairs, "row", matrix, short.withColumnRenamed("row", "other"), ["other"], own)
+    packed = packed.withColumn("col", F.explode(F.array_intersect("own_cols", "cols")))
     packed = packed.selectExpr(
+        *circle_of(packed),
         *pairs.columns,
-        "element_at(values, int(array_position(cols, col))) AS value",
-        "element_at(other_values, int(array_position(other_cols, col))) AS other_value",
+        "element_at(own_values, int(array_position(own_cols, col))) AS value",
+        "element_at(values, int(array_position(cols, col))) AS other_value",
     )
-    return packed.unionByName(_with_long_rows(pairs, matrix)) if matrix.n_long_rows else packed
+    if not matrix.n_long_rows:
+        return packed
+    return packed.drop(CIRCLE).unionByName(_with_long_rows(pairs, matrix))
 
 
 def _with_long_rows(pairs: DataFrame, matrix: SparseMatrix) -> DataFrame:
@@ -35,6 +39,7 @@ def _with_long_rows(pairs: DataFrame, matrix: SparseMatrix) -> DataFrame:
     sided = materialize(sided.selectExpr(*pairs.columns, *ends), "long-pairs")
     cells = matrix.cells.select("row", "col", "value")
     asked = lookup_join(sided, cells.toDF("shorter", "col", "x"), "shorter")
-    found = lookup_join(asked, cells.toDF("longer", "col", "y"), ["longer", "col"])
+    long = matrix.cells.where("n_chunks > 1").selectExpr("row AS longer", "col", "value AS y")
+    found = lookup_join(asked, long, ["longer", "col"])
     values = "IF(shorter = row, x, y) AS value", "IF(shorter = row, y, x) AS other_value"
     return found.selectExpr(*pairs.columns, *values)

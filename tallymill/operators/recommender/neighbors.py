@@ -36,11 +36,11 @@ def rank_around_copies(
     lowest can be anyone's neighbour. The others stay out of the search and copy a stand-in's list.
     """
     copies = materialize(_surplus_copies(matrix.cells, keep=k + 1), "copies")
-    if not copies.isEmpty():
-        originals = lookup_join(matrix.cells, copies, "row", "anti")
-        matrix = SparseMatrix.of(originals, "row", "col", "value")
-    nearest = _keep_nearest(_both_ways(search(matrix)), k)
-    nearest = materialize(nearest, "neighbors")
+    if copies.isEmpty():
+        return _keep_nearest(_both_ways(search(matrix)), k)
+    originals = lookup_join(matrix.cells, copies, "row", "anti")
+    matrix = SparseMatrix.of(originals, "row", "col", "value")
+    nearest = materialize(_keep_nearest(_both_ways(search(matrix)), k), "neighbors")
     copied = lookup_join(copies, nearest.withColumnRenamed("row", "stand_in"), "stand_in")
     return nearest.unionByName(copied.drop("stand_in"))
 

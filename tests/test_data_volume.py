@@ -41,3 +41,7 @@ def bytes_per_rating(spark, audiences, tmp_path):
 
 def test_evidence_does_not_shuffle_a_history_and_a_list_per_neighbor(bytes_per_rating):
     assert bytes_per_rating("recommendation_evidence", length=2) < 650
+
+
+def test_approximate_neighbors_do_not_shuffle_two_histories_per_pair(bytes_per_rating):
+    assert bytes_per_rating("approx_top_neighbors", neighbors=20, block_size=256) < 280
