@@ -3,13 +3,12 @@
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import lookup_each, lookup_join
 from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.operators.recommender.ridge import half_steps
 from tallymill.scratch import materialize, scratch_scope
 
 # Defaults that suit users with a few dozen ratings each; denser data can support more factors.
@@ -65,12 +64,13 @@ def fit_factor_model(
     mean, spread = matrix.cells.agg(F.avg("value"), deviation).fillna(0).first()
     unit = spread or 1.0
     with scratch_scope(matrix.cells.sparkSession) as scope:
-        residuals = matrix.cells.select("row", "col", (F.col("value") - mean).alias("value"))
+        residuals = matrix.cells.withColumn("value", F.col("value") - mean)
         residuals, user_biases = _remove_bias(residuals, "row")
         residuals, movie_biases = _remove_bias(residuals, "col")
         # In multiples of their spread, the same penalty suits any rating scale.
         residuals = materialize(residuals.withColumn("value", F.col("value") / unit), "residuals")
-        user_factors, movie_factors = _factorize(residuals, n_factors, iterations, penalty)
+        centered = matrix.narrowed_to(residuals)
+        user_factors, movie_factors = _factorize(centered, n_factors, iterations, penalty)
         users = scope.keep(_side_table("user", user_biases, user_factors, unit), "users")
         movies = scope.keep(_side_table("movie", movie_biases, movie_factors, unit), "movies")
     return FactorModel(mean, users, movies, n_factors)
@@ -94,38 +94,14 @@ def _side_table(side: str, biases: DataFrame, factors: DataFrame, unit: float) -
 
 
 def _factorize(
-    cells: DataFrame, n_factors: int, iterations: int, penalty: float
+    matrix: SparseMatrix, n_factors: int, iterations: int, penalty: float
 ) -> tuple[DataFrame, DataFrame]:
     """``(id, factors)`` of the rows, and of the columns, by alternating least squares."""
     draws = (F.xxhash64(F.lit(i), "id") / 2.0**63 for i in range(n_factors))
-    cols = cells.select(F.col("col").alias("id")).distinct().withColumn("factors", F.array(*draws))
+    cols = matrix.cells.selectExpr("col AS id").distinct().withColumn("factors", F.array(*draws))
     cols = materialize(cols, "factors")
-    for _ in range(iterations):
-        rows = _best_factors(cells, "row", cols.toDF("col", "factors"), n_factors, penalty)
-        cols = _best_factors(cells, "col", rows.toDF("row", "factors"), n_factors, penalty)
+    with half_steps(matrix, n_factors, penalty) as (fit_rows, fit_cols):
+        for _ in range(iterations):
+            rows = fit_rows(cols)
+            cols = fit_cols(rows)
     return rows, cols
-
-
-def _best_factors(
-    cells: DataFrame, axis: str, fixed: DataFrame, n_factors: int, penalty: float
-) -> DataFrame:
-    """Each id's ridge fit to the other side's ``fixed`` factors, penalised per rating.
-
-    The normal equations are plain sums. So the ratings of a popular movie are added up where they
-    lie, and however they are split, the movie gets one vector.
-    """
-    upper = np.triu_indices(n_factors)
-
-    def solve(means: pa.Array) -> pa.Array:
-        means = means.flatten().to_numpy().reshape(len(means), -1)
-        systems = np.empty((len(means), n_factors, n_factors))
-        systems[:, *upper] = systems[:, *upper[::-1]] = means[:, n_factors:]
-        factors = np.linalg.solve(systems + penalty * np.eye(n_factors), means[:, :n_factors, None])
-        return pa.ListArray.from_arrays(np.arange(0, factors.size + 1, n_factors), factors.ravel())
-
-    terms = [f"factors[{i}] * value" for i in range(n_factors)]
-    terms += [f"factors[{i}] * factors[{j}]" for i, j in zip(*upper, strict=True)]
-    means = F.expr(f"array({', '.join(f'sum({term}) / count(*)' for term in terms)}) AS means")
-    sums = lookup_join(cells, fixed, fixed.columns[0]).groupBy(F.col(axis).alias("id")).agg(means)
-    factors = F.arrow_udf(solve, "ARRAY<DOUBLE>")("means")
-    return materialize(sums.select("id", factors.alias("factors")), "factors")

@@ -45,3 +45,8 @@ def test_evidence_does_not_shuffle_a_history_and_a_list_per_neighbor(bytes_per_r
 
 def test_approximate_neighbors_do_not_shuffle_two_histories_per_pair(bytes_per_rating):
     assert bytes_per_rating("approx_top_neighbors", neighbors=20, block_size=256) < 280
+
+
+def test_factor_lists_do_not_shuffle_the_ratings_in_every_half_step(bytes_per_rating):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "5k"}
+    assert bytes_per_rating("factor_recommendations", settings) < 300
