@@ -8,11 +8,12 @@ the neighbours who rated it; a movie whose weights add up to zero has none.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_each, lookup_join
+from tallymill.operators.joins import fits_broadcast, lookup_each, lookup_join, sized
 from tallymill.operators.ranking import highest_first, top_k_per_group
 from tallymill.operators.recommender.circles import aggregate_in_place
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.votes import all_votes, deciding_votes, votes_on
+from tallymill.scratch import materialize
 
 # How many movies a user is recommended by default.
 LIST_LENGTH = 30
@@ -79,10 +80,12 @@ def _tally(votes: DataFrame) -> DataFrame:
 
 def _with_mean_gap(neighbors: DataFrame, matrix: SparseMatrix) -> DataFrame:
     """Add how much more generously the user rates than the neighbour."""
-    means = matrix.cells.groupBy("row").agg(F.avg("value"))
+    means = sized(matrix.cells.groupBy("row").agg(F.avg("value").alias("mean")), "means")
     sides = {
         "user_id": means.toDF("user_id", "user_mean"),
         "neighbor_id": means.toDF("neighbor_id", "neighbor_mean"),
     }
     gap = "user_mean - neighbor_mean AS mean_gap"
-    return lookup_each(neighbors, sides).selectExpr(*neighbors.columns, gap)
+    links = lookup_each(neighbors, sides).selectExpr(*neighbors.columns, gap)
+    # The links are read several times, and joins that shuffle should run only once.
+    return links if fits_broadcast(means) else materialize(links, "centered-links")

@@ -50,3 +50,7 @@ def test_approximate_neighbors_do_not_shuffle_two_histories_per_pair(bytes_per_r
 def test_factor_lists_do_not_shuffle_the_ratings_in_every_half_step(bytes_per_rating):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "5k"}
     assert bytes_per_rating("factor_recommendations", settings) < 300
+
+
+def test_centering_does_not_shuffle_a_history_per_neighbor(bytes_per_rating):
+    assert bytes_per_rating("mean_centered_recommendations") < 550
