@@ -16,7 +16,7 @@ GIANT_CHUNKS = 10
 _PACKED_CELL_BYTES = 16
 # A cell fans out about a hundredfold, and the sums of a task should fit in its memory.
 _CELLS_PER_TASK = 30_000
-_MAX_TASKS_PER_CORE = 16
+_MAX_TASKS_PER_CORE = 256
 # Dropping short rows costs a join, which pays once they hold this share of the cells.
 _WORTH_DROPPING = 0.1
 

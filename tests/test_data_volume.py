@@ -54,3 +54,7 @@ def test_factor_lists_do_not_shuffle_the_ratings_in_every_half_step(bytes_per_ra
 
 def test_centering_does_not_shuffle_a_history_per_neighbor(bytes_per_rating):
     assert bytes_per_rating("mean_centered_recommendations") < 550
+
+
+def test_scores_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
+    assert bytes_per_rating("movie_scores") < 480
