@@ -13,6 +13,7 @@ from tallymill.operators.ranking import global_rank, highest_first
 from tallymill.operators.recommender.circles import CIRCLE, circle_of, deliver
 from tallymill.operators.recommender.matrix import GIANT_CHUNKS, SparseMatrix
 from tallymill.scratch import materialize
+from tallymill.settings import TILE_SIZE
 
 
 def all_votes(links: DataFrame, matrix: SparseMatrix) -> DataFrame:
@@ -33,9 +34,20 @@ def all_votes(links: DataFrame, matrix: SparseMatrix) -> DataFrame:
 
 
 def votes_on(wanted: DataFrame, links: DataFrame, matrix: SparseMatrix) -> DataFrame:
-    """The votes on each ``(user_id, movie_id)`` of ``wanted``, by one lookup per neighbour."""
-    questions = lookup_join(matrix.spread(wanted, "user_id", "movie_id"), links, "user_id")
-    return lookup_join(questions, _as_votes(matrix.cells), ["neighbor_id", "movie_id"])
+    """The votes on each distinct ``(user_id, movie_id)`` of ``wanted``, with its other columns.
+
+    A user's movies are packed into one list. Only if they exceed a tile are they asked for singly.
+    """
+    if matrix.fits_broadcast():
+        return _single_votes(wanted, links, matrix)
+    is_long = F.col("count") > TILE_SIZE.get(wanted.sparkSession)
+    eager = materialize(wanted.groupBy("user_id").count().where(is_long), "long-lists")
+    if eager.isEmpty():
+        return votes_on_lists(wanted, links, matrix)
+    short, long = (lookup_join(wanted, eager, "user_id", how) for how in ("anti", "semi"))
+    their_links = materialize(lookup_join(links, eager, "user_id", "semi"), "long-list-links")
+    votes = votes_on_lists(short, links, matrix).drop(CIRCLE)
+    return votes.unionByName(_single_votes(long, their_links, matrix))
 
 
 def votes_on_lists(lists: DataFrame, links: DataFrame, matrix: SparseMatrix) -> DataFrame:
