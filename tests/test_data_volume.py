@@ -62,3 +62,7 @@ def test_scores_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
 
 def test_held_out_ratings_are_not_shuffled_once_per_neighbor(bytes_per_rating):
     assert bytes_per_rating("recommender_holdout_error") < 500
+
+
+def test_lists_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
+    assert bytes_per_rating("movie_recommendations") < 480
