@@ -66,3 +66,7 @@ def test_held_out_ratings_are_not_shuffled_once_per_neighbor(bytes_per_rating):
 
 def test_lists_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
     assert bytes_per_rating("movie_recommendations") < 480
+
+
+def test_unseen_lists_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
+    assert bytes_per_rating("unseen_recommendations") < 480
