@@ -70,3 +70,7 @@ def test_lists_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
 
 def test_unseen_lists_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
     assert bytes_per_rating("unseen_recommendations") < 480
+
+
+def test_counting_lists_does_not_shuffle_a_history_per_neighbor(bytes_per_rating):
+    assert bytes_per_rating("most_recommended_movies") < 480
