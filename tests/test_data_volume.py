@@ -74,3 +74,8 @@ def test_unseen_lists_do_not_shuffle_a_history_per_neighbor(bytes_per_rating):
 
 def test_counting_lists_does_not_shuffle_a_history_per_neighbor(bytes_per_rating):
     assert bytes_per_rating("most_recommended_movies") < 480
+
+
+def test_fitting_factors_does_not_shuffle_the_ratings_in_every_half_step(bytes_per_rating):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "5k"}
+    assert bytes_per_rating("rating_factor_model", settings) < 250
