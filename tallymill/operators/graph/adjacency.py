@@ -35,16 +35,21 @@ class Adjacency:
             links = with_one_salt(links, ["src"], hubs)
         self._links = links.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
-    def step(self, state: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+    def step(
+        self, state: DataFrame, *aggregates: Column, per: Sequence[str] = (), few: bool = False
+    ) -> DataFrame:
         """Send each ``vertex``'s state along its out-links, and aggregate what each one receives.
 
         The aggregates see the columns of the link and of its source's state. Messages that differ
-        in the columns ``per`` are aggregated apart.
+        in the columns ``per`` are aggregated apart. The state of ``few`` vertices is broadcast.
         """
         state = state.withColumnRenamed("vertex", "src")
         if self._hubs is not None:
             state = with_every_salt(state, ["src"], self._hubs)
-        messages = state.join(self._links.hint(self._strategy), self._keys)
+        if few:
+            messages = state.hint("broadcast").join(self._links, self._keys)
+        else:
+            messages = state.join(self._links.hint(self._strategy), self._keys)
         return messages.groupBy("vertex", *per).agg(*aggregates)
 
     def __enter__(self) -> Self:

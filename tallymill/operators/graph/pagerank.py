@@ -5,6 +5,7 @@ divides its value evenly among its out-edges, so parallel edges add weight, and
 passes nothing on. The values are rescaled once, at the end.
 """
 
+from functools import reduce
 from itertools import batched
 from typing import Any
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.graph.adjacency import Adjacency
 from tallymill.operators.graph.indexed import IndexedGraph
 from tallymill.operators.graph.property_graph import ENDS, Graph
-from tallymill.operators.joins import lookup_each, lookup_join
+from tallymill.operators.joins import fits_broadcast, lookup_each, lookup_join
 from tallymill.scratch import materialize, scratch_scope
 
 # The default probability that a walk restarts, and the default number of steps.
@@ -60,21 +61,30 @@ def personalized_pagerank(
 
 
 def converged_pagerank(graph: Graph, reset: float = 0.15, tolerance: float = 1e-3) -> DataFrame:
-    """``(id, pagerank)`` with every value within a relative ``tolerance`` of the fixed point."""
+    """``(id, pagerank)`` with every value within a relative ``tolerance`` of the fixed point.
+
+    A vertex keeps apart the ``value`` that it has passed on and what is still ``pending``, and
+    passes that on only while it is above a floor. So settled parts of the graph send nothing.
+    The fixed point is what a pending ``reset`` at every vertex comes to. Once no vertex has more
+    than some share of ``reset`` pending, no value is therefore short by more than that share.
+    """
     if not 1e-9 <= tolerance < 1:
         raise ValueError(f"tolerance must be at least 1e-9 and below 1, not {tolerance}")
     if reset <= 0:
         raise ValueError("PageRank only settles if reset is above 0")
     indexed = IndexedGraph.of(graph)
-    # The error bound is for a start from zero, whose first step leaves just the restart values.
     start = _start(indexed, F.lit(float(reset)), reset)
-    transitions = _transitions(indexed, start, restart=F.col("value"))
-    with transitions, scratch_scope(start.sparkSession) as scope:
-        first = state = _advance(transitions, start, _STEPS_PER_CHECKPOINT - 1)
-        while True:
-            before, state = state, _advance(transitions, state, _STEPS_PER_CHECKPOINT)
-            if _shortfall_bound(first, before, state) <= tolerance / (1 + tolerance):
-                return _scaled(indexed, scope.keep(state, "pagerank"), F.avg("value"))
+    most_pending = reset * tolerance / (1 + tolerance)
+    with scratch_scope(start.sparkSession) as scope:
+        links = lookup_join(indexed.links, start.selectExpr("vertex AS src", "rate"), "src")
+        links = materialize(links.selectExpr(*ENDS, "n * rate AS weight"), "weighted-links")
+        state = start.selectExpr("vertex", "0D AS value", "value AS pending")
+        with Adjacency(links) as adjacency:
+            while not state.where(F.col("pending") > most_pending).isEmpty():
+                # What a vertex holds back in all the steps of a block stays within the bound.
+                state = _push(adjacency, state, floor=most_pending / (_STEPS_PER_CHECKPOINT + 1))
+        state = scope.keep(state.selectExpr("vertex", "value + pending AS value"), "pagerank")
+    return _scaled(indexed, state, F.avg("value"))
 
 
 def _start(graph: IndexedGraph, value: Column, reset: float) -> DataFrame:
@@ -108,22 +118,24 @@ def _advance(transitions: Adjacency, state: DataFrame, steps: int) -> DataFrame:
     return state
 
 
-def _shortfall_bound(first: DataFrame, before: DataFrame, after: DataFrame) -> float:
-    """By what share of its limit a value in ``after`` can still rise, at most.
+def _push(adjacency: Adjacency, state: DataFrame, floor: float) -> DataFrame:
+    """The state ``(vertex, value, pending)`` a block of steps later.
 
-    Each block of steps applies the same non-negative linear map to the gain of the block before,
-    and the limit is the sum of all gains, beginning with ``first``. So if the last gain is nowhere
-    above ``g * first``, all later gains together are nowhere above ``g * (limit - first)``.
+    Only amounts above the ``floor`` take part in a step. The others are added up at the end.
     """
-    states = {"first": first, "before": before, "after": after}
-    a, b, c = (state.select("vertex", F.col("value").alias(name)) for name, state in states.items())
-    gain, head_start = (
-        a.join(b, "vertex")
-        .join(c, "vertex")
-        .agg(F.expr("max((after - before) / first)"), F.expr("min(first / after)"))
-        .first()
-    )
-    return 0.0 if gain is None else gain * (1 - (1 - gain) * head_start)
+    moves = F.col("pending") > floor
+    passed = F.col("value") + F.when(moves, F.col("pending")).otherwise(0.0)
+    held = F.when(moves, 0.0).otherwise(F.col("pending"))
+    inflow = F.expr("sum(weight * pending) AS pending")
+    entries = []
+    for _ in range(_STEPS_PER_CHECKPOINT):
+        entries.append(state.withColumns({"value": passed, "pending": held}))
+        senders = state.where(moves).select("vertex", "pending")
+        arrived = adjacency.step(senders, inflow, few=fits_broadcast(state))
+        state = materialize(arrived, "inflow").withColumn("value", F.lit(0.0))
+    sums = (F.sum(name).alias(name) for name in ("value", "pending"))
+    ledger = reduce(DataFrame.unionByName, entries, state)
+    return materialize(ledger.groupBy("vertex").agg(*sums), "pagerank")
 
 
 def _scaled(graph: IndexedGraph, state: DataFrame, unit: Column) -> DataFrame:

@@ -79,3 +79,20 @@ def test_counting_lists_does_not_shuffle_a_history_per_neighbor(bytes_per_rating
 def test_fitting_factors_does_not_shuffle_the_ratings_in_every_half_step(bytes_per_rating):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "5k"}
     assert bytes_per_rating("rating_factor_model", settings) < 250
+
+
+def test_settled_parts_of_a_graph_stop_sending_pagerank(spark, tables, tmp_path):
+    """Made-up follows for the test: fans and stars settle in one step, a couple takes dozens."""
+    draw = random.Random(2)
+    fans, stars = ([f"{kind}{i}" for i in range(5_000)] for kind in ("fan", "star"))
+    edges = [(fan, star) for fan in fans for star in draw.sample(stars, 5)]
+    exact = dict.fromkeys(fans + stars, 0.15) | {"a": 1.0, "b": 1.0}
+    for _, star in edges:
+        exact[star] += 0.85 * 0.15 / 5
+    follows = [(*edge, "follow") for edge in [*edges, "ab", "ba"]]
+    data = tables(people=[(name, name, 30) for name in exact], relationships=follows)
+    with configured(spark, LITTLE_BROADCAST), moved_bytes(spark, tmp_path) as moved:
+        ranks = dict(tuples(BATCH_JOBS["follow_pagerank_converged"](spark, data)))
+    mean = sum(exact.values()) / len(exact)
+    assert ranks == pytest.approx({name: value / mean for name, value in exact.items()}, rel=1e-3)
+    assert moved.total() / len(follows) < 200
