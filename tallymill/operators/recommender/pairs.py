@@ -167,20 +167,24 @@ def _sums_around_crowds(
     kept = kept.where("array_contains(aside, col) IS NOT TRUE").withColumn(
         "value", F.expr("struct(IF(n_tiles = 1, value, NULL) x, nvl(array_size(aside), 0) n_aside)")
     )
+    met = co_ratings(matrix.narrowed_to(kept.drop("aside")), focus)
     # A shared column that the pair did not meet in was set aside by one row and is crowded in both.
-    met = co_ratings(matrix.narrowed_to(kept.drop("aside")), focus).selectExpr(
+    met = met.selectExpr(
+        *circle_of(met),
         "row",
         "other",
         "least(value.n_aside, other_value.n_aside) AS most_missed",
         "value.x AS value",
         "other_value.x AS other_value",
     )
-    partial = _sum_pairs(met, F.expr("count(*) + max(most_missed) AS most_shared"))
-    likely = partial.where(F.col("most_shared") >= min_common).drop("most_shared")
+    partial = _sum_pairs(met, F.expr("count(*) AS n_met"), F.expr("max(most_missed) AS missed"))
+    likely = partial.where(F.col("n_met") + F.col("missed") >= min_common).drop("n_met")
     likely = materialize(likely, "likely-pairs")
-    rest = _sum_pairs(shared_cells(likely.select("row", "other"), matrix.narrowed_to(crowded)))
-    return (
-        likely.unionByName(rest)
+    # If either row has no crowded column at all, the pair's sums are complete.
+    complete, unfinished = (likely.where(f"missed {test} 0").drop("missed") for test in "=>")
+    rest = _sum_pairs(shared_cells(unfinished.select("row", "other"), matrix.narrowed_to(crowded)))
+    return complete.unionByName(
+        unfinished.unionByName(rest)
         .groupBy("row", "other")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )

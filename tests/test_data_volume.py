@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tallymill.catalog import BATCH_JOBS
-from tallymill.settings import configured
+from tallymill.settings import TILE_SIZE, configured
 from tests.compare import assert_same_rows, tuples
 from tests.support import moved_bytes, rating_lines, write_tables
 
@@ -96,3 +96,8 @@ def test_settled_parts_of_a_graph_stop_sending_pagerank(spark, tables, tmp_path)
     mean = sum(exact.values()) / len(exact)
     assert ranks == pytest.approx({name: value / mean for name, value in exact.items()}, rel=1e-3)
     assert moved.total() / len(follows) < 200
+
+
+def test_co_ratings_in_crowded_movies_do_not_shuffle_lists_per_pair(bytes_per_rating):
+    settings = LITTLE_BROADCAST | {TILE_SIZE.key: "125"}
+    assert bytes_per_rating("neighbor_co_ratings", settings) < 630
