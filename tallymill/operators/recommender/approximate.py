@@ -176,7 +176,7 @@ def _compare_blocks(
         "1 AS n_tiles",
     )
     # A block that spans the end of a line and the start of the next may hold a row twice.
-    met = co_ratings(matrix.narrowed_to(blocks)).where("row <> other")
+    met = co_ratings(matrix.regrouped(blocks)).where("row <> other")
     met = met.where("value.settled IS NULL OR other_value.settled IS NULL")
     most_shared = "count_if(col.block < 0) + max(least(value.n_popular, other_value.n_popular))"
     pairs = aggregate_in_place(met, ["row", "other"], F.expr(most_shared).alias("most"))

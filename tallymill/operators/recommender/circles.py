@@ -43,9 +43,7 @@ def deliver(
         return gathered.join(F.broadcast(lists), keys)
 
     lists = materialize(lists, "packed-lists")
-    leaders = leaders_of(requests, owner, lists.selectExpr(*keys, "size(values) AS length"), keys)
-    leaders = _join_majority(leaders, requests, owner, keys)
-    circles = cut_circles(leaders, owner, _TILES_PER_CIRCLE * TILE_SIZE.get(lists.sparkSession))
+    circles = form_circles(requests, owner, lists.selectExpr(*keys, "size(values) AS length"), keys)
     placed = lookup_join(requests, circles, owner)
     if not fits_broadcast(circles):
         placed = materialize(placed, "requests")
@@ -78,6 +76,12 @@ def aggregate_in_place(delivered: DataFrame, keys: list[str], *aggregates: Colum
     return delivered.groupBy(*circle_of(delivered), *keys).agg(*aggregates).drop(CIRCLE)
 
 
+def form_circles(requests: DataFrame, owner: str, lengths: DataFrame, keys: list[str]) -> DataFrame:
+    """The written ``(owner, CIRCLE)`` of all who ask for lists, given each list's ``length``."""
+    leaders = _join_majority(leaders_of(requests, owner, lengths, keys), requests, owner, keys)
+    return cut_circles(leaders, owner, _TILES_PER_CIRCLE * TILE_SIZE.get(requests.sparkSession))
+
+
 def leaders_of(requests: DataFrame, owner: str, lengths: DataFrame, keys: list[str]) -> DataFrame:
     """``(owner, leader, n_requests)``. The leader is the hash of the keys of the longest list.
 

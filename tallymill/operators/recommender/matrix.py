@@ -25,9 +25,11 @@ _WORTH_DROPPING = 0.1
 class Lengths:
     """How long the rows, or the columns, of a matrix are.
 
-    ``cut`` is a written table ``(id, pieces)`` of the ``n_cut`` that exceed a tile, if any do.
+    ``by_id`` holds the ``(id, length)`` of them all. ``cut`` is a written table ``(id, pieces)``
+    of the ``n_cut`` that exceed a tile, if any do.
     """
 
+    by_id: DataFrame
     n_cut: int
     cut: DataFrame | None
     uncut_cells_by_length: dict[int, int]
@@ -89,6 +91,11 @@ class SparseMatrix:
         """Some of this matrix's cells, cut in the same way. Its counts become upper bounds."""
         return replace(self, cells=cells)
 
+    def regrouped(self, cells: DataFrame) -> "SparseMatrix":
+        """This matrix's rows, cut in the same way, with cells in other, uncrowded columns."""
+        lengths = cells.groupBy("col").count().toDF("id", "length")
+        return SparseMatrix(cells, self.n_cells, self.row_lengths, Lengths(lengths, 0, None, {}, 1))
+
     def shedding_rows_below(self, length: int) -> "SparseMatrix":
         """The matrix without its rows of fewer than ``length`` cells, if they are many."""
         by_length = self.row_lengths.uncut_cells_by_length
@@ -161,11 +168,10 @@ def fingerprint(*columns: str) -> Column:
 
 def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
     """The cell count and both axes' lengths, from a histogram with one bin for all that is cut."""
+    counts = cells.unpivot([], ["row", "col"], "axis", "id").groupBy("axis", "id").count()
+    counts = materialize(counts, "lengths")
     histogram = (
-        cells.unpivot([], ["row", "col"], "axis", "id")
-        .groupBy("axis", "id")
-        .count()
-        .groupBy("axis", F.expr(f"IF(count <= {tile_size}, count, NULL) AS length"))
+        counts.groupBy("axis", F.expr(f"IF(count <= {tile_size}, count, NULL) AS length"))
         .agg(F.expr("count(*) AS ids"), F.expr("sum(count) AS cells"), F.expr("max(count) AS most"))
         .collect()
     )
@@ -173,15 +179,17 @@ def _measure(cells: DataFrame, tile_size: int) -> tuple[int, Lengths, Lengths]:
     def lengths(axis: str) -> Lengths:
         bins = [entry for entry in histogram if entry.axis == axis]
         n_cut = sum(entry.ids for entry in bins if entry.length is None)
-        cut = materialize(_piece_counts(cells, axis, tile_size), "cut") if n_cut else None
+        own_id = F.col("id").cast(cells.schema[axis].dataType)
+        by_id = counts.where(F.col("axis") == axis).select(own_id, "count").toDF("id", "length")
+        cut = materialize(_piece_counts(by_id, tile_size), "cut") if n_cut else None
         uncut = {entry.length: entry.cells for entry in bins if entry.length}
         longest = max((entry.most for entry in bins), default=0)
-        return Lengths(n_cut, cut, uncut, math.ceil(longest / tile_size))
+        return Lengths(by_id, n_cut, cut, uncut, math.ceil(longest / tile_size))
 
     n_cells = sum(entry.cells for entry in histogram if entry.axis == "row")
     return n_cells, lengths("row"), lengths("col")
 
 
-def _piece_counts(cells: DataFrame, axis: str, tile_size: int) -> DataFrame:
-    too_long = cells.groupBy(axis).count().where(F.col("count") > tile_size)
-    return too_long.selectExpr(f"{axis} AS id", f"int(ceil(count / {tile_size})) AS pieces")
+def _piece_counts(lengths: DataFrame, tile_size: int) -> DataFrame:
+    too_long = lengths.where(F.col("length") > tile_size)
+    return too_long.selectExpr("id", f"int(ceil(length / {tile_size})) AS pieces")

@@ -10,15 +10,21 @@ join in hand without losing a pair.
   time. No list and no task grows with the column.
 * **Packed partners.** A tile crosses the network as one array, once for a whole circle of alike
   rows. It is unpacked at the task that owns the pairs and summed there, so single co-ratings are
-  never shuffled.
+  never shuffled. A tile knows its members' circles, so none of them has to ask for it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, sized
+from tallymill.operators.joins import lookup_join, shuffled_join, sized
 from tallymill.operators.ranking import top_k_per_group
-from tallymill.operators.recommender.circles import aggregate_in_place, circle_of, deliver
+from tallymill.operators.recommender.circles import (
+    CIRCLE,
+    aggregate_in_place,
+    circle_of,
+    deliver,
+    form_circles,
+)
 from tallymill.operators.recommender.lookups import shared_cells
 from tallymill.operators.recommender.matrix import (
     SparseMatrix,
@@ -68,44 +74,108 @@ def cosines_with_user(ratings: DataFrame, user: int, min_common: int) -> DataFra
     return _cosines(sums, min_common).toDF("user_id", "neighbor_id", "similarity", "n_common")
 
 
-def co_ratings(matrix: SparseMatrix, focus: DataFrame | None = None) -> DataFrame:
+def co_ratings(
+    matrix: SparseMatrix, focus: DataFrame | None = None, carried: tuple[str, ...] = ("value",)
+) -> DataFrame:
     """``(row, other, col, value, other_value)`` for every column that two rows share.
 
     A pair has the same owner, ``row``, in all its columns: the one in focus, or else the one with
-    the earlier place. Rows out of focus are *bystanders*, and own no pairs. The result is meant
-    for ``aggregate_in_place``, not to be stored.
+    the earlier place. Rows out of focus are *bystanders*, and own no pairs. Every ``carried`` field
+    of the cells comes for both rows, as ``value`` does. The result is meant for
+    ``aggregate_in_place``, not to be stored.
     """
+    fields = ["row", *carried]
     cells = _mark_bystanders(matrix.cells, focus).withColumn("own_tile", tile_of_cell())
     if not matrix.fits_broadcast():
         by_row = cells.repartition("row", chunk_of_cell()).sortWithinPartitions("row")
         cells = materialize(by_row, "tiled-cells")
     # Earlier tiles hold partners for a row only if they hold rows that are out of focus.
     first_tile = F.col("own_tile") if focus is None else F.lit(0)
-    probes = cells.where(~F.col("bystander")).select(
+    probed = F.explode(F.sequence(first_tile, F.col("n_tiles") - 1)).alias("tile")
+    meet = _fetch_tiles if matrix.fits_broadcast() else _send_tiles
+    partners = meet(matrix, cells, probed, fields)
+    unpacked = partners.where("skipped < size(row_list)").withColumn(
+        "index", F.expr("explode(sequence(skipped, size(row_list) - 1))")
+    )
+    return unpacked.selectExpr(
+        *circle_of(partners),
         "row",
+        "get(row_list, index) AS other",
         "col",
-        "value",
-        "own_tile",
-        chunk_of_cell().alias("chunk"),
-        F.explode(F.sequence(first_tile, F.col("n_tiles") - 1)).alias("tile"),
+        *carried,
+        *(f"get({name}_list, index) AS other_{name}" for name in carried),
     )
-    tiles = _pack_tiles(cells.withColumnRenamed("own_tile", "tile"))
-    partners = _partners(deliver(probes, "row", matrix, tiles, ["col", "tile"]))
-    unpacked = partners.select("*", F.posexplode("rows").alias("index", "other"))
-    other_value = F.get("values", "index").alias("other_value")
-    return unpacked.select(*circle_of(partners), "row", "other", "col", "value", other_value)
-
-
-def _partners(met: DataFrame) -> DataFrame:
-    """Cut each tile's lists down to the members that come after the probing row in owner order."""
-    skipped = "IF(tile < own_tile, n_in_focus, int(array_position(rows, row)))"
-    return met.withColumn("skipped", F.expr(skipped)).selectExpr(
-        *circle_of(met),
-        "row",
+
+
+def _fetch_tiles(
+    matrix: SparseMatrix, cells: DataFrame, probed: Column, fields: list[str]
+) -> DataFrame:
+    """Each cell in focus with the lists of each tile it probes. Partners follow the ``skipped``."""
+    chunk = chunk_of_cell().alias("chunk")
+    probes = cells.where("NOT bystander").select(*fields, "col", "own_tile", chunk, probed)
+    met = deliver(probes, "row", matrix, _pack_tiles(cells, fields), ["col", "tile"])
+    skipped = "IF(tile < own_tile, n_in_focus, int(array_position(row_list, row)))"
+    return met.withColumn("skipped", F.expr(skipped))
+
+
+def _send_tiles(
+    matrix: SparseMatrix, cells: DataFrame, probed: Column, fields: list[str]
+) -> DataFrame:
+    """Like ``_fetch_tiles``, but the probing cells travel inside the lists, marked ``is_own``."""
+    probes = cells.where("NOT bystander").select("row", "col", probed)
+    circles = form_circles(probes, "row", matrix.col_lengths.by_id.toDF("col", "length"), ["col"])
+    cells = lookup_join(cells, circles, "row", "left")
+    if matrix.has_giant_rows:
+        # A giant's chunks are paired in different tasks, and their sums take one more shuffle.
+        by_chunk = F.when(~F.col("bystander"), F.hash(CIRCLE, chunk_of_cell()))
+        cells = cells.withColumn(CIRCLE, by_chunk)
+    parcels = _parcels_for_members(cells, fields)
+    if matrix.n_crowded_cols:
+        crowded = materialize(cells.where("n_tiles > 1"), "crowded-cells")
+        if not crowded.isEmpty():
+            parcels = parcels.unionByName(_parcels_for_guests(crowded, probed, fields))
+    own = matrix.spread(parcels, CIRCLE).selectExpr("*", "posexplode(is_own) AS (place, probes)")
+    own = own.where("probes").selectExpr(
+        "*",
+        *(f"get({name}_list, place) AS {name}" for name in fields),
+        "greatest(place + 1, n_guests) AS skipped",
+    )
+    return own.drop(CIRCLE) if matrix.has_giant_rows else own
+
+
+def _parcels_for_members(cells: DataFrame, fields: list[str]) -> DataFrame:
+    """Each tile once for every circle with a member in it, from the first such member on."""
+    circles = f"{CIRCLE}_list"
+    addressed = (
+        _pack_tiles(cells, [*fields, CIRCLE])
+        .withColumn(CIRCLE, F.expr(f"explode(array_distinct(slice({circles}, 1, n_in_focus)))"))
+        .withColumn("start", F.expr(f"int(array_position({circles}, {CIRCLE}))"))
+        .withColumn("n_left", F.expr("size(row_list) - start + 1"))
+    )
+    return addressed.where("n_left > 1").selectExpr(
+        CIRCLE,
+        "col",
+        *(f"slice({name}_list, start, n_left) AS {name}_list" for name in fields),
+        f"transform(slice({circles}, start, n_left), circle -> circle <=> {CIRCLE}) AS is_own",
+        "0 AS n_guests",
+    )
+
+
+def _parcels_for_guests(crowded: DataFrame, probed: Column, fields: list[str]) -> DataFrame:
+    """A circle's cells from a column's other tiles, followed by their partners in this one."""
+    probes = crowded.where("NOT bystander").select("*", probed).where("tile <> own_tile")
+    guests = probes.groupBy(CIRCLE, "col", "tile", F.expr("tile < own_tile AS is_earlier")).agg(
+        F.collect_list(F.struct(*fields)).alias("guests")
+    )
+    tiles = _pack_tiles(crowded, fields)
+    met = shuffled_join(materialize(guests, "guests"), tiles, ["col", "tile"])
+    partners = "IF(is_earlier, n_in_focus, 0) + 1, size(row_list)"
+    return met.selectExpr(
+        CIRCLE,
         "col",
-        "value",
-        "slice(rows, skipped + 1, size(rows) - skipped) AS rows",
-        "slice(values, skipped + 1, size(rows) - skipped) AS values",
+        *(f"concat(guests.{n}, slice({n}_list, {partners})) AS {n}_list" for n in fields),
+        "array_repeat(true, size(guests)) AS is_own",
+        "size(guests) AS n_guests",
     )
 
 
@@ -116,18 +186,20 @@ def _mark_bystanders(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
     return lookup_join(cells, in_focus, "row", "left").fillna({"bystander": True})
 
 
-def _pack_tiles(cells: DataFrame) -> DataFrame:
-    """One row per tile, listing its members in owner order: those in focus first, by place."""
-    member = F.struct("bystander", place_of_row(), "row", "value")
+def _pack_tiles(cells: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per tile, with a list per field in owner order: members in focus first, by place."""
+    member = F.struct("bystander", place_of_row(), *fields)
     tiles = (
-        cells.repartition("col", "tile")
+        cells.withColumnRenamed("own_tile", "tile")
+        .repartition("col", "tile")
         .groupBy("col", "tile")
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             F.count_if(~F.col("bystander")).cast("int").alias("n_in_focus"),
         )
     )
-    return tiles.selectExpr("*", "members.row AS rows", "members.value AS values").drop("members")
+    lists = (f"members.{name} AS {name}_list" for name in fields)
+    return tiles.selectExpr("col", "tile", "n_in_focus", *lists)
 
 
 def _sum_pairs(shared: DataFrame, *more: Column) -> DataFrame:
@@ -164,19 +236,15 @@ def _sums_around_crowds(
     aside = top_k_per_group(crowded, "row", n_aside, F.desc("n_tiles"), "col")
     aside = materialize(aside.groupBy("row").agg(F.collect_list("col").alias("aside")), "set-aside")
     kept = lookup_join(matrix.cells, aside, "row", "left")
-    kept = kept.where("array_contains(aside, col) IS NOT TRUE").withColumn(
-        "value", F.expr("struct(IF(n_tiles = 1, value, NULL) x, nvl(array_size(aside), 0) n_aside)")
+    kept = kept.where("array_contains(aside, col) IS NOT TRUE").withColumns(
+        {
+            "value": F.expr("IF(n_tiles = 1, value, NULL)"),
+            "n_aside": F.expr("nvl(array_size(aside), 0)"),
+        }
     )
-    met = co_ratings(matrix.narrowed_to(kept.drop("aside")), focus)
+    met = co_ratings(matrix.narrowed_to(kept.drop("aside")), focus, ("value", "n_aside"))
     # A shared column that the pair did not meet in was set aside by one row and is crowded in both.
-    met = met.selectExpr(
-        *circle_of(met),
-        "row",
-        "other",
-        "least(value.n_aside, other_value.n_aside) AS most_missed",
-        "value.x AS value",
-        "other_value.x AS other_value",
-    )
+    met = met.withColumn("most_missed", F.least("n_aside", "other_n_aside"))
     partial = _sum_pairs(met, F.expr("count(*) AS n_met"), F.expr("max(most_missed) AS missed"))
     likely = partial.where(F.col("n_met") + F.col("missed") >= min_common).drop("n_met")
     likely = materialize(likely, "likely-pairs")

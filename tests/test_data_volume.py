@@ -101,3 +101,7 @@ def test_settled_parts_of_a_graph_stop_sending_pagerank(spark, tables, tmp_path)
 def test_co_ratings_in_crowded_movies_do_not_shuffle_lists_per_pair(bytes_per_rating):
     settings = LITTLE_BROADCAST | {TILE_SIZE.key: "125"}
     assert bytes_per_rating("neighbor_co_ratings", settings) < 630
+
+
+def test_raters_do_not_have_to_ask_for_their_fellow_raters(bytes_per_rating):
+    assert bytes_per_rating("movie_recommendations", neighbors=5, length=2) < 185

@@ -111,6 +111,17 @@ def test_tiles_and_the_prefix_filter_lose_no_pair(spark, at_any_size, min_common
     assert_same_rows(tuples(pairs), expected)
 
 
+@pytest.mark.parametrize("focus", [None, range(0, 50, 3)], ids=["all", "focus"])
+def test_a_giant_paired_chunk_by_chunk_loses_no_pair(spark, as_if_huge, focus):
+    rated = skewed_ratings()
+    with configured(spark, {TILE_SIZE.key: "5"}):
+        matrix = matrix_of(spark, rated)
+    assert matrix.has_giant_rows and matrix.n_crowded_cols
+    pairs = cosine_pairs(matrix, 1, focus and frame(spark, zip(focus), "row BIGINT"))
+    expected = [p for p in all_pairs(rated, 1) if {*p[:2]} & {*(focus or rated)}]
+    assert_same_rows(tuples(pairs), expected)
+
+
 def test_long_histories_are_packed_in_short_pieces(spark):
     with configured(spark, {TILE_SIZE.key: "100"}):
         matrix = matrix_of(spark, {1: dict.fromkeys(range(3_000), 1.0)})
