@@ -32,8 +32,8 @@ def deliver(
     """Join ``requests`` to ``lists`` on ``keys``, and to any ``own_lists`` on the ``owner``.
 
     ``lists`` packs cells of the matrix in one row per key, with an array of ``values``.
-    ``requests`` is read several times, so it should come from written tables, best with each
-    owner's rows together. The result is laid out for ``aggregate_in_place``, and may have a column
+    Both are read several times, so they should come from written tables, best with each owner's
+    requests together. The result is laid out for ``aggregate_in_place``, and may have a column
     ``CIRCLE`` for that.
     """
     if matrix.fits_broadcast():
@@ -42,7 +42,6 @@ def deliver(
             gathered = gathered.join(own_lists.hint("merge"), owner)
         return gathered.join(F.broadcast(lists), keys)
 
-    lists = materialize(lists, "packed-lists")
     circles = form_circles(requests, owner, lists.selectExpr(*keys, "size(values) AS length"), keys)
     placed = lookup_join(requests, circles, owner)
     if not fits_broadcast(circles):

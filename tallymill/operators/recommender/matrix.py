@@ -2,11 +2,12 @@
 
 import math
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import broadcast_limit, lookup_join
+from tallymill.operators.joins import broadcast_limit, fits_broadcast, lookup_join
 from tallymill.scratch import materialize
 from tallymill.settings import SHUFFLE_PARTITIONS, TILE_SIZE
 
@@ -48,16 +49,21 @@ class SparseMatrix:
     n_cells: int
     row_lengths: Lengths
     col_lengths: Lengths
+    in_row_order: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, row: str, col: str, value: str) -> "SparseMatrix":
         """Build the matrix of a table that has at most one record per ``row`` and ``col``."""
         cells = materialize(df.select(row, col, value).toDF("row", "col", "value"), "cells")
         n_cells, rows, cols = _measure(cells, TILE_SIZE.get(df.sparkSession))
+        is_small = fits_broadcast(cells)
         for axis, lengths, name in (("row", rows, "n_chunks"), ("col", cols, "n_tiles")):
             if lengths.n_cut:
                 cells = lookup_join(cells, lengths.cut.toDF(axis, name), axis, "left")
-                cells = materialize(cells.fillna({name: 1}), "cells")
+                cells = cells.fillna({name: 1})
+                # Looking up a few ids on every read costs less than writing many cells again.
+                if is_small or not fits_broadcast(lengths.cut):
+                    cells = materialize(cells, "cells")
             else:
                 cells = cells.withColumn(name, F.lit(1))
         return cls(cells, n_cells, rows, cols)
@@ -107,12 +113,34 @@ class SparseMatrix:
 
     def row_chunks(self) -> DataFrame:
         """``(row, chunk, cols, values)``: every row as aligned lists of bounded length."""
+        return self._pack_rows().select("row", "chunk", "cols", "values")
+
+    def stored_row_chunks(self) -> DataFrame:
+        """``row_chunks`` to be read several times. A large matrix packs and writes them once."""
+        if self.fits_broadcast():
+            return self.row_chunks()
+        return self._packed_rows.select("row", "chunk", "cols", "values")
+
+    def by_row(self) -> "SparseMatrix":
+        """The same matrix. A large one is read from its stored chunks, one row after another."""
+        if self.in_row_order or self.fits_broadcast():
+            return self
+        unpacked = "inline(arrays_zip(cols, values, tile_counts)) AS (col, value, n_tiles)"
+        cells = self._packed_rows.selectExpr("row", unpacked, "n_chunks")
+        return replace(self, cells=cells, in_row_order=True)
+
+    @cached_property
+    def _packed_rows(self) -> DataFrame:
+        return materialize(self._pack_rows(), "packed-rows")
+
+    def _pack_rows(self) -> DataFrame:
+        lists = "members.col AS cols", "members.value AS values", "members.n_tiles AS tile_counts"
         return (
             self.cells.withColumn("chunk", chunk_of_cell())
             .repartition("row", "chunk")
-            .groupBy("row", "chunk")
-            .agg(F.expr("collect_list(struct(col, value)) AS members"))
-            .selectExpr("row", "chunk", "members.col AS cols", "members.value AS values")
+            .groupBy("row", "chunk", "n_chunks")
+            .agg(F.expr("collect_list(struct(col, value, n_tiles)) AS members"))
+            .selectExpr("row", "chunk", "n_chunks", *lists)
         )
 
     def with_chunk_count(self, df: DataFrame, row: str) -> DataFrame:

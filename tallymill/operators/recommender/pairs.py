@@ -48,7 +48,7 @@ def cosine_pairs(
     """
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, not {min_common}")
-    matrix = matrix.shedding_rows_below(min_common)
+    matrix = matrix.by_row().shedding_rows_below(min_common)
     n_aside = min(min_common - 1, matrix.n_crowded_cols)
     if n_aside:
         sums = _sums_around_crowds(matrix, min_common, n_aside, focus)
@@ -81,14 +81,11 @@ def co_ratings(
 
     A pair has the same owner, ``row``, in all its columns: the one in focus, or else the one with
     the earlier place. Rows out of focus are *bystanders*, and own no pairs. Every ``carried`` field
-    of the cells comes for both rows, as ``value`` does. The result is meant for
+    of ``matrix.by_row().cells`` comes for both rows, as ``value`` does. The result is meant for
     ``aggregate_in_place``, not to be stored.
     """
     fields = ["row", *carried]
-    cells = _mark_bystanders(matrix.cells, focus).withColumn("own_tile", tile_of_cell())
-    if not matrix.fits_broadcast():
-        by_row = cells.repartition("row", chunk_of_cell()).sortWithinPartitions("row")
-        cells = materialize(by_row, "tiled-cells")
+    cells = _mark_bystanders(matrix.by_row().cells, focus).withColumn("own_tile", tile_of_cell())
     # Earlier tiles hold partners for a row only if they hold rows that are out of focus.
     first_tile = F.col("own_tile") if focus is None else F.lit(0)
     probed = F.explode(F.sequence(first_tile, F.col("n_tiles") - 1)).alias("tile")

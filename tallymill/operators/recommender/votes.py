@@ -22,7 +22,7 @@ def all_votes(links: DataFrame, matrix: SparseMatrix) -> DataFrame:
     This is the largest table in the recommender, and it only ever exists inside a task: histories
     travel in packed chunks and are unpacked where the user's sums are taken.
     """
-    chunks = matrix.row_chunks().withColumnRenamed("row", "neighbor_id")
+    chunks = matrix.stored_row_chunks().withColumnRenamed("row", "neighbor_id")
     every_chunk = F.expr("explode(sequence(0, n_chunks - 1)) AS chunk")
     requests = matrix.with_chunk_count(links, "neighbor_id").select(*links.columns, every_chunk)
     packed = deliver(requests, "user_id", matrix, chunks, ["neighbor_id", "chunk"])
@@ -59,7 +59,7 @@ def votes_on_lists(lists: DataFrame, links: DataFrame, matrix: SparseMatrix) ->
     listed = lists.repartition("user_id").groupBy("user_id").agg(F.collect_list(entry).alias("all"))
     fields = {name: f"listed_{name}" for name in lists.drop("user_id").columns}
     listed = listed.select("user_id", *(F.col("all")[n].alias(to) for n, to in fields.items()))
-    short = matrix.narrowed_to(matrix.cells.where("n_chunks = 1")).row_chunks()
+    short = matrix.narrowed_to(matrix.cells.where("n_chunks = 1")).stored_row_chunks()
     short = short.selectExpr("row AS neighbor_id", "cols", "values")
     packed = deliver(links, "user_id", matrix, short, ["neighbor_id"], own_lists=listed)
     shared = packed.withColumn("col", F.explode(F.array_intersect("cols", "listed_movie_id")))

@@ -105,3 +105,7 @@ def test_co_ratings_in_crowded_movies_do_not_shuffle_lists_per_pair(bytes_per_ra
 
 def test_raters_do_not_have_to_ask_for_their_fellow_raters(bytes_per_rating):
     assert bytes_per_rating("movie_recommendations", neighbors=5, length=2) < 185
+
+
+def test_histories_are_gathered_once_for_pairing_and_voting(bytes_per_rating):
+    assert bytes_per_rating("unseen_recommendations", neighbors=5, length=2) < 155
