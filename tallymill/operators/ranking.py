@@ -19,17 +19,20 @@ def top_k(df: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return df.orderBy(*order).limit(k).withColumn("rank", _row_number([], order).cast("bigint"))
 
 
-def top_k_per_group(df: DataFrame, group: str, k: int, *order: Column | str) -> DataFrame:
+def top_k_per_group(
+    df: DataFrame, group: str | list[str], k: int, *order: Column | str
+) -> DataFrame:
     """The first ``k`` rows of each group.
 
     Every task cuts each group to ``k`` rows before they are brought together. Spark plans that
     by itself for a small ``k``; for a larger one it is spelled out here.
     """
     _require_positive(k)
+    groups = [group] if isinstance(group, str) else group
     if k > int(df.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
         by_task = df.withColumn("_task", F.spark_partition_id())
-        df = _first_rows(by_task, [group, "_task"], k, order).drop("_task", "rank")
-    return _first_rows(df, [group], k, order).withColumn("rank", F.col("rank").cast("bigint"))
+        df = _first_rows(by_task, [*groups, "_task"], k, order).drop("_task", "rank")
+    return _first_rows(df, groups, k, order).withColumn("rank", F.col("rank").cast("bigint"))
 
 
 def global_rank(df: DataFrame, *order: Column | str) -> DataFrame:

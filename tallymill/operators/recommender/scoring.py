@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import fits_broadcast, lookup_each, lookup_join, sized
 from tallymill.operators.ranking import highest_first, top_k_per_group
-from tallymill.operators.recommender.circles import aggregate_in_place
+from tallymill.operators.recommender.circles import CIRCLE, circle_of
 from tallymill.operators.recommender.matrix import SparseMatrix
 from tallymill.operators.recommender.votes import all_votes, deciding_votes, votes_on
 from tallymill.scratch import materialize
@@ -58,19 +58,21 @@ def score_movies(
     ``only`` narrows that to a table of distinct ``(user_id, movie_id)``.
     """
     if only is None:
-        return _tally(all_votes(neighbors, matrix)).drop("seen")
-    return _tally(votes_on(only.select("user_id", "movie_id"), neighbors, matrix)).drop("seen")
+        votes = all_votes(neighbors, matrix)
+    else:
+        votes = votes_on(only.select("user_id", "movie_id"), neighbors, matrix)
+    return _tally(votes).drop("seen", CIRCLE)
 
 
 def best_movies(scores: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``length`` best scores with their ``rank``; the lower movie id wins a tie."""
-    return top_k_per_group(scores, "user_id", length, highest_first("score"), "movie_id")
+    user = [*circle_of(scores), "user_id"]
+    return top_k_per_group(scores, user, length, highest_first("score"), "movie_id")
 
 
 def _tally(votes: DataFrame) -> DataFrame:
-    scores = aggregate_in_place(
-        votes,
-        ["user_id", "movie_id"],
+    """The scores keep the votes' circle, so that they are also ranked in the task that has them."""
+    scores = votes.groupBy(*circle_of(votes), "user_id", "movie_id").agg(
         F.expr("try_divide(sum(similarity * rating), sum(similarity)) AS score"),
         F.expr("count(similarity) AS n_raters"),
         F.expr("bool_or(similarity IS NULL) AS seen"),

@@ -109,3 +109,8 @@ def test_raters_do_not_have_to_ask_for_their_fellow_raters(bytes_per_rating):
 
 def test_histories_are_gathered_once_for_pairing_and_voting(bytes_per_rating):
     assert bytes_per_rating("unseen_recommendations", neighbors=5, length=2) < 155
+
+
+def test_longer_lists_are_counted_without_shuffling_more(bytes_per_rating):
+    short, long = (bytes_per_rating("most_recommended_movies", length=n) for n in (1, 100))
+    assert long - short < 5
