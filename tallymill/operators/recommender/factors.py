@@ -98,10 +98,9 @@ def _factorize(
 ) -> tuple[DataFrame, DataFrame]:
     """``(id, factors)`` of the rows, and of the columns, by alternating least squares."""
     draws = (F.xxhash64(F.lit(i), "id") / 2.0**63 for i in range(n_factors))
-    cols = matrix.cells.selectExpr("col AS id").distinct().withColumn("factors", F.array(*draws))
-    cols = materialize(cols, "factors")
-    with half_steps(matrix, n_factors, penalty) as (fit_rows, fit_cols):
+    with half_steps(matrix, n_factors, penalty) as (col_ids, fit_rows, fit_cols):
+        cols = col_ids.withColumn("factors", F.array(*draws))
         for _ in range(iterations):
             rows = fit_rows(cols)
             cols = fit_cols(rows)
-    return rows, cols
+    return rows.select("id", "factors"), cols.select("id", "factors")

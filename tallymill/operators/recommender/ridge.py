@@ -2,7 +2,9 @@
 
 The ratings of a large matrix are laid out once per side, in cached blocks of ids that have much
 the same partners. A half-step then moves no rating and no sum, only each partner's factors, once
-to every block that needs them. The blocks decide where an id is fitted, not what it gets.
+to every block that needs them. Each rating knows its partner's block, so factors come out of a fit
+with the list of those ``blocks`` and need no join to get there. The blocks decide where an id is
+fitted, not what it gets.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,26 +13,31 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import lookup_join, shuffled_join
+from tallymill.operators.joins import lookup_each, lookup_join
 from tallymill.operators.recommender.circles import CIRCLE, cut_circles, leaders_of
-from tallymill.operators.recommender.matrix import SparseMatrix
+from tallymill.operators.recommender.matrix import Lengths, SparseMatrix
 from tallymill.scratch import materialize
 from tallymill.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
-# From the written ``(id, factors)`` of one side to those of the other.
+# From the written ``(id, factors)`` of one side, with any ``blocks``, to those of the other.
 HalfStep = Callable[[DataFrame], DataFrame]
 
 _BLOCKS_PER_TASK = 8
+# Stands for the block of an id that has too many ratings for one, and is fitted from partial sums.
+_NO_BLOCK = -1
 
 
 @contextmanager
 def half_steps(
     matrix: SparseMatrix, n_factors: int, penalty: float
-) -> Iterator[tuple[HalfStep, HalfStep]]:
-    """The functions that fit the rows and the columns, with a penalty per rating."""
+) -> Iterator[tuple[DataFrame, HalfStep, HalfStep]]:
+    """The columns, to be given their first ``factors``, and the fits of the rows and the columns.
+
+    The penalty is one per rating.
+    """
     by_row = matrix.cells.selectExpr("row AS id", "col AS partner", "value", "n_chunks > 1 AS cut")
     by_col = matrix.cells.selectExpr("col AS id", "row AS partner", "value", "n_tiles > 1 AS cut")
     if matrix.fits_broadcast():
@@ -38,22 +45,35 @@ def half_steps(
         def fit(cells: DataFrame, fixed: DataFrame) -> DataFrame:
             return materialize(_fit_by_sums(cells, fixed, n_factors, penalty), "factors")
 
-        yield partial(fit, by_row), partial(fit, by_col)
+        col_ids = materialize(by_col.select("id").distinct(), "columns")
+        yield col_ids, partial(fit, by_row), partial(fit, by_col)
         return
 
-    rows, cols = _busiest_partners(by_row, by_col), _busiest_partners(by_col, by_row)
+    spark = matrix.cells.sparkSession
+    n_blocks = matrix.n_cells // HOT_KEY_ROWS.get(spark) + 1
+    rows = _busiest_partners(by_row, matrix.col_lengths)
+    cols = _busiest_partners(by_col, matrix.row_lengths)
     # Going from busiest partner to busiest partner leads a whole audience to the same few ids.
     rows = _follow(rows, _follow(cols, rows))
+    row_homes, col_homes = _homes(rows, n_blocks), _homes(_follow(cols, rows), n_blocks)
+    cut_rows = materialize(_placed(by_row.where("cut"), row_homes, col_homes), "cut-cells")
+    cut_cols = materialize(_placed(by_col.where("cut"), col_homes, row_homes), "cut-cells")
     with (
-        _in_blocks(by_row, rows, matrix.n_cells, n_factors, penalty) as fit_rows,
-        _in_blocks(by_col, _follow(cols, rows), matrix.n_cells, n_factors, penalty) as fit_cols,
+        _cached(_placed(by_row.where("NOT cut"), row_homes, col_homes), n_blocks) as row_blocks,
+        _cached(_transposed(row_blocks.unionByName(cut_rows)), n_blocks) as col_blocks,
     ):
-        yield fit_rows, fit_cols
+        ids, cut_ids = (c.groupBy("block", "id").agg(_blocks()) for c in (col_blocks, cut_cols))
+        yield (
+            materialize(ids.unionByName(cut_ids).drop("block"), "columns"),
+            _in_blocks(row_blocks, cut_rows, n_factors, penalty),
+            _in_blocks(col_blocks, cut_cols, n_factors, penalty),
+        )
 
 
-def _busiest_partners(cells: DataFrame, transposed: DataFrame) -> DataFrame:
+def _busiest_partners(cells: DataFrame, partners: Lengths) -> DataFrame:
     """``(id, leader, n_requests)``. Blockbusters and giants tell no audiences apart."""
-    lengths = transposed.where("NOT cut").groupBy("id").count().toDF("partner", "length")
+    uncut = partners.by_id.where(F.col("length") <= max(partners.uncut_cells_by_length, default=0))
+    lengths = uncut.toDF("partner", "length")
     return leaders_of(cells.where("NOT cut").repartition("id"), "id", lengths, ["partner"])
 
 
@@ -65,40 +85,65 @@ def _follow(leaders: DataFrame, next_leaders: DataFrame) -> DataFrame:
     return materialize(followed, "leaders")
 
 
+def _homes(leaders: DataFrame, n_blocks: int) -> DataFrame:
+    """``(id, block)``."""
+    circles = cut_circles(leaders, "id", HOT_KEY_ROWS.get(leaders.sparkSession))
+    return circles.select("id", F.pmod(CIRCLE, F.lit(n_blocks)).alias("block"))
+
+
+def _placed(cells: DataFrame, homes: DataFrame, partner_homes: DataFrame) -> DataFrame:
+    """The cells with their ``block`` and ``partner_block``."""
+    lookups = {"id": homes, "partner": partner_homes.toDF("partner", "partner_block")}
+    placed = lookup_each(cells.drop("cut"), lookups, "left")
+    return placed.fillna(_NO_BLOCK, ["block", "partner_block"])
+
+
+def _transposed(placed: DataFrame) -> DataFrame:
+    """The cells as their partners see them, for the partners that have a block."""
+    swapped = placed.select("partner", "partner_block", "id", "block", "value")
+    swapped = swapped.toDF("id", "block", "partner", "partner_block", "value")
+    return swapped.where(F.col("block") != _NO_BLOCK)
+
+
+def _blocks() -> Column:
+    """An aggregate of an id's cells: the blocks that need its factors."""
+    return F.collect_set("partner_block").alias("blocks")
+
+
 @contextmanager
-def _in_blocks(
-    cells: DataFrame, leaders: DataFrame, n_cells: int, n_factors: int, penalty: float
-) -> Iterator[HalfStep]:
-    """One side's half-step. Ids with too many ratings for a block are fitted from partial sums."""
-    spark = cells.sparkSession
-    block_cells = HOT_KEY_ROWS.get(spark)
-    n_blocks = n_cells // block_cells + 1
+def _cached(placed: DataFrame, n_blocks: int) -> Iterator[DataFrame]:
+    spark = placed.sparkSession
     cores = spark.sparkContext.defaultParallelism
     n_tasks = max(cores, min(n_blocks // _BLOCKS_PER_TASK, SHUFFLE_PARTITIONS.get(spark)))
-    circles = cut_circles(leaders, "id", block_cells)
-    homes = circles.select("id", F.pmod(CIRCLE, F.lit(n_blocks)).alias("block"))
-    blocks = lookup_join(cells.where("NOT cut").drop("cut"), homes, "id")
-    blocks = blocks.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
+    blocks = placed.repartition(n_tasks, "block").sortWithinPartitions("block").persist()
     try:
-        routes = materialize(blocks.select("block", "partner").distinct(), "routes")
-        cut = materialize(cells.where("cut"), "cut-cells")
-        has_cut = not cut.isEmpty()
-        fit_block = _block_fitter(n_factors, penalty)
-        schema = f"id {cells.schema['id'].dataType.simpleString()}, factors ARRAY<DOUBLE>"
-
-        def fit(fixed: DataFrame) -> DataFrame:
-            sent = shuffled_join(routes, fixed.toDF("partner", "factors"), ["partner"])
-            met = blocks.groupBy("block").cogroup(sent.groupBy("block"))
-            fitted = met.applyInArrow(fit_block, schema)
-            if has_cut:
-                fitted = fitted.unionByName(_fit_by_sums(cut, fixed, n_factors, penalty))
-            return materialize(fitted, "factors")
-
-        yield fit
+        # The planner relies on the layout of a cached table only once that is filled.
+        blocks.count()
+        yield blocks
     finally:
         blocks.unpersist()
 
 
+def _in_blocks(blocks: DataFrame, cut: DataFrame, n_factors: int, penalty: float) -> HalfStep:
+    """One side's half-step. Ids with too many ratings for a block are fitted from partial sums."""
+    has_cut = not cut.isEmpty()
+    fit_block = _block_fitter(n_factors, penalty)
+    id_type = blocks.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, factors ARRAY<DOUBLE>, blocks ARRAY<INT>"
+
+    def fit(fixed: DataFrame) -> DataFrame:
+        sent = fixed.selectExpr("explode(blocks) AS block", "id AS partner", "factors")
+        sent = sent.where(F.col("block") != _NO_BLOCK)
+        met = blocks.groupBy("block").cogroup(sent.groupBy("block"))
+        fitted = met.applyInArrow(fit_block, schema)
+        if has_cut:
+            needed = fixed.where(F.array_contains("blocks", _NO_BLOCK))
+            fitted = fitted.unionByName(_fit_by_sums(cut, needed, n_factors, penalty, _blocks()))
+        return materialize(fitted, "factors")
+
+    return fit
+
+
 def _block_fitter(n_factors: int, penalty: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     solve = _solver(n_factors, penalty)
 
@@ -113,13 +158,20 @@ def _block_fitter(n_factors: int, penalty: float) -> Callable[[pa.Table, pa.Tabl
         upper = zip(*np.triu_indices(n_factors), strict=True)
         sums += [np.bincount(owners, factors[i] * factors[j]) for i, j in upper]
         means = np.column_stack(sums) / np.bincount(owners)[:, None]
-        return pa.table({"id": pa.array(ids, cells["id"].type), "factors": solve(means)})
+        homes, home_of_cell = np.unique(cells["partner_block"].to_numpy(), return_inverse=True)
+        senders, targets = np.divmod(np.unique(owners * len(homes) + home_of_cell), len(homes))
+        starts = np.searchsorted(senders, np.arange(len(ids) + 1))
+        blocks = pa.ListArray.from_arrays(starts, homes[targets])
+        fitted = pa.array(ids, cells["id"].type), solve(means), blocks
+        return pa.table(fitted, ["id", "factors", "blocks"])
 
     return fit_block
 
 
-def _fit_by_sums(cells: DataFrame, fixed: DataFrame, n_factors: int, penalty: float) -> DataFrame:
-    """``(id, factors)`` by a join and an aggregation.
+def _fit_by_sums(
+    cells: DataFrame, fixed: DataFrame, n_factors: int, penalty: float, *more: Column
+) -> DataFrame:
+    """``(id, factors)`` and any ``more`` aggregates, by a join and an aggregation.
 
     The normal equations are plain sums. So the ratings of a popular movie are added up where they
     lie, and however they are split, the movie gets one vector.
@@ -133,8 +185,9 @@ def _fit_by_sums(cells: DataFrame, fixed: DataFrame, n_factors: int, penalty: fl
     terms = [f"factors[{i}] * value" for i in range(n_factors)]
     terms += [f"factors[{i}] * factors[{j}]" for i, j in upper]
     means = F.expr(f"array({', '.join(f'sum({term}) / count(*)' for term in terms)}) AS means")
-    sums = lookup_join(cells, fixed.toDF("partner", "factors"), "partner").groupBy("id").agg(means)
-    return sums.select("id", F.arrow_udf(solve_batch, "ARRAY<DOUBLE>")("means").alias("factors"))
+    met = lookup_join(cells, fixed.selectExpr("id AS partner", "factors"), "partner")
+    factors = F.arrow_udf(solve_batch, "ARRAY<DOUBLE>")("means")
+    return met.groupBy("id").agg(means, *more).withColumn("factors", factors).drop("means")
 
 
 def _solver(n_factors: int, penalty: float) -> Callable[[np.ndarray], pa.Array]:

@@ -114,3 +114,15 @@ def test_histories_are_gathered_once_for_pairing_and_voting(bytes_per_rating):
 def test_longer_lists_are_counted_without_shuffling_more(bytes_per_rating):
     short, long = (bytes_per_rating("most_recommended_movies", length=n) for n in (1, 100))
     assert long - short < 5
+
+
+def test_factors_reach_their_blocks_in_one_shuffle(spark, tables, tmp_path):
+    """Made-up ratings for the test: a long tail, in which factors outweigh the ratings."""
+    draw = random.Random(3)
+    rated = {u: {m: draw.uniform(1, 5) for m in draw.sample(range(3_000), 5)} for u in range(3_000)}
+    data, totals = tables(rating_lines=rating_lines(rated)), []
+    for iterations in (1, 2):
+        with configured(spark, LITTLE_BROADCAST), moved_bytes(spark, tmp_path) as moved:
+            assert tuples(BATCH_JOBS["rating_factor_model"](spark, data, iterations=iterations))
+        totals.append(moved.total())
+    assert (totals[1] - totals[0]) / 6_000 < 100
