@@ -41,6 +41,8 @@ class ByteEncoder:
         _require_cuts_at_spaces(definition := json.loads(self._definition))
         in_added_tokens = "".join(token["content"] for token in definition["added_tokens"])
         self._is_mark = _byte_set(set(string.punctuation) - set(in_added_tokens))
+        first_bytes = [token["content"].encode()[0] for token in definition["added_tokens"]]
+        self._starts_added = _byte_set(map(chr, first_bytes))
         self._known_words: dict[bytes, int] = {}
         self._known_bytes = 0
         self._known_ids = pa.array([], pa.list_(pa.int32()))
@@ -48,7 +50,8 @@ class ByteEncoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """The ids of each text, followed by ``end_id`` if there is one."""
         data, offsets = bytes_of(texts)
-        opens, marks = _opens_word(data), np.flatnonzero(self._is_mark.take(data))
+        opens = _opens_word(data, self._starts_added)
+        marks = np.flatnonzero(self._is_mark.take(data))
         opens[marks] = _IS_LETTER[data[marks - 1]]
         return encode_by_words(data, offsets, opens, self._recall_or_encode, end_id)
 
@@ -86,7 +89,7 @@ class ByteEncoder:
         """Encode runs of words as one string each, and part the ids again by their lengths."""
         data, offsets = bytes_of(words)
         # Only a word that opens with white space is sure to be cut from any word before it.
-        may_follow = _opens_word(data)[offsets[:-1]] & (np.diff(offsets) > 1)
+        may_follow = _opens_word(data, self._starts_added)[offsets[:-1]] & (np.diff(offsets) > 1)
         may_follow[::_WORDS_PER_CALL] = False
         raw, cuts = data.tobytes(), [*offsets[:-1][~may_follow].tolist(), len(data)]
         ids: list[int] = []
@@ -97,12 +100,16 @@ class ByteEncoder:
         return to_lists(flat, np.searchsorted(offsets_of(self._token_bytes[flat]), offsets))
 
 
-def _opens_word(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed before a byte that cannot start a white space character."""
+def _opens_word(data: np.ndarray, starts_added: np.ndarray) -> np.ndarray:
+    """Marks each space or line feed before a byte that cannot start a white space character.
+
+    Nor may that byte start an added token, before which a run of white space stays whole.
+    """
     opens = np.zeros(len(data), bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     after = data[spaces + 1]
     opens[spaces] = (after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    opens[spaces[starts_added[after]]] = False
     return opens
 
 

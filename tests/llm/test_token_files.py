@@ -52,6 +52,12 @@ def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
 
+def test_white_space_before_a_special_token_stays_whole(encoder, ids_of):
+    # Made up for the test: the run lies inside one text, or would span two.
+    texts = ["\n\n<|endoftext|>", "end\n", "\n<|endoftext|>", "a\n\n<b>"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
 def test_a_full_memory_of_words_changes_no_id(ids_of, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_MEMO_BYTES", 300)
     encoder = ByteEncoder(tokenizer_file(DEFAULT_TOKENIZER))
